@@ -69,19 +69,11 @@ def format_iso(instant: Column | str) -> Column:
 
 
 def parse_iso(text: Column) -> Column:
-    """The instant that strict ISO 8601 text names, or null. Text without a zone is UTC.
-
-    The offset is subtracted here because Spark's parser stops at 18 hours, and because it looks
-    up a zone for every value that names one, which costs more than the parsing itself.
-    """
-    hours, minutes = F.substring(text, -5, 2).cast("long"), F.substring(text, -2, 2).cast("long")
-    sign = F.when(F.substring(text, -6, 1) == "-", -1).otherwise(1)
-    has_offset = (F.length(text) > 19) & (F.substring(text, -3, 1) == ":")
-    zone_length = F.when(has_offset, 6).when(text.endswith("Z"), 1).otherwise(0)
-    offset = F.when(has_offset, sign * (hours * 60 + minutes) * micros(MINUTE)).otherwise(0)
-    wall_clock = _wall_clock_micros(F.left(text, F.length(text) - zone_length))
-    well_formed = text.rlike(rf"\A{_DATE}(?:{_TIME}{_ZONE}?)?\z")
-    return F.when(well_formed, F.timestamp_micros(wall_clock - offset))
+    """The instant that strict ISO 8601 text names, or null. Text without a zone is UTC."""
+    zoned = F.coalesce(text.try_cast("timestamp"), _with_far_offset(text))
+    return F.when(text.rlike(rf"\A{_DATE}{_TIME}{_ZONE}\z"), zoned).when(
+        text.rlike(rf"\A{_DATE}(?:{_TIME})?\z"), _on_utc_clock(text)
+    )
 
 
 def parse_lenient(text: Column) -> Column:
@@ -90,13 +82,18 @@ def parse_lenient(text: Column) -> Column:
     A time of day without a date stays unreadable: its meaning would change from day to day.
     """
     names_zone = text.rlike(r":\d+(?:\.\d*)?\s*[A-Za-z+-]")
-    loose = F.when(names_zone, text.try_cast("timestamp")).otherwise(
-        F.timestamp_micros(_wall_clock_micros(text))
-    )
+    loose = F.when(names_zone, text.try_cast("timestamp")).otherwise(_on_utc_clock(text))
     return F.coalesce(parse_iso(text), F.when(text.rlike(r"\A\s*\d{4}(?:-|\s*\z)"), loose))
 
 
-def _wall_clock_micros(text: Column) -> Column:
-    """Microseconds since 1970 of zoneless ``text`` read as UTC."""
+def _on_utc_clock(text: Column) -> Column:
+    """Zoneless ``text`` read as UTC; a plain cast would use the session's zone."""
     elapsed = text.try_cast("timestamp_ntz") - F.lit("1970-01-01").cast("timestamp_ntz")
-    return (elapsed.cast("decimal(18,6)") * micros(SECOND)).cast("long")
+    return F.timestamp_seconds(elapsed.cast("decimal(19,6)"))
+
+
+def _with_far_offset(text: Column) -> Column:
+    """Text that ends in an offset of more than the 18 hours which Spark's parser takes."""
+    offset = F.right(text, F.lit(6)).try_cast("interval hour to minute")
+    wall_clock = _on_utc_clock(F.left(text, F.length(text) - 6))
+    return F.timestamp_micros(F.unix_micros(wall_clock) - offset.cast("long") * micros(MINUTE))

@@ -53,14 +53,26 @@ def parse_payload(
 
     A field is null if it is absent or if the reader for its type does not accept it. Broken JSON
     makes all of them null.
+
+    Most payloads fit the schema and are parsed straight into it. Only those that do not are
+    parsed again, into variants, which is slower but lets the readers judge each field alone.
     """
-    shape, columns = StructType(), {}
+    typed = F.from_json(
+        "raw_value",
+        schemas.schema(fields, _misfit=schemas.STRING),
+        {"columnNameOfCorruptRecord": "_misfit"},
+    )
+    fits = F.isnull("typed._misfit")
+    loose_shape, columns = StructType(), {}
     for field in fields:
-        read, value = readers.get(field.dataType), F.col("payload")[field.name]
-        shape.add(field.name, VariantType() if read else field.dataType)
-        columns[field.name] = read(value) if read else value
-    parsed = with_columns_once(envelopes, payload=F.from_json("raw_value", shape))
-    return with_columns_once(parsed, **columns).drop("payload")
+        read, loose = readers.get(field.dataType), F.col("loose")[field.name]
+        loose_shape.add(field.name, VariantType() if read else field.dataType)
+        columns[field.name] = F.when(fits, F.col("typed")[field.name]).otherwise(
+            read(loose) if read else loose
+        )
+    parsed = with_columns_once(envelopes, typed=typed)
+    parsed = with_columns_once(parsed, loose=F.when(~fits, F.from_json("raw_value", loose_shape)))
+    return with_columns_once(parsed, **columns).drop("typed", "loose")
 
 
 def with_event_time(parsed: DataFrame) -> DataFrame:

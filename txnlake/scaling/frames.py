@@ -1,10 +1,12 @@
 """Controlling how often, and how widely, a DataFrame is computed."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -27,10 +29,31 @@ def stack(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(lambda top, rows: top.unionByName(rows, allowMissingColumns=True), labelled)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal freshly read ``rows`` out to all cores if they come in too few pieces."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+def in_few_pieces(rows: DataFrame) -> bool:
+    """Whether freshly read ``rows`` would keep at most half of the cores busy."""
+    return rows.rdd.getNumPartitions() * 2 <= rows.sparkSession.sparkContext.defaultParallelism
+
+
+def deal_out(messages: DataFrame) -> DataFrame:
+    """One even share of ``messages`` per core."""
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    return messages.repartition(cores, "kafka_offset")
+
+
+def spread(messages: DataFrame) -> DataFrame:
+    """Deal freshly read ``messages`` out before parsing them, unless they are spread already."""
+    return deal_out(messages) if in_few_pieces(messages) else messages
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], None]) -> None:
+    """Run independent Spark actions side by side, so that one's last tasks hold up no other.
+
+    All of them have ended by the time that a failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for action in running:
+        action.result()
 
 
 @contextmanager

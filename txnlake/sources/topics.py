@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from txnlake import schemas
 from txnlake.functions.instants import period_number
+from txnlake.scaling.frames import deal_out, in_few_pieces
 from txnlake.sources import files
 
 _KAFKA_SCHEME = "kafka://"
@@ -103,13 +104,13 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession, start: Start = Start.EARLIEST) -> DataFrame:
         """The messages as a stream. To start at the end, call :meth:`skip_backlog` first."""
-        path = self.path
-        if files.is_file(spark, path):
-            # The file source takes folders and patterns, but no plain file.
-            parent, _, name = files.absolute(spark, path).rpartition("/")
-            path = f"{parent}/{{{name}}}"
         reader = spark.readStream.schema(schemas.BATCHED_MESSAGE).options(**self.options)
-        return reader.option("recursiveFileLookup", True).parquet(path)
+        if not files.is_file(spark, self.path):
+            return reader.option("recursiveFileLookup", True).parquet(self.path)
+        # The file source takes folders and patterns, but no plain file.
+        parent, _, name = files.absolute(spark, self.path).rpartition("/")
+        messages = reader.parquet(f"{parent}/{{{name}}}")
+        return deal_out(messages) if in_few_pieces(self.read(spark)) else messages
 
     def skip_backlog(self, spark: SparkSession, checkpoint: str) -> None:
         """Mark the files that are there now as consumed in ``checkpoint``, without reading them."""

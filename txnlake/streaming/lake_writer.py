@@ -1,7 +1,7 @@
 """Writing one delivery to all layers of a lake, so that each row is stored exactly once.
 
-The layers are written one after another and a failure can fall between any two writes. Before
-it writes, the writer therefore notes the highest batch id that it has ever begun:
+Each layer is a write of its own, and a failure can fall between any two. Before it writes, the
+writer therefore notes the highest batch id that it has ever begun:
 
 * A delivery of higher batches is new, and its rows are simply appended. This is the usual case,
   and it reads nothing from the lake.
@@ -11,8 +11,10 @@ it writes, the writer therefore notes the highest batch id that it has ever begu
 """
 
 from collections.abc import Callable, Collection
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,11 +25,11 @@ from txnlake.operators.ingest import to_bronze, with_event_time
 from txnlake.operators.metrics import batch_totals, to_gold
 from txnlake.operators.quality import invalid_messages, valid_events, with_failure_reason
 from txnlake.operators.refine import SilverRules, to_silver
-from txnlake.scaling.frames import cached, spread
+from txnlake.scaling.frames import cached, run_together, spread
 from txnlake.scaling.keys import with_keys_in, without_keys_in
 from txnlake.sources import files
 from txnlake.sources.lake import Lake
-from txnlake.sources.layer import Layer
+from txnlake.sources.layer import Layer, no_rows
 
 ALL_LAYERS = ("bronze", "quarantine", "silver", "silver_table", "gold", "gold_table", "snapshot")
 
@@ -109,27 +111,25 @@ class LakeWriter:
             before = self.read_marks()
             marks = self._advance(before, delivery)
             if before.last_batch is None or delivery.first_batch > before.last_batch:
-                self._land(checked, delivery, Layer.append)
-                self._derive(checked, delivery, marks, Layer.append)
+                self._fill(checked, delivery, marks, Layer.append)
                 return delivery
             return self._revisit(checked, delivery, marks, history)
 
     def write_anew(self, envelopes: DataFrame) -> Delivery:
         """Write every layer anew from decoded messages, in place of what it held."""
-        written = set()
-
-        def overwrite(layer: Layer, rows: DataFrame) -> None:
-            layer.overwrite(rows)
-            written.add(layer.path)
-
         with cached(_check(envelopes)) as checked:
             delivery = Delivery.of(checked)
+            written = []
+
+            def note_written(name: str) -> None:
+                written.append(name)
+                self.on_written(name)
+
             marks = self._advance(Marks(), delivery)
-            self._land(checked, delivery, overwrite)
-            self._derive(checked, delivery, marks, overwrite, snapshot=overwrite)
-        for layer in self.lake.layers().values():
-            if layer.path not in written and layer.exists():
-                layer.overwrite(layer.read().limit(0))
+            replace(self, on_written=note_written)._fill(checked, delivery, marks, Layer.overwrite)
+        for name, layer in self.lake.layers().items():
+            if name not in written and layer.exists():
+                layer.overwrite(no_rows(layer.spark, layer.schema))
         return delivery
 
     def read_marks(self) -> Marks:
@@ -182,36 +182,51 @@ class LakeWriter:
             self._derive(whole_batches, whole, marks, align)
         return replace(whole, revisited=True)
 
+    def _fill(self, checked: DataFrame, delivery: Delivery, marks: Marks, store: Store) -> None:
+        run_together(
+            self.lake.spark,
+            lambda: self._land(checked, delivery, store),
+            lambda: self._derive(checked, delivery, marks, store),
+        )
+
     def _land(self, checked: DataFrame, delivery: Delivery, store: Store) -> None:
         """Bronze and Quarantine, which take each message on its own."""
-        self._store(checked, store, "bronze")
-        if delivery.invalid:
-            self._store(invalid_messages(checked), store, "quarantine")
+        rejects = {"quarantine": invalid_messages(checked)} if delivery.invalid else {}
+        self._store(store, bronze=checked, **rejects)
 
-    def _derive(
-        self,
-        checked: DataFrame,
-        delivery: Delivery,
-        marks: Marks,
-        store: Store,
-        snapshot: Store = Layer.overwrite,
-    ) -> None:
-        """Silver, Gold and the snapshot, which need whole batches."""
+    def _derive(self, checked: DataFrame, delivery: Delivery, marks: Marks, store: Store) -> None:
+        """Silver, and after it Gold and the snapshot. These need whole batches."""
         if delivery.last_valid_batch is None:
             return
-        with cached(to_silver(valid_events(checked), self.rules, delivery.batch_bound)) as silver:
-            self._store(silver, store, "silver", "silver_table")
-            with cached(to_gold(silver, self.window)) as gold:
-                self._store(gold, store, "gold", "gold_table")
-            if delivery.last_valid_batch == marks.last_valid_batch:
-                newest = silver.where(F.col("batch_id") == delivery.last_valid_batch)
-                self._store(batch_totals(newest), snapshot, "snapshot")
+        valid = valid_events(checked)
+        silver = to_silver(valid, self.rules, delivery.batch_bound)
 
-    def _store(self, rows: DataFrame, store: Store, *names: str) -> None:
-        for name in names:
-            if name in self.layers:
-                store(self.lake.layers()[name], rows)
-                self.on_written(name)
+        def write_snapshot() -> None:
+            if delivery.last_valid_batch == marks.last_valid_batch:
+                newest = valid.where(F.col("batch_id") == delivery.last_valid_batch)
+                totals = batch_totals(to_silver(newest, self.rules, batch_bound=1))
+                self._store(Layer.overwrite, snapshot=totals)
+
+        with self._shared(silver, "silver", "silver_table", "gold", "gold_table"):
+            self._store(store, silver=silver, silver_table=silver)
+            with self._shared(to_gold(silver, self.window), "gold", "gold_table") as gold:
+                run_together(
+                    self.lake.spark,
+                    lambda: self._store(store, gold=gold, gold_table=gold),
+                    write_snapshot,
+                )
+
+    def _shared(self, rows: DataFrame, *readers: str) -> AbstractContextManager[DataFrame]:
+        """Cache ``rows`` if more than one of the layers that are made from them is kept."""
+        return cached(rows) if len(set(readers) & set(self.layers)) > 1 else nullcontext(rows)
+
+    def _store(self, store: Store, **rows_by_layer: DataFrame) -> None:
+        def write(name: str) -> None:
+            store(self.lake.layers()[name], rows_by_layer[name])
+            self.on_written(name)
+
+        kept = [name for name in rows_by_layer if name in self.layers]
+        run_together(self.lake.spark, *[partial(write, name) for name in kept])
 
 
 def _check(envelopes: DataFrame) -> DataFrame:
