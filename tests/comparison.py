@@ -21,7 +21,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         for table in Path(data_dir).glob("*.parquet"):
             source = table / "**" / "*.parquet" if table.is_dir() else table
             database.read_parquet(str(source)).create_view(table.stem)
-        return database.execute(sql).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:

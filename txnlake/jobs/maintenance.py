@@ -1,4 +1,8 @@
-"""Jobs that merge into, clean and repair stored layers. Each can be run again without harm."""
+"""Jobs that merge into, clean and repair stored layers.
+
+Each can be run again without harm. Parquet folders have no transaction log, so stop the lake job
+while one of these changes a layer that it writes to.
+"""
 
 from datetime import datetime
 
@@ -8,9 +12,12 @@ from pyspark.sql import functions as F
 from txnlake import schemas
 from txnlake.functions.instants import MINUTE, now, shift
 from txnlake.operators.merges import never_seen, newer_versions, newest_versions
-from txnlake.operators.metrics import ROLLUP_GRAINS, roll_up
+from txnlake.operators.metrics import ROLLUP_GRAINS, batch_totals, roll_up, to_gold
+from txnlake.operators.quality import check_bronze, valid_events
 from txnlake.operators.reconcile import gold_repairs
+from txnlake.operators.refine import SilverRules, to_silver
 from txnlake.operators.stored import silver_messages
+from txnlake.sources.lake import Lake
 from txnlake.sources.layer import Layer
 from txnlake.sources.workspace import stage
 
@@ -35,9 +42,9 @@ def upsert_latest(current_state: Layer, fresh: DataFrame) -> None:
     current_state.merge(remove=replaced, add=changes, keys=["transaction_id"])
 
 
-def compact_silver(silver: DataFrame, target: Layer) -> None:
-    """Write ``silver`` to another layer, without the rows that retried batches wrote again."""
-    target.overwrite(silver_messages(silver))
+def compact_silver(silver: DataFrame, path: str) -> Layer:
+    """Write ``silver`` anew at ``path``, in few files and without the rows of retried batches."""
+    return Layer.create(path, silver_messages(silver), partition_by="event_date")
 
 
 def repair_gold(silver: DataFrame, gold: Layer, clock: datetime | None = None) -> DataFrame:
@@ -55,10 +62,33 @@ def repair_gold(silver: DataFrame, gold: Layer, clock: datetime | None = None) -
     return repairs.drop("window_date")
 
 
+def replay_bronze(lake: Lake, rules: SilverRules = SilverRules()) -> None:
+    """Write Silver, Gold and the snapshot anew from Bronze, batch by batch, under ``rules``.
+
+    This applies changed rules to messages that have long left the topic. Each layer is made from
+    the stored one before it, so nothing is cached or computed twice.
+    """
+
+    def rewrite(name: str, rows: DataFrame) -> DataFrame:
+        folder, *tables = lake.copies(name)
+        folder.overwrite(rows)
+        for table in tables:
+            table.overwrite(folder.read())
+        return folder.read()
+
+    silver = rewrite("silver", to_silver(valid_events(check_bronze(lake.require("bronze"))), rules))
+    rewrite("gold", to_gold(silver))
+    is_newest = F.col("batch_id") == silver.agg(F.max("batch_id")).scalar()
+    lake.snapshot.overwrite(batch_totals(silver.where(is_newest)))
+
+
 def write_rollups(partials: DataFrame, folder: str) -> dict[str, Layer]:
-    """Write the hourly and the daily table of partial Gold rows, and return them by grain."""
+    """Refresh the hourly and the daily table of partial Gold rows, and return them by grain."""
     rows = stage(roll_up(partials))
-    return {
-        grain: Layer.create(f"{folder}/{grain}", rows.where(F.col("grain") == grain))
+    tables = {
+        grain: Layer(rows.sparkSession, f"{folder}/by_{grain}", rows.schema)
         for grain in ROLLUP_GRAINS
     }
+    for grain, table in tables.items():
+        table.overwrite(rows.where(F.col("grain") == grain))
+    return tables

@@ -1,13 +1,20 @@
 """Jobs that send messages: the outbox to the topic, and dead letters to a retry topic."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlake import schemas
 from txnlake.operators.ingest import encode_messages
-from txnlake.operators.letters import first_letters, holds_event, open_letters
+from txnlake.operators.letters import SOURCE, first_letters, holds_event, open_letters
+from txnlake.scaling.frames import run_together
+from txnlake.scaling.keys import without_keys_in
+from txnlake.schemas import BOOLEAN, INT, LONG, STRING
 from txnlake.sources.layer import Layer
 from txnlake.sources.topics import Topic
+from txnlake.sources.workspace import stage
+
+_SENT = schemas.schema(source_partition=INT, source_offset=LONG, error=STRING, letters=LONG)
+_SET_ASIDE = schemas.schema(schemas.MESSAGE, readable=BOOLEAN)
 
 
 def publish_outbox(outbox: DataFrame, topic: Topic, label: str | None = None) -> None:
@@ -15,23 +22,38 @@ def publish_outbox(outbox: DataFrame, topic: Topic, label: str | None = None) ->
     topic.publish(encode_messages(outbox), label)
 
 
-def redrive_letters(letters: DataFrame, retry_topic: Topic, folder: str) -> DataFrame:
-    """Publish the event in each dead letter to ``retry_topic``, once per source message.
+class Redrive:
+    """Gives the events in dead letters another try on ``retry_topic``.
 
-    Letters that are unreadable or hold no JSON object are kept in ``folder/set_aside`` for a
-    person to look at. Returns the record of what was sent, which is kept in ``folder/sent``.
+    Under ``folder`` it lists the source messages that it has ``sent``, so that later runs pass
+    over them. Letters that are unreadable or hold no JSON object are ``set_aside`` for a person.
     """
-    opened = open_letters(letters)
-    useless = opened.where(~(F.col("readable") & holds_event()))
-    Layer.create(f"{folder}/set_aside", useless.select(*schemas.MESSAGE.names, "readable"))
-
-    events = (
-        first_letters(opened, "kafka_key", "error", "payload", "payload_type")
-        .where(holds_event())
-        .withColumn("kafka_value", F.col("payload").cast("binary"))
-        .withColumn("kafka_ingest_ts", F.current_timestamp())
-        .drop("payload", "payload_type")
-    )
-    sent = Layer.create(f"{folder}/sent", events).read()
-    retry_topic.publish(sent)
-    return sent
+
+    def __init__(self, spark: SparkSession, retry_topic: Topic, folder: str):
+        self.spark = spark
+        self.retry_topic = retry_topic
+        self.sent = Layer(spark, f"{folder}/sent", _SENT)
+        self.set_aside = Layer(spark, f"{folder}/set_aside", _SET_ASIDE)
+
+    def run(self, letters: DataFrame) -> DataFrame:
+        """Publish one message per source message that was not sent before, and return those."""
+        opened = open_letters(letters)
+        events = first_letters(opened, "kafka_key", "error", "payload", "payload_type")
+        messages = stage(
+            without_keys_in(events.where(holds_event()), self.sent.read(), SOURCE)
+            .withColumn("kafka_value", F.col("payload").cast("binary"))
+            .withColumn("kafka_ingest_ts", F.current_timestamp())
+            .drop("payload", "payload_type")
+        )
+
+        def send() -> None:
+            # Noted last: a failure in between repeats a message rather than losing it.
+            self.retry_topic.publish(messages)
+            self.sent.append(messages)
+
+        def set_aside() -> None:
+            useless = opened.where(~(F.col("readable") & holds_event()))
+            self.set_aside.append(without_keys_in(useless, self.set_aside.read(), schemas.POSITION))
+
+        run_together(self.spark, send, set_aside)
+        return messages

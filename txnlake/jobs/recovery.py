@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from txnlake import schemas
 from txnlake.functions.instants import now
-from txnlake.operators.metrics import to_gold
+from txnlake.operators.metrics import add_up_cells, to_gold
 from txnlake.operators.quality import invalid_messages, valid_events
 from txnlake.operators.recovery import late_only, read_again
 from txnlake.operators.stored import quarantined_messages
-from txnlake.scaling.keys import join_hot
+from txnlake.scaling.keys import join_hot, with_keys_in
 from txnlake.sources.lake import Lake
 from txnlake.sources.layer import Layer
 from txnlake.sources.workspace import stage
@@ -23,17 +23,15 @@ def backfill_late_events(
     """Append the valid events that were dropped only for being late to Silver and Gold.
 
     ``known`` has the event and transaction ids that need no recovery, by default the lake's own
-    Silver, which makes a second run add nothing. Returns the recovered events.
+    Silver, which makes a second run add nothing. If a run fails between the two layers, repair
+    Gold from Silver. Returns the recovered events.
     """
     recovered = stage(late_only(valid, lake.silver.read() if known is None else known))
     silver = recovered.withColumn("silver_processed_ts", now(clock))
-    for folder, table, rows in (
-        (lake.silver, lake.silver_table, silver),
-        (lake.gold, lake.gold_table, to_gold(silver)),
-    ):
-        folder.append(rows)
-        if table.exists():
-            table.append(rows)
+    for copy in lake.copies("silver"):
+        copy.append(silver)
+    for copy in lake.copies("gold"):
+        _add_to_gold(copy, to_gold(silver))
     return recovered
 
 
@@ -54,3 +52,12 @@ def recover_quarantine(quarantine: DataFrame, silver: DataFrame, folder: str) ->
         "event_date",
     )
     return Layer.create(f"{folder}/recovered", recovered, partition_by="event_date")
+
+
+def _add_to_gold(gold: Layer, rows: DataFrame) -> None:
+    """A cell that exists is added to, since a second row of it would look like a retry."""
+    if not gold.exists():
+        gold.append(rows)
+        return
+    met = with_keys_in(gold.read_partitions(gold.partitions_of(rows)), rows, schemas.GOLD_CELL)
+    gold.merge(remove=met, add=add_up_cells(met.unionByName(rows)), keys=schemas.GOLD_CELL)

@@ -26,12 +26,12 @@ _PRIOR_PRECISION = 3.0
 
 
 def train_dispute_model(payments: DataFrame, labels: DataFrame, path: str) -> None:
-    """Learn from those of ``payments`` that have a label, and store the model at ``path``."""
+    """Learn from those of ``payments`` that have a label, and store the model at a new ``path``."""
     spark = payments.sparkSession
     overall = overall_amounts(payments).first()
-    files.write_note(spark, f"{path}/overall.json", {"mean": overall["mean"]})
     habits = usual_amounts(payments, "customer_id", overall["mean"], overall["spread"])
     Layer.create(f"{path}/customers", habits.select("customer_id", "mean"))
+    files.write_note(spark, f"{path}/overall.json", {"mean": overall["mean"]})
 
     labelled = _with_features(payments.join(labels, "transaction_id"), path)
     examples = stage(labelled.select(*_features(), F.col("disputed").cast("double")))
@@ -50,7 +50,7 @@ def train_dispute_model(payments: DataFrame, labels: DataFrame, path: str) -> No
         maxIter=50,
         tol=1e-4,
     )
-    Pipeline(stages=[hasher, regression]).fit(examples).write().overwrite().save(f"{path}/weights")
+    Pipeline(stages=[hasher, regression]).fit(examples).save(f"{path}/weights")
 
 
 def score_disputes(payments: DataFrame, path: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Between payments and the messages that carry them."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -10,24 +11,38 @@ from pyspark.sql.types import DataType, StructType, VariantType
 from txnlake import schemas
 from txnlake.functions.instants import format_iso, now, parse_lenient, utc_date
 from txnlake.functions.payloads import as_integer, as_number, utf8_text
+from txnlake.functions.reuse import built_once
 from txnlake.scaling.frames import with_columns_once
 
 # The key of a message whose payment names no customer.
 UNKNOWN_KEY = "unknown"
 
-# Numbers must be sent in their own JSON type.
-STRICT_READERS = {schemas.LONG: as_integer, schemas.DOUBLE: as_number}
+# Converts a field that was parsed as a variant, and gives null for what it does not accept.
+Reader = Callable[[Column], Column]
 
 
-def encode_messages(outbox: DataFrame) -> DataFrame:
-    """One keyed JSON message per waiting payment. Nothing is validated or filled in.
+@dataclass(frozen=True)
+class NumberReaders:
+    """Which JSON values pass for an integer and for a number. By default only those that are."""
 
-    The key is the customer id, so that a customer's payments share a partition.
-    """
-    customer = F.nullif("customer_id", F.lit(0)).cast("string")
+    integer: Reader = as_integer
+    number: Reader = as_number
+
+    def for_type(self, kind: DataType) -> Reader | None:
+        """The reader for fields of type ``kind``, or None if Spark's own conversion applies."""
+        return {schemas.LONG: self.integer, schemas.DOUBLE: self.number}.get(kind)
+
+
+def message_key() -> Column:
+    """The key to send a payment under: its customer, so that their payments share a partition."""
+    return F.coalesce(F.nullif("customer_id", F.lit(0)).cast("string"), F.lit(UNKNOWN_KEY))
+
+
+def encode_messages(outbox: DataFrame) -> DataFrame:
+    """One keyed JSON message per waiting payment. Nothing is validated or filled in."""
     payload = F.to_json(F.struct(*schemas.EVENT.names), {"ignoreNullFields": "false"})
     return outbox.withColumn("timestamp", format_iso("event_ts")).select(
-        F.coalesce(customer, F.lit(UNKNOWN_KEY)).cast("binary").alias("kafka_key"),
+        message_key().cast("binary").alias("kafka_key"),
         payload.cast("binary").alias("kafka_value"),
         F.col("queued_ts").alias("kafka_ingest_ts"),
     )
@@ -47,7 +62,7 @@ def decode_envelope(messages: DataFrame, clock: datetime | None = None) -> DataF
 def parse_payload(
     envelopes: DataFrame,
     fields: StructType = schemas.EVENT,
-    readers: Mapping[DataType, Callable[[Column], Column]] = STRICT_READERS,
+    readers: NumberReaders = NumberReaders(),
 ) -> DataFrame:
     """Add a column for each of the ``fields`` in ``raw_value``. No message is lost.
 
@@ -57,30 +72,41 @@ def parse_payload(
     Most payloads fit the schema and are parsed straight into it. Only those that do not are
     parsed again, into variants, which is slower but lets the readers judge each field alone.
     """
+    for columns in _parsing_steps(fields, readers):
+        envelopes = with_columns_once(envelopes, **columns)
+    return envelopes.drop("typed", "loose")
+
+
+def with_event_time(parsed: DataFrame) -> DataFrame:
+    """Add ``event_ts``, null if unreadable, and ``event_date``, which falls back on ingestion."""
+    event_ts, event_date = _event_time()
+    return with_columns_once(parsed, event_ts=event_ts).withColumn("event_date", event_date)
+
+
+def to_bronze(envelopes: DataFrame) -> DataFrame:
+    """The Bronze row of each decoded message, with its ``event_ts``."""
+    return with_event_time(parse_payload(envelopes))
+
+
+@built_once
+def _parsing_steps(fields: StructType, readers: NumberReaders) -> list[dict[str, Column]]:
     typed = F.from_json(
         "raw_value",
         schemas.schema(fields, _misfit=schemas.STRING),
         {"columnNameOfCorruptRecord": "_misfit"},
     )
     fits = F.isnull("typed._misfit")
-    loose_shape, columns = StructType(), {}
+    loose_shape, chosen = StructType(), {}
     for field in fields:
-        read, loose = readers.get(field.dataType), F.col("loose")[field.name]
+        read, loose = readers.for_type(field.dataType), F.col("loose")[field.name]
         loose_shape.add(field.name, VariantType() if read else field.dataType)
-        columns[field.name] = F.when(fits, F.col("typed")[field.name]).otherwise(
+        chosen[field.name] = F.when(fits, F.col("typed")[field.name]).otherwise(
             read(loose) if read else loose
         )
-    parsed = with_columns_once(envelopes, typed=typed)
-    parsed = with_columns_once(parsed, loose=F.when(~fits, F.from_json("raw_value", loose_shape)))
-    return with_columns_once(parsed, **columns).drop("typed", "loose")
+    second_parse = F.when(~fits, F.from_json("raw_value", loose_shape))
+    return [{"typed": typed}, {"loose": second_parse}, chosen]
 
 
-def with_event_time(parsed: DataFrame) -> DataFrame:
-    """Add ``event_ts``, null if unreadable, and ``event_date``, which falls back on ingestion."""
-    timed = with_columns_once(parsed, event_ts=parse_lenient(F.col("timestamp")))
-    return timed.withColumn("event_date", utc_date(F.coalesce("event_ts", "bronze_ingest_ts")))
-
-
-def to_bronze(envelopes: DataFrame) -> DataFrame:
-    """The Bronze row of each decoded message, with its ``event_ts``."""
-    return with_event_time(parse_payload(envelopes))
+@built_once
+def _event_time() -> tuple[Column, Column]:
+    return parse_lenient(F.col("timestamp")), utc_date(F.coalesce("event_ts", "bronze_ingest_ts"))

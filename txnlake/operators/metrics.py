@@ -32,6 +32,17 @@ def to_gold(silver: DataFrame, width: timedelta = MINUTE) -> DataFrame:
     )
 
 
+def add_up_cells(gold: DataFrame) -> DataFrame:
+    """One Gold row per cell, from rows that each cover other payments of it."""
+    count, revenue = F.sum("transaction_count"), F.sum("total_revenue")
+    return gold.groupBy(*schemas.GOLD_CELL, "window_end", "window_date").agg(
+        count.alias("transaction_count"),
+        revenue.alias("total_revenue"),
+        (revenue / count).alias("avg_transaction_value"),
+        F.max("gold_processed_ts").alias("gold_processed_ts"),
+    )
+
+
 def batch_totals(silver: DataFrame) -> DataFrame:
     """Each batch's own totals. The newest batch's row is the lake's snapshot."""
     return silver.groupBy("batch_id").agg(

@@ -5,8 +5,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnlake.functions.reuse import built_once
 from txnlake.functions.rules import first_broken
-from txnlake.operators.ingest import decode_envelope, to_bronze
+from txnlake.operators.ingest import decode_envelope, to_bronze, with_event_time
 
 DEFAULT_CURRENCY = "USD"
 
@@ -24,7 +25,7 @@ def lake_rules() -> dict[str, Column]:
 
 def with_failure_reason(bronze: DataFrame) -> DataFrame:
     """Add ``failure_reason``: the first rule that the row breaks, null for a valid row."""
-    return bronze.withColumn("failure_reason", first_broken(lake_rules()))
+    return bronze.withColumn("failure_reason", _failure_reason())
 
 
 def check_messages(messages: DataFrame, clock: datetime | None = None) -> DataFrame:
@@ -32,6 +33,11 @@ def check_messages(messages: DataFrame, clock: datetime | None = None) -> DataFr
     return with_failure_reason(to_bronze(decode_envelope(messages, clock)))
 
 
+def check_bronze(bronze: DataFrame) -> DataFrame:
+    """Check stored Bronze rows again. Their payloads need not be parsed a second time."""
+    return with_failure_reason(with_event_time(bronze))
+
+
 def fill_defaults(valid: DataFrame, currency: str = DEFAULT_CURRENCY) -> DataFrame:
     """Fill in a missing currency, and derive a missing event id from the payment itself."""
     derived_id = F.concat_ws("-", "transaction_id", "customer_id", "timestamp")
@@ -48,3 +54,8 @@ def valid_events(checked: DataFrame) -> DataFrame:
 def invalid_messages(checked: DataFrame) -> DataFrame:
     """The rows that break a rule, exactly as they were parsed."""
     return checked.where(F.isnotnull("failure_reason"))
+
+
+@built_once
+def _failure_reason() -> Column:
+    return first_broken(lake_rules())

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from txnlake import schemas
 from txnlake.functions.money import revenues_differ
+from txnlake.functions.rules import first_broken
 from txnlake.operators.letters import SOURCE, first_letters
 from txnlake.operators.metrics import to_gold
 from txnlake.operators.stored import quarantined_messages, silver_messages
@@ -80,6 +81,38 @@ def gold_repairs(silver: DataFrame, gold: DataFrame) -> DataFrame:
     )
 
 
+def troubled_batches(silver: DataFrame, gold: DataFrame) -> DataFrame:
+    """Batches that only one of the two layers has, or that were written more than once.
+
+    An attempt stamps all its rows with one time, so each distinct time is an attempt.
+    """
+    writes = {
+        "silver": silver.select("batch_id", "silver_processed_ts", F.lit(1)),
+        "gold": gold.select("batch_id", "gold_processed_ts", "transaction_count"),
+    }
+    alike = {layer: rows.toDF("batch_id", "written", "count") for layer, rows in writes.items()}
+
+    def total(layer: str, value: Column) -> Column:
+        return F.sum(F.when(F.col("layer") == layer, value).otherwise(0))
+
+    batches = (
+        stack("layer", alike)
+        .groupBy("batch_id", "layer", "written")
+        .agg(F.sum("count").alias("count"))
+        .groupBy("batch_id")
+        .agg(
+            *[total(layer, F.lit(1)).alias(f"{layer}_attempts") for layer in writes],
+            *[total(layer, F.col("count")).alias(f"{layer}_transactions") for layer in writes],
+            F.min("written").alias("first_write_ts"),
+            F.max("written").alias("last_write_ts"),
+        )
+    )
+    troubles = {f"missing_from_{layer}": F.col(f"{layer}_attempts") == 0 for layer in writes}
+    troubles["retried"] = F.greatest("silver_attempts", "gold_attempts") > 1
+    trouble = first_broken(troubles).alias("trouble")
+    return batches.select("batch_id", trouble, *batches.columns[1:]).where(F.isnotnull("trouble"))
+
+
 def cross_batch_duplicates(messages: DataFrame) -> DataFrame:
     """Transactions that Silver's ``messages`` count in several batches, and the excess revenue.
 

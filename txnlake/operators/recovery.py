@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from txnlake import schemas
 from txnlake.functions.instants import SECOND, floor_div, micros
 from txnlake.functions.payloads import as_unambiguous_integer, as_unambiguous_number
-from txnlake.operators.ingest import parse_payload, with_event_time
+from txnlake.operators.ingest import NumberReaders, parse_payload, with_event_time
 from txnlake.operators.merges import unknown_to
 from txnlake.operators.quality import with_failure_reason
 from txnlake.operators.refine import LATENESS, drop_repeats, is_late, with_micros_behind
 
-_TOLERANT_READERS = {schemas.LONG: as_unambiguous_integer, schemas.DOUBLE: as_unambiguous_number}
+_TOLERANT_READERS = NumberReaders(as_unambiguous_integer, as_unambiguous_number)
 
 
 def late_only(valid: DataFrame, silver: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:

@@ -17,6 +17,7 @@ from txnlake.functions.payloads import (
     is_utf8,
     parse_strict,
 )
+from txnlake.functions.reuse import built_once
 from txnlake.functions.rules import first_broken
 from txnlake.scaling.frames import with_columns_once
 
@@ -32,9 +33,10 @@ TYPE_ERROR = "type_error:"
 
 def validator_rules() -> dict[str, Column]:
     """Each error with the condition that gives it, in order of precedence."""
+    unparsed = F.isnull("parsed.well_formed")
     return {
-        f"{JSON_PARSE}invalid_utf8": ~is_utf8("kafka_value"),
-        f"{JSON_PARSE}malformed": F.isnull("parsed.well_formed"),
+        f"{JSON_PARSE}invalid_utf8": unparsed & ~is_utf8("kafka_value"),
+        f"{JSON_PARSE}malformed": unparsed,
         **{f"{MISSING_FIELD}{name}": is_missing(_sent(name)) for name in REQUIRED_FIELDS},
         **{f"{TYPE_ERROR}{name}": F.isnull(name) for name in NUMERIC_FIELDS},
         "amount_must_be_positive": F.col("amount") <= 0,
@@ -49,19 +51,7 @@ def validate(messages: DataFrame) -> DataFrame:
     """
     shape = ", ".join(f"`{name}`: variant" for name in REQUIRED_FIELDS)
     parsed = with_columns_once(messages, parsed=parse_strict("kafka_value", f"struct<{shape}>"))
-    converted = with_columns_once(
-        parsed,
-        transaction_id=as_coerced_integer(_sent("transaction_id")),
-        customer_id=as_coerced_integer(_sent("customer_id")),
-        amount=as_coerced_number(_sent("amount")),
-        timestamp=_sent("timestamp").cast("string"),
-    )
-    return converted.select(
-        *messages.columns,
-        first_broken(validator_rules()).alias("error"),
-        *NUMERIC_FIELDS,
-        F.to_json(F.array(*map(_sent, NUMERIC_FIELDS))).alias("as_sent"),
-    )
+    return with_columns_once(parsed, **_conversions()).select(*messages.columns, *_verdict())
 
 
 def accepted(verdicts: DataFrame) -> DataFrame:
@@ -83,5 +73,22 @@ def progress_by_partition(verdicts: DataFrame) -> DataFrame:
     )
 
 
+@built_once
+def _conversions() -> dict[str, Column]:
+    return {
+        "transaction_id": as_coerced_integer(_sent("transaction_id")),
+        "customer_id": as_coerced_integer(_sent("customer_id")),
+        "amount": as_coerced_number(_sent("amount")),
+        "timestamp": _sent("timestamp").cast("string"),
+    }
+
+
+@built_once
+def _verdict() -> list[Column | str]:
+    as_sent = F.to_json(F.array(*map(_sent, NUMERIC_FIELDS)))
+    error = first_broken(validator_rules())
+    return [error.alias("error"), *NUMERIC_FIELDS, as_sent.alias("as_sent")]
+
+
 def _sent(field: str) -> Column:
     return F.col("parsed.content")[field]

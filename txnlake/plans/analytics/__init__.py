@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnlake.operators import customers, networks, revenue, risk
+from txnlake.operators import customers, networks, revenue, risk, senders
 from txnlake.plans.history import staged_payments, stored_payments
 from txnlake.sources.dataset import Dataset
 from txnlake.sources.layer import Layer
@@ -65,6 +65,11 @@ def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.amount_outliers(staged_payments(spark, data_dir, *_PURCHASE))
 
 
+def merchant_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A lookup table from each spelling of a merchant to the usual one."""
+    return senders.merchant_spellings(staged_payments(spark, data_dir, "merchant", "amount"))
+
+
 def merchant_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of merchants that share customers, and how much more than by chance."""
     return networks.merchant_affinity(Dataset(spark, data_dir).silver())

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from txnlake import schemas
-from txnlake.operators import fates, networks, reconcile
+from txnlake.operators import fates, networks, reconcile, senders
 from txnlake.operators.letters import open_letters
-from txnlake.operators.quality import fill_defaults, invalid_messages
+from txnlake.operators.quality import fill_defaults, invalid_messages, valid_events
 from txnlake.operators.stored import silver_messages
 from txnlake.plans.replay import checked_messages, topic_events, topic_messages
 from txnlake.sources.dataset import Dataset
@@ -37,6 +37,11 @@ def lateness_bound_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return fates.lateness_sweep(topic_events(spark, data_dir, columns))
 
 
+def conflicting_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event ids that were sent with different contents, of which the lake keeps only the first."""
+    return senders.conflicting_resends(valid_events(checked_messages(spark, data_dir)))
+
+
 def cross_batch_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions that Silver counts more than once, and the revenue that this overstates."""
     columns = ("transaction_id", "event_id", "amount", "batch_id", *schemas.POSITION)
@@ -55,6 +60,12 @@ def gold_silver_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.daily_agreement(data.silver(), data.gold())
 
 
+def troubled_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batches that were written more than once, or that reached only one of Silver and Gold."""
+    data = Dataset(spark, data_dir)
+    return reconcile.troubled_batches(data.silver(), data.gold())
+
+
 def reject_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected messages that only Quarantine, or only the dead-letter topic, knows of."""
     data = Dataset(spark, data_dir)

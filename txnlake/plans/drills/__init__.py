@@ -1,9 +1,11 @@
 """Drills that put the lake job through a restart, a late start and a crash."""
 
+import pyarrow as pa
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnlake import schemas
 from txnlake.jobs.inventory import MAIN_LAYERS, row_totals, rows_by_date
 from txnlake.plans.replay import INTERRUPTION, catch_up, new_lake
 from txnlake.scaling.frames import stack
@@ -27,9 +29,13 @@ def medallion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
             topic.archive(arriving)
         catch_up(topic, LakeWriter(lake))
         after = row_totals(lake)
-        growth += [(run, layer, after[layer] - before[layer], after[layer]) for layer in after]
+        growth += [
+            {"run": run, "layer": layer, "rows_added": total - before[layer], "rows_total": total}
+            for layer, total in after.items()
+        ]
         before = after
-    return spark.createDataFrame(growth, "run int, layer string, rows_added long, rows_total long")
+    columns = "run int, layer string, rows_added long, rows_total long"
+    return spark.createDataFrame(pa.Table.from_pylist(growth), columns)
 
 
 def medallion_start_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +51,7 @@ def medallion_start_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     stored = ("bronze", "quarantine", "silver")
     places = {"skipped": early} | {name: lake.layers()[name].read() for name in stored}
-    positions = {name: rows.select("kafka_partition", "kafka_offset") for name, rows in places.items()}
+    positions = {name: rows.select(*schemas.POSITION) for name, rows in places.items()}
     bronze_offset = F.when(F.col("place") == "bronze", F.col("kafka_offset"))
     return (
         stack("place", positions)

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnlake.operators import lake_health, letters, offsets, topic_health
-from txnlake.plans.replay import topic_messages
+from txnlake.operators import lake_health, letters, offsets, senders, topic_health
+from txnlake.operators.quality import valid_events
+from txnlake.plans.replay import checked_messages, topic_messages
 from txnlake.sources.dataset import Dataset
 from txnlake.sources.workspace import stage
 
@@ -29,6 +30,11 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_health.hot_keys(Dataset(spark, data_dir).messages())
 
 
+def scattered_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose payments are keyed or routed apart, so that their order is lost."""
+    return senders.scattered_customers(valid_events(checked_messages(spark, data_dir)))
+
+
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that senders really use, also those that the lake ignores."""
     return topic_health.field_usage(topic_messages(spark, data_dir))

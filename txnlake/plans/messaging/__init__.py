@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from txnlake import schemas
 from txnlake.functions.payloads import utf8_text
-from txnlake.jobs.publishing import publish_outbox, redrive_letters
+from txnlake.jobs.publishing import Redrive, publish_outbox
 from txnlake.operators.ingest import decode_envelope, parse_payload
 from txnlake.operators.letters import SOURCE, open_letters, wrap_letters
 from txnlake.operators.offsets import group_positions
@@ -21,7 +21,7 @@ from txnlake.streaming.lake_writer import LakeWriter
 from txnlake.streaming.runner import UNTIL_CAUGHT_UP
 from txnlake.streaming.validator_job import Validator
 
-# Payments queued at the same instant get arbitrary offsets, so their contents settle which is first.
+# Payments queued at one instant get arbitrary offsets, so their contents settle which is first.
 _QUEUE_ORDER = (
     "kafka_ingest_ts",
     "transaction_id",
@@ -101,7 +101,7 @@ def dead_letter_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the events in dead letters to a retry topic, and list those that it then holds."""
     letters = Dataset(spark, data_dir).dead_letters()
     retries = _new_topic(spark, "transactions.retry")
-    sent = redrive_letters(letters, retries, new_folder(spark, "redrive"))
+    sent = Redrive(spark, retries, new_folder(spark, "redrive")).run(letters)
     return with_keys_in(sent, retries.read(spark), ["kafka_key", "kafka_value"]).select(
         *SOURCE,
         utf8_text("kafka_key").alias("message_key"),

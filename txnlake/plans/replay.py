@@ -1,6 +1,6 @@
 """Replaying an exported topic with a fixed clock, so that two runs give the same rows."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +9,11 @@ from txnlake.operators.quality import check_messages, valid_events
 from txnlake.operators.refine import EVENT_COLUMNS, to_silver
 from txnlake.scaling.frames import spread
 from txnlake.sources.dataset import Dataset
-from txnlake.sources.lake import Lake
+from txnlake.sources.lake import ALL_LAYERS, Lake
 from txnlake.sources.topics import Start, Topic
 from txnlake.sources.workspace import new_folder, stage
-from txnlake.streaming.lake_job import start_lake_job
-from txnlake.streaming.lake_writer import ALL_LAYERS, Delivery, LakeWriter
+from txnlake.streaming.lake_job import FollowUp, start_lake_job
+from txnlake.streaming.lake_writer import LakeWriter
 from txnlake.streaming.runner import UNTIL_CAUGHT_UP
 from txnlake.streaming.unique_events import EventChanges, UniqueEvents
 
@@ -33,11 +33,11 @@ def catch_up(
     source: Topic,
     writer: LakeWriter,
     start: Start = Start.EARLIEST,
-    follow_up: Callable[[Delivery, int], None] | None = None,
+    follow_ups: Sequence[FollowUp] = (),
 ) -> None:
     """Run the lake job, on a checkpoint within the lake, until it has read all of ``source``."""
     checkpoint = f"{writer.lake.root}/checkpoint"
-    job = start_lake_job(source, writer, checkpoint, UNTIL_CAUGHT_UP, start, CLOCK, follow_up)
+    job = start_lake_job(source, writer, checkpoint, UNTIL_CAUGHT_UP, start, CLOCK, follow_ups)
     job.awaitTermination()
 
 

@@ -5,15 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from txnlake.jobs.reporting import report_digest
 from txnlake.operators import reports
 from txnlake.plans.replay import new_lake, streamed_lake, topic_silver
+from txnlake.scaling.frames import run_together
 from txnlake.sources.dataset import Dataset
 
 
 def lake_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the stored layers out as a lake, and run every report that it has the layer for."""
     data, lake = Dataset(spark, data_dir), new_lake(spark)
-    lake.silver.append(data.silver())
-    lake.gold.append(data.gold())
-    lake.quarantine.append(data.quarantine())
+    run_together(
+        spark,
+        lambda: lake.silver.append(data.silver()),
+        lambda: lake.gold.append(data.gold()),
+        lambda: lake.quarantine.append(data.quarantine()),
+    )
     return report_digest(lake)
 
 

@@ -72,9 +72,9 @@ def stream_spend_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_cumulative_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals of all traffic so far, as they stood after each batch."""
-    lake = new_lake(spark)
+    topic, lake = Dataset(spark, data_dir).topic(), new_lake(spark)
     totals = CumulativeSnapshot(lake)
-    catch_up(Dataset(spark, data_dir).topic(), LakeWriter(lake, layers=["gold"]), follow_up=totals)
+    catch_up(topic, LakeWriter(lake, layers=["gold"]), follow_ups=[totals])
     return totals.history.read()
 
 

@@ -1,14 +1,24 @@
 """Merging new data into stored layers, and mending what failed runs left behind."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlake import schemas
+from txnlake.functions.instants import HOUR
 from txnlake.jobs import maintenance, recovery
-from txnlake.operators.refine import to_silver
+from txnlake.operators.refine import SilverRules, to_silver
 from txnlake.operators.stored import gold_partials
-from txnlake.plans.replay import CLOCK, catch_up, new_lake, topic_events, topic_silver
-from txnlake.scaling.frames import stack
+from txnlake.plans.replay import (
+    CLOCK,
+    catch_up,
+    new_lake,
+    streamed_lake,
+    topic_events,
+    topic_silver,
+)
+from txnlake.scaling.frames import run_together, stack
 from txnlake.scaling.keys import with_keys_in
 from txnlake.sources.dataset import Dataset
 from txnlake.sources.workspace import new_folder, stage
@@ -19,17 +29,25 @@ from txnlake.streaming.lake_writer import LakeWriter
 def silver_merge_new(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the topic's Silver rows into the stored layer, and read back those that were new."""
     silver = new_lake(spark).silver
-    silver.append(Dataset(spark, data_dir).silver())
-    inserted = maintenance.merge_new(silver, stage(topic_silver(spark, data_dir)))
+    fresh, _ = run_together(
+        spark,
+        lambda: stage(topic_silver(spark, data_dir)),
+        lambda: silver.append(Dataset(spark, data_dir).silver()),
+    )
+    inserted = maintenance.merge_new(silver, fresh)
     stored = with_keys_in(silver.read(), inserted, ["transaction_id"])
     return stored.drop("bronze_ingest_ts", "silver_processed_ts")
 
 
 def silver_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a table of each transaction's newest version, and upsert the topic into it."""
-    stored = Dataset(spark, data_dir).silver()
-    table = maintenance.create_current_state(new_folder(spark, "transactions"), stored)
-    maintenance.upsert_latest(table, topic_silver(spark, data_dir))
+    stored, path = Dataset(spark, data_dir).silver(), new_folder(spark, "transactions")
+    table, fresh = run_together(
+        spark,
+        lambda: maintenance.create_current_state(path, stored),
+        lambda: topic_silver(spark, data_dir),
+    )
+    maintenance.upsert_latest(table, fresh)
     return table.read().drop("event_date")
 
 
@@ -38,14 +56,14 @@ def gold_upsert_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     data, lake = Dataset(spark, data_dir), new_lake(spark)
     final = FinalWindows(lake)
     final.load(gold_partials(data.gold()))
-    catch_up(data.topic(), LakeWriter(lake, layers=["gold"]), follow_up=final)
+    catch_up(data.topic(), LakeWriter(lake, layers=["gold"]), follow_ups=[final])
     return final.read()
 
 
 def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite Silver with each message once, and compare each date before and after."""
-    stored, compacted = Dataset(spark, data_dir).silver(), new_lake(spark).silver
-    maintenance.compact_silver(stored, compacted)
+    stored = Dataset(spark, data_dir).silver()
+    compacted = maintenance.compact_silver(stored, new_lake(spark).silver.path)
 
     states = {"before": stored, "after": compacted.read()}
     within = {state: F.col("state") == state for state in states}
@@ -76,10 +94,18 @@ def gold_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables["hour"].read().union(tables["day"].read())
 
 
+def bronze_replay(spark: SparkSession, data_dir: str, lateness: timedelta = HOUR) -> DataFrame:
+    """Land the topic, derive the lake from Bronze with a wider lateness bound, and return Gold."""
+    lake = streamed_lake(spark, data_dir, ["bronze"])
+    maintenance.replay_bronze(lake, SilverRules(lateness))
+    return lake.gold.read().drop("window_end", "gold_processed_ts", "window_date")
+
+
 def late_event_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the topic's payments that were dropped only for being late, and list them."""
     valid, ids = topic_events(spark, data_dir), ("event_id", "transaction_id")
-    known = Dataset(spark, data_dir).silver().select(*ids).union(stage(to_silver(valid).select(*ids)))
+    timely = stage(to_silver(valid).select(*ids))
+    known = Dataset(spark, data_dir).silver().select(*ids).union(timely)
     return recovery.backfill_late_events(valid, new_lake(spark), known, CLOCK).select(
         *schemas.PAYMENT.names, *schemas.POSITION, "batch_id", "seconds_behind"
     )

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,15 +46,16 @@ def spread(messages: DataFrame) -> DataFrame:
     return deal_out(messages) if in_few_pieces(messages) else messages
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], None]) -> None:
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that one's last tasks hold up no other.
 
-    All of them have ended by the time that a failure is raised.
+    Returns their results. All of them have ended by the time that a failure is raised.
     """
-    with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
+    if len(actions) < 2:
+        return [action() for action in actions]
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for action in running:
-        action.result()
+    return [action.result() for action in running]
 
 
 @contextmanager

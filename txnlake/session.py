@@ -2,9 +2,21 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
+# Read when the application starts. The ``settings`` of :func:`build_session` override them.
+_LAUNCH_DEFAULTS = {
+    # The jobs handle payment data and open no web port unless asked to.
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column triples the time that it takes to build plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One delivery generates more than the default 100 classes, so the next would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# Applied where neither the launcher nor the caller has made a choice.
 _SQL_DEFAULTS = {
     # Results do not depend on the session's zone; this only affects how instants are printed.
     "spark.sql.session.timeZone": "UTC",
@@ -12,12 +24,15 @@ _SQL_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+_borrowing_settings = RLock()
+
 
 def build_session(
     app_name: str = "txnlake", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session for the jobs. Cluster size, memory and shuffle width are left to the launcher."""
-    builder = SparkSession.builder.appName(app_name).config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName(app_name)
+    builder = builder.config(map={**_LAUNCH_DEFAULTS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     _fill_in(spark, _SQL_DEFAULTS)
     return spark
@@ -25,13 +40,14 @@ def build_session(
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those of ``settings`` that the session leaves open, for the length of the block."""
-    applied = _fill_in(spark, settings)
-    try:
-        yield
-    finally:
-        for key in applied:
-            spark.conf.unset(key)
+    """Apply those of ``settings`` that the session leaves open, for the length of a short block."""
+    with _borrowing_settings:
+        applied = _fill_in(spark, settings)
+        try:
+            yield
+        finally:
+            for key in applied:
+                spark.conf.unset(key)
 
 
 def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:

@@ -1,4 +1,9 @@
-"""A keyed table that a stream keeps up to date by appending its changes."""
+"""Sinks on plain Parquet that take each delivery of a stream exactly once.
+
+Each delivery has a folder of its own, and files are never replaced: a delivery that is redone
+after a failure adds what its first attempt did not get to. A log belongs to one checkpoint, whose
+delivery numbers it uses.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -12,24 +17,80 @@ from txnlake.scaling.keys import first_per_key, with_keys_in, without_keys_in
 from txnlake.sources import files
 from txnlake.sources.layer import no_rows
 
+# A table that its stream reads back is written out whole after this many deliveries.
+COMPACT_EVERY = 30
 
-@dataclass(frozen=True)
-class ChangeLog:
-    """An upsert sink on plain Parquet, with one folder per delivery of the stream.
 
-    A delivery writes only the rows that it changed or removed, so its cost does not grow with
-    the table, and readers take the newest version of each key. Files are never replaced: a
-    delivery that is redone after a failure adds what its first attempt did not get to. The log
-    can therefore be followed as a stream that sees each change once.
-
-    A log belongs to one checkpoint, whose delivery numbers it uses.
-    """
+@dataclass(frozen=True)
+class AppendLog:
+    """Rows that are only ever added. ``keys`` tell the rows of one delivery apart."""
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: Sequence[str]
 
+    def append(self, delivery: int, rows: DataFrame) -> None:
+        """Record ``rows``, except those that an earlier attempt of the delivery has recorded."""
+        rows = rows.select(*self.schema.names)
+        if files.exists(self.spark, self._folder(delivery)):
+            rows = without_keys_in(rows, self.written_by(delivery), self.keys)
+        rows.write.mode("append").parquet(self._folder(delivery))
+
+    def deliveries(self) -> list[int]:
+        """The deliveries that have been recorded, in rising order."""
+        return files.numbered_children(self.spark, self.path, "delivery=")
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self.entries(self.deliveries()).drop("delivery")
+
+    def entries(self, deliveries: Sequence[int]) -> DataFrame:
+        """The rows of the given deliveries, each with its ``delivery``."""
+        numbered = schemas.schema(self.schema, delivery=schemas.LONG)
+        if not deliveries:
+            return no_rows(self.spark, numbered)
+        reader = self.spark.read.schema(numbered).option("basePath", self.path)
+        return reader.parquet(*map(self._folder, deliveries))
+
+    def written_by(self, delivery: int) -> DataFrame:
+        """The rows of one delivery."""
+        return self.spark.read.schema(self.schema).parquet(self._folder(delivery))
+
+    def follow(self) -> DataFrame:
+        """A stream that sees every row once."""
+        files.make_folder(self.spark, self.path)
+        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(self.path)
+
+    def _folder(self, delivery: int) -> str:
+        return f"{self.path}/delivery={delivery}"
+
+
+class ChangeLog:
+    """A keyed table that a stream keeps up to date by logging the rows it changes or removes.
+
+    The cost of a write therefore does not grow with the table. Readers take the newest version
+    of each key. So that they need not go through the stream's whole past, the table is written
+    out after every ``compact_every`` deliveries, and nothing older than that is read again.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        compact_every: int | None = None,
+    ):
+        self.spark = spark
+        self.schema = schema
+        self.keys = keys
+        self.compact_every = compact_every
+        self._compactions = f"{path}/compacted"
+        logged = schemas.schema(schema, removed=schemas.BOOLEAN)
+        self._changes = AppendLog(spark, f"{path}/changes", logged, keys)
+
     def upsert(self, delivery: int, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Record ``rows``. Keys that are in ``replacing`` but not in ``rows`` are removed."""
         changes = rows.select(*self.schema.names, F.lit(False).alias("removed"))
@@ -38,48 +99,45 @@ class ChangeLog:
             changes = changes.unionByName(
                 gone.withColumn("removed", F.lit(True)), allowMissingColumns=True
             )
-        if files.exists(self.spark, self._folder(delivery)):
-            changes = without_keys_in(changes, self._entries_of(delivery), self.keys)
-        changes.write.mode("append").parquet(self._folder(delivery))
+        self._changes.append(delivery, changes)
+        if self.compact_every and len(self._parts(delivery + 1)[1]) >= self.compact_every:
+            # Only a compaction that was cut short can be in the way.
+            writer = self.read(before=delivery + 1).hint("rebalance").write.mode("overwrite")
+            writer.parquet(self._compaction(delivery))
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that were current when delivery ``before`` began.
 
         ``matching`` has some of the key columns and narrows the result to its values.
         """
-        deliveries = [number for number in self._deliveries() if before is None or number < before]
-        if not deliveries:
-            return no_rows(self.spark, self.schema)
-        entries = self.spark.read.schema(self._stored_schema()).parquet(self.path)
-        entries = entries.where(F.col("delivery") <= max(deliveries))
-        if matching is not None:
-            entries = with_keys_in(entries, matching, matching.columns)
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            return rows if matching is None else with_keys_in(rows, matching, matching.columns)
+
+        compacted, deliveries = self._parts(before)
+        changes = narrowed(self._changes.entries(deliveries))
         if len(deliveries) > 1:
-            entries = first_per_key(entries, self.keys, [F.desc("delivery")])
-        return self._present(entries)
+            changes = first_per_key(changes, self.keys, [F.desc("delivery")])
+        if compacted is None:
+            return self._present(changes)
+        older = narrowed(self.spark.read.schema(self.schema).parquet(self._compaction(compacted)))
+        return without_keys_in(older, changes, self.keys).union(self._present(changes))
 
     def written_by(self, delivery: int) -> DataFrame:
         """The rows that one delivery inserted or changed."""
-        return self._present(self._entries_of(delivery))
-
-    def follow(self) -> DataFrame:
-        """A stream of every row that is inserted or changed."""
-        files.make_folder(self.spark, self.path)
-        reader = self.spark.readStream.schema(schemas.schema(self.schema, removed=schemas.BOOLEAN))
-        return self._present(reader.option("recursiveFileLookup", True).parquet(self.path))
-
-    def _folder(self, delivery: int) -> str:
-        return f"{self.path}/delivery={delivery}"
-
-    def _deliveries(self) -> list[int]:
-        names = files.children(self.spark, self.path)
-        return [int(name.split("=")[1]) for name in names if name.startswith("delivery=")]
-
-    def _stored_schema(self) -> StructType:
-        return schemas.schema(self.schema, removed=schemas.BOOLEAN, delivery=schemas.LONG)
-
-    def _entries_of(self, delivery: int) -> DataFrame:
-        return self.spark.read.schema(self._stored_schema()).parquet(self._folder(delivery))
-
-    def _present(self, entries: DataFrame) -> DataFrame:
-        return entries.where(~F.col("removed")).select(*self.schema.names)
+        return self._present(self._changes.written_by(delivery))
+
+    def _parts(self, before: int | None) -> tuple[int | None, list[int]]:
+        """The last finished compaction before that delivery, if any, and the deliveries since."""
+        deliveries = [n for n in self._changes.deliveries() if before is None or n < before]
+        for number in reversed(files.numbered_children(self.spark, self._compactions, "after-")):
+            in_time = before is None or number < before
+            if in_time and files.is_finished(self.spark, self._compaction(number)):
+                return number, [later for later in deliveries if later > number]
+        return None, deliveries
+
+    def _compaction(self, delivery: int) -> str:
+        return f"{self._compactions}/after-{delivery}"
+
+    def _present(self, changes: DataFrame) -> DataFrame:
+        return changes.where(~F.col("removed")).select(*self.schema.names)

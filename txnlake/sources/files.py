@@ -18,6 +18,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.exists(target) and system.getFileStatus(target).isFile()
 
 
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to ``folder`` has run to its end."""
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and from the root of its file system."""
     system, target = _locate(spark, path)
@@ -29,7 +34,16 @@ def children(spark: SparkSession, path: str) -> list[str]:
     system, target = _locate(spark, path)
     if not system.exists(target):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(target))
+    # The listing crosses over from the JVM as one text, instead of in three calls per name.
+    listing = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(target))
+    paths = spark._jvm.scala.collection.mutable.ArraySeq.make(listing).mkString("\0")
+    return sorted(child.rpartition("/")[2] for child in paths.split("\0") if child)
+
+
+def numbered_children(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """The numbers, in rising order, of the names in ``path`` that are ``prefix`` and a number."""
+    names = [name for name in children(spark, path) if name.startswith(prefix)]
+    return sorted(int(name.removeprefix(prefix)) for name in names)
 
 
 def write_note(spark: SparkSession, path: str, note: dict) -> None:

@@ -2,12 +2,15 @@
 
 import hashlib
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from txnlake import schemas
 from txnlake.sources import files
 from txnlake.sources.layer import Layer
 
+# The layers, in the order in which a delivery fills them.
+ALL_LAYERS = ("bronze", "quarantine", "silver", "silver_table", "gold", "gold_table", "snapshot")
+
 
 class Lake:
     """The layers under ``root``.
@@ -43,8 +46,20 @@ class Lake:
         self.snapshot = Layer(spark, f"{root}/gold/snapshot", schemas.SNAPSHOT)
 
     def layers(self) -> dict[str, Layer]:
-        """Every layer by name, in the order in which a delivery fills them."""
-        return {name: value for name, value in vars(self).items() if isinstance(value, Layer)}
+        """Every layer by name."""
+        return {name: getattr(self, name) for name in ALL_LAYERS}
+
+    def require(self, name: str) -> DataFrame:
+        """The rows of a layer that must exist: a mistyped path should not pass for an empty one."""
+        layer = self.layers()[name]
+        if not layer.exists():
+            raise FileNotFoundError(f"There is no {name} layer at {layer.path}.")
+        return layer.read()
+
+    def copies(self, name: str) -> list[Layer]:
+        """The folder of ``silver`` or ``gold``, and its table if the lake keeps one."""
+        table = self.layers()[f"{name}_table"]
+        return [self.layers()[name], *([table] if table.exists() else [])]
 
     def exists(self) -> bool:
         """Whether the lake's folder is there."""

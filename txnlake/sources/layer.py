@@ -1,9 +1,13 @@
-"""A stored table with a fixed schema, and the ways to change it."""
+"""A stored table with a fixed schema, and the ways to change it.
 
-from collections.abc import Sequence
+Partitions are named by the text of their value, such as ``"2025-04-01"``. Python's own dates end
+with the year 9999, and a sender with a broken clock can name a later one.
+"""
+
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,13 +20,12 @@ _FILE_FORMATS = ("parquet", "orc", "avro", "json", "csv")
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*nulls).limit(0)
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 @dataclass(frozen=True)
 class Layer:
-    """A folder of rows, optionally partitioned by a date column.
+    """A folder of rows, optionally partitioned by a date or another unit of time.
 
     With a ``table_name`` the folder is also kept registered in the catalog, and read through it.
     """
@@ -36,9 +39,9 @@ class Layer:
 
     @classmethod
     def create(cls, path: str, rows: DataFrame, partition_by: str | None = None) -> "Layer":
-        """A Parquet layer at ``path`` that holds exactly ``rows``."""
+        """A new Parquet layer that holds ``rows``. Fails if anything is at ``path`` already."""
         layer = cls(rows.sparkSession, path, rows.schema, partition_by)
-        layer.overwrite(rows)
+        layer._writer(rows).mode("errorifexists").save(path)
         return layer
 
     def exists(self) -> bool:
@@ -51,34 +54,43 @@ class Layer:
             return no_rows(self.spark, self.schema)
         if self.table_name and self.spark.catalog.tableExists(self.table_name):
             return self.spark.table(self.table_name).select(*self.schema.names)
-        reader = self.spark.read.format(self.format)
-        if self.format in _FILE_FORMATS:
-            reader = reader.schema(self.schema)
-        return reader.load(self.path).select(*self.schema.names)
+        return self._reader().load(self.path).select(*self.schema.names)
+
+    def read_partitions(self, partitions: Collection[str]) -> DataFrame:
+        """The rows of the named partitions. The files of the others are not even listed."""
+        if self.format not in _FILE_FORMATS:
+            return self.read().where(self._lies_in(partitions))
+        wanted = {f"{self.partition_by}={value}" for value in partitions}
+        present = sorted(wanted.intersection(files.children(self.spark, self.path)))
+        if not present:
+            return no_rows(self.spark, self.schema)
+        reader = self._reader().option("basePath", self.path)
+        return reader.load([f"{self.path}/{name}" for name in present]).select(*self.schema.names)
 
-    def read_partitions(self, values: Sequence) -> DataFrame:
-        """The rows of the named partitions; the others are not opened."""
-        return self.read().where(F.col(self.partition_by).isin(list(values)))
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions in which ``rows`` lie. Their number is bound by the calendar."""
+        values = rows.select(self.partition_by).distinct()
+        return {value for (value,) in values.select(self._partition()).collect()}
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows``."""
-        self._writer(rows).mode("append").save(self.path)
+    def append(self, rows: DataFrame, in_place: Collection[str] = ()) -> None:
+        """Add ``rows``. Those of the partitions named ``in_place`` are not shuffled first."""
+        self._writer(rows, in_place).mode("append").save(self.path)
         self._update_catalog()
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, in_place: Collection[str] = ()) -> None:
         """Make ``rows`` the layer's whole content."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "static")
+        writer = self._writer(rows, in_place).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").save(self.path)
         self._update_catalog()
 
-    def overwrite_partitions(self, rows: DataFrame, may_be_empty: Sequence = ()) -> None:
+    def overwrite_partitions(self, rows: DataFrame, may_be_empty: Collection[str] = ()) -> None:
         """Replace the partitions in which ``rows`` lie. ``rows`` may be read from this layer.
 
         Partitions named in ``may_be_empty`` are replaced even if no row lies in them.
         """
         emptied = set(may_be_empty)
         if emptied:
-            emptied -= self._partitions_of(rows.where(F.col(self.partition_by).isin(*emptied)))
+            emptied -= self.partitions_of(rows.where(self._lies_in(emptied)))
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").save(self.path)
         for value in emptied:
@@ -91,29 +103,41 @@ class Layer:
         Only partitions that gain or lose a row are rewritten, and none if nothing is removed.
         Both inputs are read more than once.
         """
-        losing = self._partitions_of(remove)
+        losing = self.partitions_of(remove)
         if not losing:
             self.append(add)
             return
-        gaining = self._partitions_of(add)
+        gaining = self.partitions_of(add)
         stored = self.read_partitions(losing | gaining)
         kept = without_keys_in(stored, remove, [*keys, self.partition_by])
         self.overwrite_partitions(
             kept.unionByName(add.select(*self.schema.names)), may_be_empty=losing - gaining
         )
 
-    def _partitions_of(self, rows: DataFrame) -> set:
-        """The distinct partition values: one per calendar day at most."""
-        return set(rows.agg(F.collect_set(self.partition_by)).first()[0])
+    def _partition(self) -> Column:
+        return F.col(self.partition_by).cast("string")
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Rebalancing merges small partitions into few files and splits a hot one over many."""
-        columns = [self.partition_by] if self.partition_by else []
-        arranged = rows.select(*self.schema.names).hint("rebalance", *columns)
-        writer = arranged.write.format(self.format)
-        return writer.partitionBy(*columns) if columns else writer
+    def _lies_in(self, partitions: Collection[str]) -> Column:
+        kind = self.schema[self.partition_by].dataType
+        return F.col(self.partition_by).isin([F.lit(value).cast(kind) for value in partitions])
+
+    def _reader(self) -> DataFrameReader:
+        reader = self.spark.read.format(self.format)
+        return reader.schema(self.schema) if self.format in _FILE_FORMATS else reader
+
+    def _writer(self, rows: DataFrame, in_place: Collection[str] = ()) -> DataFrameWriter:
+        """Rebalancing gathers small partitions into few files and splits a hot one over many."""
+        rows = rows.select(*self.schema.names)
+        if self.partition_by is None:
+            return rows.hint("rebalance").write.format(self.format)
+        if in_place:
+            stays = self._lies_in(in_place)
+            rows = rows.where(~stays).hint("rebalance", self.partition_by).union(rows.where(stays))
+        else:
+            rows = rows.hint("rebalance", self.partition_by)
+        return rows.write.format(self.format).partitionBy(self.partition_by)
 
-    def _write_empty_partition(self, value) -> None:
+    def _write_empty_partition(self, value: str) -> None:
         empty = no_rows(self.spark, self.schema)
         if self.format in _FILE_FORMATS:
             writer = empty.drop(self.partition_by).write.format(self.format)

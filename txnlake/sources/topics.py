@@ -142,11 +142,11 @@ class FolderTopic:
     def archive(self, messages: DataFrame, label: str | None = None) -> None:
         """Add messages that already have their positions and batch ids."""
         folder = f"{self.path}/{label or uuid4().hex}"
-        if not files.exists(messages.sparkSession, f"{folder}/_SUCCESS"):
+        if not files.is_finished(messages.sparkSession, folder):
             messages.select(*schemas.BATCHED_MESSAGE.names).write.mode("overwrite").parquet(folder)
 
     def _end_offset(self, spark: SparkSession) -> int:
-        if not files.exists(spark, self.path):
+        if not files.children(spark, self.path):
             return 0
         return self.read(spark).agg(F.coalesce(F.max("kafka_offset") + 1, F.lit(0))).first()[0]
 

@@ -11,7 +11,7 @@ from txnlake.functions.instants import MINUTE, floor_to, micros, shift, utc_date
 from txnlake.operators.fates import is_future_dated
 from txnlake.operators.refine import LATENESS
 from txnlake.schemas import DATE, DOUBLE, LONG, TIMESTAMP
-from txnlake.sources.changelog import ChangeLog
+from txnlake.sources.changelog import AppendLog
 from txnlake.sources.layer import Layer
 from txnlake.streaming.runner import DEFAULT_TRIGGER, Trigger, start_query
 from txnlake.streaming.unique_events import EventChanges
@@ -44,7 +44,7 @@ class ClosedWindows:
         self.spark = spark
         self.folder = folder
         self.lateness = lateness
-        self.increments = ChangeLog(spark, f"{folder}/increments", _INCREMENT, _KEYS)
+        self.increments = AppendLog(spark, f"{folder}/increments", _INCREMENT, _KEYS)
         self.closed = Layer(spark, f"{folder}/closed", _WINDOW, "window_date")
 
     def __call__(self, changes: EventChanges) -> None:
@@ -61,7 +61,7 @@ class ClosedWindows:
                 F.max("event_ts").alias("newest_ts"),
             )
         )
-        self.increments.upsert(changes.delivery, increments)
+        self.increments.append(changes.delivery, increments)
 
     def start(self, trigger: Trigger = DEFAULT_TRIGGER) -> StreamingQuery:
         """Close the windows that end at least ``lateness`` before the newest event."""

@@ -7,20 +7,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txnlake import schemas
-from txnlake.functions.instants import micros
+from txnlake.functions.instants import HOUR, micros, period_number
 from txnlake.operators.corrections import CORRECTION_WAIT, match_corrections
 from txnlake.operators.quality import check_messages, invalid_messages
 from txnlake.scaling.frames import cached, spread
 from txnlake.scaling.keys import with_keys_in
-from txnlake.schemas import INT, LONG, STRING
+from txnlake.schemas import INT, LONG, STRING, TIMESTAMP
 from txnlake.sources.changelog import ChangeLog
+from txnlake.sources.layer import Layer
 from txnlake.sources.topics import Topic
 from txnlake.streaming.runner import DEFAULT_TRIGGER, Trigger, for_each_delivery
 
 _MESSAGE = schemas.schema(
     kafka_partition=INT, kafka_offset=LONG, transaction_id=LONG, failure_reason=STRING
 )
-_ATTEMPT = schemas.schema(_MESSAGE, sent_micros=LONG)
+_ATTEMPT = schemas.schema(_MESSAGE, kafka_ingest_ts=TIMESTAMP, period=LONG)
 _MATCH = schemas.schema(_MESSAGE, fix_partition=INT, fix_offset=LONG, wait_microseconds=LONG)
 
 
@@ -29,17 +30,16 @@ class CorrectionTracker:
 
     A join of two streams would hold an unmatched message back until a watermark passes, and lose
     a partner that is delivered late. Here the message is listed at once, and each delivery
-    matches the messages again that were sent within the waiting time before or during it.
+    matches the messages again that were sent within the waiting time before or during it. They
+    are stored by the hour, so a delivery reads no more of them as the stream gets older.
     """
 
     def __init__(self, spark: SparkSession, folder: str, wait: timedelta = CORRECTION_WAIT):
         self.spark = spark
         self.folder = folder
         self.wait = wait
-        # With the time among the keys, a filter on it reaches the files and skips the old ones.
-        keys = ["sent_micros", *schemas.POSITION]
-        self.attempts = ChangeLog(spark, f"{folder}/attempts", _ATTEMPT, keys)
         self.matches = ChangeLog(spark, f"{folder}/matches", _MATCH, schemas.POSITION)
+        self._attempts = Layer(spark, f"{folder}/attempts", _ATTEMPT, partition_by="period")
 
     def start(self, source: Topic, trigger: Trigger = DEFAULT_TRIGGER) -> StreamingQuery:
         """Follow ``source``."""
@@ -48,16 +48,21 @@ class CorrectionTracker:
 
     def _process(self, messages: DataFrame, delivery: int) -> None:
         identified = check_messages(spread(messages)).where(F.isnotnull("transaction_id"))
-        self.attempts.upsert(
-            delivery, identified.withColumn("sent_micros", F.unix_micros("kafka_ingest_ts"))
+        period = period_number("kafka_ingest_ts", max(HOUR, self.wait))
+        sent, wait = F.unix_micros("kafka_ingest_ts"), micros(self.wait)
+        with cached(identified.withColumn("period", period).select(*_ATTEMPT.names)) as new:
+            first, last, periods = new.agg(F.min(sent), F.max(sent), F.collect_set("period")).first()
+            if not periods:
+                return
+            self._attempts.append(new)
+
+        around = {str(number + step) for number in periods for step in (-1, 0, 1)}
+        nearby = (
+            self._attempts.read_partitions(around)
+            .where(sent.between(first - wait, last + wait))
+            .where(F.isnull("failure_reason") | (sent <= last))
         )
-        sent, wait = F.col("sent_micros"), micros(self.wait)
-        first, last = self.attempts.written_by(delivery).agg(F.min(sent), F.max(sent)).first()
-        if first is None:
-            return
-
-        nearby = self.attempts.read().where(sent.between(first - wait, last + wait))
-        nearby = nearby.where(F.isnull("failure_reason") | (sent <= last))
-        troubled = with_keys_in(nearby, invalid_messages(nearby), ["transaction_id"])
-        with cached(troubled.withColumn("kafka_ingest_ts", F.timestamp_micros(sent))) as attempts:
-            self.matches.upsert(delivery, match_corrections(attempts, self.wait))
+        # A delivery that was redone has stored its messages twice.
+        troubled = with_keys_in(nearby, invalid_messages(nearby), ["transaction_id"]).distinct()
+        with cached(troubled):
+            self.matches.upsert(delivery, match_corrections(troubled, self.wait))

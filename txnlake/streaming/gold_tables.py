@@ -14,10 +14,10 @@ from txnlake.scaling.frames import cached, stack
 from txnlake.scaling.keys import without_keys_in
 from txnlake.scaling.sequences import running_sums
 from txnlake.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP
-from txnlake.sources.changelog import ChangeLog
+from txnlake.sources.changelog import COMPACT_EVERY, ChangeLog
 from txnlake.sources.lake import Lake
 from txnlake.sources.layer import Layer
-from txnlake.streaming.lake_writer import Delivery
+from txnlake.streaming.delivery import Delivery
 
 _FINAL_WINDOW = schemas.schema(
     window_start=TIMESTAMP,
@@ -55,7 +55,7 @@ class FinalWindows:
         self.table.overwrite(final_windows(history, self.lake.gold.read()))
 
     def __call__(self, delivery: Delivery, number: int) -> None:
-        dates = delivery.event_dates
+        dates = delivery.valid_dates
         history = (
             self.table.read_partitions(dates)
             .where(F.isnotnull("history_count"))
@@ -80,8 +80,10 @@ class CumulativeSnapshot:
     def __init__(self, lake: Lake):
         self.lake = lake
         spark, folder = lake.spark, f"{lake.root}/gold/cumulative"
-        self.first_batches = ChangeLog(spark, f"{folder}/customers", _FIRST_BATCH, ["customer_id"])
-        self.history = ChangeLog(spark, f"{folder}/history", _TOTALS, ["batch_id"])
+        self.first_batches = ChangeLog(
+            spark, f"{folder}/customers", _FIRST_BATCH, ["customer_id"], COMPACT_EVERY
+        )
+        self.history = ChangeLog(spark, f"{folder}/history", _TOTALS, ["batch_id"], COMPACT_EVERY)
         self.snapshot = Layer(spark, f"{folder}/snapshot", schemas.schema(_TOTALS[1:]))
 
     def __call__(self, delivery: Delivery, number: int) -> None:
@@ -89,7 +91,7 @@ class CumulativeSnapshot:
         if delivery.revisited:
             gold = self.lake.gold.read().where(~settled)
         else:
-            gold = self.lake.gold.read_partitions(delivery.event_dates).where(~settled)
+            gold = self.lake.gold.read_partitions(delivery.valid_dates).where(~settled)
 
         noted = self.first_batches.read(before=number)
         appearances = gold.groupBy("customer_id").agg(F.min("batch_id").alias("batch_id"))

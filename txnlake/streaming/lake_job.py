@@ -1,7 +1,7 @@
 """The lake job: stream a topic into Bronze, Quarantine, Silver, Gold and the snapshot."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime, timedelta
 
@@ -14,7 +14,8 @@ from txnlake.operators.ingest import decode_envelope
 from txnlake.operators.quality import check_messages
 from txnlake.sources.layer import no_rows
 from txnlake.sources.topics import Start, Topic
-from txnlake.streaming.lake_writer import Delivery, LakeWriter
+from txnlake.streaming.delivery import Delivery
+from txnlake.streaming.lake_writer import LakeWriter
 from txnlake.streaming.runner import (
     DEFAULT_TRIGGER,
     UNTIL_CAUGHT_UP,
@@ -25,6 +26,9 @@ from txnlake.streaming.runner import (
 
 log = logging.getLogger(__name__)
 
+# Maintains a further table, given a delivery that the lake has stored and that delivery's number.
+FollowUp = Callable[[Delivery, int], None]
+
 
 def start_lake_job(
     source: Topic,
@@ -33,13 +37,13 @@ def start_lake_job(
     trigger: Trigger = DEFAULT_TRIGGER,
     start: Start = Start.LATEST,
     clock: datetime | None = None,
-    follow_up: Callable[[Delivery, int], None] | None = None,
+    follow_ups: Sequence[FollowUp] = (),
 ) -> StreamingQuery:
     """Stream ``source`` into the writer's lake, resuming where ``checkpoint`` left off.
 
     ``start`` applies only to a fresh checkpoint. ``clock`` fixes the processing time that rows
-    are stamped with. ``follow_up`` is called for each stored delivery that had valid rows, with
-    the delivery's number and before it is checkpointed, to maintain further tables.
+    are stamped with. ``follow_ups`` hear of each delivery that had valid rows, after it is stored
+    and before it is checkpointed.
     """
     spark = writer.lake.spark
     progress = Checkpoint(spark, checkpoint)
@@ -55,8 +59,9 @@ def start_lake_job(
         else:
             delivery = writer.write(_as_batch(envelopes, note["first_batch"] + number))
         _log(delivery, number)
-        if follow_up and delivery.last_valid_batch is not None:
-            follow_up(delivery, number)
+        if delivery.last_valid_batch is not None:
+            for follow_up in follow_ups:
+                follow_up(delivery, number)
 
     # Stamped on the stream, the processing time is checkpointed and is the same on a second try.
     envelopes = decode_envelope(source.stream(spark, start), clock)

@@ -13,7 +13,7 @@ writer therefore notes the highest batch id that it has ever begun:
 from collections.abc import Callable, Collection
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import asdict, dataclass, field, replace
-from datetime import date, timedelta
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -21,17 +21,24 @@ from pyspark.sql import functions as F
 
 from txnlake import schemas
 from txnlake.functions.instants import MINUTE
-from txnlake.operators.ingest import to_bronze, with_event_time
+from txnlake.operators.ingest import to_bronze
 from txnlake.operators.metrics import batch_totals, to_gold
-from txnlake.operators.quality import invalid_messages, valid_events, with_failure_reason
-from txnlake.operators.refine import SilverRules, to_silver
+from txnlake.operators.quality import (
+    check_bronze,
+    invalid_messages,
+    valid_events,
+    with_failure_reason,
+)
+from txnlake.operators.refine import EVENT_COLUMNS, SilverRules, to_silver
 from txnlake.scaling.frames import cached, run_together, spread
-from txnlake.scaling.keys import with_keys_in, without_keys_in
+from txnlake.scaling.keys import broadcast_if_small, join_hot, without_keys_in
 from txnlake.sources import files
-from txnlake.sources.lake import Lake
+from txnlake.sources.lake import ALL_LAYERS, Lake
 from txnlake.sources.layer import Layer, no_rows
+from txnlake.streaming.delivery import Delivery, highest
 
-ALL_LAYERS = ("bronze", "quarantine", "silver", "silver_table", "gold", "gold_table", "snapshot")
+# Stores rows in a layer, in one way or another.
+Store = Callable[[Layer, DataFrame], None]
 
 
 @dataclass(frozen=True)
@@ -42,46 +49,6 @@ class Marks:
     last_valid_batch: int | None = None
 
 
-@dataclass(frozen=True)
-class Delivery:
-    """What some messages amount to.
-
-    ``event_dates`` are those of the valid ones. ``revisited`` is set if the lake may have held
-    some of their batches, or later ones, before.
-    """
-
-    messages: int
-    invalid: int
-    first_batch: int | None
-    last_batch: int | None
-    last_valid_batch: int | None
-    event_dates: list[date]
-    revisited: bool = False
-
-    @classmethod
-    def of(cls, checked: DataFrame) -> "Delivery":
-        """Sum up checked messages in a single pass."""
-        valid = F.isnull("failure_reason")
-        summary = checked.agg(
-            F.count("*"),
-            F.count("failure_reason"),
-            F.min("batch_id"),
-            F.max("batch_id"),
-            F.max(F.when(valid, F.col("batch_id"))),
-            F.collect_set(F.when(valid, F.col("event_date"))),
-        )
-        return cls(*summary.first())
-
-    @property
-    def batch_bound(self) -> int:
-        """The most batches that these messages can belong to."""
-        return self.last_batch - self.first_batch + 1 if self.messages else 0
-
-
-# Stores rows in a layer, in one way or another.
-Store = Callable[[Layer, DataFrame], None]
-
-
 @dataclass(frozen=True)
 class LakeWriter:
     """Fills the named ``layers`` of ``lake``. ``on_written`` hears of each layer that is done."""
@@ -104,33 +71,25 @@ class LakeWriter:
         The earlier messages of a batch come from Bronze. A writer that keeps no Bronze takes
         them from ``history``, which gives checked messages, or else expects whole batches.
         """
-        with cached(_check(envelopes)) as checked:
+        with cached(self._check(envelopes)) as checked:
             delivery = Delivery.of(checked)
             if not delivery.messages:
                 return delivery
             before = self.read_marks()
             marks = self._advance(before, delivery)
-            if before.last_batch is None or delivery.first_batch > before.last_batch:
-                self._fill(checked, delivery, marks, Layer.append)
-                return delivery
-            return self._revisit(checked, delivery, marks, history)
+            if before.last_batch is not None and delivery.first_batch <= before.last_batch:
+                return self._revisit(checked, delivery, marks, history)
+            append = partial(Layer.append, in_place=delivery.bulk_dates)
+            self._fill(checked, delivery, marks, append)
+            return delivery
 
     def write_anew(self, envelopes: DataFrame) -> Delivery:
         """Write every layer anew from decoded messages, in place of what it held."""
-        with cached(_check(envelopes)) as checked:
-            delivery = Delivery.of(checked)
-            written = []
-
-            def note_written(name: str) -> None:
-                written.append(name)
-                self.on_written(name)
-
-            marks = self._advance(Marks(), delivery)
-            replace(self, on_written=note_written)._fill(checked, delivery, marks, Layer.overwrite)
-        for name, layer in self.lake.layers().items():
-            if name not in written and layer.exists():
+        for layer in self.lake.layers().values():
+            if layer.exists():
                 layer.overwrite(no_rows(layer.spark, layer.schema))
-        return delivery
+        self._write_marks(Marks())
+        return self.write(envelopes)
 
     def read_marks(self) -> Marks:
         """The lake's marks. If their note is missing they are taken from the layers."""
@@ -139,19 +98,26 @@ class LakeWriter:
             return Marks(**note)
         last_valid = _last_stored_batch(self.lake.silver, self.lake.gold)
         last = _last_stored_batch(self.lake.bronze, self.lake.quarantine)
-        return Marks(_highest(last, last_valid), last_valid)
+        return Marks(highest([last, last_valid]), last_valid)
 
     def _advance(self, marks: Marks, delivery: Delivery) -> Marks:
         advanced = Marks(
-            _highest(marks.last_batch, delivery.last_batch),
-            _highest(marks.last_valid_batch, delivery.last_valid_batch),
+            highest([marks.last_batch, delivery.last_batch]),
+            highest([marks.last_valid_batch, delivery.last_valid_batch]),
         )
-        files.write_note(self.lake.spark, self._marks_path(), asdict(advanced))
+        self._write_marks(advanced)
         return advanced
 
+    def _write_marks(self, marks: Marks) -> None:
+        files.write_note(self.lake.spark, self._marks_path(), asdict(marks))
+
     def _marks_path(self) -> str:
         return f"{self.lake.root}/_marks.json"
 
+    def _check(self, envelopes: DataFrame) -> DataFrame:
+        checked = with_failure_reason(to_bronze(spread(envelopes)))
+        return checked if self._kept("bronze", "quarantine") else _without_text(checked)
+
     def _revisit(
         self,
         checked: DataFrame,
@@ -159,25 +125,28 @@ class LakeWriter:
         marks: Marks,
         history: Callable[[], DataFrame] | None,
     ) -> Delivery:
+        batches = broadcast_if_small(checked.select("batch_id").distinct(), delivery.batch_bound)
+
         def of_these_batches(rows: DataFrame) -> DataFrame:
             # The range lets Parquet statistics skip the files of all other batches.
             near = rows.where(F.col("batch_id").between(delivery.first_batch, delivery.last_batch))
-            return with_keys_in(near, checked, ["batch_id"])
+            return join_hot(near, batches, ["batch_id"], "left_semi")
 
         def append_missing(layer: Layer, rows: DataFrame) -> None:
-            layer.append(without_keys_in(rows, of_these_batches(layer.read()), schemas.POSITION))
+            stored = layer.read_partitions(delivery.dates) if layer.partition_by else layer.read()
+            layer.append(without_keys_in(rows, of_these_batches(stored), schemas.POSITION))
 
         self._land(checked, delivery, append_missing)
 
-        if "bronze" in self.layers:
-            everything = with_failure_reason(with_event_time(self.lake.bronze.read()))
+        if self._kept("bronze"):
+            everything = check_bronze(self.lake.bronze.read())
         else:
             everything = history() if history else checked
-        with cached(of_these_batches(everything).drop("raw_value")) as whole_batches:
+        with cached(_without_text(of_these_batches(everything))) as whole_batches:
             whole = Delivery.of(whole_batches)
 
             def align(layer: Layer, rows: DataFrame) -> None:
-                _align(layer, of_these_batches(layer.read_partitions(whole.event_dates)), rows)
+                _align(layer, of_these_batches(layer.read_partitions(whole.valid_dates)), rows)
 
             self._derive(whole_batches, whole, marks, align)
         return replace(whole, revisited=True)
@@ -196,45 +165,51 @@ class LakeWriter:
 
     def _derive(self, checked: DataFrame, delivery: Delivery, marks: Marks, store: Store) -> None:
         """Silver, and after it Gold and the snapshot. These need whole batches."""
-        if delivery.last_valid_batch is None:
+        derived = self._kept("silver", "silver_table", "gold", "gold_table", "snapshot")
+        if not derived or delivery.last_valid_batch is None:
             return
-        valid = valid_events(checked)
-        silver = to_silver(valid, self.rules, delivery.batch_bound)
+        silver = to_silver(valid_events(checked), self.rules, delivery.batch_bound)
+
+        def write_gold() -> None:
+            if copies := self._kept("gold", "gold_table"):
+                with _shared(to_gold(silver, self.window), copies) as gold:
+                    self._store(store, gold=gold, gold_table=gold)
 
         def write_snapshot() -> None:
-            if delivery.last_valid_batch == marks.last_valid_batch:
-                newest = valid.where(F.col("batch_id") == delivery.last_valid_batch)
-                totals = batch_totals(to_silver(newest, self.rules, batch_bound=1))
-                self._store(Layer.overwrite, snapshot=totals)
+            if self._kept("snapshot") and delivery.last_valid_batch == marks.last_valid_batch:
+                newest = silver.where(F.col("batch_id") == delivery.last_valid_batch)
+                self._store(Layer.overwrite, snapshot=batch_totals(newest))
 
-        with self._shared(silver, "silver", "silver_table", "gold", "gold_table"):
+        with _shared(silver, derived):
             self._store(store, silver=silver, silver_table=silver)
-            with self._shared(to_gold(silver, self.window), "gold", "gold_table") as gold:
-                run_together(
-                    self.lake.spark,
-                    lambda: self._store(store, gold=gold, gold_table=gold),
-                    write_snapshot,
-                )
+            run_together(self.lake.spark, write_gold, write_snapshot)
 
-    def _shared(self, rows: DataFrame, *readers: str) -> AbstractContextManager[DataFrame]:
-        """Cache ``rows`` if more than one of the layers that are made from them is kept."""
-        return cached(rows) if len(set(readers) & set(self.layers)) > 1 else nullcontext(rows)
+    def _kept(self, *layers: str) -> list[str]:
+        return [name for name in layers if name in self.layers]
 
     def _store(self, store: Store, **rows_by_layer: DataFrame) -> None:
         def write(name: str) -> None:
             store(self.lake.layers()[name], rows_by_layer[name])
             self.on_written(name)
 
-        kept = [name for name in rows_by_layer if name in self.layers]
-        run_together(self.lake.spark, *[partial(write, name) for name in kept])
+        writes = [partial(write, name) for name in self._kept(*rows_by_layer)]
+        run_together(self.lake.spark, *writes)
+
+
+def _without_text(checked: DataFrame) -> DataFrame:
+    return checked.select(*EVENT_COLUMNS, "timestamp", "failure_reason")
 
 
-def _check(envelopes: DataFrame) -> DataFrame:
-    return with_failure_reason(to_bronze(spread(envelopes)))
+def _shared(rows: DataFrame, readers: Collection[str]) -> AbstractContextManager[DataFrame]:
+    """Cache ``rows`` if more than one layer is made from them."""
+    return cached(rows) if len(readers) > 1 else nullcontext(rows)
 
 
 def _align(layer: Layer, stored: DataFrame, wanted: DataFrame) -> None:
     """Turn the ``stored`` part of a Silver or Gold layer into ``wanted``."""
+    if not layer.exists():
+        layer.append(wanted)
+        return
     keys = compared = schemas.POSITION
     if layer.schema == schemas.GOLD:
         # A sum can differ in its last bits from one attempt to the next.
@@ -248,8 +223,4 @@ def _align(layer: Layer, stored: DataFrame, wanted: DataFrame) -> None:
 
 def _last_stored_batch(*layers: Layer) -> int | None:
     stored = [layer.read() for layer in layers if layer.exists()]
-    return _highest(*[rows.agg(F.max("batch_id")).first()[0] for rows in stored])
-
-
-def _highest(*batches: int | None) -> int | None:
-    return max((batch for batch in batches if batch is not None), default=None)
+    return highest(rows.agg(F.max("batch_id")).first()[0] for rows in stored)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from txnlake.operators.summaries import Summary
 from txnlake.scaling.frames import cached
 from txnlake.scaling.keys import with_keys_in, without_keys_in
-from txnlake.sources.changelog import ChangeLog
+from txnlake.sources.changelog import COMPACT_EVERY, ChangeLog
 from txnlake.sources.layer import no_rows
 from txnlake.streaming.unique_events import EVENT, EventChanges
 
@@ -23,7 +23,7 @@ class LiveSummary:
     def __init__(self, spark: SparkSession, path: str, summary: Summary):
         self.summary = summary
         schema = summary.summarize(no_rows(spark, EVENT)).schema
-        self.table = ChangeLog(spark, path, schema, summary.keys)
+        self.table = ChangeLog(spark, path, schema, summary.keys, COMPACT_EVERY)
 
     def __call__(self, changes: EventChanges) -> None:
         summary, delivery = self.summary, changes.delivery

@@ -15,7 +15,7 @@ from txnlake.functions.instants import MINUTE, micros
 from txnlake.functions.sketches import distinct_estimate, distinct_sketch
 from txnlake.operators.quality import check_messages, lake_rules, valid_events
 from txnlake.schemas import BOOLEAN, DOUBLE, LONG, STRING, TIMESTAMP
-from txnlake.sources.changelog import ChangeLog
+from txnlake.sources.changelog import COMPACT_EVERY, ChangeLog
 from txnlake.sources.topics import Topic
 from txnlake.streaming.runner import DEFAULT_TRIGGER, Trigger, for_each_delivery
 
@@ -40,8 +40,8 @@ class RejectMonitor:
         self.folder = folder
         self.max_rate = max_rate
         self.min_messages = min_messages
-        self.minutes = ChangeLog(spark, f"{folder}/minutes", _REJECTS, ["minute"])
-        self.alerts = ChangeLog(spark, f"{folder}/alerts", _REJECTS, ["minute"])
+        self.minutes = ChangeLog(spark, f"{folder}/minutes", _REJECTS, ["minute"], COMPACT_EVERY)
+        self.alerts = ChangeLog(spark, f"{folder}/alerts", _REJECTS, ["minute"], COMPACT_EVERY)
 
     def start(self, source: Topic, trigger: Trigger = DEFAULT_TRIGGER) -> StreamingQuery:
         """Follow ``source``. An alert is withdrawn if later messages bring its minute down."""
@@ -83,7 +83,9 @@ class AudienceMonitor:
         self.spark = spark
         self.folder = folder
         self.width = width
-        self.windows = ChangeLog(spark, f"{folder}/windows", _AUDIENCE, ["window_start"])
+        self.windows = ChangeLog(
+            spark, f"{folder}/windows", _AUDIENCE, ["window_start"], COMPACT_EVERY
+        )
 
     def start(self, source: Topic, trigger: Trigger = DEFAULT_TRIGGER) -> StreamingQuery:
         """Follow ``source``. A window's state is a sketch of bounded size."""

@@ -38,8 +38,7 @@ class Checkpoint:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        names = [name for name in files.children(spark, root) if name.startswith(self._PREFIX)]
-        self.generation = max((int(name.removeprefix(self._PREFIX)) for name in names), default=0)
+        self.generation = max(files.numbered_children(spark, root, self._PREFIX), default=0)
 
     @property
     def location(self) -> str:

@@ -8,9 +8,9 @@ from txnlake import schemas
 from txnlake.operators.letters import wrap_letters
 from txnlake.operators.offsets import group_positions, unread
 from txnlake.operators.validation import accepted, progress_by_partition, rejected, validate
-from txnlake.scaling.frames import cached, spread
+from txnlake.scaling.frames import cached, run_together, spread
 from txnlake.schemas import DOUBLE, INT, LONG, STRING
-from txnlake.sources.changelog import ChangeLog
+from txnlake.sources.changelog import AppendLog
 from txnlake.sources.topics import Start, Topic
 from txnlake.streaming.runner import DEFAULT_TRIGGER, Checkpoint, Trigger, for_each_delivery
 
@@ -41,10 +41,8 @@ class Validator:
         self.dead_letters = dead_letters
         self.group = group
         self.home = f"{folder}/{group}"
-        self.accepted = ChangeLog(spark, f"{self.home}/accepted", _ACCEPTED, schemas.POSITION)
-        self.commits = ChangeLog(
-            spark, f"{self.home}/commits", _COMMIT, ["kafka_partition", "next_offset"]
-        )
+        self.accepted = AppendLog(spark, f"{self.home}/accepted", _ACCEPTED, schemas.POSITION)
+        self.commits = AppendLog(spark, f"{self.home}/commits", _COMMIT, ["kafka_partition"])
 
     def start(
         self,
@@ -85,12 +83,15 @@ class Validator:
         value_of_rejects = F.when(F.isnotnull("error"), F.col("kafka_value"))
         verdicts = validate(spread(messages)).withColumn("kafka_value", value_of_rejects)
         with cached(verdicts):
-            self.dead_letters.publish(wrap_letters(rejected(verdicts)), label)
-            self.accepted.upsert(number, accepted(verdicts))
+            run_together(
+                self.spark,
+                lambda: self.dead_letters.publish(wrap_letters(rejected(verdicts)), label),
+                lambda: self.accepted.append(number, accepted(verdicts)),
+            )
             commits = progress_by_partition(verdicts).withColumns(
                 {"group_name": F.lit(self.group), "commit_ts": F.current_timestamp()}
             )
-            self.commits.upsert(number, commits)
+            self.commits.append(number, commits)
 
 
 def _summed_counts() -> list[Column]:
