@@ -43,7 +43,11 @@ from txnlake.streaming.unique_events import UniqueEvents
 from txnlake.streaming.validator_job import DEFAULT_GROUP, Validator
 
 _FOLLOW_UPS = {"final-windows": FinalWindows, "cumulative-snapshot": CumulativeSnapshot}
-_MONITORS = {"rejects": RejectMonitor, "audience": AudienceMonitor, "corrections": CorrectionTracker}
+_MONITORS = {
+    "rejects": RejectMonitor,
+    "audience": AudienceMonitor,
+    "corrections": CorrectionTracker,
+}
 _SUMMARIES = {"totals": CustomerTotals, "sessions": Sessions, "sliding_revenue": SlidingRevenue}
 
 # The most rows of a result that are printed.

@@ -24,19 +24,16 @@ def is_utf8(data: Column | str) -> Column:
 
 
 def parse_strict(data: Column | str, shape: str) -> Column:
-    """Parse ``data`` as one UTF-8 JSON value: a struct of ``content`` and ``well_formed``.
+    """The fields of ``data`` as a struct or map, or null unless it is exactly one UTF-8 JSON value.
 
-    ``content`` has the type ``shape`` and is null if the value is of another kind.
-    ``well_formed`` is true or null. Spark stops reading after the first value and reports a
-    value of the wrong kind like broken JSON. Both are told apart in a single parse by nesting
-    the text in an object whose last field is reached only if the text is exactly one value.
+    A value that is no object has no fields. Spark's parsers ignore whatever follows the first
+    value. If an object's only closing brace is the last character, nothing can follow it, so such
+    a payload takes one quick parse; only the others are checked as a whole first.
     """
     text = F.try_validate_utf8(_unchecked_text(data))
-    return F.from_json(
-        F.concat(F.lit('{"content":'), text, F.lit(',"well_formed":true}')),
-        f"content {shape}, well_formed boolean",
-        {"allowSingleQuotes": "false"},
-    )
+    quick = F.when(F.instr(text, "}") == F.length(text), F.try_parse_json(text).try_cast(shape))
+    fields = F.coalesce(F.from_json(text, shape), F.from_json(F.lit("{}"), shape))
+    return F.coalesce(quick, F.when(_is_one_value(text), fields))
 
 
 def json_type(value: Column) -> Column:
@@ -94,5 +91,12 @@ def as_coerced_number(value: Column) -> Column:
     return F.when(readable, value.try_cast("double"))
 
 
+def _is_one_value(text: Column) -> Column:
+    """Put in a list before its own digest, only exactly one value leaves the digest second."""
+    digest = F.md5(text)
+    listed = F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]'))
+    return F.get(F.from_json(listed, "array<string>", {"allowSingleQuotes": "false"}), 1) == digest
+
+
 def _unchecked_text(data: Column | str) -> Column:
     return (F.col(data) if isinstance(data, str) else data).cast("string")

@@ -1,6 +1,6 @@
 """Jobs that bring dropped and quarantined payments back."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from txnlake.functions.instants import now
 from txnlake.operators.metrics import add_up_cells, to_gold
 from txnlake.operators.quality import invalid_messages, valid_events
 from txnlake.operators.recovery import late_only, read_again
+from txnlake.operators.refine import LATENESS
 from txnlake.operators.stored import quarantined_messages
 from txnlake.scaling.keys import join_hot, with_keys_in
 from txnlake.sources.lake import Lake
@@ -18,7 +19,11 @@ from txnlake.sources.workspace import stage
 
 
 def backfill_late_events(
-    valid: DataFrame, lake: Lake, known: DataFrame | None = None, clock: datetime | None = None
+    valid: DataFrame,
+    lake: Lake,
+    known: DataFrame | None = None,
+    clock: datetime | None = None,
+    lateness: timedelta = LATENESS,
 ) -> DataFrame:
     """Append the valid events that were dropped only for being late to Silver and Gold.
 
@@ -26,7 +31,7 @@ def backfill_late_events(
     Silver, which makes a second run add nothing. If a run fails between the two layers, repair
     Gold from Silver. Returns the recovered events.
     """
-    recovered = stage(late_only(valid, lake.silver.read() if known is None else known))
+    recovered = stage(late_only(valid, lake.silver.read() if known is None else known, lateness))
     silver = recovered.withColumn("silver_processed_ts", now(clock))
     for copy in lake.copies("silver"):
         copy.append(silver)

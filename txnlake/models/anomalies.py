@@ -69,7 +69,9 @@ class AnomalyModel:
 
         surprises = {f"amount_for_{trait}": self._odd_amount(trait) for trait in _AMOUNT_TRAITS}
         surprises |= {f"rare_{trait}": self._rare_value(trait) for trait in _RARITY_TRAITS}
-        named = [F.struct(F.col(name).alias("size"), F.lit(name).alias("name")) for name in surprises]
+        named = [
+            F.struct(F.col(name).alias("size"), F.lit(name).alias("name")) for name in surprises
+        ]
         score = sum(map(F.col, surprises))
         return profiled.withColumns(surprises).select(
             *payments.columns,

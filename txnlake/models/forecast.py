@@ -43,12 +43,13 @@ def forecast_volume(payments: DataFrame, start: datetime, hours: int = _WEEK_HOU
         (F.sum("actual") / span).alias("baseline"),
         (F.sum(F.when(hour >= -recent, F.col("actual")).otherwise(0)) / expected).alias("level"),
     )
+    hour_start = F.timestamp_micros(F.unix_micros(F.lit(start)) + hour * micros(HOUR))
     return (
         levels.withColumn("hour", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(hours - 1))))
         .join(counts, ["kafka_partition", "hour"], "left")
         .select(
             "kafka_partition",
-            F.timestamp_micros(F.unix_micros(F.lit(start)) + hour * micros(HOUR)).alias("hour_start"),
+            hour_start.alias("hour_start"),
             F.zeroifnull("actual").alias("actual"),
             "baseline",
             (F.col("level") * F.lit(season)[_slot(hour)]).alias("forecast"),

@@ -110,7 +110,8 @@ def lateness_sweep(valid: DataFrame, minutes: Sequence[int] = SWEEP_MINUTES) ->
     A transaction is lost if even its most timely message is dropped.
     """
     timed = with_micros_behind(valid)
-    best_chances = timed.groupBy("transaction_id").agg(F.min("micros_behind").alias("micros_behind"))
+    least_behind = F.min("micros_behind").alias("micros_behind")
+    best_chances = timed.groupBy("transaction_id").agg(least_behind)
     is_message = F.col("unit") == "message"
 
     def outcome(bound: int) -> Column:

@@ -17,6 +17,9 @@ from txnlake.scaling.frames import with_columns_once
 # The key of a message whose payment names no customer.
 UNKNOWN_KEY = "unknown"
 
+# The field that Spark fills if it could not read a payload as it was asked to.
+_FAULT = "_fault"
+
 # Converts a field that was parsed as a variant, and gives null for what it does not accept.
 Reader = Callable[[Column], Column]
 
@@ -90,21 +93,22 @@ def to_bronze(envelopes: DataFrame) -> DataFrame:
 
 @built_once
 def _parsing_steps(fields: StructType, readers: NumberReaders) -> list[dict[str, Column]]:
-    typed = F.from_json(
-        "raw_value",
-        schemas.schema(fields, _misfit=schemas.STRING),
-        {"columnNameOfCorruptRecord": "_misfit"},
-    )
-    fits = F.isnull("typed._misfit")
+    fits, is_json = F.isnull(f"typed.{_FAULT}"), F.isnull(f"loose.{_FAULT}")
     loose_shape, chosen = StructType(), {}
     for field in fields:
         read, loose = readers.for_type(field.dataType), F.col("loose")[field.name]
         loose_shape.add(field.name, VariantType() if read else field.dataType)
-        chosen[field.name] = F.when(fits, F.col("typed")[field.name]).otherwise(
-            read(loose) if read else loose
+        chosen[field.name] = F.when(fits, F.col("typed")[field.name]).when(
+            is_json, read(loose) if read else loose
         )
-    second_parse = F.when(~fits, F.from_json("raw_value", loose_shape))
-    return [{"typed": typed}, {"loose": second_parse}, chosen]
+    second_parse = F.when(~fits, _parsed_as(loose_shape))
+    return [{"typed": _parsed_as(fields)}, {"loose": second_parse}, chosen]
+
+
+def _parsed_as(shape: StructType) -> Column:
+    """After a fault Spark reads on as best it can, so the fields then count for nothing."""
+    with_fault = schemas.schema(shape, **{_FAULT: schemas.STRING})
+    return F.from_json("raw_value", with_fault, {"columnNameOfCorruptRecord": _FAULT})
 
 
 @built_once

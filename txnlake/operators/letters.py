@@ -1,11 +1,15 @@
 """Dead letters: rejected messages wrapped with their error and where they came from."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlake import schemas
 from txnlake.functions.instants import utc_date
 from txnlake.functions.payloads import as_integer, as_text, json_type, parse_strict, utf8_text
+from txnlake.functions.reuse import built_once
 from txnlake.operators.validation import JSON_PARSE, MISSING_FIELD
 from txnlake.scaling.frames import with_columns_once
 
@@ -37,30 +41,9 @@ def open_letters(letters: DataFrame) -> DataFrame:
 
     A letter is ``readable`` if it is a JSON object with an error and a source position.
     """
-    typed = "error: variant, raw: string, payload: variant, " + ", ".join(
-        f"{name}: variant" for name in SOURCE
-    )
-    parsed = with_columns_once(letters, parsed=parse_strict("kafka_value", f"struct<{typed}>"))
-    letter = F.when(F.col("parsed.well_formed"), F.col("parsed.content"))
-    opened = with_columns_once(
-        parsed,
-        error=as_text(letter["error"]),
-        source_partition=as_integer(letter["source_partition"]).try_cast("int"),
-        source_offset=as_integer(letter["source_offset"]),
-    )
-    # A variant sorts fields and turns 7.0 into 7, so objects are taken from a parse as text.
-    payload_type = json_type(letter["payload"])
-    verbatim = parse_strict("kafka_value", "struct<payload: string>")["content"]["payload"]
-    payload = F.when(payload_type == "object", verbatim).otherwise(F.to_json(letter["payload"]))
-    readable = F.isnotnull("error") & F.isnotnull("source_partition") & F.isnotnull("source_offset")
-    return opened.withColumns(
-        {
-            "raw": letter["raw"],
-            "payload": payload,
-            "payload_type": payload_type,
-            "readable": readable,
-        }
-    ).drop("parsed")
+    parsed, address, contents = _opening_steps()
+    opened = with_columns_once(with_columns_once(letters, **parsed), **address)
+    return opened.withColumns(contents).drop(*parsed)
 
 
 def holds_event() -> Column:
@@ -97,6 +80,28 @@ def triage(opened: DataFrame) -> DataFrame:
     ).agg(F.count("*").alias("letters"), F.count_distinct(*source).alias("source_messages"))
 
 
+@built_once
+def _opening_steps() -> list[dict[str, Column]]:
+    variants = ", ".join(f"{name}: variant" for name in ("error", "payload", *SOURCE))
+    letter = F.col("letter")
+    address = {
+        "error": as_text(letter["error"]),
+        "source_partition": as_integer(letter["source_partition"]).try_cast("int"),
+        "source_offset": as_integer(letter["source_offset"]),
+    }
+    # A variant sorts fields and turns 7.0 into 7, so objects are taken from a parse as text.
+    verbatim = F.from_json(utf8_text("kafka_value"), "payload string")["payload"]
+    kind = json_type(letter["payload"])
+    contents = {
+        "raw": letter["raw"],
+        "payload": F.when(kind == "object", verbatim).otherwise(F.to_json(letter["payload"])),
+        "payload_type": kind,
+        "readable": reduce(and_, map(F.isnotnull, address)),
+    }
+    parsed = {"letter": parse_strict("kafka_value", f"struct<raw: string, {variants}>")}
+    return [parsed, address, contents]
+
+
 def _members(*fields: Column) -> Column:
     """``fields`` as the members of a JSON object, without the braces around them."""
     text = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})

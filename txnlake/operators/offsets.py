@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnlake import schemas
 from txnlake.scaling.keys import broadcast_if_small, join_hot
 
 # Offsets are summed up in blocks of 2 ** _BLOCK_BITS.
@@ -42,9 +43,7 @@ def consumer_lag(
     def block_of(offset: str):
         return F.shiftright(offset, block_bits)
 
-    topic = messages.select(
-        "kafka_partition", "kafka_offset", "kafka_ingest_ts", block_of("kafka_offset").alias("block")
-    )
+    topic = messages.select(*schemas.ARRIVAL_ORDER, block_of("kafka_offset").alias("block"))
     positions = committed_offsets(commits)
     groups = commits.agg(F.collect_set("group_name")).scalar()
     blocks = (

@@ -140,7 +140,7 @@ def cross_batch_duplicates(messages: DataFrame) -> DataFrame:
 
 
 def one_sided_rejects(quarantine: DataFrame, opened_letters: DataFrame) -> DataFrame:
-    """Messages that are in Quarantine but have no dead letter, or the other way round."""
+    """Messages that are in Quarantine but have no dead letter, or the reverse."""
     source = [F.col(column).alias(name) for column, name in zip(schemas.POSITION, SOURCE)]
     quarantined = quarantine.groupBy(*source).agg(
         F.min_by("failure_reason", "bronze_ingest_ts").alias("failure_reason"),

@@ -83,8 +83,8 @@ class Sessions:
     scope = "customer_id"
 
     def summarize(self, events: DataFrame) -> DataFrame:
-        instant = F.col("event_ts")
-        return self.combine(_as_parts(events).withColumns({"first_ts": instant, "last_ts": instant}))
+        ends = dict.fromkeys(("first_ts", "last_ts"), F.col("event_ts"))
+        return self.combine(_as_parts(events).withColumns(ends))
 
     def combine(self, parts: DataFrame) -> DataFrame:
         """Parts that begin in the same period of length ``gap`` are surely one session.
@@ -100,11 +100,8 @@ class Sessions:
 
     @staticmethod
     def _merge(parts: DataFrame) -> DataFrame:
-        return (
-            parts.groupBy("customer_id", "run")
-            .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), *_added_up())
-            .drop("run")
-        )
+        ends = F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
+        return parts.groupBy("customer_id", "run").agg(*ends, *_added_up()).drop("run")
 
 
 def _as_parts(events: DataFrame) -> DataFrame:

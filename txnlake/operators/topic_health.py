@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from txnlake import schemas
 from txnlake.functions.payloads import json_type, parse_strict, utf8_text
-from txnlake.scaling.frames import with_columns_once
 from txnlake.scaling.gaps import gaps
 
 
@@ -74,10 +73,9 @@ def hot_keys(messages: DataFrame, share: float = 0.01) -> DataFrame:
 
 def field_usage(messages: DataFrame) -> DataFrame:
     """Which top-level fields and JSON types senders use, since when, and whether we read them."""
-    parsed = with_columns_once(messages, parsed=parse_strict("kafka_value", "map<string, variant>"))
+    fields = parse_strict("kafka_value", "map<string, variant>")
     return (
-        parsed.where("parsed.well_formed")
-        .select(F.explode("parsed.content").alias("field", "value"), "kafka_ingest_ts")
+        messages.select(F.explode(fields).alias("field", "value"), "kafka_ingest_ts")
         .groupBy("field", json_type(F.col("value")).alias("json_type"))
         .agg(
             F.count("*").alias("messages"),

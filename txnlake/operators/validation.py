@@ -2,7 +2,7 @@
 
 They differ from the lake's on purpose. The validator is strict about the encoding (UTF-8,
 standard JSON, ISO 8601) and generous about types, so a quoted number passes; the lake is the
-other way round.
+reverse.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -33,7 +33,7 @@ TYPE_ERROR = "type_error:"
 
 def validator_rules() -> dict[str, Column]:
     """Each error with the condition that gives it, in order of precedence."""
-    unparsed = F.isnull("parsed.well_formed")
+    unparsed = F.isnull("parsed")
     return {
         f"{JSON_PARSE}invalid_utf8": unparsed & ~is_utf8("kafka_value"),
         f"{JSON_PARSE}malformed": unparsed,
@@ -49,8 +49,7 @@ def validate(messages: DataFrame) -> DataFrame:
 
     ``as_sent`` is a JSON array of the same three values before conversion.
     """
-    shape = ", ".join(f"`{name}`: variant" for name in REQUIRED_FIELDS)
-    parsed = with_columns_once(messages, parsed=parse_strict("kafka_value", f"struct<{shape}>"))
+    parsed = with_columns_once(messages, parsed=_required_fields())
     return with_columns_once(parsed, **_conversions()).select(*messages.columns, *_verdict())
 
 
@@ -73,6 +72,12 @@ def progress_by_partition(verdicts: DataFrame) -> DataFrame:
     )
 
 
+@built_once
+def _required_fields() -> Column:
+    shape = ", ".join(f"`{name}`: variant" for name in REQUIRED_FIELDS)
+    return parse_strict("kafka_value", f"struct<{shape}>")
+
+
 @built_once
 def _conversions() -> dict[str, Column]:
     return {
@@ -91,4 +96,4 @@ def _verdict() -> list[Column | str]:
 
 
 def _sent(field: str) -> Column:
-    return F.col("parsed.content")[field]
+    return F.col("parsed")[field]

@@ -1,6 +1,8 @@
 -- message_value is meant as a JSON value: its white space and escapes are free.
 -- uses: opened_letters
-SELECT source_partition, source_offset, decode(kafka_key) AS message_key,
+SELECT source_partition, source_offset,
+       coalesce(try(decode(kafka_key)), replace(decode(kafka_key, 'replace'), '?', chr(65533)))
+           AS message_key,
        payload::VARCHAR AS message_value, error, count(*) OVER source AS letters
 FROM opened_letters
 WHERE readable

@@ -97,7 +97,8 @@ def gold_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_replay(spark: SparkSession, data_dir: str, lateness: timedelta = HOUR) -> DataFrame:
     """Land the topic, derive the lake from Bronze with a wider lateness bound, and return Gold."""
     lake = streamed_lake(spark, data_dir, ["bronze"])
-    maintenance.replay_bronze(lake, SilverRules(lateness))
+    if lake.bronze.exists():
+        maintenance.replay_bronze(lake, SilverRules(lateness))
     return lake.gold.read().drop("window_end", "gold_processed_ts", "window_date")
 
 

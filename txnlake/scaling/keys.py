@@ -38,11 +38,8 @@ def join_hot(
     with an aggregate before or after it, which is the usual case for totals that are joined
     back. Joining on a hash of the keys as well gives the join a partitioning of its own.
     """
-    key_hash = F.xxhash64(*keys)
-    joined = rows.withColumn("_key_hash", key_hash).join(
-        lookup.withColumn("_key_hash", key_hash), ["_key_hash", *keys], how
-    )
-    return joined.drop("_key_hash")
+    left, right = _with_key_hash(rows, lookup, keys)
+    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
 def with_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -66,8 +63,13 @@ def broadcast_if_small(lookup: DataFrame, row_bound: int | None = None) -> DataF
 
 
 def _match_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    aliases = [f"_other_{key}" for key in keys]
-    known = other.select(*keys).toDF(*aliases).distinct()
-    same_hash = F.xxhash64(*keys) == F.xxhash64(*aliases)
-    same_keys = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in zip(keys, aliases)]
-    return rows.join(known, [same_hash, *same_keys], how)
+    left, right = _with_key_hash(rows, other.select(*keys).distinct(), keys)
+    right = right.toDF(*[f"_other_{key}" for key in keys], "_other_hash")
+    same = ["_key_hash = _other_hash", *[f"`{key}` <=> `_other_{key}`" for key in keys]]
+    return left.join(right, F.expr(" AND ".join(same)), how).drop("_key_hash")
+
+
+def _with_key_hash(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
+    """Equal numbers of different widths hash differently, so both sides take the first's types."""
+    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    return [side.withColumn("_key_hash", key_hash) for side in (rows, other)]

@@ -66,7 +66,8 @@ def _scan(
     slice_rows: int,
 ) -> DataFrame:
     group = ["_group", *keys]
-    sliced = _slice(rows.withColumn("_group", F.xxhash64(F.lit(0), *keys)), group, order, slice_rows)
+    hashed = rows.withColumn("_group", F.xxhash64(F.lit(0), *keys))
+    sliced = _slice(hashed, group, order, slice_rows)
 
     earlier_slices = (
         Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

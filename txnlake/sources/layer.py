@@ -41,7 +41,9 @@ class Layer:
     def create(cls, path: str, rows: DataFrame, partition_by: str | None = None) -> "Layer":
         """A new Parquet layer that holds ``rows``. Fails if anything is at ``path`` already."""
         layer = cls(rows.sparkSession, path, rows.schema, partition_by)
-        layer._writer(rows).mode("errorifexists").save(path)
+        if layer.exists():
+            raise FileExistsError(f"{path} is in use; name a new folder.")
+        layer.append(rows)
         return layer
 
     def exists(self) -> bool:

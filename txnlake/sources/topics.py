@@ -40,12 +40,13 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def reader_options(self, start: Start) -> dict[str, str]:
-        """Offsets that retention has removed are skipped and do not stop the job."""
+        """Lost offsets do not stop the job, and a busy partition is read by several tasks."""
         return {
             "kafka.bootstrap.servers": self.bootstrap_servers,
             "subscribe": self.name,
             "startingOffsets": Start(start).value,
             "failOnDataLoss": "false",
+            "maxRecordsPerPartition": "500000",
             **self.options,
         }
 

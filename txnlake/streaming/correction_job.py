@@ -51,7 +51,8 @@ class CorrectionTracker:
         period = period_number("kafka_ingest_ts", max(HOUR, self.wait))
         sent, wait = F.unix_micros("kafka_ingest_ts"), micros(self.wait)
         with cached(identified.withColumn("period", period).select(*_ATTEMPT.names)) as new:
-            first, last, periods = new.agg(F.min(sent), F.max(sent), F.collect_set("period")).first()
+            span = new.agg(F.min(sent), F.max(sent), F.collect_set("period"))
+            first, last, periods = span.first()
             if not periods:
                 return
             self._attempts.append(new)
