@@ -32,6 +32,7 @@ def test_from_the_outbox_to_the_reports_and_upkeep(spark, run, topic, tmp_path):
     ingested = row_totals(lake)
     assert ingested["bronze"] == 221 and (tmp_path / "lake/gold/final").exists()
     assert "non_positive_amount" in run("report", *on_lake)
+    assert "written" in run("batches", *on_lake)
 
     late = run("recover-late", *on_lake)
     assert late == f"Recovered {row_totals(lake)['silver'] - ingested['silver']} payments.\n"

@@ -13,6 +13,7 @@ from tests.comparison import assert_same_frames, assert_same_table
 from tests.odd_tables import odd_messages
 from txnlake.jobs.inventory import row_totals
 from txnlake.jobs.reporting import run_reports
+from txnlake.operators.ingest import decode_envelope
 from txnlake.operators.merges import final_windows
 from txnlake.operators.metrics import batch_totals, newest_totals, to_gold
 from txnlake.operators.quality import check_messages, invalid_messages, valid_events
@@ -89,7 +90,7 @@ def test_tables_that_follow_up_survive_pieces_and_a_failure(topic, send, lake, a
     catch_up(topic, writer, follow_ups=[final, cumulative])
     send(MESSAGES[150:])
     with pytest.raises(StreamingQueryException):
-        catch_up(topic, writer, follow_ups=[final, cumulative, lambda delivery, number: 1 / 0])
+        catch_up(topic, writer, follow_ups=[final, cumulative, lambda delivery: 1 / 0])
     send(MESSAGES[0:150:2])
     catch_up(topic, writer, follow_ups=[final, cumulative])
 
@@ -123,6 +124,15 @@ def test_a_failure_between_writes_leaves_no_trace(topic, send, lake, assert_comp
     assert_complete(lake)
 
 
+def test_a_lake_that_lost_its_marks_stores_nothing_twice(spark, lake, assert_complete, tmp_path):
+    envelopes = decode_envelope(message_frame(spark, MESSAGES), CLOCK)
+    writer = LakeWriter(lake, layers=["bronze", "silver"])
+    writer.write(envelopes, "first")
+    (tmp_path / "lake" / "_marks.json").write_text('{"last_ba')
+    assert writer.write(envelopes, "first").revisited
+    assert_complete(lake, "bronze", "silver")
+
+
 def test_live_deliveries_become_batches_whose_ids_go_on_rising(topic, send, lake, tmp_path):
     source, writer = LiveTopic(topic.path), LakeWriter(lake, layers=["silver"])
 
@@ -184,7 +194,8 @@ def test_a_rebuild_replaces_the_lake_only_on_request(spark, topic, send, lake, t
     earlier = FolderTopic(str(tmp_path / "earlier"))
     earlier.archive(message_frame(spark, numbered([payload(9, at(days=5)), "junk"], batch_id=7)))
     writer, checkpoint = LakeWriter(lake), f"{lake.root}/checkpoint"
-    catch_up(earlier, writer)
+    final, cumulative = FinalWindows(lake), CumulativeSnapshot(lake)
+    catch_up(earlier, writer, follow_ups=[final, cumulative])
     send(numbered([payload(1), payload(2, at(days=-3))]) + numbered([payload(1)], 2, batch_id=1))
 
     with pytest.raises(FileExistsError):
@@ -194,6 +205,8 @@ def test_a_rebuild_replaces_the_lake_only_on_request(spark, topic, send, lake, t
     rebuild_lake(topic, writer, checkpoint, reset=True, clock=NOON)
     assert row_totals(lake) == {"bronze": 3, "quarantine": 0, "silver": 2, "gold": 2}
     assert tuples(lake.snapshot.read()) == [(2, 19.0, 9.5, 1, NOON)]
+    assert tuples(cumulative.history.read()) == [(0, 2, 19.0, 9.5, 1)]
+    assert column(final.read(), "window_start") == [at(days=-3), NOON]
 
     send(numbered([payload(3)], 3, batch_id=2))
     catch_up(topic, writer)

@@ -14,7 +14,7 @@ from txnlake.scaling.gaps import gaps
 from txnlake.scaling.graphs import connected_components
 from txnlake.scaling.keys import join_hot, top_per_key, with_keys_in, without_keys_in
 from txnlake.scaling.overlaps import overlaps
-from txnlake.scaling.ranks import medians, quantile_place, values_at
+from txnlake.scaling.ranks import medians, quantile_place, value_counts, values_at
 from txnlake.scaling.sequences import running_sums, with_previous
 
 
@@ -57,7 +57,8 @@ def test_exact_quantiles(spark):
         (key, *[group[-(-len(group) * percent // 100) - 1] for percent in (1, 50, 75, 100)])
         for key, group in groups.items()
     ]
-    assert tuples(values_at(values, ["key"], "value", places)) == expected
+    counts = value_counts(values, ["key"], "value")
+    assert tuples(values_at(counts, ["key"], "value", places)) == expected
     middles = [(key, statistics.median(group)) for key, group in groups.items()]
     assert tuples(medians(values, ["key"], "value")) == middles
 

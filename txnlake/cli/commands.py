@@ -25,6 +25,7 @@ from txnlake.cli.options import (
 from txnlake.jobs import maintenance, recovery
 from txnlake.jobs.publishing import Redrive, publish_outbox
 from txnlake.jobs.reporting import run_reports
+from txnlake.operators.metrics import batch_report
 from txnlake.operators.quality import check_bronze, valid_events
 from txnlake.operators.refine import SilverRules
 from txnlake.operators.reports import REPORTS
@@ -34,7 +35,7 @@ from txnlake.plans.catalog import all_plans
 from txnlake.sources.layer import Layer
 from txnlake.streaming.closed_windows import ClosedWindows
 from txnlake.streaming.correction_job import CorrectionTracker
-from txnlake.streaming.gold_tables import CumulativeSnapshot, FinalWindows
+from txnlake.streaming.gold_tables import GOLD_TABLES, kept_gold_tables, refresh_gold_tables
 from txnlake.streaming.lake_job import rebuild_lake, start_lake_job
 from txnlake.streaming.lake_writer import LakeWriter
 from txnlake.streaming.live_tables import LiveSummary
@@ -42,7 +43,6 @@ from txnlake.streaming.monitors import AudienceMonitor, RejectMonitor
 from txnlake.streaming.unique_events import UniqueEvents
 from txnlake.streaming.validator_job import DEFAULT_GROUP, Validator
 
-_FOLLOW_UPS = {"final-windows": FinalWindows, "cumulative-snapshot": CumulativeSnapshot}
 _MONITORS = {
     "rejects": RejectMonitor,
     "audience": AudienceMonitor,
@@ -91,7 +91,7 @@ def publish(spark: SparkSession, arguments: Namespace) -> None:
     trigger_options,
     start_option,
     lateness_option(),
-    option("--keep", action="append", default=[], choices=_FOLLOW_UPS, help="a further Gold table"),
+    option("--keep", action="append", default=[], choices=GOLD_TABLES, help="a further Gold table"),
 )
 def ingest(spark: SparkSession, arguments: Namespace) -> None:
     """Stream a topic into Bronze, Quarantine, Silver, Gold and the snapshot."""
@@ -102,7 +102,7 @@ def ingest(spark: SparkSession, arguments: Namespace) -> None:
         arguments.checkpoint,
         trigger_of(arguments),
         arguments.start,
-        follow_ups=[_FOLLOW_UPS[name](lake) for name in arguments.keep],
+        follow_ups=kept_gold_tables(lake, arguments.keep),
     )
     _wait_for(job)
 
@@ -135,6 +135,14 @@ def report(spark: SparkSession, arguments: Namespace) -> None:
             print(f"{name}: skipped, as the lake has no {definition.layer} yet\n")
 
 
+@_command("batches", lake_options)
+def batches(spark: SparkSession, arguments: Namespace) -> None:
+    """Print what the newest batches added to each layer."""
+    lake = lake_of(spark, arguments)
+    later_layers = (layer.read() for layer in (lake.quarantine, lake.silver, lake.gold))
+    _print(batch_report(lake.require("bronze"), *later_layers).orderBy("batch_id", ascending=False))
+
+
 @_command("summarize", _payments_topic, _state, trigger_options)
 def summarize(spark: SparkSession, arguments: Namespace) -> None:
     """Keep unique events, customer totals, sessions, sliding revenue and closed windows."""
@@ -183,7 +191,9 @@ def rebuild(spark: SparkSession, arguments: Namespace) -> None:
 @_command("replay", lake_options, lateness_option())
 def replay(spark: SparkSession, arguments: Namespace) -> None:
     """Write Silver, Gold and the snapshot anew from Bronze, without the topic."""
-    maintenance.replay_bronze(lake_of(spark, arguments), SilverRules(arguments.lateness))
+    lake = lake_of(spark, arguments)
+    maintenance.replay_bronze(lake, SilverRules(arguments.lateness))
+    refresh_gold_tables(lake)
 
 
 @_command("compact-silver", lake_options, path_option("--output", "a new folder for the layer"))
@@ -199,6 +209,7 @@ def repair_gold(spark: SparkSession, arguments: Namespace) -> None:
     for copy in lake.copies("gold"):
         repairs = maintenance.repair_gold(lake.require("silver"), copy)
         print(f"Repaired {repairs.count()} cells of {copy.path}.")
+    refresh_gold_tables(lake)
 
 
 @_command("roll-up", lake_options)
@@ -212,10 +223,11 @@ def roll_up(spark: SparkSession, arguments: Namespace) -> None:
 def recover_late(spark: SparkSession, arguments: Namespace) -> None:
     """Add the payments in Bronze that were dropped only for being late to Silver and Gold."""
     if arguments.lateness is None:
-        raise ValueError("Without a lateness bound no payment is late.")
+        raise SystemExit("Without a lateness bound no payment is late.")
     lake = lake_of(spark, arguments)
     valid = valid_events(check_bronze(lake.require("bronze")))
     recovered = recovery.backfill_late_events(valid, lake, lateness=arguments.lateness)
+    refresh_gold_tables(lake)
     print(f"Recovered {recovered.count()} payments.")
 
 

@@ -9,71 +9,51 @@ so that whoever picks up an alert knows what to look at.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnlake.functions.instants import utc_hour
-from txnlake.models.features import overall_amounts, tidy, usual_amounts
+from txnlake.models.features import Habits
 from txnlake.scaling.frames import stack
-from txnlake.scaling.keys import join_hot
 from txnlake.sources import files
-from txnlake.sources.layer import Layer
 
-# Payments that score above this are flagged: about one in a thousand of ordinary traffic.
+# Payments that score above this are flagged. An amount alone needs five standard deviations.
 ALERT_SCORE = 12.0
 
 # No single surprise counts for more, not even an amount that is NaN or infinite.
 _MAX_SURPRISE = 1000.0
 
-_TRAITS = ("customer", "merchant", "currency", "hour")
 _AMOUNT_TRAITS = ("customer", "merchant")
 _RARITY_TRAITS = ("merchant", "currency", "hour")
 
 
 class AnomalyModel:
-    """The stored profiles of normal behaviour: one small table per trait of a payment."""
+    """The stored profiles of normal behaviour."""
 
     def __init__(self, spark: SparkSession, path: str):
         """Load the model that :meth:`train` stored at ``path``."""
-        self.overall = files.read_note(spark, f"{path}/overall.json")
-        if self.overall is None:
-            raise FileNotFoundError(f"There is no anomaly model at {path}.")
-        self.profiles = {trait: spark.read.parquet(f"{path}/{trait}") for trait in _TRAITS}
+        self.habits = Habits(spark, path)
+        self.typical_rarity = files.read_note(spark, f"{path}/rarity.json")
 
     @classmethod
     def train(cls, payments: DataFrame, path: str) -> "AnomalyModel":
-        """Learn from ``payments``, which are read once per trait, and store the result."""
-        spark, described = payments.sparkSession, _with_traits(payments)
-        overall = overall_amounts(payments).first().asDict()
-        profiles = {
-            trait: Layer.create(
-                f"{path}/{trait}",
-                usual_amounts(described, f"{trait}_key", overall["mean"], overall["spread"]),
-            )
-            for trait in _TRAITS
-        }
-        weighted = F.col("payments") * _rarity(F.col("payments"), overall["payments"])
+        """Learn from ``payments`` and store the result in the new folder ``path``."""
+        habits = Habits.learn(payments, sorted({*_AMOUNT_TRAITS, *_RARITY_TRAITS}), path)
+        weighted = F.col("payments") * _rarity(F.col("payments"), habits)
         typical = (
-            stack("trait", {trait: profiles[trait].read() for trait in _RARITY_TRAITS})
+            stack("trait", {trait: habits.profiles[trait] for trait in _RARITY_TRAITS})
             .groupBy("trait")
             .agg(F.sum(weighted) / F.sum("payments"))
         )
-        overall["typical_rarity"] = dict(typical.collect())
-        files.write_note(spark, f"{path}/overall.json", overall)
-        return cls(spark, path)
+        files.write_note(payments.sparkSession, f"{path}/rarity.json", dict(typical.collect()))
+        return cls(payments.sparkSession, path)
 
     def score(self, payments: DataFrame) -> DataFrame:
         """Add ``score``, its main ``reason``, and whether it is high enough to be ``unusual``."""
-        profiled = _with_traits(payments)
-        for trait, profile in self.profiles.items():
-            usual = F.struct("payments", "mean", "spread").alias(f"usual_{trait}")
-            key = f"{trait}_key"
-            profiled = join_hot(profiled, profile.select(key, usual), [key], "left")
-
         surprises = {f"amount_for_{trait}": self._odd_amount(trait) for trait in _AMOUNT_TRAITS}
         surprises |= {f"rare_{trait}": self._rare_value(trait) for trait in _RARITY_TRAITS}
         named = [
             F.struct(F.col(name).alias("size"), F.lit(name).alias("name")) for name in surprises
         ]
         score = sum(map(F.col, surprises))
-        return profiled.withColumns(surprises).select(
+        described = self.habits.describe(payments).withColumns(surprises)
+        return described.select(
             *payments.columns,
             score.alias("score"),
             F.greatest(*named)["name"].alias("reason"),
@@ -81,29 +61,15 @@ class AnomalyModel:
         )
 
     def _odd_amount(self, trait: str) -> Column:
-        mean, spread = (
-            F.coalesce(f"usual_{trait}.{name}", F.lit(self.overall[name]))
-            for name in ("mean", "spread")
-        )
+        mean, spread = (self.habits.usual(trait, measure) for measure in ("mean", "spread"))
         deviations = (F.log("amount") - mean) / spread
         return F.least(deviations**2 / 2, F.lit(_MAX_SURPRISE))
 
     def _rare_value(self, trait: str) -> Column:
-        rarity = _rarity(F.zeroifnull(f"usual_{trait}.payments"), self.overall["payments"])
-        return F.greatest(rarity - self.overall["typical_rarity"].get(trait, 0.0), F.lit(0.0))
-
-
-def _with_traits(payments: DataFrame) -> DataFrame:
-    return payments.withColumns(
-        {
-            "customer_key": F.col("customer_id"),
-            "merchant_key": tidy("merchant"),
-            "currency_key": tidy("currency"),
-            "hour_key": utc_hour("event_ts"),
-        }
-    )
+        rarity = _rarity(self.habits.usual(trait, "payments"), self.habits)
+        return F.greatest(rarity - self.typical_rarity.get(trait, 0.0), F.lit(0.0))
 
 
-def _rarity(seen: Column, total: int) -> Column:
+def _rarity(seen: Column, habits: Habits) -> Column:
     """The negative log of a value's share, counting the payment at hand."""
-    return -F.log((seen + 1) / (total + 1))
+    return -F.log((seen + 1) / (habits.overall["payments"] + 1))

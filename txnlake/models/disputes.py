@@ -1,85 +1,78 @@
 """The chance that a payment will be disputed.
 
-A logistic regression on the amount, how far it lies above what the customer usually pays, the
-time of day, the currency and the merchant. Names are hashed into a fixed number of weights, so
-the model's size does not grow with the data and unseen merchants need no special case.
+A logistic regression on how far the amount lies above what the customer and the merchant usually
+see, how unfamiliar the currency is to the customer, the time of day and the merchant. Names are
+hashed into a fixed number of weights, so unseen merchants need no special case.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnlake.functions.instants import floor_div, utc_hour
-from txnlake.models.features import overall_amounts, tidy, usual_amounts
-from txnlake.scaling.keys import join_hot
-from txnlake.sources import files
-from txnlake.sources.layer import Layer
+from txnlake.functions.instants import floor_div
+from txnlake.models.features import Habits
 from txnlake.sources.workspace import stage
 
 _HASHED_WEIGHTS = 2**14
 
 # The precision of a Gaussian prior on each weight. It keeps rare merchants close to neutral.
-_PRIOR_PRECISION = 3.0
-
-
-def train_dispute_model(payments: DataFrame, labels: DataFrame, path: str) -> None:
-    """Learn from those of ``payments`` that have a label, and store the model at a new ``path``."""
-    spark = payments.sparkSession
-    overall = overall_amounts(payments).first()
-    habits = usual_amounts(payments, "customer_id", overall["mean"], overall["spread"])
-    Layer.create(f"{path}/customers", habits.select("customer_id", "mean"))
-    files.write_note(spark, f"{path}/overall.json", {"mean": overall["mean"]})
-
-    labelled = _with_features(payments.join(labels, "transaction_id"), path)
-    examples = stage(labelled.select(*_features(), F.col("disputed").cast("double")))
-    # One featureless example of each outcome keeps the intercept finite if an outcome is absent.
-    smoothing = spark.range(2, numPartitions=1).select(F.col("id").cast("double").alias("disputed"))
-    examples = examples.unionByName(smoothing, allowMissingColumns=True)
-
-    hasher = FeatureHasher(
-        inputCols=list(_features()), outputCol="features", numFeatures=_HASHED_WEIGHTS
-    )
-    regression = LogisticRegression(
-        labelCol="disputed",
-        family="binomial",
-        regParam=_PRIOR_PRECISION / examples.count(),
-        standardization=False,
-        maxIter=50,
-        tol=1e-4,
-    )
-    Pipeline(stages=[hasher, regression]).fit(examples).save(f"{path}/weights")
-
-
-def score_disputes(payments: DataFrame, path: str) -> DataFrame:
-    """Add the ``score`` that the model at ``path`` gives each payment, from 0 to 1."""
-    scored = PipelineModel.load(f"{path}/weights").transform(_with_features(payments, path))
-    return scored.select(*payments.columns, vector_to_array("probability")[1].alias("score"))
-
-
-def _features() -> dict[str, Column]:
-    """The two amounts enter as ramps from several knots, so their effect can bend."""
-    size = F.log("amount")
-
-    def ramps(name: str, value: Column, *knots: int) -> dict[str, Column]:
-        return {f"{name}_over_{knot}": F.greatest(value - knot, F.lit(0.0)) for knot in knots}
-
-    return {
-        **ramps("size", size, 3, 5, 7),
-        **ramps("excess", size - F.col("mean"), 0, 1, 2),
-        "eighth_of_day": floor_div(utc_hour("event_ts"), 3).cast("string"),
-        "currency_name": tidy("currency"),
-        "merchant_name": tidy("merchant"),
+_PRIOR_PRECISION = 2.0
+
+_AMOUNT_TRAITS = ("customer", "merchant")
+
+
+class DisputeModel:
+    """The stored habits and weights."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        """Load the model that :meth:`train` stored at ``path``."""
+        self.habits = Habits(spark, path)
+        self.regression = LogisticRegressionModel.load(f"{path}/weights")
+
+    @classmethod
+    def train(cls, payments: DataFrame, labels: DataFrame, path: str) -> "DisputeModel":
+        """Learn habits from all ``payments`` and weights from the labelled ones, and store both."""
+        spark = payments.sparkSession
+        habits = Habits.learn(payments, [*_AMOUNT_TRAITS, "wallet"], path)
+        labelled = _with_features(payments.join(labels, "transaction_id"), habits)
+        examples = stage(labelled.select("features", F.col("disputed").cast("double")))
+
+        # One example of each outcome without a real feature keeps the intercept finite.
+        outcomes = spark.range(2, numPartitions=1).selectExpr("double(id) disputed", "0d zero")
+        smoothing = _hasher("zero").transform(outcomes).select(*examples.columns)
+        regression = LogisticRegression(
+            labelCol="disputed",
+            family="binomial",
+            regParam=_PRIOR_PRECISION / (examples.count() + 2),
+            standardization=False,
+            maxIter=50,
+            tol=1e-4,
+        )
+        regression.fit(examples.union(smoothing)).save(f"{path}/weights")
+        return cls(spark, path)
+
+    def score(self, payments: DataFrame) -> DataFrame:
+        """Add each payment's ``score``, from 0 to 1."""
+        scored = self.regression.transform(_with_features(payments, self.habits))
+        return scored.select(*payments.columns, vector_to_array("probability")[1].alias("score"))
+
+
+def _with_features(payments: DataFrame, habits: Habits) -> DataFrame:
+    seen, in_all = (habits.usual(trait, "payments") for trait in ("wallet", "customer"))
+    features = {
+        "unfamiliar_currency": 1 - (seen + 1) / (in_all + 1),
+        "eighth_of_day": floor_div(F.col("hour"), 3).cast("string"),
     }
+    for trait in _AMOUNT_TRAITS:
+        excess = F.log("amount") - habits.usual(trait, "mean")
+        features[f"excess_for_{trait}"] = excess
+        # A second slope for large excesses lets the effect bend.
+        features[f"large_excess_for_{trait}"] = F.greatest(excess - 1, F.lit(0.0))
+    described = habits.describe(payments).withColumns(features)
+    return _hasher(*features, "merchant_name").transform(described)
 
 
-def _with_features(payments: DataFrame, path: str) -> DataFrame:
-    spark = payments.sparkSession
-    habits = spark.read.parquet(f"{path}/customers")
-    return (
-        join_hot(payments, habits, ["customer_id"], "left")
-        .fillna(files.read_note(spark, f"{path}/overall.json"))
-        .withColumns(_features())
-    )
+def _hasher(*columns: str) -> FeatureHasher:
+    return FeatureHasher(inputCols=list(columns), outputCol="features", numFeatures=_HASHED_WEIGHTS)

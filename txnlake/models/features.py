@@ -1,8 +1,26 @@
-"""Features that several models share."""
+"""What is usual for a customer, a merchant and so on. The scoring models build on this."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Collection
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnlake.functions.instants import utc_hour
+from txnlake.scaling.frames import run_together
+from txnlake.scaling.keys import join_hot
+from txnlake.sources import files
+from txnlake.sources.layer import Layer
+
+# The ways to group payments, with the columns that each goes by.
+TRAITS = {
+    "customer": ["customer_id"],
+    "merchant": ["merchant_name"],
+    "currency": ["currency_name"],
+    "wallet": ["customer_id", "currency_name"],
+    "hour": ["hour"],
+}
+
 # A group's own statistics count as much as the overall ones once it has this many payments.
 _PRIOR_PAYMENTS = 3
 
@@ -10,29 +28,68 @@ _PRIOR_PAYMENTS = 3
 _MIN_SPREAD = 0.05
 
 
-def tidy(text: str) -> Column:
-    """``text`` in one spelling: trimmed and in lower case, with null as empty."""
-    return F.lower(F.trim(F.coalesce(text, F.lit(""))))
-
-
-def overall_amounts(payments: DataFrame) -> DataFrame:
-    """One row with the number of ``payments`` and the ``mean`` and ``spread`` of log amounts."""
-    size = F.log("amount")
-    return payments.agg(
-        F.count("*").alias("payments"),
-        F.zeroifnull(F.avg(size)).alias("mean"),
-        F.greatest(F.stddev_pop(size), F.lit(_MIN_SPREAD)).alias("spread"),
-    )
-
-
-def usual_amounts(payments: DataFrame, key: str, mean: float, spread: float) -> DataFrame:
-    """:func:`overall_amounts` per ``key``, pulled toward the overall values where data is thin."""
-    size, count = F.log("amount"), F.count("*")
-    trust = count / (count + _PRIOR_PAYMENTS)
-    return payments.groupBy(key).agg(
-        count.alias("payments"),
-        (trust * F.avg(size) + (1 - trust) * mean).alias("mean"),
-        F.greatest(
-            F.sqrt(trust * F.var_pop(size) + (1 - trust) * spread**2), F.lit(_MIN_SPREAD)
-        ).alias("spread"),
-    )
+class Habits:
+    """Stored profiles of past payments: ``overall``, and in one table per trait.
+
+    A profile is a number of ``payments`` with the ``mean`` and ``spread`` of their log amounts.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        """Load what :meth:`learn` stored at ``path``."""
+        note = files.read_note(spark, f"{path}/habits.json")
+        if note is None:
+            raise FileNotFoundError(f"There is no model at {path}.")
+        self.overall = note["overall"]
+        self.profiles = {
+            trait: spark.read.schema(columns).parquet(f"{path}/{trait}")
+            for trait, columns in note["tables"].items()
+        }
+
+    @classmethod
+    def learn(cls, payments: DataFrame, traits: Collection[str], path: str) -> "Habits":
+        """Profile ``payments``, which are read once per trait, into the new folder ``path``."""
+        spark, size, count = payments.sparkSession, F.log("amount"), F.count("*")
+        overall = payments.agg(*_profile(F.zeroifnull(F.avg(size)), F.var_pop(size))).first()
+
+        # A group with few payments is pulled toward the overall values.
+        trust = count / (count + _PRIOR_PAYMENTS)
+        own = _profile(
+            trust * F.avg(size) + (1 - trust) * overall["mean"],
+            trust * F.var_pop(size) + (1 - trust) * overall["spread"] ** 2,
+        )
+
+        def store(trait: str) -> tuple[str, str]:
+            rows = _with_traits(payments).groupBy(*TRAITS[trait]).agg(*own)
+            return trait, Layer.create(f"{path}/{trait}", rows).schema.toDDL()
+
+        tables = dict(run_together(spark, *[partial(store, trait) for trait in traits]))
+        note = {"overall": overall.asDict(), "tables": tables}
+        files.write_note(spark, f"{path}/habits.json", note)
+        return cls(spark, path)
+
+    def describe(self, payments: DataFrame) -> DataFrame:
+        """Add the traits' columns, and the profiles that :meth:`usual` reads."""
+        described = _with_traits(payments)
+        for trait, profiles in self.profiles.items():
+            profile = F.struct("payments", "mean", "spread").alias(f"usual_{trait}")
+            keys = TRAITS[trait]
+            described = join_hot(described, profiles.select(*keys, profile), keys, "left")
+        return described
+
+    def usual(self, trait: str, measure: str) -> Column:
+        """A measure of a described payment's profile. A new group has the overall amounts."""
+        unknown = 0 if measure == "payments" else self.overall[measure]
+        return F.coalesce(f"usual_{trait}.{measure}", F.lit(unknown))
+
+
+def _profile(mean: Column, variance: Column) -> list[Column]:
+    spread = F.greatest(F.sqrt(variance), F.lit(_MIN_SPREAD))
+    return [F.count("*").alias("payments"), mean.alias("mean"), spread.alias("spread")]
+
+
+def _with_traits(payments: DataFrame) -> DataFrame:
+    def tidy(text: str) -> Column:
+        return F.lower(F.trim(F.coalesce(text, F.lit(""))))
+
+    names = {f"{text}_name": tidy(text) for text in ("merchant", "currency")}
+    return payments.withColumns({**names, "hour": utc_hour("event_ts")})

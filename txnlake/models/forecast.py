@@ -2,7 +2,8 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.functions.instants import HOUR, floor_div, micros, micros_between
@@ -11,9 +12,15 @@ from txnlake.sources.workspace import stage
 _DAY_HOURS = 24
 _WEEK_HOURS = 7 * _DAY_HOURS
 
+# The rhythm is learned from the hourly totals of so many recent hours.
+_RHYTHM_HOURS = 52 * _WEEK_HOURS
+
 # A partition's level is taken from this many of the last training hours, so it follows growth.
 _LEVEL_HOURS = 2 * _WEEK_HOURS
 
+# Traffic counts as begun after this share of it, so that a few stale events add no idle days.
+_STRAY_SHARE = 0.002
+
 # Each seasonal factor is pulled toward 1 with the weight of this many payments.
 _PRIOR_PAYMENTS = 5
 
@@ -33,43 +40,48 @@ def forecast_volume(payments: DataFrame, start: datetime, hours: int = _WEEK_HOU
         ).agg(F.count("*").alias("actual"))
     )
     training = counts.where(hour < 0)
-    week = training.groupBy(_slot(hour)).agg(F.sum("actual"), F.min(hour)).collect()
-    span = -min((first for _, _, first in week), default=-1)
-    season = _seasonal_factors({slot: total for slot, total, _ in week}, span)
+    totals = _recent_totals(training)
+    season = _seasonal_factors(totals)
 
-    recent = min(span, _LEVEL_HOURS)
-    expected = sum(season[-age % _WEEK_HOURS] for age in range(1, recent + 1))
+    recent = min(len(totals), _LEVEL_HOURS)
+    expected = float(season[np.arange(-recent, 0) % _WEEK_HOURS].sum())
     levels = training.groupBy("kafka_partition").agg(
-        (F.sum("actual") / span).alias("baseline"),
+        F.sum("actual").alias("payments"),
         (F.sum(F.when(hour >= -recent, F.col("actual")).otherwise(0)) / expected).alias("level"),
     )
     hour_start = F.timestamp_micros(F.unix_micros(F.lit(start)) + hour * micros(HOUR))
     return (
-        levels.withColumn("hour", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(hours - 1))))
+        levels.withColumn("baseline", F.col("payments") / training.agg(-F.min(hour)).scalar())
+        .withColumn("hour", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(hours - 1))))
         .join(counts, ["kafka_partition", "hour"], "left")
         .select(
             "kafka_partition",
             hour_start.alias("hour_start"),
             F.zeroifnull("actual").alias("actual"),
             "baseline",
-            (F.col("level") * F.lit(season)[_slot(hour)]).alias("forecast"),
+            (F.col("level") * F.lit(season)[(hour % _WEEK_HOURS).cast("int")]).alias("forecast"),
         )
     )
 
 
-def _slot(hour: Column) -> Column:
-    return F.pmod(hour, F.lit(_WEEK_HOURS)).cast("int")
+def _recent_totals(training: DataFrame) -> np.ndarray:
+    """The payments of all partitions in each hour, from the beginning of traffic to the last."""
+    totals = np.zeros(_RHYTHM_HOURS)
+    recent = training.where(F.col("hour") >= -_RHYTHM_HOURS)
+    for hour, total in recent.groupBy("hour").sum("actual").collect():
+        totals[hour] = total
+    return totals[np.argmax(totals.cumsum() > _STRAY_SHARE * totals.sum()) :]
 
 
-def _seasonal_factors(totals: dict[int, int], span: int) -> list[float]:
-    """The factor of each hour of the week, from its payments in the last ``span`` hours."""
-    mean = sum(totals.values()) / span
+def _seasonal_factors(totals: np.ndarray) -> np.ndarray:
+    """The factor of each hour of the week that follows the hourly ``totals``."""
+    slots = np.arange(-len(totals), 0) % _WEEK_HOURS
 
-    def factor(slots: range) -> float:
-        observed = sum(totals.get(slot, 0) for slot in slots)
-        hours = sum((span + slot) // _WEEK_HOURS for slot in slots)
-        return (observed + _PRIOR_PAYMENTS) / (mean * hours + _PRIOR_PAYMENTS)
+    def factors(groups: np.ndarray, size: int) -> np.ndarray:
+        observed = np.bincount(groups, weights=totals, minlength=size)
+        even = np.bincount(groups, minlength=size) * totals.mean()
+        return (observed + _PRIOR_PAYMENTS) / (even + _PRIOR_PAYMENTS)
 
-    by_hour = [factor(range(hour, _WEEK_HOURS, _DAY_HOURS)) for hour in range(_DAY_HOURS)]
-    by_day = [factor(range(day * _DAY_HOURS, (day + 1) * _DAY_HOURS)) for day in range(7)]
-    return [daily * hourly for daily in by_day for hourly in by_hour]
+    by_day, by_hour = factors(slots // _DAY_HOURS, 7), factors(slots % _DAY_HOURS, _DAY_HOURS)
+    smoothed = (np.roll(by_hour, 1) + 2 * by_hour + np.roll(by_hour, -1)) / 4
+    return np.outer(by_day, smoothed).ravel()

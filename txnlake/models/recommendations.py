@@ -7,6 +7,7 @@ merchant, yet every merchant is a candidate for everyone.
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,8 @@ _LANDMARKS = 512
 # Added to a merchant's reach before normalizing, so that tiny merchants do not form tastes.
 _REGULARIZER = 10
 
+_WEIGHTS = pa.schema({"merchant": pa.string(), "weights": pa.list_(pa.float64())})
+
 
 def recommend_merchants(silver: DataFrame, count: int = 5, tastes: int = 14) -> DataFrame:
     """Each customer's ``count`` best merchants among those that they have not paid yet."""
@@ -46,9 +49,9 @@ def _assign_tastes(purchases: DataFrame, reach: DataFrame, tastes: int) -> DataF
     at_landmarks = purchases.join(F.broadcast(widest), "merchant", "left_semi")
     shared = overlaps(at_landmarks, "merchant", "customer_id", _LANDMARKS).toArrow().to_pandas()
     landmarks = widest.toArrow().to_pandas().set_index("merchant")["reach"]
+    weighed = _taste_weights(landmarks, shared, tastes).tolist()
     weights = spark.createDataFrame(
-        zip(landmarks.index, _taste_weights(landmarks, shared, tastes).tolist()),
-        "merchant string, weights array<double>",
+        pa.table({"merchant": list(landmarks.index), "weights": weighed}, _WEIGHTS)
     )
 
     votes = [F.sum(F.col("count") * F.get("weights", taste)) for taste in range(tastes)]

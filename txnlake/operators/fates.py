@@ -41,7 +41,8 @@ def message_fates(
 
     judged = timed
     for firsts, identity in ((first_events, "event_id"), (first_transactions, "transaction_id")):
-        lookup = firsts.withColumnRenamed("kept", f"by_{identity}")
+        repeated = firsts.where(F.col("copies") > 1)
+        lookup = repeated.select(identity, "batch_id", F.col("kept").alias(f"by_{identity}"))
         judged = join_hot(judged, lookup, [identity, "batch_id"], "left")
     fate = (
         F.when(is_late(lateness), "late")
@@ -134,7 +135,9 @@ def lateness_sweep(valid: DataFrame, minutes: Sequence[int] = SWEEP_MINUTES) ->
 
 def _first_of(events: DataFrame, identity: str) -> DataFrame:
     first = F.min(F.struct(*schemas.ARRIVAL_ORDER, "transaction_id"))
-    return events.groupBy(identity, "batch_id").agg(first.alias("kept"))
+    return events.groupBy(identity, "batch_id").agg(
+        first.alias("kept"), F.count("*").alias("copies")
+    )
 
 
 def _amount_where(condition: Column) -> Column:

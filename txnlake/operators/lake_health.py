@@ -9,7 +9,7 @@ from txnlake import schemas
 from txnlake.functions.instants import MINUTE, SECOND, micros, micros_between, utc_date
 from txnlake.operators.stored import silver_messages
 from txnlake.scaling.frames import stack
-from txnlake.scaling.ranks import quantile_place, values_at
+from txnlake.scaling.ranks import quantile_place, value_counts, values_at
 
 
 def processing_delays(silver: DataFrame) -> DataFrame:
@@ -23,15 +23,17 @@ def processing_delays(silver: DataFrame) -> DataFrame:
 def freshness(delays: DataFrame) -> DataFrame:
     """Each day's exact percentiles of :func:`processing_delays`, in seconds."""
     percentiles = {f"p{percent}": quantile_place(percent, 100) for percent in (50, 95, 99)}
-    totals = delays.groupBy("day").agg(
-        F.count("*").alias("messages"),
+    counts = value_counts(delays, ["day"], "delay")
+    slow = F.when(F.col("delay") > micros(MINUTE), F.col("count")).otherwise(0)
+    totals = counts.groupBy("day").agg(
+        F.sum("count").alias("messages"),
         F.max("delay").alias("max"),
-        F.count_if(F.col("delay") > micros(MINUTE)).alias("over_a_minute"),
+        F.sum(slow).alias("over_a_minute"),
     )
     in_seconds = [
         (F.col(name) / micros(SECOND)).alias(f"{name}_seconds") for name in (*percentiles, "max")
     ]
-    return totals.join(values_at(delays, ["day"], "delay", percentiles), "day").select(
+    return totals.join(values_at(counts, ["day"], "delay", percentiles), "day").select(
         "day", "messages", *in_seconds, "over_a_minute"
     )
 

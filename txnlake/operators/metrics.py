@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from txnlake import schemas
 from txnlake.functions.instants import DAY, HOUR, MINUTE, floor_to, shift, utc_date
 from txnlake.scaling.frames import stack
+from txnlake.scaling.sequences import running_sums
 
 ROLLUP_GRAINS = {"hour": HOUR, "day": DAY}
 
@@ -53,6 +54,16 @@ def batch_totals(silver: DataFrame) -> DataFrame:
     )
 
 
+def cumulative_totals(added: DataFrame) -> DataFrame:
+    """The totals up to each batch, from the transactions, revenue and customers that each added."""
+    sums = {f"{name}_so_far": F.col(name) for name in added.columns if name != "batch_id"}
+    so_far = running_sums(added, [], ["batch_id"], sums).select(
+        "batch_id", *[F.col(name).alias(name.removesuffix("_so_far")) for name in sums]
+    )
+    mean = F.col("total_revenue") / F.col("total_transactions")
+    return so_far.withColumn("avg_transaction_value", mean)
+
+
 def newest_totals(totals: DataFrame) -> DataFrame:
     """The snapshot row among :func:`batch_totals`."""
     return totals.orderBy(F.desc("batch_id")).limit(1).drop("batch_id")

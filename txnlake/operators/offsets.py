@@ -9,6 +9,9 @@ from txnlake.scaling.keys import broadcast_if_small, join_hot
 # Offsets are summed up in blocks of 2 ** _BLOCK_BITS.
 _BLOCK_BITS = 16
 
+# A block's summary meets about this many consumer groups at a time.
+_GROUPS_PER_LOT = 1000
+
 _READER = ("group_name", "kafka_partition")
 
 
@@ -45,20 +48,14 @@ def consumer_lag(
 
     topic = messages.select(*schemas.ARRIVAL_ORDER, block_of("kafka_offset").alias("block"))
     positions = committed_offsets(commits)
-    groups = commits.agg(F.collect_set("group_name")).scalar()
-    blocks = (
-        topic.groupBy("kafka_partition", "block")
-        .agg(
-            F.count("*").alias("messages"),
-            F.min("kafka_ingest_ts").alias("oldest_ts"),
-            F.min("kafka_offset").alias("low"),
-            F.max("kafka_offset").alias("high"),
-        )
-        .withColumn("groups", groups)
-        .withColumn("group_name", F.explode("groups"))
+    blocks = topic.groupBy("kafka_partition", "block").agg(
+        F.count("*").alias("messages"),
+        F.min("kafka_ingest_ts").alias("oldest_ts"),
+        F.min("kafka_offset").alias("low"),
+        F.max("kafka_offset").alias("high"),
     )
     is_ahead = F.coalesce(F.col("block") > block_of("committed_offset"), F.lit(True))
-    whole_blocks = join_hot(blocks, positions, _READER, "left").select(
+    whole_blocks = join_hot(_for_each_group(blocks, commits), positions, _READER, "left").select(
         *_READER,
         "committed_offset",
         "low",
@@ -69,7 +66,7 @@ def consumer_lag(
 
     standing = broadcast_if_small(positions.withColumn("block", block_of("committed_offset")))
     rest_of_block = (
-        topic.join(standing, ["kafka_partition", "block"])
+        join_hot(topic, standing, ["kafka_partition", "block"])
         .where(F.col("kafka_offset") >= F.col("committed_offset"))
         .select(*_READER, F.lit(1).alias("messages"), F.col("kafka_ingest_ts").alias("oldest_ts"))
     )
@@ -86,3 +83,13 @@ def consumer_lag(
             F.coalesce(committed < F.min("low"), F.lit(False)).alias("expired"),
         )
     )
+
+
+def _for_each_group(blocks: DataFrame, commits: DataFrame) -> DataFrame:
+    """Every block's summary once per consumer group, as each group reads the whole topic."""
+    groups = commits.select("group_name").distinct()
+    count = groups.count()
+    lots = count // _GROUPS_PER_LOT + 1
+    in_lots = groups.withColumn("lot", F.pmod(F.hash("group_name"), F.lit(lots)))
+    per_lot = blocks.withColumn("lot", F.explode(F.sequence(F.lit(0), F.lit(lots - 1))))
+    return join_hot(per_lot, broadcast_if_small(in_lots, count), ["lot"]).drop("lot")

@@ -41,7 +41,7 @@ def daily_top_customers(payments: DataFrame, count: int = 5) -> DataFrame:
     spending = payments.groupBy("event_date", "customer_id").agg(
         F.count("*").alias("transactions"), F.sum("amount").alias("revenue")
     )
-    days = payments.groupBy("event_date").agg(F.sum("amount").alias("day_revenue"))
+    days = spending.groupBy("event_date").agg(F.sum("revenue").alias("day_revenue"))
     leaders = top_per_key(spending, ["event_date"], [revenue_rank("revenue"), "customer_id"], count)
     return leaders.join(days, "event_date").select(
         "event_date",

@@ -10,7 +10,7 @@ from txnlake.functions.instants import MINUTE, floor_div, micros, micros_between
 from txnlake.functions.money import exceeds
 from txnlake.operators.stored import names_merchant
 from txnlake.scaling.keys import join_hot
-from txnlake.scaling.ranks import quantile_place, values_at
+from txnlake.scaling.ranks import quantile_place, value_counts, values_at
 from txnlake.scaling.sequences import with_previous
 
 # The look-back periods of the velocity measures, in minutes, by column suffix.
@@ -106,7 +106,8 @@ def amount_outliers(payments: DataFrame, spread: float = 3, min_payments: int =
     def quartile(number: int):
         return lambda size: F.when(size >= min_payments, quantile_place(number, 4)(size))
 
-    fences = values_at(named, _PRICE_LIST, "amount", {"q1": quartile(1), "q3": quartile(3)})
+    counts = value_counts(named, _PRICE_LIST, "amount")
+    fences = values_at(counts, _PRICE_LIST, "amount", {"q1": quartile(1), "q3": quartile(3)})
     fences = fences.withColumn("upper_fence", F.col("q3") + spread * (F.col("q3") - F.col("q1")))
     return (
         join_hot(named, fences, _PRICE_LIST)

@@ -6,7 +6,6 @@ from txnlake.operators import lake_health, letters, offsets, senders, topic_heal
 from txnlake.operators.quality import valid_events
 from txnlake.plans.replay import checked_messages, topic_messages
 from txnlake.sources.dataset import Dataset
-from txnlake.sources.workspace import stage
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +47,7 @@ def dead_letter_triage(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long events took to reach Silver, day by day."""
     delays = lake_health.processing_delays(Dataset(spark, data_dir).silver())
-    return lake_health.freshness(stage(delays))
+    return lake_health.freshness(delays)
 
 
 def daily_reject_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from txnlake import schemas
 from txnlake.models.anomalies import AnomalyModel
-from txnlake.models.disputes import score_disputes, train_dispute_model
+from txnlake.models.disputes import DisputeModel
 from txnlake.models.forecast import forecast_volume
 from txnlake.models.recommendations import recommend_merchants
 from txnlake.models.segments import segment_customers
@@ -29,11 +29,10 @@ def dispute_scores(
 ) -> DataFrame:
     """Train and store the dispute model, then score each later payment beside its true outcome."""
     payments = staged_payments(spark, data_dir, "transaction_id", *_BEHAVIOUR)
-    labels, model = Dataset(spark, data_dir).dispute_labels(), new_folder(spark, "disputes")
-    is_past = F.col("event_ts") < holdout
-    train_dispute_model(payments.where(is_past), labels, model)
+    labels, is_past = Dataset(spark, data_dir).dispute_labels(), F.col("event_ts") < holdout
+    model = DisputeModel.train(payments.where(is_past), labels, new_folder(spark, "disputes"))
     return (
-        score_disputes(payments.where(~is_past), model)
+        model.score(payments.where(~is_past))
         .join(labels, "transaction_id", "left")
         .select("transaction_id", "customer_id", "disputed", "score")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from txnlake.operators.risk import overspending, spending_habits
 from txnlake.operators.summaries import CustomerTotals, Sessions, SlidingRevenue, Summary
 from txnlake.plans.history import stored_payments
-from txnlake.plans.replay import INTERRUPTION, catch_up, follow_events, new_lake
+from txnlake.plans.replay import INTERRUPTION, catch_up, follow_events, new_lake, topic_messages
 from txnlake.sources.dataset import Dataset
 from txnlake.sources.topics import FolderTopic
 from txnlake.sources.workspace import new_folder, stage
@@ -45,7 +45,7 @@ def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals per customer, from a job that is stopped halfway and resumed."""
-    messages, folder = Dataset(spark, data_dir).messages(), new_folder(spark, "totals")
+    messages, folder = topic_messages(spark, data_dir), new_folder(spark, "totals")
     topic = FolderTopic(f"{folder}/topic")
     early = F.col("kafka_ingest_ts") < INTERRUPTION
     for arriving in (early, ~early):

@@ -35,7 +35,8 @@ def silver_merge_new(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: silver.append(Dataset(spark, data_dir).silver()),
     )
     inserted = maintenance.merge_new(silver, fresh)
-    stored = with_keys_in(silver.read(), inserted, ["transaction_id"])
+    of_this_run = silver.read().where(F.col("silver_processed_ts") == CLOCK)
+    stored = with_keys_in(of_this_run, inserted, ["transaction_id"])
     return stored.drop("bronze_ingest_ts", "silver_processed_ts")
 
 

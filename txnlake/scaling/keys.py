@@ -70,6 +70,8 @@ def _match_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
 
 
 def _with_key_hash(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
-    """Equal numbers of different widths hash differently, so both sides take the first's types."""
-    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    """Equal keys must hash alike: numbers get the same width, and collated text is left out."""
+    kinds = {key: rows.schema[key].dataType for key in keys}
+    hashable = [key for key in keys if "collate" not in kinds[key].simpleString()]
+    key_hash = F.xxhash64(F.lit(0), *[F.col(key).try_cast(kinds[key]) for key in hashable])
     return [side.withColumn("_key_hash", key_hash) for side in (rows, other)]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from txnlake.functions.instants import floor_div
 from txnlake.scaling.keys import join_hot
+from txnlake.sources.workspace import stage
 
 # Gives the wanted place, counted from 1 in rising order, for a group of the given size.
 Place = Callable[[Column], Column]
@@ -20,22 +21,26 @@ def quantile_place(numerator: int, denominator: int) -> Place:
     return lambda size: floor_div(size * numerator + denominator - 1, denominator)
 
 
+def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The ``count`` of each distinct ``value`` per group, staged for several passes."""
+    return stage(rows.groupBy(*keys, value).count())
+
+
 def values_at(
-    rows: DataFrame, keys: Sequence[str], value: str, places: Mapping[str, Place]
+    counts: DataFrame, keys: Sequence[str], value: str, places: Mapping[str, Place]
 ) -> DataFrame:
     """One row per group, with the finite ``value`` that stands at each of ``places``.
 
-    No group is sorted. A first pass counts the rows in logarithmic bins and finds the bin that
-    holds each place; a second counts the distinct values in those bins only. Both reduce before
-    they shuffle, so a task's load depends on the range and resolution of the values and not on
-    the number of rows. Keys must not be null.
+    No group is sorted. Summing its :func:`value_counts` in logarithmic bins finds the bin that
+    holds each place, and only that bin's values are put in order. A task's load thus depends on
+    the range and resolution of the values, and not on the number of rows. Keys must not be null.
     """
     magnitude = F.log1p(F.abs(F.col(value).cast("double")))
-    binned = rows.select(
-        *keys, value, F.floor(F.signum(value) * magnitude * _BINS_PER_LOG).alias("_bin")
-    )
+    bin_number = F.floor(F.signum(value) * magnitude * _BINS_PER_LOG)
+    binned = counts.withColumn("_bin", bin_number)
 
-    histogram = _with_rows_before(binned.groupBy(*keys, "_bin").count(), keys, "_bin")
+    bins = binned.groupBy(*keys, "_bin").agg(F.sum("count").alias("count"))
+    histogram = _with_rows_before(bins, keys, "_bin")
     wanted = [
         F.struct(F.lit(name).alias("_name"), place(F.col("_size")).alias("_place"))
         for name, place in places.items()
@@ -48,8 +53,7 @@ def values_at(
         .select(*keys, "_bin", "_name", (F.col("_place") - F.col("_before")).alias("_place"))
     )
 
-    in_target_bins = join_hot(binned, targets, [*keys, "_bin"])
-    candidates = in_target_bins.groupBy(*keys, "_name", "_place", value).count()
+    candidates = join_hot(binned, targets, [*keys, "_bin"])
     return (
         _with_rows_before(candidates, [*keys, "_name"], value)
         .where(holds_place)
@@ -61,7 +65,7 @@ def values_at(
 def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row per group with its ``median``: the middle value, or the mean of the middle two."""
     middle = {"_low": quantile_place(1, 2), "_high": lambda size: floor_div(size, 2) + 1}
-    return values_at(rows, keys, value, middle).select(
+    return values_at(value_counts(rows, keys, value), keys, value, middle).select(
         *keys, (F.col("_low") / 2 + F.col("_high") / 2).alias("median")
     )
 

@@ -30,14 +30,22 @@ _borrowing_settings = RLock()
 def build_session(
     app_name: str = "txnlake", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session for the jobs. Cluster size, memory and shuffle width are left to the launcher."""
+    """A session for the jobs. A cluster's size and shuffle width are left to the launcher."""
     builder = SparkSession.builder.appName(app_name)
     builder = builder.config(map={**_LAUNCH_DEFAULTS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    _fill_in(spark, _SQL_DEFAULTS)
+    _fill_in(spark, _SQL_DEFAULTS | local_defaults(spark))
     return spark
 
 
+def local_defaults(spark: SparkSession) -> dict[str, str]:
+    """On a single machine, one shuffle partition per core instead of Spark's 200."""
+    context = spark.sparkContext
+    if not context.master.startswith("local"):
+        return {}
+    return {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply those of ``settings`` that the session leaves open, for the length of a short block."""

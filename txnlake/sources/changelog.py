@@ -127,6 +127,10 @@ class ChangeLog:
         """The rows that one delivery inserted or changed."""
         return self._present(self._changes.written_by(delivery))
 
+    def next_delivery(self) -> int:
+        """A number above all that were recorded, for a writer that does its own counting."""
+        return max(self._changes.deliveries(), default=-1) + 1
+
     def _parts(self, before: int | None) -> tuple[int | None, list[int]]:
         """The last finished compaction before that delivery, if any, and the deliveries since."""
         deliveries = [n for n in self._changes.deliveries() if before is None or n < before]

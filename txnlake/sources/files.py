@@ -3,6 +3,7 @@
 import json
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -66,6 +67,10 @@ def read_note(spark: SparkSession, path: str) -> dict | None:
         return json.loads(bytes(stream.readAllBytes()))
     except json.JSONDecodeError:
         return None
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() != "ChecksumException":
+            raise
+        return None
     finally:
         stream.close()
 

@@ -4,15 +4,16 @@ Both are derived from the stored Gold layer, which holds each row exactly once,
 added to. A delivery that comes twice, or out of order, therefore leaves them right.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlake import schemas
 from txnlake.operators.merges import final_windows
-from txnlake.operators.metrics import newest_totals
+from txnlake.operators.metrics import cumulative_totals, newest_totals
 from txnlake.scaling.frames import cached, stack
 from txnlake.scaling.keys import without_keys_in
-from txnlake.scaling.sequences import running_sums
 from txnlake.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP
 from txnlake.sources.changelog import COMPACT_EVERY, ChangeLog
 from txnlake.sources.lake import Lake
@@ -50,12 +51,30 @@ class FinalWindows:
         )
         self.table = Layer(lake.spark, f"{lake.root}/gold/final", stored, "window_date")
 
+    def __call__(self, delivery: Delivery) -> None:
+        if self.exists():
+            self._rewrite(delivery.valid_dates, may_shrink=delivery.revisited)
+        else:
+            self.refresh()
+
+    def exists(self) -> bool:
+        """Whether the lake keeps this table."""
+        return self.table.exists()
+
     def load(self, history: DataFrame) -> None:
         """Start the table from partial rows that are older than the lake's own."""
         self.table.overwrite(final_windows(history, self.lake.gold.read()))
 
-    def __call__(self, delivery: Delivery, number: int) -> None:
-        dates = delivery.valid_dates
+    def refresh(self) -> None:
+        """Work out every date again."""
+        dated = stack("layer", {"final": self.table.read(), "gold": self.lake.gold.read()})
+        self._rewrite(self.table.partitions_of(dated), may_shrink=True)
+
+    def read(self) -> DataFrame:
+        """The whole table."""
+        return self.table.read().select(*_FINAL_WINDOW.names)
+
+    def _rewrite(self, dates: Collection[str], may_shrink: bool) -> None:
         history = (
             self.table.read_partitions(dates)
             .where(F.isnotnull("history_count"))
@@ -63,11 +82,7 @@ class FinalWindows:
             .withColumn("total_revenue", F.col("history_revenue"))
         )
         rows = final_windows(history, self.lake.gold.read_partitions(dates))
-        self.table.overwrite_partitions(rows, may_be_empty=dates if delivery.revisited else ())
-
-    def read(self) -> DataFrame:
-        """The whole table."""
-        return self.table.read().select(*_FINAL_WINDOW.names)
+        self.table.overwrite_partitions(rows, may_be_empty=dates if may_shrink else ())
 
 
 class CumulativeSnapshot:
@@ -86,30 +101,60 @@ class CumulativeSnapshot:
         self.history = ChangeLog(spark, f"{folder}/history", _TOTALS, ["batch_id"], COMPACT_EVERY)
         self.snapshot = Layer(spark, f"{folder}/snapshot", schemas.schema(_TOTALS[1:]))
 
-    def __call__(self, delivery: Delivery, number: int) -> None:
+    def __call__(self, delivery: Delivery) -> None:
         settled = F.col("batch_id") < delivery.first_batch
-        if delivery.revisited:
-            gold = self.lake.gold.read().where(~settled)
+        if not self.exists():
+            self.refresh()
+        elif delivery.revisited:
+            self._work_out(self.lake.gold.read(), settled, revising=True)
         else:
-            gold = self.lake.gold.read_partitions(delivery.valid_dates).where(~settled)
+            self._work_out(self.lake.gold.read_partitions(delivery.valid_dates), settled)
+
+    def exists(self) -> bool:
+        """Whether the lake keeps this table."""
+        return self.snapshot.exists()
+
+    def refresh(self) -> None:
+        """Work out every batch again."""
+        revising = self.first_batches.next_delivery() > 0
+        self._work_out(self.lake.gold.read(), settled=F.lit(False), revising=revising)
+
+    def _work_out(self, gold: DataFrame, settled: Column, revising: bool = False) -> None:
+        # The logs count their own steps, so they outlive the lake job's checkpoint.
+        step, gold = self.first_batches.next_delivery(), gold.where(~settled)
+        customers, history = self.first_batches.read(), self.history.read()
+
+        def outdated(rows: DataFrame) -> DataFrame | None:
+            return rows.where(~settled) if revising else None
 
-        noted = self.first_batches.read(before=number)
         appearances = gold.groupBy("customer_id").agg(F.min("batch_id").alias("batch_id"))
-        newcomers = without_keys_in(appearances, noted.where(settled), ["customer_id"])
-        outdated = noted.where(~settled) if delivery.revisited else None
-        self.first_batches.upsert(number, newcomers, replacing=outdated)
+        newcomers = without_keys_in(appearances, customers.where(settled), ["customer_id"])
+        self.first_batches.upsert(step, newcomers, replacing=outdated(customers))
 
-        base = self.history.read(before=number).where(settled).orderBy(F.desc("batch_id")).limit(1)
         parts = {
-            "base": base,
+            "base": history.where(settled).orderBy(F.desc("batch_id")).limit(1),
             "gold": gold.withColumnRenamed("transaction_count", "total_transactions"),
-            "new": self.first_batches.written_by(number).withColumn("unique_customers", F.lit(1)),
+            "new": self.first_batches.written_by(step).withColumn("unique_customers", F.lit(1)),
         }
         measures = ("total_transactions", "total_revenue", "unique_customers")
-        steps = stack("part", parts).groupBy("batch_id")
-        with cached(steps.agg(*[F.sum(name).alias(f"added_{name}") for name in measures])) as added:
-            sums = {name: F.col(f"added_{name}") for name in measures}
-            mean = F.col("total_revenue") / F.col("total_transactions")
-            totals = running_sums(added, [], ["batch_id"], sums).where(~settled)
-            self.history.upsert(number, totals.withColumn("avg_transaction_value", mean))
-        self.snapshot.overwrite(newest_totals(self.history.written_by(number)))
+        per_batch = stack("part", parts).groupBy("batch_id")
+        with cached(per_batch.agg(*[F.sum(name).alias(name) for name in measures])) as added:
+            totals = cumulative_totals(added).where(~settled)
+            self.history.upsert(step, totals, replacing=outdated(history))
+        self.snapshot.overwrite(newest_totals(self.history.written_by(step)))
+
+
+# By the names under which they can be asked for.
+GOLD_TABLES = {"final-windows": FinalWindows, "cumulative-snapshot": CumulativeSnapshot}
+
+
+def kept_gold_tables(lake: Lake, wanted: Collection[str] = ()) -> list:
+    """The tables that ``lake`` has already, and those that are ``wanted`` besides."""
+    tables = {name: kind(lake) for name, kind in GOLD_TABLES.items()}
+    return [table for name, table in tables.items() if name in wanted or table.exists()]
+
+
+def refresh_gold_tables(lake: Lake) -> None:
+    """Bring the lake's tables up to date after a job other than the lake job has changed Gold."""
+    for table in kept_gold_tables(lake):
+        table.refresh()

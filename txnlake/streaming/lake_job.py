@@ -15,7 +15,9 @@ from txnlake.operators.quality import check_messages
 from txnlake.sources.layer import no_rows
 from txnlake.sources.topics import Start, Topic
 from txnlake.streaming.delivery import Delivery
+from txnlake.streaming.gold_tables import refresh_gold_tables
 from txnlake.streaming.lake_writer import LakeWriter
+from txnlake.streaming.marks import Marks
 from txnlake.streaming.runner import (
     DEFAULT_TRIGGER,
     UNTIL_CAUGHT_UP,
@@ -26,8 +28,8 @@ from txnlake.streaming.runner import (
 
 log = logging.getLogger(__name__)
 
-# Maintains a further table, given a delivery that the lake has stored and that delivery's number.
-FollowUp = Callable[[Delivery, int], None]
+# Maintains a further table, given a delivery that the lake has stored.
+FollowUp = Callable[[Delivery], None]
 
 
 def start_lake_job(
@@ -48,20 +50,24 @@ def start_lake_job(
     spark = writer.lake.spark
     progress = Checkpoint(spark, checkpoint)
     # A new checkpoint numbers deliveries from 0 again, but the lake's batch ids must go on rising.
-    last_batch = writer.read_marks().last_batch
+    last_batch = Marks.of(writer.lake).last_batch
     note = progress.begin(source, start, first_batch=0 if last_batch is None else last_batch + 1)
     if note.get("rebuilding"):
         raise RuntimeError(f"A rebuild of {writer.lake.root} did not finish. Run it again first.")
 
+    def whole_topic() -> DataFrame:
+        return check_messages(source.read(spark), clock)
+
     def handle(envelopes: DataFrame, number: int) -> None:
+        label = f"{note['id']}-{number}"
         if "batch_id" in envelopes.columns:
-            delivery = writer.write(envelopes, lambda: check_messages(source.read(spark), clock))
+            delivery = writer.write(envelopes, label, whole_topic)
         else:
-            delivery = writer.write(_as_batch(envelopes, note["first_batch"] + number))
+            delivery = writer.write(_as_batch(envelopes, note["first_batch"] + number), label)
         _log(delivery, number)
         if delivery.last_valid_batch is not None:
             for follow_up in follow_ups:
-                follow_up(delivery, number)
+                follow_up(delivery)
 
     # Stamped on the stream, the processing time is checkpointed and is the same on a second try.
     envelopes = decode_envelope(source.stream(spark, start), clock)
@@ -102,6 +108,7 @@ def rebuild_lake(
     query.awaitTermination()
     if not deliveries:
         handle(no_rows(spark, schemas.ENVELOPE), 0)
+    refresh_gold_tables(lake)
     progress.write_note(first_batch=1)
 
 

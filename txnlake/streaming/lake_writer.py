@@ -1,20 +1,22 @@
 """Writing one delivery to all layers of a lake, so that each row is stored exactly once.
 
 Each layer is a write of its own, and a failure can fall between any two. Before it writes, the
-writer therefore notes the highest batch id that it has ever begun:
-
-* A delivery of higher batches is new, and its rows are simply appended. This is the usual case,
-  and it reads nothing from the lake.
-* Any other delivery may have been stored in part: it is redone after a failure, or it brings the
-  rest of a batch. Its batches are derived again from all their messages, and each layer is
-  brought in line with the result. After a failure that only appends what is missing.
+writer therefore moves the lake's marks on. They tell three cases apart:
+
+* The delivery's batches are new, and its rows are simply appended. This is the usual case, and
+  it reads nothing from the lake.
+* It is the last delivery again, after a failure. The layers that it finished are passed over, and
+  the others get the rows that they lack.
+* It brings the rest of some batches. Those are derived again from all their messages, and each
+  layer is brought in line with the result.
 """
 
 from collections.abc import Callable, Collection
 from contextlib import AbstractContextManager, nullcontext
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, field, replace
 from datetime import timedelta
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,23 +34,15 @@ from txnlake.operators.quality import (
 from txnlake.operators.refine import EVENT_COLUMNS, SilverRules, to_silver
 from txnlake.scaling.frames import cached, run_together, spread
 from txnlake.scaling.keys import broadcast_if_small, join_hot, without_keys_in
-from txnlake.sources import files
 from txnlake.sources.lake import ALL_LAYERS, Lake
 from txnlake.sources.layer import Layer, no_rows
-from txnlake.streaming.delivery import Delivery, highest
+from txnlake.streaming.delivery import Delivery
+from txnlake.streaming.marks import Marks
 
 # Stores rows in a layer, in one way or another.
 Store = Callable[[Layer, DataFrame], None]
 
 
-@dataclass(frozen=True)
-class Marks:
-    """The highest batch that the lake has begun to store, and the highest with a valid row."""
-
-    last_batch: int | None = None
-    last_valid_batch: int | None = None
-
-
 @dataclass(frozen=True)
 class LakeWriter:
     """Fills the named ``layers`` of ``lake``. ``on_written`` hears of each layer that is done."""
@@ -64,60 +58,68 @@ class LakeWriter:
             raise ValueError(f"Unknown layers {sorted(unknown)}; choose from {ALL_LAYERS}.")
 
     def write(
-        self, envelopes: DataFrame, history: Callable[[], DataFrame] | None = None
+        self,
+        envelopes: DataFrame,
+        label: str | None = None,
+        history: Callable[[], DataFrame] | None = None,
     ) -> Delivery:
         """Store decoded messages, which may have been stored before in whole or in part.
 
-        The earlier messages of a batch come from Bronze. A writer that keeps no Bronze takes
-        them from ``history``, which gives checked messages, or else expects whole batches.
+        A ``label`` that is the same for each attempt makes a second one cheaper. The earlier
+        messages of a batch come from Bronze. A writer that keeps no Bronze takes them from
+        ``history``, which gives checked messages, or else expects whole batches.
         """
         with cached(self._check(envelopes)) as checked:
             delivery = Delivery.of(checked)
             if not delivery.messages:
                 return delivery
-            before = self.read_marks()
-            marks = self._advance(before, delivery)
-            if before.last_batch is not None and delivery.first_batch <= before.last_batch:
+            before = Marks.of(self.lake)
+            if label is not None and label == before.label:
+                return self._finish(checked, delivery, before)
+            marks = before.after(delivery, label)
+            marks.save(self.lake)
+            if not before.are_behind(delivery):
                 return self._revisit(checked, delivery, marks, history)
-            append = partial(Layer.append, in_place=delivery.bulk_dates)
-            self._fill(checked, delivery, marks, append)
+            self._fill_new(checked, delivery, marks, Layer.append)
             return delivery
 
     def write_anew(self, envelopes: DataFrame) -> Delivery:
         """Write every layer anew from decoded messages, in place of what it held."""
-        for layer in self.lake.layers().values():
-            if layer.exists():
+        with cached(self._check(envelopes)) as checked:
+            delivery = Delivery.of(checked)
+            marks = Marks().after(delivery)
+            marks.save(self.lake)
+            stored = self._fill_new(checked, delivery, marks, Layer.overwrite)
+        for name, layer in self.lake.layers().items():
+            if name not in stored and layer.exists():
                 layer.overwrite(no_rows(layer.spark, layer.schema))
-        self._write_marks(Marks())
-        return self.write(envelopes)
-
-    def read_marks(self) -> Marks:
-        """The lake's marks. If their note is missing they are taken from the layers."""
-        note = files.read_note(self.lake.spark, self._marks_path())
-        if note is not None:
-            return Marks(**note)
-        last_valid = _last_stored_batch(self.lake.silver, self.lake.gold)
-        last = _last_stored_batch(self.lake.bronze, self.lake.quarantine)
-        return Marks(highest([last, last_valid]), last_valid)
-
-    def _advance(self, marks: Marks, delivery: Delivery) -> Marks:
-        advanced = Marks(
-            highest([marks.last_batch, delivery.last_batch]),
-            highest([marks.last_valid_batch, delivery.last_valid_batch]),
-        )
-        self._write_marks(advanced)
-        return advanced
-
-    def _write_marks(self, marks: Marks) -> None:
-        files.write_note(self.lake.spark, self._marks_path(), asdict(marks))
-
-    def _marks_path(self) -> str:
-        return f"{self.lake.root}/_marks.json"
+        return delivery
 
     def _check(self, envelopes: DataFrame) -> DataFrame:
         checked = with_failure_reason(to_bronze(spread(envelopes)))
         return checked if self._kept("bronze", "quarantine") else _without_text(checked)
 
+    def _fill_new(
+        self, checked: DataFrame, delivery: Delivery, marks: Marks, write: Callable[..., None]
+    ) -> list[str]:
+        """Store new batches, and note each layer that is done in the marks. Returns those."""
+        stored, noting = [], Lock()
+
+        def note(name: str) -> None:
+            self.on_written(name)
+            with noting:
+                stored.append(name)
+                replace(marks, stored=stored).save(self.lake)
+
+        store = partial(write, in_place=delivery.bulk_dates)
+        replace(self, on_written=note)._fill(checked, delivery, marks, store)
+        return stored
+
+    def _finish(self, checked: DataFrame, delivery: Delivery, marks: Marks) -> Delivery:
+        rest = replace(self, layers=set(self.layers) - set(marks.stored))
+        rest._fill(checked, delivery, marks, partial(_align, checked, delivery))
+        return replace(delivery, revisited=True)
+
     def _revisit(
         self,
         checked: DataFrame,
@@ -125,30 +127,14 @@ class LakeWriter:
         marks: Marks,
         history: Callable[[], DataFrame] | None,
     ) -> Delivery:
-        batches = broadcast_if_small(checked.select("batch_id").distinct(), delivery.batch_bound)
-
-        def of_these_batches(rows: DataFrame) -> DataFrame:
-            # The range lets Parquet statistics skip the files of all other batches.
-            near = rows.where(F.col("batch_id").between(delivery.first_batch, delivery.last_batch))
-            return join_hot(near, batches, ["batch_id"], "left_semi")
-
-        def append_missing(layer: Layer, rows: DataFrame) -> None:
-            stored = layer.read_partitions(delivery.dates) if layer.partition_by else layer.read()
-            layer.append(without_keys_in(rows, of_these_batches(stored), schemas.POSITION))
-
-        self._land(checked, delivery, append_missing)
-
+        self._land(checked, delivery, partial(_align, checked, delivery))
         if self._kept("bronze"):
             everything = check_bronze(self.lake.bronze.read())
         else:
             everything = history() if history else checked
-        with cached(_without_text(of_these_batches(everything))) as whole_batches:
+        with cached(_without_text(_same_batches(everything, checked, delivery))) as whole_batches:
             whole = Delivery.of(whole_batches)
-
-            def align(layer: Layer, rows: DataFrame) -> None:
-                _align(layer, of_these_batches(layer.read_partitions(whole.valid_dates)), rows)
-
-            self._derive(whole_batches, whole, marks, align)
+            self._derive(whole_batches, whole, marks, partial(_align, checked, whole))
         return replace(whole, revisited=True)
 
     def _fill(self, checked: DataFrame, delivery: Delivery, marks: Marks, store: Store) -> None:
@@ -205,12 +191,26 @@ def _shared(rows: DataFrame, readers: Collection[str]) -> AbstractContextManager
     return cached(rows) if len(readers) > 1 else nullcontext(rows)
 
 
-def _align(layer: Layer, stored: DataFrame, wanted: DataFrame) -> None:
-    """Turn the ``stored`` part of a Silver or Gold layer into ``wanted``."""
+def _same_batches(rows: DataFrame, checked: DataFrame, delivery: Delivery) -> DataFrame:
+    """The range lets Parquet statistics skip the files of all other batches."""
+    near = rows.where(F.col("batch_id").between(delivery.first_batch, delivery.last_batch))
+    if delivery.batch_bound == 1:
+        return near
+    batches = broadcast_if_small(checked.select("batch_id").distinct(), delivery.batch_bound)
+    return join_hot(near, batches, ["batch_id"], "left_semi")
+
+
+def _align(checked: DataFrame, delivery: Delivery, layer: Layer, wanted: DataFrame) -> None:
+    """Store ``wanted`` in a layer that may hold some rows of the same batches already."""
     if not layer.exists():
-        layer.append(wanted)
+        layer.append(wanted, in_place=delivery.bulk_dates)
         return
+    nearby = layer.read_partitions(delivery.dates) if layer.partition_by else layer.read()
+    stored = _same_batches(nearby, checked, delivery)
     keys = compared = schemas.POSITION
+    if layer.schema in (schemas.BRONZE, schemas.QUARANTINE):
+        layer.append(without_keys_in(wanted, stored, keys))
+        return
     if layer.schema == schemas.GOLD:
         # A sum can differ in its last bits from one attempt to the next.
         revenue = F.round("total_revenue", 6)
@@ -219,8 +219,3 @@ def _align(layer: Layer, stored: DataFrame, wanted: DataFrame) -> None:
         compared = (*keys, "transaction_count", "revenue")
     outdated = without_keys_in(stored, wanted, compared)
     layer.merge(remove=outdated, add=without_keys_in(wanted, stored, compared), keys=keys)
-
-
-def _last_stored_batch(*layers: Layer) -> int | None:
-    stored = [layer.read() for layer in layers if layer.exists()]
-    return highest(rows.agg(F.max("batch_id")).first()[0] for rows in stored)

@@ -8,7 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from txnlake.session import default_settings
+from txnlake.session import default_settings, local_defaults
 from txnlake.sources import files
 from txnlake.sources.topics import Start, Topic
 
@@ -17,8 +17,11 @@ Trigger = timedelta | None
 DEFAULT_TRIGGER = timedelta(seconds=10)
 UNTIL_CAUGHT_UP = None
 
-# State lives on the executors' disks, not their heaps, and only its changes are uploaded.
-_STATE_DEFAULTS = {
+# Each stream runs in a copy of the session, which gets these where the original has no choice.
+_STREAM_DEFAULTS = {
+    # A delivery is cached for seconds only, and compressing it costs half as much as parsing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # State lives on the executors' disks, not their heaps, and only its changes are uploaded.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -81,7 +84,7 @@ def start_query(
         writer = writer.trigger(processingTime=f"{trigger.total_seconds()} seconds")
     suffix = hashlib.sha256(location.encode()).hexdigest()[:8]
     writer = writer.queryName(f"{name}_{suffix}").option("checkpointLocation", location)
-    with default_settings(spark, _STATE_DEFAULTS):
+    with default_settings(spark, _STREAM_DEFAULTS | local_defaults(spark)):
         return writer.start()
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txnlake import schemas
 from txnlake.operators.quality import check_messages, valid_events
+from txnlake.scaling.frames import run_together
 from txnlake.schemas import BOOLEAN, INT, LONG, TIMESTAMP
 from txnlake.sources.changelog import ChangeLog
 from txnlake.sources.topics import Topic
@@ -22,27 +23,17 @@ EVENT = schemas.schema(
 
 @dataclass(frozen=True)
 class EventChanges:
-    """How one delivery changed the set of unique events."""
+    """How one delivery changed the set of unique events.
 
-    log: ChangeLog
-    delivery: int
-
-    @cached_property
-    def added(self) -> DataFrame:
-        """The events that are new, and the new versions of displaced ones."""
-        return self.log.written_by(self.delivery)
-
-    @cached_property
-    def withdrawn(self) -> DataFrame | None:
-        """The versions that were displaced, or None in the usual case that none was."""
-        displaced = self.added.where("displaces").select("event_id")
-        if self.delivery == 0 or displaced.isEmpty():
-            return None
-        return self.log.read(before=self.delivery, matching=displaced)
+    ``added`` are the new events and the new versions of displaced ones. ``withdrawn`` are the
+    versions that were displaced, or None in the usual case that none was. ``all_events`` reads
+    every event as it stands after the delivery.
+    """
 
-    def all_events(self) -> DataFrame:
-        """Every event as it stands after this delivery."""
-        return self.log.read(before=self.delivery + 1)
+    delivery: int
+    added: DataFrame
+    withdrawn: DataFrame | None
+    all_events: Callable[[], DataFrame]
 
 
 class UniqueEvents:
@@ -70,9 +61,9 @@ class UniqueEvents:
 
         def handle(changed: DataFrame, delivery: int) -> None:
             self._log.upsert(delivery, changed)
-            changes = EventChanges(self._log, delivery)
-            for listener in listeners:
-                listener(changes)
+            if listeners:
+                changes = self._changes(delivery)
+                run_together(self.spark, *[partial(listener, changes) for listener in listeners])
 
         changed = _changed_firsts(valid_events(check_messages(source.stream(self.spark))))
         return for_each_delivery(changed, handle, "events", f"{self.folder}/checkpoint", trigger)
@@ -81,6 +72,13 @@ class UniqueEvents:
         """One row per event id."""
         return self._log.read().select(*EVENT.names)
 
+    def _changes(self, delivery: int) -> EventChanges:
+        added, withdrawn = self._log.written_by(delivery), None
+        displaced = added.where("displaces").select("event_id")
+        if delivery > 0 and not displaced.isEmpty():
+            withdrawn = self._log.read(before=delivery, matching=displaced)
+        return EventChanges(delivery, added, withdrawn, lambda: self._log.read(before=delivery + 1))
+
 
 def _changed_firsts(valid: DataFrame) -> DataFrame:
     """The first message of each event, emitted only by the delivery that brought it.
