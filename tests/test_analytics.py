@@ -2,8 +2,20 @@
 
 import pytest
 
-from tests.builders import NOON, at, silver_frame, silver_row, tuples
-from txnlake.operators import risk, senders
+from tests.builders import (
+    NOON,
+    at,
+    frame,
+    message_frame,
+    numbered,
+    silver_frame,
+    silver_row,
+    tuples,
+)
+from tests.comparison import assert_matches_definition
+from txnlake import schemas
+from txnlake.operators import networks, offsets, risk, senders
+from txnlake.sources.dataset import Dataset
 
 
 def test_velocity_includes_both_ends_and_forgets_a_huge_amount_exactly(spark):
@@ -34,6 +46,21 @@ def test_outliers_need_ten_payments_and_a_clear_margin(spark, usual, flagged):
     assert tuples(risk.amount_outliers(silver_frame(spark, rows)), "amount") == flagged
 
 
+def test_risk_spreads_alike_when_merchants_are_too_many_to_broadcast(spark, odd_data):
+    data = Dataset(spark, odd_data)
+    rates = networks.dispute_rates(data.silver(), data.dispute_labels())
+    risks = networks.spread_risk(rates, networks.patronage(data.silver()), merchant_bound=1)
+    assert_matches_definition(risks, "dispute_risk_spread", odd_data)
+
+
+def test_lag_is_measured_for_thousands_of_groups(spark):
+    commits = [(f"group-{n:04}", 0, n % 12, NOON) for n in range(2500)]
+    messages = message_frame(spark, numbered([None] * 10))
+    lag = offsets.consumer_lag(messages, frame(spark, commits, schemas.OFFSET_COMMIT), block_bits=2)
+    expected = [(group, max(0, 10 - offset)) for group, _, offset, _ in commits]
+    assert tuples(lag, "group_name", "unread_messages") == expected
+
+
 def test_spellings_differ_in_case_spacing_or_unicode_form_but_not_in_letters(spark):
     usual = "Café Blue"
     variants = ["CAFÉ BLUE", " Café  Blue\t", "Cafe\N{COMBINING ACUTE ACCENT} Blue"]

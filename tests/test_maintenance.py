@@ -63,6 +63,15 @@ def test_bronze_can_be_replayed_under_other_rules(lake_with_late_events):
     assert tuples(lake.snapshot.read()) == [(4, 38.0, 9.5, 1, NOON)]
 
 
+def test_small_files_are_merged_for_the_given_date_only(spark, lake):
+    rows = [silver_row(n, at(days=n % 2)) for n in range(6)]
+    for first in (0, 2, 4):
+        lake.silver_table.append(silver_frame(spark, rows[first : first + 2]))
+    maintenance.merge_small_files(lake, ["2025-04-01"])
+    assert len(lake.silver_table.read().inputFiles()) == 1 + 3
+    assert_same_frames(lake.silver_table.read(), silver_frame(spark, rows))
+
+
 def test_merging_inserts_only_what_was_never_seen(spark, lake):
     lake.silver.append(silver_frame(spark, [silver_row(1), silver_row(1)]))
     ids = [("e-1", 2), ("b", 1), ("c", 2), ("d", 4), ("d", 5)]

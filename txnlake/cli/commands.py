@@ -202,6 +202,18 @@ def compact_silver(spark: SparkSession, arguments: Namespace) -> None:
     maintenance.compact_silver(lake_of(spark, arguments).require("silver"), arguments.output)
 
 
+@_command(
+    "merge-files",
+    lake_options,
+    option("--date", action="append", required=True, metavar="YYYY-MM-DD", help="may be repeated"),
+)
+def merge_files(spark: SparkSession, arguments: Namespace) -> None:
+    """Merge the many small files that a stream has left for a date."""
+    lake = lake_of(spark, arguments)
+    lake.require("bronze")
+    maintenance.merge_small_files(lake, arguments.date)
+
+
 @_command("repair-gold", lake_options)
 def repair_gold(spark: SparkSession, arguments: Namespace) -> None:
     """Bring Gold in line with Silver."""

@@ -33,7 +33,17 @@ def parse_strict(data: Column | str, shape: str) -> Column:
     text = F.try_validate_utf8(_unchecked_text(data))
     quick = F.when(F.instr(text, "}") == F.length(text), F.try_parse_json(text).try_cast(shape))
     fields = F.coalesce(F.from_json(text, shape), F.from_json(F.lit("{}"), shape))
-    return F.coalesce(quick, F.when(_is_one_value(text), fields))
+    return F.coalesce(quick, F.when(is_one_value(text), fields))
+
+
+def is_one_value(text: Column) -> Column:
+    """Whether ``text`` is exactly one JSON value; false or null if not.
+
+    It is put in a list before its own digest, which only then comes second.
+    """
+    digest = F.md5(text)
+    listed = F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]'))
+    return F.get(F.from_json(listed, "array<string>", {"allowSingleQuotes": "false"}), 1) == digest
 
 
 def json_type(value: Column) -> Column:
@@ -91,12 +101,5 @@ def as_coerced_number(value: Column) -> Column:
     return F.when(readable, value.try_cast("double"))
 
 
-def _is_one_value(text: Column) -> Column:
-    """Put in a list before its own digest, only exactly one value leaves the digest second."""
-    digest = F.md5(text)
-    listed = F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]'))
-    return F.get(F.from_json(listed, "array<string>", {"allowSingleQuotes": "false"}), 1) == digest
-
-
 def _unchecked_text(data: Column | str) -> Column:
     return (F.col(data) if isinstance(data, str) else data).cast("string")

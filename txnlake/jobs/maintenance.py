@@ -4,6 +4,7 @@ Each can be run again without harm. Parquet folders have no transaction log, so
 while one of these changes a layer that it writes to.
 """
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -47,6 +48,16 @@ def compact_silver(silver: DataFrame, path: str) -> Layer:
     return Layer.create(path, silver_messages(silver), partition_by="event_date")
 
 
+def merge_small_files(lake: Lake, dates: Collection[str]) -> None:
+    """Rewrite those ``dates`` of each dated layer in few files. The rows stay as they are.
+
+    A stream adds files with every delivery, and a day of them is slow to list and to read.
+    """
+    for layer in lake.layers().values():
+        if layer.partition_by and layer.exists():
+            layer.overwrite_partitions(layer.read_partitions(dates))
+
+
 def repair_gold(silver: DataFrame, gold: Layer, clock: datetime | None = None) -> DataFrame:
     """Give Gold exactly one right row per cell of Silver, and return the changes made."""
     repairs = stage(gold_repairs(silver, gold.read()))

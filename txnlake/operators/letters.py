@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from txnlake import schemas
 from txnlake.functions.instants import utc_date
-from txnlake.functions.payloads import as_integer, as_text, json_type, parse_strict, utf8_text
+from txnlake.functions.payloads import (
+    as_integer,
+    as_text,
+    is_one_value,
+    json_type,
+    parse_strict,
+    utf8_text,
+)
 from txnlake.functions.reuse import built_once
 from txnlake.operators.validation import JSON_PARSE, MISSING_FIELD
 from txnlake.scaling.frames import with_columns_once
@@ -16,6 +23,12 @@ from txnlake.scaling.frames import with_columns_once
 # The position of the message that a letter is about.
 SOURCE = ("source_partition", "source_offset")
 
+# A letter whose fields are in the order in which they are written; the group is its payload.
+_USUAL_LAYOUT = (
+    r'(?s)\A\{"error": ?"(?:[^"\\]++|\\.)*+", ?"payload": ?(.*),'
+    r' ?"source_partition": ?-?\d+, ?"source_offset": ?-?\d+\}\z'
+)
+
 
 def wrap_letters(rejects: DataFrame) -> DataFrame:
     """A message for the dead-letter topic per rejected message, under the same key.
@@ -89,13 +102,12 @@ def _opening_steps() -> list[dict[str, Column]]:
         "source_partition": as_integer(letter["source_partition"]).try_cast("int"),
         "source_offset": as_integer(letter["source_offset"]),
     }
-    # A variant sorts fields and turns 7.0 into 7, so objects are taken from a parse as text.
-    verbatim = F.from_json(utf8_text("kafka_value"), "payload string")["payload"]
-    kind = json_type(letter["payload"])
+    # Parsing respells numbers and sorts fields, so the payload is cut out as text if it can be.
+    verbatim = F.regexp_extract(utf8_text("kafka_value"), _USUAL_LAYOUT, 1)
     contents = {
         "raw": letter["raw"],
-        "payload": F.when(kind == "object", verbatim).otherwise(F.to_json(letter["payload"])),
-        "payload_type": kind,
+        "payload": F.when(is_one_value(verbatim), verbatim).otherwise(F.to_json(letter["payload"])),
+        "payload_type": json_type(letter["payload"]),
         "readable": reduce(and_, map(F.isnotnull, address)),
     }
     parsed = {"letter": parse_strict("kafka_value", f"struct<raw: string, {variants}>")}

@@ -1,11 +1,12 @@
 """What Silver shows as a graph: of transactions and event ids, or of customers and merchants."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnlake.operators.stored import names_merchant
+from txnlake.scaling.frames import cached
 from txnlake.scaling.graphs import connected_components
-from txnlake.scaling.keys import join_hot
+from txnlake.scaling.keys import BROADCAST_ROWS, join_hot
 from txnlake.scaling.overlaps import overlaps
 from txnlake.sources.workspace import stage
 
@@ -78,22 +79,45 @@ def dispute_rates(silver: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def spread_risk(rates: DataFrame, pairs: DataFrame, steps: int = 10) -> DataFrame:
+def spread_risk(
+    rates: DataFrame, pairs: DataFrame, steps: int = 10, merchant_bound: int = BROADCAST_ROWS
+) -> DataFrame:
     """Let dispute rates seep between customers through the merchants that they share.
 
     In each step a merchant takes the mean risk of its customers, and a customer's risk becomes
-    the mean of their own rate and their merchants' mean. Only the merchants' values, the small
-    side, are written between steps.
+    the mean of their own rate and their merchants' mean. Only the merchants' values are written
+    between steps.
+
+    Up to ``merchant_bound`` merchants, no customer has too many pairs for one task. The pairs are
+    then partitioned by customer once, and no step shuffles them. Beyond it, each step does.
     """
     rates, pairs = stage(rates), stage(pairs)
-    risks = rates.withColumn("risk", F.col("own_rate"))
-    for _ in range(steps):
-        merchants = stage(_mean_over(pairs, risks, of="customer_id", per="merchant"))
-        nearby = _mean_over(pairs, merchants, of="merchant", per="customer_id")
-        blended = F.coalesce((F.col("own_rate") + F.col("risk")) / 2, "own_rate")
-        risks = rates.join(nearby, "customer_id", "left").withColumn("risk", blended)
-    return risks
-
-
-def _mean_over(pairs: DataFrame, risks: DataFrame, of: str, per: str) -> DataFrame:
-    return join_hot(pairs, risks, [of]).groupBy(per).agg(F.avg("risk").alias("risk"))
+    names = pairs.select("merchant").distinct()
+    numbers = stage(names.withColumn("merchant_id", F.monotonically_increasing_id()))
+    few_merchants = numbers.count() <= merchant_bound
+    numbered = join_hot(pairs, numbers, ["merchant"]).drop("merchant")
+    edges = join_hot(numbered, rates, ["customer_id"])
+    if few_merchants:
+        edges = edges.repartition("customer_id").sortWithinPartitions("customer_id")
+
+    def with_values(merchants: DataFrame) -> DataFrame:
+        lookup = F.broadcast(merchants) if few_merchants else merchants
+        return join_hot(edges, lookup, ["merchant_id"])
+
+    def nearby(merchants: DataFrame) -> DataFrame:
+        return with_values(merchants).groupBy("customer_id").agg(F.avg("value").alias("nearby"))
+
+    def with_nearby(merchants: DataFrame) -> DataFrame:
+        if not few_merchants:
+            return join_hot(edges, nearby(merchants), ["customer_id"])
+        mean = F.avg("value").over(Window.partitionBy("customer_id"))
+        return with_values(merchants).withColumn("nearby", mean)
+
+    risk = F.coalesce((F.col("own_rate") + F.col("nearby")) / 2, "own_rate")
+    with cached(edges):
+        rated = edges.withColumn("nearby", F.col("own_rate"))
+        for _ in range(steps):
+            merchants = stage(rated.groupBy("merchant_id").agg(F.avg(risk).alias("value")))
+            rated = with_nearby(merchants)
+        customers = rates.join(stage(nearby(merchants)), "customer_id", "left")
+    return customers.select("customer_id", "own_rate", risk.alias("risk"))

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Numbers are compared within blocks of 2 ** 16, those within blocks of 2 ** 40, and then overall.
-_BLOCK_BITS = (16, 40, None)
+# Numbers are compared within blocks of 2 ** 16, then of 2 ** 32 and 2 ** 48, and then overall.
+_BLOCK_BITS = (16, 32, 48, None)
 
 
 def gaps(
@@ -20,7 +20,7 @@ def gaps(
 
     A group is never sorted as a whole. Neighbours are compared within small blocks of numbers,
     and each block passes only its two ends up to the next size of block. No window sees more
-    than 2 ** 24 rows, however dense or sparse the numbers are.
+    than 2 ** 16 rows, however dense or sparse the numbers are.
     """
     row = F.struct(F.col(number).alias("number"), *carry)
     spans = rows.select(*keys, row.alias("low"), row.alias("high"))

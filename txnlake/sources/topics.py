@@ -32,12 +32,13 @@ class KafkaTopic:
     """A topic on a Kafka cluster. Needs Spark's Kafka connector on the class path.
 
     ``options`` go to the connector as they are: credentials, ``maxOffsetsPerTrigger``,
-    ``minPartitions`` and so on.
+    ``minPartitions`` and so on. ``connector`` may name another format that works like it.
     """
 
     bootstrap_servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
+    connector: str = "kafka"
 
     def reader_options(self, start: Start) -> dict[str, str]:
         """Lost offsets do not stop the job, and a busy partition is read by several tasks."""
@@ -63,12 +64,12 @@ class KafkaTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages that the topic holds now."""
-        reader = spark.read.format("kafka").options(**self.reader_options(Start.EARLIEST))
+        reader = spark.read.format(self.connector).options(**self.reader_options(Start.EARLIEST))
         return from_kafka_records(reader.load())
 
     def stream(self, spark: SparkSession, start: Start = Start.EARLIEST) -> DataFrame:
         """The messages as a stream. ``start`` applies only to a fresh checkpoint."""
-        reader = spark.readStream.format("kafka").options(**self.reader_options(start))
+        reader = spark.readStream.format(self.connector).options(**self.reader_options(start))
         return from_kafka_records(reader.load())
 
     def skip_backlog(self, spark: SparkSession, checkpoint: str) -> None:
@@ -77,7 +78,7 @@ class KafkaTopic:
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
         """Send ``kafka_key``, ``kafka_value`` and ``kafka_ingest_ts``, at least once."""
         records = to_kafka_records(messages)
-        records.write.format("kafka").options(**self.writer_options()).save()
+        records.write.format(self.connector).options(**self.writer_options()).save()
 
 
 @dataclass(frozen=True)
