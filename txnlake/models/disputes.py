@@ -37,7 +37,9 @@ class DisputeModel:
         spark = payments.sparkSession
         habits = Habits.learn(payments, [*_AMOUNT_TRAITS, "wallet"], path)
         labelled = _with_features(payments.join(labels, "transaction_id"), habits)
-        examples = stage(labelled.select("features", F.col("disputed").cast("double")))
+        # Every iteration is a job over the examples, so they are gathered into few, even pieces.
+        outcome = F.col("disputed").cast("double")
+        examples = stage(labelled.select("features", outcome).hint("rebalance"))
 
         # One example of each outcome without a real feature keeps the intercept finite.
         outcomes = spark.range(2, numPartitions=1).selectExpr("double(id) disputed", "0d zero")

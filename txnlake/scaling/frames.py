@@ -53,8 +53,15 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """
     if len(actions) < 2:
         return [action() for action in actions]
+
+    def in_session(action: Callable[[], Any]) -> Any:
+        # A new thread has no active session, in which Spark looks up data sources and settings.
+        spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
+        return action()
+
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = inheritable_thread_target(spark)
+        running = [pool.submit(inheriting(in_session), action) for action in actions]
     return [action.result() for action in running]
 
 

@@ -78,7 +78,7 @@ class KafkaTopic:
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
         """Send ``kafka_key``, ``kafka_value`` and ``kafka_ingest_ts``, at least once."""
         records = to_kafka_records(messages)
-        records.write.format(self.connector).options(**self.writer_options()).save()
+        records.write.format(self.connector).options(**self.writer_options()).mode("append").save()
 
 
 @dataclass(frozen=True)
