@@ -214,6 +214,16 @@ def test_a_rebuild_replaces_the_lake_only_on_request(spark, topic, send, lake, t
     assert stored == [(1, 0), (2, 0), (3, 2)]
 
 
+def test_a_rebuild_in_several_deliveries_is_still_one_batch(topic, send, lake, tmp_path):
+    for offset, values in enumerate([["junk"], [payload(1)], [payload(1), payload(2)]]):
+        send(numbered(values, offset))
+    file_by_file = FolderTopic(topic.path, options={"maxFilesPerTrigger": "1"})
+    rebuild_lake(file_by_file, LakeWriter(lake), f"{tmp_path}/checkpoint", clock=NOON)
+    assert row_totals(lake) == {"bronze": 4, "quarantine": 1, "silver": 2, "gold": 1}
+    assert column(lake.gold_table.read(), "transaction_count") == [2]
+    assert tuples(lake.snapshot.read()) == [(2, 19.0, 9.5, 1, NOON)]
+
+
 def test_unknown_layers_are_refused(lake):
     with pytest.raises(ValueError, match="platinum"):
         LakeWriter(lake, layers=["platinum"])

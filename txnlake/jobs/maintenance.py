@@ -5,7 +5,7 @@ while one of these changes a layer that it writes to.
 """
 
 from collections.abc import Collection
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -73,22 +73,28 @@ def repair_gold(silver: DataFrame, gold: Layer, clock: datetime | None = None) -
     return repairs.drop("window_date")
 
 
-def replay_bronze(lake: Lake, rules: SilverRules = SilverRules()) -> None:
+def replay_bronze(
+    lake: Lake,
+    rules: SilverRules = SilverRules(),
+    window: timedelta = MINUTE,
+    new_tables: Collection[str] = (),
+) -> None:
     """Write Silver, Gold and the snapshot anew from Bronze, batch by batch, under ``rules``.
 
     This applies changed rules to messages that have long left the topic. Each layer is made from
-    the stored one before it, so nothing is cached or computed twice.
+    the stored one before it, so nothing is cached. A table copy is written if it exists or is
+    named in ``new_tables``.
     """
 
     def rewrite(name: str, rows: DataFrame) -> DataFrame:
-        folder, *tables = lake.copies(name)
+        folder, table = lake.layers()[name], lake.layers()[f"{name}_table"]
         folder.overwrite(rows)
-        for table in tables:
+        if f"{name}_table" in new_tables or table.exists():
             table.overwrite(folder.read())
         return folder.read()
 
     silver = rewrite("silver", to_silver(valid_events(check_bronze(lake.require("bronze"))), rules))
-    rewrite("gold", to_gold(silver))
+    rewrite("gold", to_gold(silver, window))
     is_newest = F.col("batch_id") == silver.agg(F.max("batch_id")).scalar()
     lake.snapshot.overwrite(batch_totals(silver.where(is_newest)))
 

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlake import schemas
-from txnlake.functions.instants import MINUTE, micros, micros_between
+from txnlake.functions.instants import MINUTE, SECOND, micros, micros_between, period_number
 from txnlake.operators.quality import check_messages
-from txnlake.operators.refine import LATENESS, is_late, with_micros_behind
+from txnlake.operators.refine import LATENESS, drop_late, drop_repeats, is_late, with_micros_behind
 from txnlake.operators.validation import validate
 from txnlake.scaling.frames import stack
 from txnlake.scaling.keys import broadcast_if_small, join_hot
@@ -17,7 +17,9 @@ from txnlake.scaling.keys import broadcast_if_small, join_hot
 # How far a sender's clock may run ahead of the topic's before its events count as future-dated.
 CLOCK_TOLERANCE = timedelta(minutes=1)
 
+# The lateness bounds and the trigger intervals that are tried out.
 SWEEP_MINUTES = (1, 2, 5, 10, 30, 60, 1440)
+SWEEP_SECONDS = (2, 10, 60, 600)
 
 
 def is_future_dated(tolerance: timedelta = CLOCK_TOLERANCE) -> Column:
@@ -133,6 +135,27 @@ def lateness_sweep(valid: DataFrame, minutes: Sequence[int] = SWEEP_MINUTES) ->
     )
 
 
+def trigger_sweep(valid: DataFrame, seconds: Sequence[int] = SWEEP_SECONDS) -> DataFrame:
+    """What Silver would hold if batches were cut every so many ``seconds``.
+
+    Longer batches catch more resends, but they also count more events as late.
+    """
+    # The batches of all intervals are numbered apart, so that one pass of the rules serves all.
+    cuts = [period_number("kafka_ingest_ts", length * SECOND) for length in seconds]
+    batches = F.array(*[cut * len(seconds) + index for index, cut in enumerate(cuts)])
+    interval = F.lit(list(seconds))[F.pmod("batch_id", F.lit(len(seconds))).cast("int")]
+    silver = drop_repeats(drop_late(valid.withColumn("batch_id", F.explode(batches))))
+
+    sent, kept = valid.agg(F.count_distinct("transaction_id")), F.count_distinct("transaction_id")
+    outcomes = silver.groupBy(interval.alias("trigger_seconds")).agg(
+        F.count("*").alias("silver_rows"),
+        F.sum("amount").alias("revenue"),
+        (F.count("*") - kept).alias("double_counted_rows"),
+        kept.alias("kept"),
+    )
+    return outcomes.withColumn("lost_transactions", sent.scalar() - F.col("kept")).drop("kept")
+
+
 def _first_of(events: DataFrame, identity: str) -> DataFrame:
     first = F.min(F.struct(*schemas.ARRIVAL_ORDER, "transaction_id"))
     return events.groupBy(identity, "batch_id").agg(

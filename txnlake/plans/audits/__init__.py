@@ -37,6 +37,12 @@ def lateness_bound_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return fates.lateness_sweep(topic_events(spark, data_dir, columns))
 
 
+def trigger_interval_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many payments other trigger intervals would count twice or lose, to help choose one."""
+    columns = ("event_id", "transaction_id", "amount", "event_ts", *schemas.ARRIVAL_ORDER)
+    return fates.trigger_sweep(topic_events(spark, data_dir, columns))
+
+
 def conflicting_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event ids that were sent with different contents, of which the lake keeps only the first."""
     return senders.conflicting_resends(valid_events(checked_messages(spark, data_dir)))

@@ -60,8 +60,10 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return action()
 
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        inheriting = inheritable_thread_target(spark)
-        running = [pool.submit(inheriting(in_session), action) for action in actions]
+        # Wrapping copies the caller's job group and pool, and each thread needs its own copy.
+        running = [
+            pool.submit(inheritable_thread_target(spark)(in_session), action) for action in actions
+        ]
     return [action.result() for action in running]
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txnlake import schemas
+from txnlake.jobs.maintenance import replay_bronze
 from txnlake.operators.ingest import decode_envelope
 from txnlake.operators.quality import check_messages
 from txnlake.sources.layer import no_rows
@@ -99,7 +100,7 @@ def rebuild_lake(
     deliveries = []
 
     def handle(envelopes: DataFrame, number: int) -> None:
-        store = writer.write if deliveries else writer.write_anew
+        store = writer.land if deliveries else writer.write_anew
         deliveries.append(store(_as_batch(envelopes, 0)))
         _log(deliveries[-1], number)
 
@@ -108,6 +109,9 @@ def rebuild_lake(
     query.awaitTermination()
     if not deliveries:
         handle(no_rows(spark, schemas.ENVELOPE), 0)
+    if len(deliveries) > 1:
+        # The batch came in pieces, so the later layers are derived once it is whole.
+        replay_bronze(lake, writer.rules, writer.window, writer.layers)
     refresh_gold_tables(lake)
     progress.write_note(first_batch=1)
 

@@ -95,6 +95,14 @@ class LakeWriter:
                 layer.overwrite(no_rows(layer.spark, layer.schema))
         return delivery
 
+    def land(self, envelopes: DataFrame) -> Delivery:
+        """Append decoded messages to Bronze and Quarantine only, without looking for copies."""
+        with cached(self._check(envelopes)) as checked:
+            delivery = Delivery.of(checked)
+            Marks.of(self.lake).after(delivery).save(self.lake)
+            self._land(checked, delivery, partial(Layer.append, in_place=delivery.bulk_dates))
+        return delivery
+
     def _check(self, envelopes: DataFrame) -> DataFrame:
         checked = with_failure_reason(to_bronze(spread(envelopes)))
         return checked if self._kept("bronze", "quarantine") else _without_text(checked)

@@ -43,7 +43,7 @@ class Marks:
         return Marks(
             highest([self.last_batch, delivery.last_batch]),
             highest([self.last_valid_batch, delivery.last_valid_batch]),
-            label if self.are_behind(delivery) else None,
+            label if label and self.are_behind(delivery) else None,
         )
 
     def save(self, lake: Lake) -> None:
