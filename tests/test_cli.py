@@ -1,10 +1,14 @@
 """The commands, run one after the other as an operator would."""
 
+import signal
+from threading import Timer
+
 import pytest
 
 from tests.comparison import assert_matches_definition
 from txnlake.cli.commands import COMMANDS
 from txnlake.cli.main import main
+from txnlake.cli.waiting import wait_for
 from txnlake.jobs.inventory import row_totals
 from txnlake.sources.lake import Lake
 
@@ -69,6 +73,13 @@ def test_live_tables_and_monitors(run, topic, tmp_path):
     assert written == summaries | {"rejects", "audience", "corrections"}
 
 
+def test_a_signal_stops_a_running_stream(spark):
+    job = spark.readStream.format("rate").load().writeStream.format("noop").start()
+    Timer(1.5, signal.raise_signal, [signal.SIGTERM]).start()
+    wait_for(job)
+    assert not job.isActive and job.exception() is None
+
+
 def test_running_a_plan(spark, run, small_data, tmp_path):
     run("run", "report_gold_totals", "--data", small_data, "--output", tmp_path / "totals")
     stored = spark.read.parquet(f"{tmp_path}/totals")

@@ -5,7 +5,6 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from txnlake import schemas
 from txnlake.cli.options import (
@@ -22,6 +21,7 @@ from txnlake.cli.options import (
     trigger_of,
     trigger_options,
 )
+from txnlake.cli.waiting import wait_for
 from txnlake.jobs import maintenance, recovery
 from txnlake.jobs.publishing import Redrive, publish_outbox
 from txnlake.jobs.reporting import run_reports
@@ -104,7 +104,7 @@ def ingest(spark: SparkSession, arguments: Namespace) -> None:
         arguments.start,
         follow_ups=kept_gold_tables(lake, arguments.keep),
     )
-    _wait_for(job)
+    wait_for(job)
 
 
 @_command(
@@ -119,7 +119,7 @@ def ingest(spark: SparkSession, arguments: Namespace) -> None:
 def validate(spark: SparkSession, arguments: Namespace) -> None:
     """Check every message of a topic and send the rejects to a dead-letter topic."""
     validator = Validator(spark, sink_of(arguments), arguments.folder, arguments.group)
-    _wait_for(validator.start(source_of(arguments), trigger_of(arguments), arguments.start))
+    wait_for(validator.start(source_of(arguments), trigger_of(arguments), arguments.start))
     _print(validator.totals())
 
 
@@ -151,15 +151,15 @@ def summarize(spark: SparkSession, arguments: Namespace) -> None:
     windows = ClosedWindows(spark, f"{folder}/windows")
     job = UniqueEvents(spark, folder).start(source_of(arguments), *tables, windows, trigger=trigger)
     if arguments.once:
-        job.awaitTermination()
-    _wait_for(job, windows.start(trigger))
+        wait_for(job)
+    wait_for(job, windows.start(trigger))
 
 
 @_command("monitor", _payments_topic, _state, trigger_options)
 def monitor(spark: SparkSession, arguments: Namespace) -> None:
     """Watch a topic's reject rate, its number of customers, and which rejects get corrected."""
     monitors = [kind(spark, f"{arguments.folder}/{name}") for name, kind in _MONITORS.items()]
-    _wait_for(*[each.start(source_of(arguments), trigger_of(arguments)) for each in monitors])
+    wait_for(*[each.start(source_of(arguments), trigger_of(arguments)) for each in monitors])
 
 
 @_command(
@@ -269,15 +269,3 @@ def run_plan(spark: SparkSession, arguments: Namespace) -> None:
 
 def _print(rows: DataFrame) -> None:
     rows.show(_PRINTED_ROWS, truncate=False)
-
-
-def _wait_for(*jobs: StreamingQuery) -> None:
-    """Return when all jobs have ended or on Ctrl+C. If one fails, the others are stopped."""
-    try:
-        while not all([job.awaitTermination(timeout=1) for job in jobs]):
-            continue
-    except KeyboardInterrupt:
-        print("Stopping. An unfinished delivery is redone at the next start.")
-    finally:
-        for job in jobs:
-            job.stop()

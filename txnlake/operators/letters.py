@@ -54,9 +54,9 @@ def open_letters(letters: DataFrame) -> DataFrame:
 
     A letter is ``readable`` if it is a JSON object with an error and a source position.
     """
-    parsed, address, contents = _opening_steps()
+    parsed, address, cut_out, contents = _opening_steps()
     opened = with_columns_once(with_columns_once(letters, **parsed), **address)
-    return opened.withColumns(contents).drop(*parsed)
+    return opened.withColumns(cut_out).withColumns(contents).drop(*parsed, *cut_out)
 
 
 def holds_event() -> Column:
@@ -103,7 +103,8 @@ def _opening_steps() -> list[dict[str, Column]]:
         "source_offset": as_integer(letter["source_offset"]),
     }
     # Parsing respells numbers and sorts fields, so the payload is cut out as text if it can be.
-    verbatim = F.regexp_extract(utf8_text("kafka_value"), _USUAL_LAYOUT, 1)
+    cut_out = {"verbatim": F.regexp_extract(utf8_text("kafka_value"), _USUAL_LAYOUT, 1)}
+    verbatim = F.col("verbatim")
     contents = {
         "raw": letter["raw"],
         "payload": F.when(is_one_value(verbatim), verbatim).otherwise(F.to_json(letter["payload"])),
@@ -111,7 +112,7 @@ def _opening_steps() -> list[dict[str, Column]]:
         "readable": reduce(and_, map(F.isnotnull, address)),
     }
     parsed = {"letter": parse_strict("kafka_value", f"struct<raw: string, {variants}>")}
-    return [parsed, address, contents]
+    return [parsed, address, cut_out, contents]
 
 
 def _members(*fields: Column) -> Column:
