@@ -16,6 +16,9 @@ from txnlake.operators.validation import accepted, rejected, validate
 NO_ID, MISSING_ID = "null_transaction_id", "missing_or_null_field:transaction_id"
 MALFORMED = "json_parse:malformed"
 
+# Field names that Spark stores as one and the same question mark.
+HALF_CHARACTERS = {"\ud800": 1, "a": 2, "\ud801": 3}
+
 # Values that are made up and deliberately corrupted, with the lake's and the validator's verdict.
 CASES = [
     (payload(), None, None),
@@ -27,6 +30,7 @@ CASES = [
     (payload(transaction_id=2**63 - 1), None, None),
     (payload(transaction_id=2**63), NO_ID, "type_error:transaction_id"),
     (payload(transaction_id=[1]), NO_ID, "type_error:transaction_id"),
+    (payload(transaction_id={"in": HALF_CHARACTERS}), NO_ID, "type_error:transaction_id"),
     (payload(customer_id="7"), "null_customer_id", None),
     (payload(customer_id=7.0), "null_customer_id", None),
     (payload(customer_id=True), "null_customer_id", None),
@@ -37,6 +41,7 @@ CASES = [
     (payload(amount="9.5"), "null_amount", None),
     (payload(amount="9.5d"), "null_amount", "type_error:amount"),
     (payload(amount={"value": 1}), "null_amount", "type_error:amount"),
+    (payload(amount=[HALF_CHARACTERS]), "null_amount", "type_error:amount"),
     (payload(amount=False), "null_amount", "amount_must_be_positive"),
     (payload(amount="NaN"), None, None),
     (payload(amount=0), "non_positive_amount", "amount_must_be_positive"),

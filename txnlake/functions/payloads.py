@@ -51,7 +51,7 @@ def json_type(value: Column) -> Column:
     names = {"VOI": "null", "BOO": "boolean", "STR": "string", "ARR": "array", "OBJ": "object"}
     names |= {"BIG": "number", "DEC": "number", "DOU": "number"}
     by_prefix = F.create_map(*[F.lit(text) for pair in names.items() for text in pair])
-    return F.try_element_at(by_prefix, F.substring(F.schema_of_variant(value), 1, 3))
+    return F.try_element_at(by_prefix, F.substring(_sql_type(value), 1, 3))
 
 
 def is_missing(value: Column) -> Column:
@@ -61,12 +61,12 @@ def is_missing(value: Column) -> Column:
 
 def as_text(value: Column) -> Column:
     """A JSON string."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    return F.when(_sql_type(value) == "STRING", value.cast("string"))
 
 
 def as_integer(value: Column) -> Column:
     """A JSON integer that fits 64 bits; neither ``7.0`` nor ``"7"`` is one."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
+    return F.when(_sql_type(value) == "BIGINT", value.try_cast("long"))
 
 
 def as_number(value: Column) -> Column:
@@ -101,5 +101,14 @@ def as_coerced_number(value: Column) -> Column:
     return F.when(readable, value.try_cast("double"))
 
 
+def _sql_type(value: Column) -> Column:
+    """Spark is not asked about objects and arrays: it fails on some of their field names."""
+    return (
+        F.when(value.try_cast("struct<>").isNotNull(), "OBJECT")
+        .when(value.try_cast("array<struct<>>").isNotNull(), "ARRAY")
+        .otherwise(F.schema_of_variant(value))
+    )
+
+
 def _unchecked_text(data: Column | str) -> Column:
     return (F.col(data) if isinstance(data, str) else data).cast("string")
