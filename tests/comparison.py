@@ -58,8 +58,7 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
             return [None if text is None else [json.loads(text)] for text in column.to_pylist()]
         return column.to_pylist()
 
-    fields = [(index, field) for index, field in enumerate(table.schema)]
-    sortable = [(index, field) for index, field in fields if field.name not in JSON_COLUMNS]
+    sortable = [pair for pair in enumerate(table.schema) if pair[1].name not in JSON_COLUMNS]
     exact = [index for index, field in sortable if not pa.types.is_floating(field.type)]
     rough = [index for index, field in sortable if pa.types.is_floating(field.type)]
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txnlake.scaling.keys import without_keys_in
-from txnlake.sources import files
+from txnlake.sources import catalog, files
 
 # Formats that are plain files in folders. Any other is taken to keep its own transaction log.
 _FILE_FORMATS = ("parquet", "orc", "avro", "json", "csv")
@@ -151,14 +151,8 @@ class Layer:
     def _update_catalog(self) -> None:
         if not self.table_name:
             return
-        has_folders = self.partition_by and self.format in _FILE_FORMATS
-        layout = f"({self.schema.toDDL()})" if self.format in _FILE_FORMATS else ""
-        partitioning = f"PARTITIONED BY ({self.partition_by})" if has_folders else ""
-        location = files.absolute(self.spark, self.path).replace("'", r"\'")
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.table_name} {layout} "
-            f"USING {self.format} {partitioning} LOCATION '{location}'"
-        )
-        if has_folders:
-            self.spark.sql(f"REPAIR TABLE {self.table_name} SYNC PARTITIONS")
-        self.spark.catalog.refreshTable(self.table_name)
+        table = (self.spark, self.table_name, self.path, self.format)
+        if self.format in _FILE_FORMATS:
+            catalog.register_files(*table, self.schema, self.partition_by)
+        else:
+            catalog.register_logged(*table)
