@@ -12,7 +12,15 @@ from tests.builders import frame, tuples
 from txnlake.scaling.frames import run_together
 from txnlake.scaling.gaps import gaps
 from txnlake.scaling.graphs import connected_components
-from txnlake.scaling.keys import join_hot, top_per_key, with_keys_in, without_keys_in
+from txnlake.scaling.keys import (
+    BROADCAST_ROWS,
+    join_hot,
+    narrowed_to,
+    top_per_key,
+    with_keys_in,
+    with_new_key,
+    without_keys_in,
+)
 from txnlake.scaling.overlaps import overlaps
 from txnlake.scaling.ranks import medians, quantile_place, value_counts, values_at
 from txnlake.scaling.sequences import running_sums, with_previous
@@ -119,6 +127,13 @@ def test_keyed_helpers_and_nulls(spark):
     assert tuples(join_hot(rows, lookup, ["key"]), "v", "name") == [(v, "one") for v in "abc"]
 
 
+@pytest.mark.parametrize("claimed_rows, left", [(2, 1), (BROADCAST_ROWS + 1, 3)])
+def test_a_large_table_is_narrowed_only_to_a_small_probe(spark, claimed_rows, left):
+    stored, fresh = (frame(spark, zip(keys), "key string") for keys in ("abc", "cd"))
+    known = narrowed_to(stored, fresh, "key", claimed_rows)
+    assert (known.count(), tuples(with_new_key(fresh, known, "key"))) == (left, [("d",)])
+
+
 def test_keys_of_different_widths_still_match(spark):
     rows, lookup = frame(spark, [(1,)], "key int"), frame(spark, [(1,)], "key long")
     assert join_hot(rows, lookup, ["key"]).count() == 1

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from txnlake import schemas
 from txnlake.scaling.frames import stack
-from txnlake.scaling.keys import first_per_key, with_keys_in, without_keys_in
+from txnlake.scaling.keys import first_per_key, narrowed_to, with_new_key, without_keys_in
 
 _IDENTITIES = ("event_id", "transaction_id")
 
@@ -18,12 +18,18 @@ def unknown_to(events: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def never_seen(fresh: DataFrame, stored: DataFrame) -> DataFrame:
-    """The fresh Silver rows whose two ids occur in no stored row and in no earlier fresh one."""
-    order = ["batch_id", *schemas.POSITION]
-    first_of_event, first_of_transaction = (
-        first_per_key(fresh, [identity], order) for identity in _IDENTITIES
-    )
-    return unknown_to(with_keys_in(first_of_event, first_of_transaction, order), stored)
+    """The fresh Silver rows whose two ids occur in no stored row and in no earlier fresh one.
+
+    ``fresh`` is read several times. If it is small, the stored layer is scanned but not shuffled.
+    """
+    order, fresh_rows = ["batch_id", *schemas.POSITION], fresh.count()
+
+    def first_ever(identity: str) -> DataFrame:
+        known = narrowed_to(stored, fresh, identity, fresh_rows)
+        return with_new_key(first_per_key(fresh, [identity], order), known, identity)
+
+    by_event, by_transaction = map(first_ever, _IDENTITIES)
+    return by_event.join(by_transaction, order, "left_semi").select(*fresh.columns)
 
 
 def newest_versions(silver: DataFrame) -> DataFrame:

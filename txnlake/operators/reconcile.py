@@ -11,7 +11,7 @@ from txnlake.operators.metrics import to_gold
 from txnlake.operators.stored import quarantined_messages, silver_messages
 from txnlake.scaling.frames import stack
 from txnlake.scaling.gaps import gaps
-from txnlake.scaling.keys import join_hot, without_keys_in
+from txnlake.scaling.keys import join_hot, with_new_key
 
 
 def compare_cells(silver: DataFrame, gold: DataFrame) -> DataFrame:
@@ -176,7 +176,7 @@ def unresolved_transactions(quarantine: DataFrame, silver: DataFrame) -> DataFra
             *map(last, ("failure_reason", "customer_id", "amount")),
         )
     )
-    return without_keys_in(transactions, silver, ["transaction_id"])
+    return with_new_key(transactions, silver, "transaction_id")
 
 
 def missing_transaction_ids(silver: DataFrame, quarantine: DataFrame) -> DataFrame:

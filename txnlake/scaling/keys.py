@@ -52,6 +52,28 @@ def without_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> D
     return _match_keys(rows, other, keys, "left_anti")
 
 
+def with_new_key(reduced: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """:func:`without_keys_in` for rows that were just reduced to one per non-null ``key``.
+
+    No key is hot any more, so the join can use the partitioning that both sides have already. It
+    is an outer join because Spark would move an anti join down to before the reduction.
+    """
+    known = other.select(key).distinct().withColumn("_known", F.lit(True))
+    return reduced.join(known, key, "left").where(F.isnull("_known")).select(*reduced.columns)
+
+
+def narrowed_to(large: DataFrame, probe: DataFrame, key: str, probe_rows: int) -> DataFrame:
+    """``large`` without rows that cannot match ``probe``, if that takes no shuffle to tell.
+
+    Only the hashes of a small probe are broadcast, so long keys do not add to the size.
+    """
+    if probe_rows > BROADCAST_ROWS:
+        return large
+    hashed, wanted = _with_key_hash(large, probe, [key])
+    hashes = F.broadcast(wanted.select("_key_hash"))
+    return hashed.join(hashes, "_key_hash", "left_semi").drop("_key_hash")
+
+
 def broadcast_if_small(lookup: DataFrame, row_bound: int | None = None) -> DataFrame:
     """Mark narrow ``lookup`` for broadcast if it has few rows, else leave the join to shuffle.
 
