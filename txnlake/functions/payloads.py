@@ -31,7 +31,8 @@ def parse_strict(data: Column | str, shape: str) -> Column:
     a payload takes one quick parse; only the others are checked as a whole first.
     """
     text = F.try_validate_utf8(_unchecked_text(data))
-    quick = F.when(F.instr(text, "}") == F.length(text), F.try_parse_json(text).try_cast(shape))
+    all_but_last_byte = _unchecked_text(F.substring(data, 1, F.length(data) - 1))
+    quick = F.when(~all_but_last_byte.contains("}"), F.try_parse_json(text).try_cast(shape))
     fields = F.coalesce(F.from_json(text, shape), F.from_json(F.lit("{}"), shape))
     return F.coalesce(quick, F.when(is_one_value(text), fields))
 
