@@ -39,6 +39,7 @@ CASES = [
     (payload(customer_id="x", amount=ABSENT), "null_customer_id", "missing_or_null_field:amount"),
     (payload(amount=3), None, None),
     (payload(amount="9.5"), "null_amount", None),
+    (payload(amount="9" * 200_000 + "x"), "null_amount", "type_error:amount"),
     (payload(amount="9.5d"), "null_amount", "type_error:amount"),
     (payload(amount={"value": 1}), "null_amount", "type_error:amount"),
     (payload(amount=[HALF_CHARACTERS]), "null_amount", "type_error:amount"),

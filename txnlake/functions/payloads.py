@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 # How doubles that JSON cannot express are spelled in a payload.
 _NON_FINITE = ("NaN", "Infinity", "-Infinity")
 
-_DECIMAL_TEXT = r"(?:\d+\.?\d*|\.\d+)"
+_DECIMAL_TEXT = r"(?:\d+(?:\.\d*)?|\.\d+)"
 
 
 def utf8_text(data: Column | str) -> Column:

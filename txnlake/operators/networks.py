@@ -99,6 +99,8 @@ def spread_risk(
     edges = join_hot(numbered, rates, ["customer_id"])
     if few_merchants:
         edges = edges.repartition("customer_id").sortWithinPartitions("customer_id")
+    else:
+        edges = stage(edges)
 
     def with_values(merchants: DataFrame) -> DataFrame:
         lookup = F.broadcast(merchants) if few_merchants else merchants
