@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 # The most rows of a few fixed-width columns that are sent to every executor.
 BROADCAST_ROWS = 1_000_000
 
+# A salted join slices this many of the largest keys, so no other holds over 1/10,000 of the rows.
+_SALTED_KEYS = 10_000
+_SLICE_ROWS = 500
+_MOST_SLICES = 8192
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
@@ -42,6 +47,41 @@ def join_hot(
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def join_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[Column | str],
+    how: str = "inner",
+    sizes: DataFrame | None = None,
+) -> DataFrame:
+    """An inner, left, semi or anti join that cuts the large keys of ``rows`` into slices itself.
+
+    A row's slice follows from its ``spread_by`` values, and the rows of ``lookup`` are repeated
+    once per slice of their key. ``sizes`` has the ``count`` of rows per key, or an estimate; it
+    steers only the slicing. Without it ``rows`` are counted, and so read twice.
+    """
+    sizes = rows.select(*keys, F.lit(1).alias("count")) if sizes is None else sizes
+    slices = F.least(F.ceil(F.col("count") / _SLICE_ROWS), F.lit(_MOST_SLICES))
+    large = F.broadcast(
+        _with_key_hash(rows, sizes, keys)[1]
+        .groupBy("_key_hash")
+        .agg(F.sum("count").alias("count"))
+        .where(F.col("count") > _SLICE_ROWS)
+        .orderBy(F.desc("count"), "_key_hash")
+        .limit(_SALTED_KEYS)
+        .select("_key_hash", slices.alias("_slices"))
+    )
+    left, right = (
+        side.join(large, "_key_hash", "left").fillna({"_slices": 1}).drop("_key_hash")
+        for side in _with_key_hash(rows, lookup, keys)
+    )
+    left = left.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), "_slices")).drop("_slices")
+    every_slice = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
+    right = right.withColumn("_salt", every_slice).drop("_slices")
+    return left.join(right, [*keys, "_salt"], how).drop("_salt")
+
+
 def with_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``other``. Null is a key like any other."""
     return _match_keys(rows, other, keys, "left_semi")

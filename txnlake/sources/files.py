@@ -19,6 +19,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.exists(target) and system.getFileStatus(target).isFile()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in the file ``path``."""
+    system, target = _locate(spark, path)
+    return system.getFileStatus(target).getLen()
+
+
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether a write to ``folder`` has run to its end."""
     return exists(spark, f"{folder}/_SUCCESS")
