@@ -54,7 +54,8 @@ class ChatTemplate:
         escape, *controls = self._controls(in_role=True)
         if len(escape) != 1 or len(self.separator) != 1 or len(controls) > 9:
             raise ValueError("Give one character each to escape and separate, and reserve up to 6.")
-        if escape.isdigit() or any(not one or escape in one or one[0].isdigit() for one in controls):
+        clashing = [one for one in controls if not one or escape in one or one[0].isdigit()]
+        if clashing or escape.isdigit():
             raise ValueError("Markers must not be blank, hold the escape or begin with a digit.")
         first, rest = self.opening[0], self.opening[1:]
         if first in rest + self.separator + self.closing[1:] or self.closing[0] in rest:

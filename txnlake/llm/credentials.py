@@ -20,12 +20,16 @@ def _setting(names: str) -> str:
     return rf"""(?<![A-Za-z])(?i:{names}){_IS_SET_TO}[^\s"',;]{{3,}}+"""
 
 
+def _has_long_value(assignment: Column) -> Column:
+    return F.length(F.regexp_extract(assignment, _ASSIGNMENT, 1)) >= 6
+
+
 def _looks_random(value: Column) -> Column:
     return value.rlike("[a-z]") & value.rlike("[A-Z]") & value.rlike("[0-9]")
 
 
 STRONG = (
-    Detector("assign", _ASSIGNMENT, lambda hit: F.length(F.regexp_extract(hit, _ASSIGNMENT, 1)) >= 6),
+    Detector("assign", _ASSIGNMENT, _has_long_value),
     Detector("access", "AKIA[A-Z0-9]{16,}+", needs="AKIA"),
     Detector("hex", "[0-9a-f]{24,}+"),
 )

@@ -121,7 +121,8 @@ def _mentions(documents: DataFrame) -> DataFrame:
         find_matches(documents, [*SEEDS, _CANDIDATE], _CONTEXT_CHARS)
         .withColumns({"is_seed": is_seed, "in_seed": overlaps_any(is_seed)})
         .where("is_seed OR NOT in_seed")
-        .withColumns({"entity": F.xxhash64(F.lower("value")), "patterns": F.array_compact(patterns)})
+        .withColumn("entity", F.xxhash64(F.lower("value")))
+        .withColumn("patterns", F.array_compact(patterns))
         .select("key", "rank", *SPAN_FIELDS, "is_seed", "entity", "patterns")
     )
 
@@ -164,7 +165,8 @@ def _trusted(graph: DataFrame, rules: Bootstrap) -> DataFrame:
     An entity keeps the confidence with which it was found, so that it and its pattern cannot talk
     each other up.
     """
-    known = stage(graph.where("is_seed").select("entity", F.lit(1.0).alias("confidence")).distinct())
+    seeds = graph.where("is_seed").select("entity").distinct()
+    known = stage(seeds.withColumn("confidence", F.lit(1.0)))
     for _ in range(rules.iterations):
         precision = F.sum("confidence") / (F.max("entities") + 1)
         patterns = stage(

@@ -50,7 +50,8 @@ def apply_quality_rules(
     """
     host_hash = F.xxhash64(F.col(host))
     key = F.struct("doc_id", host_hash.alias("host"), F.xxhash64("text").alias("text_hash"))
-    removals = stage(_removals(documents.select(key.alias("key"), text_or_empty().alias("text")), rules))
+    texts = documents.select(key.alias("key"), text_or_empty().alias("text"))
+    removals = stage(_removals(texts, rules))
     removed = removals.groupBy("key").agg(
         F.sort_array(F.collect_list("number")).alias("removed_lines"),
         F.sum("words").alias("removed_words"),

@@ -1,11 +1,52 @@
 """Each operator applied to the whole of its table in a folder of exported tables."""
 
+import os
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from txnlake.llm import credentials, personal_data
+from txnlake.llm import byte_bpe, credentials, personal_data, warc
+from txnlake.llm.decontamination import find_leaks
+from txnlake.llm.near_duplicates import Similarity, mark_near_duplicates
+from txnlake.llm.quality_model import QualityModel
 from txnlake.llm.quality_rules import apply_quality_rules
 from txnlake.llm.queries.digests import span_digest
+from txnlake.llm.sharding import assign_shards, equal_value_links
 from txnlake.llm.tables import read_table
+from txnlake.sources.workspace import new_folder, stage
+
+SHARDS = 16
+
+
+def multilingual_vocabulary(folder: str | None = None) -> byte_bpe.Vocabulary:
+    """The byte-level vocabulary for many languages, from ``folder`` or ``$TOKENIZER_DIR``."""
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    return byte_bpe.Vocabulary.from_rank_file(f"{folder}/byte_bpe_multi_50k.tiktoken")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a model from whose training a third of the ids is held out."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = QualityModel.fit(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    return model.score(documents).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's token count, and hashes of its ids and of what they decode to."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return byte_bpe.round_trip(documents, multilingual_vocabulary()).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,6 +55,68 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return span_digest(found, "personal_data", personal_data.SEEDS)
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, and give each one's payload and record type as read back."""
+    folder, now = new_folder(spark, "archives"), datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder, now)
+    records = (
+        warc.read_records(spark, folder)
+        .withColumn("page_id", warc.field(F.col("head"), warc.PAGE_ID).cast("long"))
+        .drop("uri", "head", "http_head", "payload")
+    )
+    return warc.assemble_captures(records).select(
+        "response.page_id",
+        F.coalesce("original.payload_bytes", "response.payload_bytes").alias("payload_bytes"),
+        F.coalesce("original.payload_digest", "response.payload_digest").alias("payload_digest"),
+        "response.record_type",
+        F.col("original.page_id").alias("refers_to"),
+        F.col("request").isNotNull().alias("has_request"),
+        F.size("metadata").alias("n_metadata"),
+    )
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen shards of nearly equal bytes, in which equal texts lie together where they fit."""
+    documents = stage(
+        read_table(spark, data_dir, "documents").select(
+            "doc_id",
+            (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1).alias("size"),
+            F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+            F.unhex(F.md5("text")).alias("digest"),
+        )
+    )
+    links = equal_value_links(documents, F.col("digest"))
+    return assign_shards(documents, links, SHARDS, F.col("size")).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds items of the benchmark, and which."""
+    documents = read_table(spark, data_dir, "documents")
+    benchmark = read_table(spark, data_dir, "benchmark")
+    labels = F.transform("leaks", lambda leak: F.concat_ws(":", leak["kind"], leak["item_id"]))
+    return find_leaks(documents, benchmark).select(
+        "doc_id",
+        "contaminated",
+        F.coalesce(F.array_max("leaks.subsequence"), F.lit(0.0)).alias("subsequence"),
+        F.array_join(labels, ",").alias("leaks"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, by its pairs of words."""
+    documents = read_table(spark, data_dir, "documents")
+    marked = mark_near_duplicates(documents, Similarity(shingle_words=2))
+    return marked.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds secrets and the other parts of their credentials."""
     found = credentials.find_secrets(read_table(spark, data_dir, "documents"))

@@ -1,0 +1,270 @@
+"""Writing and reading WARC 1.1 archives, and assembling their records into captures.
+
+Fetching a page leaves a request, a response and a metadata record, which name each other in
+``WARC-Concurrent-To`` and may lie in different files. Records are written by Spark's own text
+writer, so any file system serves and a retried task leaves no half archive.
+"""
+
+import gzip
+import io
+import re
+import zlib
+from collections.abc import Iterator
+from typing import BinaryIO
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from txnlake.llm.batches import Batches
+from txnlake.llm.rows import look_up
+from txnlake.scaling.keys import first_per_key, join_salted
+from txnlake.sources.workspace import stage
+
+# A field of our own, which carries the id of the page that a record was made from.
+PAGE_ID = "X-Page-ID"
+
+_CRLF = "\r\n"
+_BATCH_BYTES = 2**22
+_LENGTH = re.compile(rb"\ncontent-length:[ \t]*(\d{1,10})\s", re.IGNORECASE)
+_IS_HTTP = re.compile(rb"\ncontent-type:[ \t]*application/http", re.IGNORECASE)
+_FOLD = re.compile(rb"\r\n[ \t]+")
+_PARSED = pa.schema(
+    {
+        "archive": pa.string(),
+        "offset": pa.int64(),
+        "head": pa.string(),
+        "http_head": pa.string(),
+        "payload": pa.binary(),
+        "error": pa.string(),
+    }
+)
+
+
+def write_archives(
+    pages: DataFrame, folder: str, captured_at: str, captures_per_file: int = 2000
+) -> None:
+    """Write each of ``pages`` (``page_id``, ``url``, ``html``) as a capture into a new ``folder``.
+
+    ``captured_at`` is the ISO 8601 time for all records. Of equal payloads, that with the smallest
+    id is the response and the others are revisits of it; only digests are shuffled to find them,
+    unless very many payloads recur. A null ``html`` is empty and a null ``url`` is ``about:blank``.
+    Record ids follow from the row, so repeated rows are one capture. Other columns are ignored.
+    """
+    payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
+    uri = F.coalesce(F.nullif(F.col("url"), F.lit("")), F.lit("about:blank"))
+    for blank in " \t\r\n":
+        uri = F.replace(uri, F.lit(blank), F.lit(f"%{ord(blank):02X}"))
+    identity = F.md5(F.to_json(F.struct("page_id", "uri", "sha1", F.lit(captured_at))))
+    captures = pages.select(
+        "page_id", uri.alias("uri"), payload.alias("payload"), F.sha1(payload).alias("sha1")
+    ).withColumn("capture", identity)
+
+    smallest = F.min(F.struct(F.isnull("page_id"), "page_id", "capture"))["capture"]
+    originals = stage(
+        captures.groupBy("sha1")
+        .agg(smallest.alias("original"), F.count("*").alias("count"))
+        .where("count > 1")
+    )
+    records = look_up(captures, originals, ["sha1"], ["capture"], "left", sizes=originals).select(
+        _capture_records(captured_at)
+    )
+    options = {
+        "lineSep": 2 * _CRLF,
+        "maxRecordsPerFile": captures_per_file,
+        "compression": "gzip",
+        "zlib.compress.level": "BEST_SPEED",
+    }
+    records.write.options(**options).text(folder)
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """One row per record of the plain or gzipped archives at ``path``; a task takes whole files.
+
+    ``head`` has all named fields as text (see :func:`field`) and ``payload`` is the block without
+    its ``http_head``. ``payload_bytes`` and ``payload_digest`` are computed from what was read.
+    Where a file is damaged, its earlier records are returned and one more row gives the ``error``.
+    """
+
+    def parse(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for archive, content in zip(batch["path"].to_pylist(), batch["content"]):
+                yield from _parsed_batches(archive, content.as_py())
+
+    archives = spark.read.format("binaryFile").load(path).select("path", "content")
+    head = F.col("head")
+    records = archives.mapInArrow(parse, from_arrow_schema(_PARSED)).select(
+        field(head, "WARC-Record-ID").alias("record_id"),
+        field(head, "WARC-Type").alias("record_type"),
+        field(head, "WARC-Target-URI").alias("uri"),
+        F.regexp_extract_all(head, F.lit(_field_line("WARC-Concurrent-To"))).alias("concurrent_to"),
+        field(head, "WARC-Refers-To").alias("refers_to"),
+        F.length("payload").cast("long").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"),
+        "*",
+    )
+    return records.withColumn("payload_digest", _base32(F.col("payload_digest")))
+
+
+def assemble_captures(records: DataFrame) -> DataFrame:
+    """One row per capture: ``capture_id``, ``request``, ``response``, ``metadata``, ``original``.
+
+    Each is a whole row of ``records``, so drop the payloads first if they are not needed.
+    ``response`` is a response or a revisit, ``original`` is the response that a revisit refers to,
+    and ``metadata`` is an array. A request or metadata record joins the response that it names or
+    that names it; metadata may also get there through the request. Given a choice, the smallest
+    record id wins. What reaches no response is a capture of its own, with a null ``response``.
+    Repeated records count once, and records of other types or without an id are left out.
+    """
+    kinds = F.col("record_type").isin("request", "response", "revisit", "metadata")
+    usable = records.where(kinds & F.col("record_id").isNotNull())
+    keyed = usable.select(F.col("record_id").alias("id"), F.struct("*").alias("record"))
+    records = stage(first_per_key(keyed, ["id"], ["record.archive", "record.offset"]))
+
+    def of_type(*types: str) -> Column:
+        return F.when(F.col("record.record_type").isin(*types), F.col("record"))
+
+    responses = records.where(of_type("response", "revisit").isNotNull())
+    companions = (
+        records.where(of_type("request", "metadata").isNotNull())
+        .join(_memberships(records), "id", "left")
+        .groupBy(F.coalesce("capture_id", "id").alias("capture_id"))
+        .agg(
+            F.min(of_type("request")).alias("request"),
+            F.sort_array(F.collect_list(of_type("metadata"))).alias("metadata"),
+        )
+    )
+    revisits = responses.select(F.col("id").alias("capture_id"), "record.refers_to").dropna()
+    referred = responses.toDF("refers_to", "original")
+    originals = join_salted(revisits, referred, ["refers_to"], ["capture_id"])
+    return (
+        responses.toDF("capture_id", "response")
+        .join(originals, "capture_id", "left")
+        .join(companions, "capture_id", "full")
+        .withColumn("metadata", F.coalesce("metadata", F.array()))
+        .select("capture_id", "request", "response", "metadata", "original")
+    )
+
+
+def field(head: Column, name: str) -> Column:
+    """The first value of the named field in a record's ``head``, or null."""
+    return F.nullif(F.regexp_extract(head, _field_line(name), 1), F.lit(""))
+
+
+def _field_line(name: str) -> str:
+    return rf"\n(?i:{name}):[ \t]*+([^\r\n]*)"
+
+
+def _memberships(records: DataFrame) -> DataFrame:
+    """The ``capture_id`` of each record ``id`` that reaches a response in one or two links."""
+    named = records.select("id", F.explode("record.concurrent_to").alias("other"))
+    links = named.unionByName(named.toDF("other", "id"))
+
+    def through(known: DataFrame) -> DataFrame:
+        reached = join_salted(links, known.toDF("other", "capture_id"), ["other"], ["id"])
+        return reached.groupBy("id").agg(F.min("capture_id").alias("capture_id"))
+
+    responses = records.where(F.col("record.record_type").isin("response", "revisit"))
+    direct = stage(through(responses.select("id", "id")))
+    indirect = through(direct).toDF("id", "further")
+    return direct.join(indirect, "id", "full").select(
+        "id", F.coalesce("capture_id", "further").alias("capture_id")
+    )
+
+
+def _capture_records(captured_at: str) -> Column:
+    """The request, the response or revisit, and the metadata of one page, as one text."""
+
+    def lines(*parts: Column | str) -> Column:
+        columns = [F.lit(part) if isinstance(part, str) else part for part in parts]
+        return F.concat_ws(_CRLF, *columns, F.lit(""))
+
+    def named(fields: dict) -> list[Column]:
+        return [F.concat(F.lit(f"{name}: "), F.lit(value)) for name, value in fields.items()]
+
+    def record_id(capture: str, digit: int) -> Column:
+        layout = f"<urn:uuid:$1-$2-8$3-8$4-{digit}$5>"
+        return F.regexp_replace(capture, "(.{8})(.{4})(.{3})(.{3})(.{11}).*", layout)
+
+    def record(kind: Column | str, digit: int, fields: dict, block: Column) -> Column:
+        common = {
+            "WARC-Type": kind,
+            "WARC-Record-ID": record_id("capture", digit),
+            "WARC-Date": captured_at,
+            "WARC-Target-URI": F.col("uri"),
+        }
+        length = {"Content-Length": F.octet_length(block)}
+        return F.concat(lines("WARC/1.1", *named(common | fields | length), ""), block)
+
+    is_revisit = F.coalesce(F.col("original") != F.col("capture"), F.lit(False))
+    host, target = (F.regexp_extract("uri", "://([^/?#]*)/?([^#]*)", group) for group in (1, 2))
+    request = lines(F.format_string("GET /%s HTTP/1.1", target), *named({"Host": host}), "")
+    http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.length("payload")}
+    body = F.when(is_revisit, "").otherwise(F.col("payload").cast("string"))
+    response = F.concat(lines("HTTP/1.1 200 OK", *named(http), ""), body)
+    profile = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+    response_fields = {
+        "WARC-Payload-Digest": F.concat(F.lit("sha1:"), _base32(F.col("sha1"))),
+        "WARC-Profile": F.when(is_revisit, profile),
+        "WARC-Refers-To": F.when(is_revisit, record_id("original", 0)),
+        PAGE_ID: F.col("page_id"),
+        "Content-Type": "application/http; msgtype=response",
+    }
+    companion = {"WARC-Concurrent-To": record_id("capture", 0)}
+    request_fields = companion | {"Content-Type": "application/http; msgtype=request"}
+    notes = lines(*named({"page-id": F.col("page_id"), "payload-bytes": F.length("payload")}))
+    return F.concat_ws(
+        2 * _CRLF,
+        record("request", 1, request_fields, request),
+        record(F.when(is_revisit, "revisit").otherwise("response"), 0, response_fields, response),
+        record("metadata", 2, companion | {"Content-Type": "application/warc-fields"}, notes),
+    )
+
+
+def _base32(sha1: Column) -> Column:
+    """Hexadecimal SHA-1 in the base32 of RFC 4648. Ten hex digits make eight characters."""
+    groups = [F.lpad(F.conv(F.substring(sha1, at, 10), 16, 32), 8, "0") for at in (1, 11, 21, 31)]
+    digits, letters = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+    return F.translate(F.concat(*groups), digits, letters)
+
+
+def _parsed_batches(archive: str, content: bytes) -> Iterator[pa.RecordBatch]:
+    stream = io.BytesIO(content)
+    if content.startswith(b"\x1f\x8b"):
+        stream = gzip.GzipFile(fileobj=stream)
+    rows, offset, flushed = [], 0, 0
+    try:
+        for record, size in _records(stream):
+            rows.append({"archive": archive, "offset": offset, **record})
+            offset += size
+            if offset - flushed > _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, _PARSED)
+                rows, flushed = [], offset
+    except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as error:
+        rows.append({"archive": archive, "offset": offset, "error": str(error)})
+    yield pa.RecordBatch.from_pylist(rows, _PARSED)
+
+
+def _records(stream: BinaryIO) -> Iterator[tuple[dict, int]]:
+    """Each record and its size. Blocks are cut by their length, so they may hold anything."""
+    while version := stream.readline():
+        if not version.startswith(b"WARC/"):
+            raise ValueError("A record does not begin with its version.")
+        lines = [version]
+        while (line := stream.readline()).strip():
+            lines.append(line)
+        head = b"".join(lines)
+        declared = _LENGTH.search(head)
+        if not declared:
+            raise ValueError("A record has no length.")
+        block, ending = stream.read(int(declared[1])), stream.readline() + stream.readline()
+        if len(block) < int(declared[1]) or ending.strip():
+            raise ValueError("A record is not as long as it says.")
+        http_head, payload = None, block
+        if _IS_HTTP.search(head):
+            http_head, _, payload = block.partition(b"\r\n\r\n")
+            http_head = http_head.decode("latin-1")
+        unfolded = _FOLD.sub(b" ", head).decode(errors="replace")
+        size = len(head) + len(line) + len(block) + len(ending)
+        yield {"head": unfolded, "http_head": http_head, "payload": payload}, size
