@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tests.builders import at, column, records, silver_frame, silver_row, tuples
 from tests.odd_tables import odd_tables, write_tables
 from txnlake.models.anomalies import AnomalyModel
+from txnlake.models.forecast import forecast_volume
+from txnlake.models.recommendations import recommend_merchants
 from txnlake.models.segments import segment_customers
 from txnlake.operators.networks import patronage
 from txnlake.plans import learning, streams
@@ -86,6 +88,24 @@ def test_the_forecast_beats_the_plain_mean(spark, medium_data):
     assert errors["forecast"] < errors["baseline"]
 
 
+def test_with_much_history_the_forecast_halves_the_error(spark, large_data):
+    hours = to_pandas(learning.hourly_volume_forecast(spark, large_data))
+    errors = hours[["forecast", "baseline"]].sub(hours["actual"], axis=0).pow(2).sum()
+    assert errors["forecast"] <= errors["baseline"] / 2
+
+
+def test_every_training_hour_counts_however_old(spark):
+    def forecast(*hours: float) -> list[tuple]:
+        rows = [silver_row(n, at(hours=hour)) for n, hour in enumerate(hours)]
+        return tuples(forecast_volume(silver_frame(spark, rows), at()))
+
+    hours = (-499.5, -400, 0, 0.99, 167.99, 168)
+    *_, actual, baseline, idle_lately = zip(*forecast(*hours))
+    assert (actual, set(baseline)) == ((2, *[0] * 166, 1), {2 / 500})
+    assert min(idle_lately) > 0
+    assert [row[-1] for row in forecast(-20_000, *hours)] != pytest.approx(idle_lately)
+
+
 def test_the_forecast_does_not_look_ahead(spark, odd_data, odd_past):
     columns = ("kafka_partition", "hour_start", "baseline", "forecast")
     whole, past = (
@@ -122,6 +142,26 @@ def test_recommendations_are_new_complete_and_do_not_look_ahead(spark, odd_data,
         assert len(unused.intersection(offers.values())) == len(offers)
 
 
+def test_the_least_used_merchants_shape_tastes_too(spark):
+    def offers(small_shop: str) -> set[str]:
+        visits = [(n, f"{'ab'[n % 2]}-{shop}") for n in range(8) for shop in range(300)]
+        visits += [(0, "a-small"), (1, "b-small"), (99, small_shop)]
+        rows = [silver_row(0, customer_id=who, merchant=name) for who, name in visits]
+        offered = recommend_merchants(silver_frame(spark, rows), tastes=2)
+        return {name[0] for name in column(offered.where("customer_id = 99"), "merchant")}
+
+    assert (offers("a-small"), offers("b-small")) == ({"a"}, {"b"})
+
+
+def test_a_larger_outlier_scores_higher(spark, tmp_path):
+    history = silver_frame(spark, [silver_row(n, amount=10.0) for n in range(50)])
+    amounts = [10.0, 1e2, 1e4, 1e9, 1e308, float("inf")]
+    rows = silver_frame(spark, [silver_row(n, amount=amount) for n, amount in enumerate(amounts)])
+    scored = AnomalyModel.train(history, f"{tmp_path}/model").score(rows)
+    scores = [score for _, score in tuples(scored, "transaction_id", "score")]
+    assert scores == sorted(set(scores))
+
+
 def test_planted_anomalies_stand_out_with_the_right_reason(spark, tmp_path):
     random = Random(0)
 

@@ -9,6 +9,7 @@ so that whoever picks up an alert knows what to look at.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnlake.functions.money import is_finite
 from txnlake.models.features import Habits
 from txnlake.scaling.frames import stack
 from txnlake.sources import files
@@ -16,8 +17,8 @@ from txnlake.sources import files
 # Payments that score above this are flagged. An amount alone needs five standard deviations.
 ALERT_SCORE = 12.0
 
-# No single surprise counts for more, not even an amount that is NaN or infinite.
-_MAX_SURPRISE = 1000.0
+# The surprise of an amount that is NaN or infinite. No finite amount's comes to half of it.
+_NON_FINITE_SURPRISE = 1e9
 
 _AMOUNT_TRAITS = ("customer", "merchant")
 _RARITY_TRAITS = ("merchant", "currency", "hour")
@@ -63,7 +64,7 @@ class AnomalyModel:
     def _odd_amount(self, trait: str) -> Column:
         mean, spread = (self.habits.usual(trait, measure) for measure in ("mean", "spread"))
         deviations = (F.log("amount") - mean) / spread
-        return F.least(deviations**2 / 2, F.lit(_MAX_SURPRISE))
+        return F.when(is_finite("amount"), deviations**2 / 2).otherwise(_NON_FINITE_SURPRISE)
 
     def _rare_value(self, trait: str) -> Column:
         rarity = _rarity(self.habits.usual(trait, "payments"), self.habits)

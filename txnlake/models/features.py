@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from txnlake.functions.instants import utc_hour
 from txnlake.scaling.frames import run_together
-from txnlake.scaling.keys import join_hot
+from txnlake.scaling.keys import join_hot, join_salted
 from txnlake.sources import files
 from txnlake.sources.layer import Layer
 
@@ -68,12 +68,20 @@ class Habits:
         return cls(spark, path)
 
     def describe(self, payments: DataFrame) -> DataFrame:
-        """Add the traits' columns, and the profiles that :meth:`usual` reads."""
-        described = _with_traits(payments)
+        """Add the traits' columns, and the profiles that :meth:`usual` reads.
+
+        Customers' profiles are too many to broadcast, so a busy customer's payments are sliced.
+        """
+        described = plain = _with_traits(payments)
         for trait, profiles in self.profiles.items():
-            profile = F.struct("payments", "mean", "spread").alias(f"usual_{trait}")
             keys = TRAITS[trait]
-            described = join_hot(described, profiles.select(*keys, profile), keys, "left")
+            profile = F.struct("payments", "mean", "spread").alias(f"usual_{trait}")
+            lookup = profiles.select(*keys, profile)
+            if "customer_id" in keys:
+                sizes = plain.select(*keys, F.lit(1).alias("count"))
+                described = join_salted(described, lookup, keys, payments.columns, "left", sizes)
+            else:
+                described = join_hot(described, lookup, keys, "left")
         return described
 
     def usual(self, trait: str, measure: str) -> Column:

@@ -12,14 +12,8 @@ from txnlake.sources.workspace import stage
 _DAY_HOURS = 24
 _WEEK_HOURS = 7 * _DAY_HOURS
 
-# The rhythm is learned from the hourly totals of so many recent hours.
-_RHYTHM_HOURS = 52 * _WEEK_HOURS
-
-# A partition's level is taken from this many of the last training hours, so it follows growth.
-_LEVEL_HOURS = 2 * _WEEK_HOURS
-
-# Traffic counts as begun after this share of it, so that a few stale events add no idle days.
-_STRAY_SHARE = 0.002
+# In a partition's level, each week counts for this much of the one after it, so it follows growth.
+_WEEKLY_DECAY = 0.5
 
 # Each seasonal factor is pulled toward 1 with the weight of this many payments.
 _PRIOR_PAYMENTS = 5
@@ -28,8 +22,9 @@ _PRIOR_PAYMENTS = 5
 def forecast_volume(payments: DataFrame, start: datetime, hours: int = _WEEK_HOURS) -> DataFrame:
     """Forecast the ``hours`` from the whole hour ``start``, using only the payments before it.
 
-    The forecast is a partition's recent level times a factor for the hour of the day and one for
-    the day of the week. The factors are pooled over all partitions, which share one rhythm.
+    The forecast is a partition's level times a factor for the hour of the day and one for the day
+    of the week. Every earlier hour counts for both, and recent weeks count more for the level. The
+    factors are pooled over all partitions, which share one rhythm.
     ``baseline`` is the partition's plain mean per hour and ``actual`` what did happen.
     """
     hour = F.col("hour")
@@ -39,20 +34,21 @@ def forecast_volume(payments: DataFrame, start: datetime, hours: int = _WEEK_HOU
             floor_div(micros_between(F.lit(start), "event_ts"), micros(HOUR)).alias("hour"),
         ).agg(F.count("*").alias("actual"))
     )
+    weight = F.pow(_WEEKLY_DECAY, floor_div(-hour - 1, _WEEK_HOURS))
     training = counts.where(hour < 0)
-    totals = _recent_totals(training)
-    season = _seasonal_factors(totals)
+    totals, span = _totals_by_hour_of_week(training)
+    # How often each hour of the week occurs among the training hours.
+    weeks = (span + np.arange(_WEEK_HOURS)) // _WEEK_HOURS
+    season = _seasonal_factors(totals, weeks)
 
-    recent = min(len(totals), _LEVEL_HOURS)
-    expected = float(season[np.arange(-recent, 0) % _WEEK_HOURS].sum())
+    expected = float(season @ (1 - _WEEKLY_DECAY**weeks)) / (1 - _WEEKLY_DECAY)
     levels = training.groupBy("kafka_partition").agg(
-        F.sum("actual").alias("payments"),
-        (F.sum(F.when(hour >= -recent, F.col("actual")).otherwise(0)) / expected).alias("level"),
+        (F.sum("actual") / span).alias("baseline"),
+        (F.sum(weight * F.col("actual")) / expected).alias("level"),
     )
     hour_start = F.timestamp_micros(F.unix_micros(F.lit(start)) + hour * micros(HOUR))
     return (
-        levels.withColumn("baseline", F.col("payments") / training.agg(-F.min(hour)).scalar())
-        .withColumn("hour", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(hours - 1))))
+        levels.withColumn("hour", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(hours - 1))))
         .join(counts, ["kafka_partition", "hour"], "left")
         .select(
             "kafka_partition",
@@ -64,24 +60,22 @@ def forecast_volume(payments: DataFrame, start: datetime, hours: int = _WEEK_HOU
     )
 
 
-def _recent_totals(training: DataFrame) -> np.ndarray:
-    """The payments of all partitions in each hour, from the beginning of traffic to the last."""
-    totals = np.zeros(_RHYTHM_HOURS)
-    recent = training.where(F.col("hour") >= -_RHYTHM_HOURS)
-    for hour, total in recent.groupBy("hour").sum("actual").collect():
-        totals[hour] = total
-    return totals[np.argmax(totals.cumsum() > _STRAY_SHARE * totals.sum()) :]
-
+def _totals_by_hour_of_week(training: DataFrame) -> tuple[np.ndarray, int]:
+    """The payments of all partitions in each hour of the week, and the number of training hours."""
+    slots = training.groupBy(F.pmod("hour", F.lit(_WEEK_HOURS)))
+    totals, span = np.zeros(_WEEK_HOURS), 1
+    for slot, total, earliest in slots.agg(F.sum("actual"), F.min("hour")).collect():
+        totals[slot], span = total, max(span, -earliest)
+    return totals, span
 
-def _seasonal_factors(totals: np.ndarray) -> np.ndarray:
-    """The factor of each hour of the week that follows the hourly ``totals``."""
-    slots = np.arange(-len(totals), 0) % _WEEK_HOURS
 
-    def factors(groups: np.ndarray, size: int) -> np.ndarray:
-        observed = np.bincount(groups, weights=totals, minlength=size)
-        even = np.bincount(groups, minlength=size) * totals.mean()
-        return (observed + _PRIOR_PAYMENTS) / (even + _PRIOR_PAYMENTS)
-
-    by_day, by_hour = factors(slots // _DAY_HOURS, 7), factors(slots % _DAY_HOURS, _DAY_HOURS)
+def _seasonal_factors(totals: np.ndarray, weeks: np.ndarray) -> np.ndarray:
+    """The factor of each hour of the week, from its ``totals`` over so many ``weeks``."""
+    observed = totals.reshape(7, _DAY_HOURS)
+    even = weeks.reshape(7, _DAY_HOURS) * totals.sum() / weeks.sum()
+    by_hour, by_day = (
+        (observed.sum(axis) + _PRIOR_PAYMENTS) / (even.sum(axis) + _PRIOR_PAYMENTS)
+        for axis in (0, 1)
+    )
     smoothed = (np.roll(by_hour, 1) + 2 * by_hour + np.roll(by_hour, -1)) / 4
     return np.outer(by_day, smoothed).ravel()

@@ -1,30 +1,21 @@
 """Which merchants a customer is likely to try next.
 
-Customers are sorted into tastes by spectral clustering, and each is offered the merchants that
-are most widely used among customers of the same taste. No customer is scored against every
-merchant, yet every merchant is a candidate for everyone.
+Customers are sorted into tastes by a non-negative factorisation of all purchases, and each is
+offered the merchants that are most widely used among customers of the same taste. No customer is
+scored against every merchant, yet every merchant is a candidate for everyone.
 """
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.operators.stored import names_merchant
 from txnlake.scaling.keys import join_hot, top_per_key, without_keys_in
-from txnlake.scaling.overlaps import overlaps
 from txnlake.scaling.sequences import running_sums
 from txnlake.sources.workspace import stage
 
-# Tastes are told apart by this many of the most widely used merchants. It bounds all that is
-# collected or broadcast: their overlaps, and their weight for each taste.
-_LANDMARKS = 512
-
-# Added to a merchant's reach before normalizing, so that tiny merchants do not form tastes.
-_REGULARIZER = 10
-
-_WEIGHTS = pa.schema({"merchant": pa.string(), "weights": pa.list_(pa.float64())})
+# The factorisation is solved in blocks of about this many purchases.
+_BLOCK_PURCHASES = 2_000_000
 
 
 def recommend_merchants(silver: DataFrame, count: int = 5, tastes: int = 14) -> DataFrame:
@@ -43,49 +34,35 @@ def recommend_merchants(silver: DataFrame, count: int = 5, tastes: int = 14) ->
 
 
 def _assign_tastes(purchases: DataFrame, reach: DataFrame, tastes: int) -> DataFrame:
-    """Per customer, the ``taste`` that their purchases weigh most for, and merchants ``used``."""
-    spark = purchases.sparkSession
-    widest = reach.orderBy(F.desc("reach"), "merchant").limit(_LANDMARKS)
-    at_landmarks = purchases.join(F.broadcast(widest), "merchant", "left_semi")
-    shared = overlaps(at_landmarks, "merchant", "customer_id", _LANDMARKS).toArrow().to_pandas()
-    landmarks = widest.toArrow().to_pandas().set_index("merchant")["reach"]
-    weighed = _taste_weights(landmarks, shared, tastes).tolist()
-    weights = spark.createDataFrame(
-        pa.table({"merchant": list(landmarks.index), "weights": weighed}, _WEIGHTS)
-    )
-
-    votes = [F.sum(F.col("count") * F.get("weights", taste)) for taste in range(tastes)]
-    winner = F.array_position("votes", F.array_max("votes")) - 1
-    return (
-        purchases.join(F.broadcast(weights), "merchant", "left")
-        .groupBy("customer_id")
-        .agg(F.array(*votes).alias("votes"), F.count("*").alias("used"))
-        .select("customer_id", F.zeroifnull(winner).cast("int").alias("taste"), "used")
-    )
-
-
-def _taste_weights(reach: pd.Series, shared: pd.DataFrame, tastes: int) -> np.ndarray:
-    """How much a purchase at each landmark speaks for each taste.
-
-    The leading eigenvectors of the normalized overlaps are rotated so that each points at one
-    cluster (Damle, Minden and Ying, "Simple, direct and efficient multi-way spectral
-    clustering", 2019). Unlike k-means this needs no random start.
-    """
-    if reach.empty:
-        return np.empty((0, 0))
-    matrix = np.diag(reach.to_numpy(float))
-    first, second = (reach.index.get_indexer(shared[side]) for side in ("first", "second"))
-    matrix[first, second] = matrix[second, first] = shared["shared"]
-    scale = 1 / np.sqrt(reach.to_numpy(float) + _REGULARIZER)[:, None]
-    directions = np.linalg.eigh(scale * matrix * scale.T).eigenvectors[:, -tastes:]
-
-    pivots, unexplained = [], directions.copy()
-    for _ in range(directions.shape[1]):
-        pivots.append(np.argmax(np.linalg.norm(unexplained, axis=1)))
-        axis = unexplained[pivots[-1]] / np.linalg.norm(unexplained[pivots[-1]])
-        unexplained -= np.outer(unexplained @ axis, axis)
-    left, _, right = np.linalg.svd(directions[pivots].T)
-    return scale * directions @ left @ right
+    """Per customer, the ``taste`` that explains most of their purchases, and merchants ``used``."""
+
+    def numbered(rows: DataFrame, by: str, name: str) -> DataFrame:
+        return stage(running_sums(rows, [], [by], {name: F.lit(1)}))
+
+    used = stage(purchases.groupBy("customer_id").agg(F.count("*").alias("used")))
+    blocks = -(-purchases.count() // _BLOCK_PURCHASES)
+    if not blocks:
+        return used.withColumn("taste", F.lit(0))
+    customers = numbered(used, "customer_id", "user")
+    merchants = numbered(reach, "merchant", "item")
+    ratings = join_hot(join_hot(purchases, customers, ["customer_id"]), merchants, ["merchant"])
+    model = ALS(
+        rank=tastes,
+        implicitPrefs=True,
+        nonnegative=True,
+        maxIter=9,
+        regParam=0.01,
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
+        seed=0,
+    ).fit(ratings.select("user", "item", F.col("count").alias("rating")))
+
+    # A factor's scale is arbitrary, so it is weighed by what it adds up to over all merchants.
+    masses = model.itemFactors.agg(*[F.sum(F.get("features", n)) for n in range(tastes)]).first()
+    votes = F.zip_with("features", F.lit(list(masses)), lambda liking, mass: liking * mass)
+    taste = (F.array_position(votes, F.array_max(votes)) - 1).cast("int")
+    chosen = model.userFactors.select(F.col("id").alias("user"), taste.alias("taste"))
+    return customers.join(chosen, "user").select("customer_id", "taste", "used")
 
 
 def _rank_merchants(
