@@ -33,6 +33,17 @@ ISO_TEXTS = {
     "1969-12-31T23:59:59.25": utc(1969, 12, 31, 23, 59, 59, 250_000),
     "2024-02-29": utc(2024, 2, 29),
 }
+RARER_ISO_TEXTS = {
+    "2025-04-01T10:00": utc(2025, 4, 1, 10),
+    "2025-04-01 10:00Z": utc(2025, 4, 1, 10),
+    "2025-04-01T10:00-02": utc(2025, 4, 1, 12),
+    "2025-04-01T10:00+05:30": utc(2025, 4, 1, 4, 30),
+    "2025-04-01T10:00:00.250000+0530": utc(2025, 4, 1, 4, 30, 0, 250_000),
+    "2025-04-01T10:00:01,5": utc(2025, 4, 1, 10, 0, 1, 500_000),
+    "20250401T100059Z": utc(2025, 4, 1, 10, 0, 59),
+    "20250401T1000-0100": utc(2025, 4, 1, 11),
+    **dict.fromkeys(["20250230T100000Z", "2025-04-01T10:60", "2025-0401T10:00", "2025-04-01T1"]),
+}
 LOOSE_TEXTS = {
     "2025": utc(2025, 1, 1),
     "2025-4-1": utc(2025, 4, 1),
@@ -46,7 +57,7 @@ UNREADABLE_TEXTS = dict.fromkeys(
 
 
 def test_strict_timestamps(spark):
-    expected = ISO_TEXTS | dict.fromkeys(LOOSE_TEXTS) | UNREADABLE_TEXTS
+    expected = ISO_TEXTS | RARER_ISO_TEXTS | dict.fromkeys(LOOSE_TEXTS) | UNREADABLE_TEXTS
     assert applied(spark, instants.parse_iso, expected, "string") == expected
 
 

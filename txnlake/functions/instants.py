@@ -15,6 +15,12 @@ _DATE = r"\d{4}-\d\d-\d\d"
 _TIME = r"[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)"
 
+# Its rarer forms lack separators or seconds. The groups are year to minute, seconds, and zone.
+_RARER_FORM = (
+    r"\A(?=\d{4}-\d\d-|\d{8})(\d{4})-?(\d\d)-?(\d\d)[T ](\d\d):?(\d\d)(?::?(\d\d(?:[.,]\d+)?))?"
+    r"(Z|[+-]\d\d(?::?\d\d)?|)\z"
+)
+
 
 def micros(span: timedelta) -> int:
     """The length of ``span`` in microseconds."""
@@ -69,21 +75,36 @@ def format_iso(instant: Column | str) -> Column:
 
 
 def parse_iso(text: Column) -> Column:
-    """The instant that strict ISO 8601 text names, or null. Text without a zone is UTC."""
-    zoned = F.coalesce(text.try_cast("timestamp"), _with_far_offset(text))
-    return F.when(text.rlike(rf"\A{_DATE}{_TIME}{_ZONE}\z"), zoned).when(
-        text.rlike(rf"\A{_DATE}(?:{_TIME})?\z"), _on_utc_clock(text)
-    )
+    """The instant that strict ISO 8601 text names, or null. Text without a zone is UTC.
+
+    Seconds and separators may be left out, as in ``2025-03-04T10:00`` and ``20250304T100000+0530``.
+    """
+    rarer = F.when(text.rlike(_RARER_FORM), _parse_full(_spelled_out(text)))
+    return F.coalesce(_parse_full(text), rarer)
 
 
 def parse_lenient(text: Column) -> Column:
-    """Like :func:`parse_iso`, but also reads padded or abbreviated text and zone names.
+    """Reads ISO 8601 with all its separators, and also padded or abbreviated text and zone names.
 
     A time of day without a date stays unreadable: its meaning would change from day to day.
     """
     names_zone = text.rlike(r":\d+(?:\.\d*)?\s*[A-Za-z+-]")
     loose = F.when(names_zone, text.try_cast("timestamp")).otherwise(_on_utc_clock(text))
-    return F.coalesce(parse_iso(text), F.when(text.rlike(r"\A\s*\d{4}(?:-|\s*\z)"), loose))
+    return F.coalesce(_parse_full(text), F.when(text.rlike(r"\A\s*\d{4}(?:-|\s*\z)"), loose))
+
+
+def _spelled_out(text: Column) -> Column:
+    with_separators = F.regexp_replace(text, _RARER_FORM, "$1-$2-$3T$4:$5:$6$7")
+    with_seconds = F.regexp_replace(F.translate(with_separators, ",", "."), r":(?!\d)", ":00")
+    with_zone_minutes = F.regexp_replace(with_seconds, r"(?<=[+-]\d\d)\z", "00")
+    return F.regexp_replace(with_zone_minutes, r"(?<=[+-]\d\d)(?=\d\d\z)", ":")
+
+
+def _parse_full(text: Column) -> Column:
+    zoned = F.coalesce(text.try_cast("timestamp"), _with_far_offset(text))
+    return F.when(text.rlike(rf"\A{_DATE}{_TIME}{_ZONE}\z"), zoned).when(
+        text.rlike(rf"\A{_DATE}(?:{_TIME})?\z"), _on_utc_clock(text)
+    )
 
 
 def _on_utc_clock(text: Column) -> Column:
