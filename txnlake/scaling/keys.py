@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 # The most rows of a few fixed-width columns that are sent to every executor.
 BROADCAST_ROWS = 1_000_000
@@ -13,6 +14,10 @@ _SALTED_KEYS = 10_000
 _SLICE_ROWS = 500
 _MOST_SLICES = 8192
 
+# The most values, and the longest, that are put into a filter.
+_LISTED_KEYS, _LISTED_BYTES = 2000, 200
+_TOO_LONG = "too long"
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
@@ -114,7 +119,26 @@ def narrowed_to(large: DataFrame, probe: DataFrame, key: str, probe_rows: int) -
     return hashed.join(hashes, "_key_hash", "left_semi").drop("_key_hash")
 
 
-def broadcast_if_small(lookup: DataFrame, row_bound: int | None = None) -> DataFrame:
+def pruned_to(stored: DataFrame, probe: DataFrame, key: str) -> DataFrame:
+    """``stored`` narrowed to the ``key`` values of ``probe``, if they are few and short.
+
+    Unlike a join, a list of values reaches the Parquet reader, which then skips the files and pages
+    that cannot hold them. Otherwise all rows are returned.
+    """
+    is_instant = stored.schema[key].dataType == TimestampType()
+    text = (F.unix_micros(key) if is_instant else F.col(key)).cast("string")
+    short = F.when(F.octet_length(text) > _LISTED_BYTES, _TOO_LONG).otherwise(F.hex(text))
+    values = [value for (value,) in probe.select(short).distinct().take(_LISTED_KEYS + 1)]
+    if len(values) > _LISTED_KEYS or _TOO_LONG in values:
+        return stored
+    kind = "bigint" if is_instant else stored.schema[key].dataType.simpleString()
+    literals = [f"CAST(string(X'{value}') AS {kind})" for value in values if value is not None]
+    literals = [f"timestamp_micros({one})" for one in literals] if is_instant else literals
+    is_listed = F.expr(f"`{key}` IN ({', '.join(literals)})") if literals else F.lit(False)
+    return stored.where(is_listed | F.isnull(key) if None in values else is_listed)
+
+
+def broadcast_if_small(lookup: DataFrame, row_bound: float | None = None) -> DataFrame:
     """Mark narrow ``lookup`` for broadcast if it has few rows, else leave the join to shuffle.
 
     Deciding up front spares the large side the shuffle that it would already have written when

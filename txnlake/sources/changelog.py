@@ -5,30 +5,46 @@ after a failure adds what its first attempt did not get to. A log belongs to one
 delivery numbers it uses.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txnlake import schemas
-from txnlake.scaling.keys import first_per_key, with_keys_in, without_keys_in
+from txnlake.scaling.keys import first_per_key, pruned_to, with_keys_in, without_keys_in
 from txnlake.sources import files
 from txnlake.sources.layer import no_rows
 
-# A table that its stream reads back is written out whole after this many deliveries.
-COMPACT_EVERY = 30
+# So many deliveries are merged into one folder, so many of those into a larger one, and so on.
+COMPACT_EVERY = 16
+
+
+class _Part(NamedTuple):
+    """A folder with the deliveries ``first`` to ``last``, which were merged ``level`` times."""
+
+    first: int
+    last: int
+    level: int
 
 
 @dataclass(frozen=True)
 class AppendLog:
-    """Rows that are only ever added. ``keys`` tell the rows of one delivery apart."""
+    """Rows that are only ever added. ``keys`` tell the rows of one delivery apart.
+
+    With ``compact_every``, that many folders of one size are merged into one, and ``condense``
+    picks the rows that stay. Both the folders that a reader opens and the times that a row is
+    rewritten then grow only with the logarithm of the stream's age.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: Sequence[str]
+    compact_every: int | None = None
+    condense: Callable[[DataFrame], DataFrame] | None = None
 
     def append(self, delivery: int, rows: DataFrame) -> None:
         """Record ``rows``, except those that an earlier attempt of the delivery has recorded."""
@@ -36,43 +52,84 @@ class AppendLog:
         if files.exists(self.spark, self._folder(delivery)):
             rows = without_keys_in(rows, self.written_by(delivery), self.keys)
         rows.write.mode("append").parquet(self._folder(delivery))
+        if self.compact_every:
+            self._compact(delivery)
 
     def deliveries(self) -> list[int]:
         """The deliveries that have been recorded, in rising order."""
         return files.numbered_children(self.spark, self.path, "delivery=")
 
+    def has_recorded(self, delivery: int) -> bool:
+        """Whether an attempt of that delivery has run to its end."""
+        return files.is_finished(self.spark, self._folder(delivery))
+
     def read(self) -> DataFrame:
         """All rows."""
-        return self.entries(self.deliveries()).drop("delivery")
-
-    def entries(self, deliveries: Sequence[int]) -> DataFrame:
-        """The rows of the given deliveries, each with its ``delivery``."""
+        return self.entries(self.parts()).drop("delivery")
+
+    def parts(self, before: int | None = None) -> list[_Part]:
+        """The fewest folders that hold all deliveries ``before`` that one, the newest first."""
+        merged = set(files.numbered_children(self.spark, f"{self.path}/compacted", "after-"))
+        parts = []
+        for last in sorted(merged.union(self.deliveries()), reverse=True):
+            if before is None or last < before:
+                note = last in merged and files.read_note(self.spark, self._span(last))
+                parts.append(_Part(**note) if note else _Part(last, last, 0))
+                before = parts[-1].first
+        return parts
+
+    def entries(self, parts: Sequence[_Part]) -> DataFrame:
+        """The rows of the given parts, each with its ``delivery``."""
         numbered = schemas.schema(self.schema, delivery=schemas.LONG)
-        if not deliveries:
-            return no_rows(self.spark, numbered)
-        reader = self.spark.read.schema(numbered).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, deliveries))
+        rows = no_rows(self.spark, numbered)
+        if merged := [self._merged(part.last) for part in parts if part.level]:
+            rows = rows.union(self.spark.read.schema(numbered).parquet(*merged))
+        if single := [self._folder(part.last) for part in parts if not part.level]:
+            reader = self.spark.read.schema(numbered).option("basePath", self.path)
+            rows = rows.union(reader.parquet(*single))
+        return rows
 
     def written_by(self, delivery: int) -> DataFrame:
         """The rows of one delivery."""
         return self.spark.read.schema(self.schema).parquet(self._folder(delivery))
 
     def follow(self) -> DataFrame:
-        """A stream that sees every row once."""
+        """A stream that sees every row once, of a log that is not compacted."""
         files.make_folder(self.spark, self.path)
         reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(self.path)
 
+    def _compact(self, delivery: int) -> None:
+        """Like a carry in counting, a merge may complete the next larger one."""
+        parts, taken, level = self.parts(delivery + 1), 1, 0
+        others = self.compact_every - 1
+        while [part.level for part in parts[taken : taken + others]] == [level] * others:
+            taken, level = taken + others, level + 1
+        if level and not parts[0].level:
+            rows = self.entries(parts[:taken])
+            rows = self.condense(rows) if self.condense else rows
+            # Sorted by key, files let a lookup skip most of them. Only a merge that was cut short
+            # can be in the way.
+            writer = rows.orderBy(*self.keys).write.mode("overwrite")
+            writer.parquet(self._merged(delivery))
+            span = _Part(parts[taken - 1].first, delivery, level)
+            files.write_note(self.spark, self._span(delivery), span._asdict())
+
     def _folder(self, delivery: int) -> str:
         return f"{self.path}/delivery={delivery}"
 
+    def _merged(self, last: int) -> str:
+        return f"{self.path}/compacted/after-{last}"
+
+    def _span(self, last: int) -> str:
+        return f"{self._merged(last)}/_span.json"
+
 
 class ChangeLog:
     """A keyed table that a stream keeps up to date by logging the rows it changes or removes.
 
     The cost of a write therefore does not grow with the table. Readers take the newest version
-    of each key. So that they need not go through the stream's whole past, the table is written
-    out after every ``compact_every`` deliveries, and nothing older than that is read again.
+    of each key, and so does a compaction.
     """
 
     def __init__(
@@ -81,15 +138,12 @@ class ChangeLog:
         path: str,
         schema: StructType,
         keys: Sequence[str],
-        compact_every: int | None = None,
+        compact_every: int | None = COMPACT_EVERY,
     ):
-        self.spark = spark
         self.schema = schema
         self.keys = keys
-        self.compact_every = compact_every
-        self._compactions = f"{path}/compacted"
         logged = schemas.schema(schema, removed=schemas.BOOLEAN)
-        self._changes = AppendLog(spark, f"{path}/changes", logged, keys)
+        self._log = AppendLog(spark, f"{path}/changes", logged, keys, compact_every, self._newest)
 
     def upsert(self, delivery: int, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Record ``rows``. Keys that are in ``replacing`` but not in ``rows`` are removed."""
@@ -99,49 +153,43 @@ class ChangeLog:
             changes = changes.unionByName(
                 gone.withColumn("removed", F.lit(True)), allowMissingColumns=True
             )
-        self._changes.append(delivery, changes)
-        if self.compact_every and len(self._parts(delivery + 1)[1]) >= self.compact_every:
-            # Only a compaction that was cut short can be in the way.
-            writer = self.read(before=delivery + 1).hint("rebalance").write.mode("overwrite")
-            writer.parquet(self._compaction(delivery))
+        self._log.append(delivery, changes)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that were current when delivery ``before`` began.
 
-        ``matching`` has some of the key columns and narrows the result to its values.
+        ``matching`` has some of the columns and narrows the result to its values, before anything
+        is shuffled. It is read more than once.
         """
+        parts = self._log.parts(before)
+        changes = self._log.entries(parts)
+        if matching is None:
+            return self._present(self._newest(changes) if len(parts) > 1 else changes)
 
-        def narrowed(rows: DataFrame) -> DataFrame:
-            return rows if matching is None else with_keys_in(rows, matching, matching.columns)
+        def narrowed(wanted: DataFrame) -> DataFrame:
+            nearby = pruned_to(changes, wanted, wanted.columns[0])
+            return with_keys_in(nearby, wanted, wanted.columns)
 
-        compacted, deliveries = self._parts(before)
-        changes = narrowed(self._changes.entries(deliveries))
-        if len(deliveries) > 1:
-            changes = first_per_key(changes, self.keys, [F.desc("delivery")])
-        if compacted is None:
-            return self._present(changes)
-        older = narrowed(self.spark.read.schema(self.schema).parquet(self._compaction(compacted)))
-        return without_keys_in(older, changes, self.keys).union(self._present(changes))
+        if set(matching.columns) <= set(self.keys):
+            return self._present(self._newest(narrowed(matching)))
+        # Other columns can change, so all versions of the rows that ever matched are needed.
+        versions = narrowed(narrowed(matching).select(*self.keys))
+        return with_keys_in(self._present(self._newest(versions)), matching, matching.columns)
 
     def written_by(self, delivery: int) -> DataFrame:
         """The rows that one delivery inserted or changed."""
-        return self._present(self._changes.written_by(delivery))
+        return self._present(self._log.written_by(delivery))
+
+    def has_recorded(self, delivery: int) -> bool:
+        """Whether an attempt of that delivery has run to its end."""
+        return self._log.has_recorded(delivery)
 
     def next_delivery(self) -> int:
         """A number above all that were recorded, for a writer that does its own counting."""
-        return max(self._changes.deliveries(), default=-1) + 1
-
-    def _parts(self, before: int | None) -> tuple[int | None, list[int]]:
-        """The last finished compaction before that delivery, if any, and the deliveries since."""
-        deliveries = [n for n in self._changes.deliveries() if before is None or n < before]
-        for number in reversed(files.numbered_children(self.spark, self._compactions, "after-")):
-            in_time = before is None or number < before
-            if in_time and files.is_finished(self.spark, self._compaction(number)):
-                return number, [later for later in deliveries if later > number]
-        return None, deliveries
-
-    def _compaction(self, delivery: int) -> str:
-        return f"{self._compactions}/after-{delivery}"
+        return max((part.last for part in self._log.parts()), default=-1) + 1
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        return first_per_key(changes, self.keys, [F.desc("delivery")])
 
     def _present(self, changes: DataFrame) -> DataFrame:
         return changes.where(~F.col("removed")).select(*self.schema.names)

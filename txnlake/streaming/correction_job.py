@@ -11,7 +11,7 @@ from txnlake.functions.instants import HOUR, micros, period_number
 from txnlake.operators.corrections import CORRECTION_WAIT, match_corrections
 from txnlake.operators.quality import check_messages, invalid_messages
 from txnlake.scaling.frames import cached, spread
-from txnlake.scaling.keys import with_keys_in
+from txnlake.scaling.keys import pruned_to, with_keys_in
 from txnlake.schemas import INT, LONG, STRING, TIMESTAMP
 from txnlake.sources.changelog import ChangeLog
 from txnlake.sources.layer import Layer
@@ -30,8 +30,8 @@ class CorrectionTracker:
 
     A join of two streams would hold an unmatched message back until a watermark passes, and lose
     a partner that is delivered late. Here the message is listed at once, and each delivery
-    matches the messages again that were sent within the waiting time before or during it. They
-    are stored by the hour, so a delivery reads no more of them as the stream gets older.
+    matches its own transactions again, with their messages from the waiting time around it. Those
+    are stored by the hour, and only matches that have changed are written.
     """
 
     def __init__(self, spark: SparkSession, folder: str, wait: timedelta = CORRECTION_WAIT):
@@ -53,17 +53,21 @@ class CorrectionTracker:
         with cached(identified.withColumn("period", period).select(*_ATTEMPT.names)) as new:
             span = new.agg(F.min(sent), F.max(sent), F.collect_set("period"))
             first, last, periods = span.first()
-            if not periods:
-                return
-            self._attempts.append(new)
+            if periods:
+                self._attempts.append(new)
+                around = {str(number + step) for number in periods for step in (-1, 0, 1)}
+                nearby = self._attempts.read_partitions(around)
+                self._match(new, nearby.where(sent.between(first - wait, last + wait)), delivery)
 
-        around = {str(number + step) for number in periods for step in (-1, 0, 1)}
-        nearby = (
-            self._attempts.read_partitions(around)
-            .where(sent.between(first - wait, last + wait))
-            .where(F.isnull("failure_reason") | (sent <= last))
-        )
+    def _match(self, new: DataFrame, nearby: DataFrame, delivery: int) -> None:
+        """A match can only have changed if the invalid message or its correction is ``new``."""
+        related = with_keys_in(pruned_to(nearby, new, "transaction_id"), new, ["transaction_id"])
         # A delivery that was redone has stored its messages twice.
-        troubled = with_keys_in(nearby, invalid_messages(nearby), ["transaction_id"]).distinct()
+        troubled = with_keys_in(related, invalid_messages(related), ["transaction_id"]).distinct()
+        own = F.struct(*schemas.POSITION)
+        fix = F.struct("fix_partition", "fix_offset").cast(_MESSAGE[:2])
         with cached(troubled):
-            self.matches.upsert(delivery, match_corrections(troubled, self.wait))
+            matches = match_corrections(troubled, self.wait)
+            ends = matches.withColumn("end", F.explode(F.array(own, fix)))
+            changed = with_keys_in(ends, new.select(own.alias("end")), ["end"]).drop("end")
+            self.matches.upsert(delivery, changed.distinct())

@@ -5,6 +5,8 @@ added to. A delivery that comes twice, or out of order, therefore leaves them ri
 """
 
 from collections.abc import Collection
+from dataclasses import asdict, dataclass, field
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +15,15 @@ from txnlake import schemas
 from txnlake.operators.merges import final_windows
 from txnlake.operators.metrics import cumulative_totals, newest_totals
 from txnlake.scaling.frames import cached, stack
-from txnlake.scaling.keys import without_keys_in
+from txnlake.scaling.keys import pruned_to, with_keys_in, without_keys_in
 from txnlake.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP
-from txnlake.sources.changelog import COMPACT_EVERY, ChangeLog
+from txnlake.sources import files
+from txnlake.sources.changelog import ChangeLog
 from txnlake.sources.lake import Lake
 from txnlake.sources.layer import Layer
 from txnlake.streaming.delivery import Delivery
 
+_CELL = ("window_start", "customer_id")
 _FINAL_WINDOW = schemas.schema(
     window_start=TIMESTAMP,
     customer_id=LONG,
@@ -38,10 +42,21 @@ _TOTALS = schemas.schema(
 )
 
 
+@dataclass
+class _Pending:
+    """The log of changed cells that is in use, and the dates and messages that it stands for."""
+
+    generation: str = field(default_factory=lambda: uuid4().hex)
+    dates: Collection[str] = ()
+    messages: int = 0
+
+
 class FinalWindows:
     """``gold/final``: one row per customer and minute, partitioned by date.
 
-    Each delivery rewrites the dates that it touches, so give its job a trigger of minutes.
+    A delivery logs only the cells that it changes, and :meth:`read` lays those over the table.
+    Their dates are rewritten once they have had half as many messages as they have rows, so on
+    average a delivery's cost follows its own size.
     """
 
     def __init__(self, lake: Lake):
@@ -50,12 +65,22 @@ class FinalWindows:
             _FINAL_WINDOW, history_count=LONG, history_revenue=DOUBLE, window_date=DATE
         )
         self.table = Layer(lake.spark, f"{lake.root}/gold/final", stored, "window_date")
+        self._pending_note = f"{self.table.path}_changes/pending.json"
 
     def __call__(self, delivery: Delivery) -> None:
-        if self.exists():
-            self._rewrite(delivery.valid_dates, may_shrink=delivery.revisited)
-        else:
+        if not self.exists() or files.read_note(self.lake.spark, self._pending_note) is None:
             self.refresh()
+            return
+        pending = self._pending()
+        pending.dates = sorted({*pending.dates, *delivery.valid_dates})
+        pending.messages += delivery.messages
+        self._note(pending)
+        if delivery.revisited:
+            self._rewrite(pending.dates, may_shrink=True)
+        elif 2 * pending.messages >= self.table.read_partitions(pending.dates).count():
+            self._rewrite(pending.dates, may_shrink=False)
+        else:
+            self._log_changed_cells(delivery)
 
     def exists(self) -> bool:
         """Whether the lake keeps this table."""
@@ -64,6 +89,7 @@ class FinalWindows:
     def load(self, history: DataFrame) -> None:
         """Start the table from partial rows that are older than the lake's own."""
         self.table.overwrite(final_windows(history, self.lake.gold.read()))
+        self._note(_Pending())
 
     def refresh(self) -> None:
         """Work out every date again."""
@@ -72,17 +98,42 @@ class FinalWindows:
 
     def read(self) -> DataFrame:
         """The whole table."""
-        return self.table.read().select(*_FINAL_WINDOW.names)
+        changed = self._changes().read()
+        rows = without_keys_in(self.table.read(), changed, _CELL).unionByName(changed)
+        return rows.select(*_FINAL_WINDOW.names)
+
+    def _log_changed_cells(self, delivery: Delivery) -> None:
+        gold = self.lake.gold.read_partitions(delivery.valid_dates)
+        cells = gold.where(F.col("batch_id") >= delivery.first_batch).select(*_CELL)
+        history, fresh = (
+            with_keys_in(pruned_to(rows, cells, "window_start"), cells, _CELL)
+            for rows in (self._history(delivery.valid_dates), gold)
+        )
+        changes = self._changes()
+        changes.upsert(changes.next_delivery(), final_windows(history, fresh))
 
     def _rewrite(self, dates: Collection[str], may_shrink: bool) -> None:
-        history = (
+        rows = final_windows(self._history(dates), self.lake.gold.read_partitions(dates))
+        self.table.overwrite_partitions(rows, may_be_empty=dates if may_shrink else ())
+        self._note(_Pending())
+
+    def _history(self, dates: Collection[str]) -> DataFrame:
+        return (
             self.table.read_partitions(dates)
             .where(F.isnotnull("history_count"))
             .withColumn("transaction_count", F.col("history_count"))
             .withColumn("total_revenue", F.col("history_revenue"))
         )
-        rows = final_windows(history, self.lake.gold.read_partitions(dates))
-        self.table.overwrite_partitions(rows, may_be_empty=dates if may_shrink else ())
+
+    def _changes(self) -> ChangeLog:
+        path = f"{self.table.path}_changes/generation-{self._pending().generation}"
+        return ChangeLog(self.lake.spark, path, self.table.schema, _CELL)
+
+    def _pending(self) -> _Pending:
+        return _Pending(**files.read_note(self.lake.spark, self._pending_note) or {})
+
+    def _note(self, pending: _Pending) -> None:
+        files.write_note(self.lake.spark, self._pending_note, asdict(pending))
 
 
 class CumulativeSnapshot:
@@ -95,10 +146,8 @@ class CumulativeSnapshot:
     def __init__(self, lake: Lake):
         self.lake = lake
         spark, folder = lake.spark, f"{lake.root}/gold/cumulative"
-        self.first_batches = ChangeLog(
-            spark, f"{folder}/customers", _FIRST_BATCH, ["customer_id"], COMPACT_EVERY
-        )
-        self.history = ChangeLog(spark, f"{folder}/history", _TOTALS, ["batch_id"], COMPACT_EVERY)
+        self.first_batches = ChangeLog(spark, f"{folder}/customers", _FIRST_BATCH, ["customer_id"])
+        self.history = ChangeLog(spark, f"{folder}/history", _TOTALS, ["batch_id"])
         self.snapshot = Layer(spark, f"{folder}/snapshot", schemas.schema(_TOTALS[1:]))
 
     def __call__(self, delivery: Delivery) -> None:
@@ -128,11 +177,12 @@ class CumulativeSnapshot:
             return rows.where(~settled) if revising else None
 
         appearances = gold.groupBy("customer_id").agg(F.min("batch_id").alias("batch_id"))
-        newcomers = without_keys_in(appearances, customers.where(settled), ["customer_id"])
+        met = self.first_batches.read(matching=gold.select("customer_id")) if step else customers
+        newcomers = without_keys_in(appearances, met.where(settled), ["customer_id"])
         self.first_batches.upsert(step, newcomers, replacing=outdated(customers))
 
         parts = {
-            "base": history.where(settled).orderBy(F.desc("batch_id")).limit(1),
+            "base": self._totals_before(step, settled).orderBy(F.desc("batch_id")).limit(1),
             "gold": gold.withColumnRenamed("transaction_count", "total_transactions"),
             "new": self.first_batches.written_by(step).withColumn("unique_customers", F.lit(1)),
         }
@@ -143,6 +193,14 @@ class CumulativeSnapshot:
             self.history.upsert(step, totals, replacing=outdated(history))
         self.snapshot.overwrite(newest_totals(self.history.written_by(step)))
 
+    def _totals_before(self, step: int, settled: Column) -> DataFrame:
+        """Every step writes up to the newest batch, so the last one usually has the row needed."""
+        if self.history.has_recorded(step - 1):
+            latest = self.history.written_by(step - 1).where(settled)
+            if not latest.isEmpty():
+                return latest
+        return self.history.read().where(settled)
+
 
 # By the names under which they can be asked for.
 GOLD_TABLES = {"final-windows": FinalWindows, "cumulative-snapshot": CumulativeSnapshot}

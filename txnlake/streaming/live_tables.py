@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnlake.operators.summaries import Summary
 from txnlake.scaling.frames import cached
-from txnlake.scaling.keys import with_keys_in, without_keys_in
-from txnlake.sources.changelog import COMPACT_EVERY, ChangeLog
+from txnlake.scaling.keys import without_keys_in
+from txnlake.sources.changelog import ChangeLog
 from txnlake.sources.layer import no_rows
 from txnlake.streaming.unique_events import EVENT, EventChanges
 
@@ -17,13 +17,13 @@ class LiveSummary:
 
     New events are summarized on their own and combined with the stored rows that they meet. A
     displaced event cannot be taken out of a maximum or a session, so in that rare case its
-    customer or merchant is summarized again from all events.
+    customer or merchant is summarized again from all their events.
     """
 
     def __init__(self, spark: SparkSession, path: str, summary: Summary):
         self.summary = summary
         schema = summary.summarize(no_rows(spark, EVENT)).schema
-        self.table = ChangeLog(spark, path, schema, summary.keys, COMPACT_EVERY)
+        self.table = ChangeLog(spark, path, schema, summary.keys)
 
     def __call__(self, changes: EventChanges) -> None:
         summary, delivery = self.summary, changes.delivery
@@ -37,7 +37,7 @@ class LiveSummary:
         if changes.withdrawn is not None:
             scope = [summary.scope]
             stale = changes.withdrawn.select(*scope)
-            redone = summary.summarize(with_keys_in(changes.all_events(), stale, scope))
+            redone = summary.summarize(changes.events_matching(stale))
             rows = without_keys_in(rows, stale, scope).unionByName(redone)
             stored = stored.unionByName(self.table.read(before=delivery, matching=stale))
         with cached(rows):

@@ -26,14 +26,14 @@ class EventChanges:
     """How one delivery changed the set of unique events.
 
     ``added`` are the new events and the new versions of displaced ones. ``withdrawn`` are the
-    versions that were displaced, or None in the usual case that none was. ``all_events`` reads
-    every event as it stands after the delivery.
+    versions that were displaced, or None in the usual case that none was. ``events_matching``
+    reads those events, as they stand after the delivery, that have the values of a given table.
     """
 
     delivery: int
     added: DataFrame
     withdrawn: DataFrame | None
-    all_events: Callable[[], DataFrame]
+    events_matching: Callable[[DataFrame], DataFrame]
 
 
 class UniqueEvents:
@@ -77,7 +77,7 @@ class UniqueEvents:
         displaced = added.where("displaces").select("event_id")
         if delivery > 0 and not displaced.isEmpty():
             withdrawn = self._log.read(before=delivery, matching=displaced)
-        return EventChanges(delivery, added, withdrawn, lambda: self._log.read(before=delivery + 1))
+        return EventChanges(delivery, added, withdrawn, partial(self._log.read, delivery + 1))
 
 
 def _changed_firsts(valid: DataFrame) -> DataFrame:
