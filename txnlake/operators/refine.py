@@ -4,6 +4,7 @@ Each rule works within a batch. ``batch_id`` is part of every key, so one plan s
 micro-batch and a backfill of any number of batches alike.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -17,6 +18,8 @@ from txnlake.scaling.keys import broadcast_if_small, first_per_key, join_hot
 
 LATENESS = timedelta(minutes=10)
 
+UNCOUNTED = math.inf
+
 # What the rules need to know of a valid message; above all, not its raw text.
 EVENT_COLUMNS = (
     *schemas.PAYMENT.names,
@@ -44,11 +47,12 @@ def batch_high_water(valid: DataFrame) -> DataFrame:
     return valid.groupBy("batch_id").agg(F.max("event_ts").alias("newest_event_ts"))
 
 
-def with_micros_behind(valid: DataFrame, batch_bound: int | None = None) -> DataFrame:
+def with_micros_behind(valid: DataFrame, batch_bound: float | None = None) -> DataFrame:
     """Add how far each event lies behind its batch's newest.
 
     A window over ``batch_id`` would put a whole batch into one task, so the maxima are joined
-    back instead. ``batch_bound`` limits the number of batches, if that is known.
+    back instead. ``batch_bound`` limits the number of batches; without it they are counted first.
+    With ``UNCOUNTED`` no job runs, and adaptive execution chooses how to join.
     """
     high_water = broadcast_if_small(batch_high_water(valid), batch_bound)
     return (
@@ -64,7 +68,7 @@ def is_late(lateness: timedelta) -> Column:
 
 
 def drop_late(
-    valid: DataFrame, lateness: timedelta | None = LATENESS, batch_bound: int | None = None
+    valid: DataFrame, lateness: timedelta | None = LATENESS, batch_bound: float | None = None
 ) -> DataFrame:
     """Drop events that lie more than ``lateness`` behind the newest of their own batch.
 
@@ -88,11 +92,17 @@ def drop_repeats(
 
 
 def to_silver(
-    valid: DataFrame, rules: SilverRules = SilverRules(), batch_bound: int | None = None
+    valid: DataFrame,
+    rules: SilverRules = SilverRules(),
+    batch_bound: float | None = None,
+    added: Sequence[str] = (),
 ) -> DataFrame:
-    """The Silver rows of valid events. They carry the time of the attempt that read them."""
+    """The Silver rows of valid events, with the time of the attempt that read them.
+
+    ``added`` names further columns to keep.
+    """
     timely = drop_late(valid, rules.lateness, batch_bound)
     survivors = drop_repeats(timely, order=rules.arrival_order)
     return survivors.withColumn("silver_processed_ts", F.col("bronze_ingest_ts")).select(
-        *schemas.SILVER.names
+        *schemas.SILVER.names, *added
     )

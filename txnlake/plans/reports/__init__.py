@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txnlake import schemas
 from txnlake.jobs.reporting import report_digest
 from txnlake.operators import reports
-from txnlake.plans.replay import new_lake, streamed_lake, topic_silver
+from txnlake.operators.quality import valid_events
+from txnlake.operators.refine import UNCOUNTED, drop_late, drop_repeats
+from txnlake.plans.replay import checked_messages, new_lake, streamed_lake
 from txnlake.scaling.frames import run_together
 from txnlake.sources.dataset import Dataset
 
@@ -62,5 +65,14 @@ def report_quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five customers with the most revenue, straight from raw messages and without a lake."""
-    return reports.silver_top_customers(topic_silver(spark, data_dir))
+    """The five customers with the most revenue, straight from raw messages and without a lake.
+
+    This is one lazy plan. The lateness rule reads the events twice; shuffling them by all their
+    columns makes both readers share one shuffle, so each message is parsed only once.
+    """
+    ids = ("event_id", "transaction_id", "customer_id", "batch_id")
+    needed = (*ids, "amount", "event_ts", *schemas.ARRIVAL_ORDER)
+    valid = valid_events(checked_messages(spark, data_dir)).select(*needed)
+    # The join would add this filter to one reader only, and make the two differ.
+    shared = valid.where("event_ts IS NOT NULL").repartition(*needed)
+    return reports.silver_top_customers(drop_repeats(drop_late(shared, batch_bound=UNCOUNTED)))
