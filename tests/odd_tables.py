@@ -23,6 +23,7 @@ _SCHEMAS = {
     "stored_silver": schemas.SILVER,
     "stored_gold": schemas.GOLD,
     "dispute_labels": schemas.DISPUTE_LABEL,
+    "stored_bronze": schemas.schema(schemas.ENVELOPE, schemas.BRONZE[-2:]),
 }
 
 _TOPIC_START = datetime(2025, 3, 31, 23, 40, tzinfo=timezone.utc)
@@ -75,6 +76,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         "stored_silver": _with_retries(random, silver, "silver_processed_ts"),
         "stored_gold": _with_retries(random, _gold(silver), "gold_processed_ts"),
         "dispute_labels": [{"transaction_id": n, "disputed": n % 5 == 0} for n in labelled],
+        "stored_bronze": _bronze(random),
     }
 
 
@@ -191,6 +193,25 @@ def _quarantine(random: Random) -> list[dict]:
     return _with_retries(random, rows, "bronze_ingest_ts")
 
 
+def _bronze(random: Random) -> list[dict]:
+    devices = [{"kind": "till", "build": 7}, {"kind": 1, "build": 7.0}, {"Kind": "x"}, "till", None]
+    rows = []
+    for offset in range(100, 450):
+        sent = _stored_time(random)
+        further = {
+            "device": random.choice([*devices, '{"kind": "quoted"}', [devices[0]], ABSENT]),
+            "tags": random.choice([["b", "a", "b"], [], ["a", 1], ["a", None], "a", ABSENT]),
+            "contactless": random.choice([True, False, "true", 1, ABSENT]),
+            "timestamp": random.choice(["2025-03-04T10:00", "20250304T100000Z", "20250230T1000"]),
+        }
+        value = random.choice([_value(random, sent, offset), payload(offset, **further).encode()])
+        row = message(None, offset, kafka_partition=offset % 3, bronze_ingest_ts=sent)
+        row["kafka_key"] = random.choice(["7", "07", "1", "-3", "unknown", None])
+        row["raw_value"] = value.decode(errors="replace") if value is not None else None
+        rows.append(row | {"event_date": sent.date()})
+    return _with_retries(random, rows, "bronze_ingest_ts")
+
+
 def _letters(random: Random) -> list[dict]:
     errors = ["type_error:x: y", "missing_or_null_field:amount", "invalid_timestamp", "", 5, None]
     evidence = [{"raw": "x"}, {"payload": None}, {"payload": [1]}, {"payload": "{}"}]

@@ -6,11 +6,20 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.comparison import assert_same_frames
+from txnlake.models.features import Habits
+from txnlake.operators.offsets import consumer_lag
 from txnlake.operators.quality import valid_events
 from txnlake.plans import analytics, audits, health, messaging, reports
 from txnlake.plans.history import stored_payments
 from txnlake.plans.replay import checked_messages
-from txnlake.scaling.keys import BROADCAST_ROWS, broadcast_if_small, join_hot, without_keys_in
+from txnlake.scaling.keys import (
+    BROADCAST_ROWS,
+    broadcast_if_small,
+    join_hot,
+    join_salted,
+    without_keys_in,
+)
 
 
 @pytest.fixture
@@ -46,6 +55,60 @@ def test_a_report_reads_only_its_columns(spark, small_data, plan_of):
     assert "TakeOrderedAndProject" in text
 
 
+def test_top_customers_from_the_topic_is_lazy_and_parses_once(spark, small_data, plan_of):
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    last_job = max(jobs(), default=-1)
+    top = reports.topic_top_customers(spark, small_data)
+    assert max(jobs(), default=-1) == last_job
+    top.collect()
+    once = plan_of(checked_messages(spark, small_data)).count("from_json")
+    assert plan_of(top).count("from_json") == once
+
+
+def test_no_step_of_consumer_lag_has_a_row_per_group_and_block(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    messages = spark.range(4000).selectExpr(
+        "int(id % 2) kafka_partition", "id kafka_offset", "now() kafka_ingest_ts"
+    )
+    commits = spark.range(50).selectExpr(
+        "string(id) group_name", "0 kafka_partition", "id * 2 next_offset", "now() commit_ts"
+    )
+    lag = consumer_lag(messages, commits, block_bits=2)
+    assert len(lag.collect()) == 50 * 2
+
+    def row_counts(step) -> list[int]:
+        metric, inputs = step.metrics().get("numOutputRows"), step.children()
+        below = [rows for n in range(inputs.size()) for rows in row_counts(inputs.apply(n))]
+        return [*below, metric.get().value() if metric.isDefined() else 0]
+
+    assert max(row_counts(lag._jdf.queryExecution().executedPlan())) == 4000
+
+
+def test_a_busy_customer_is_sliced_without_adaptive_execution(spark, configure, tmp_path):
+    payments = spark.range(60_000).selectExpr(
+        "IF(id % 3 = 0, 0, nullif(id % 999, 1)) customer_id",
+        "1d + id amount",
+        "'EUR' currency",
+        "'Shop' merchant",
+        "timestamp_seconds(id) event_ts",
+    )
+    lookup = spark.range(500).toDF("customer_id").withColumn("known", F.lit(True))
+    salted = join_salted(payments, lookup, ["customer_id"], ["amount"], "left")
+    plain = payments.join(lookup, "customer_id", "left")
+    assert_same_frames(*[rows.groupBy("customer_id", "known").count() for rows in (salted, plain)])
+
+    habits = Habits.learn(payments, ["customer"], str(tmp_path / "habits"))
+    configure(
+        {
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "32",
+        }
+    )
+    tasks = habits.describe(payments).groupBy(F.spark_partition_id()).count()
+    assert tasks.agg(F.max("count")).first()[0] < 0.1 * 60_000
+
+
 def test_filters_do_not_parse_a_payload_again(spark, small_data, plan_of):
     checked = checked_messages(spark, small_data)
     assert plan_of(valid_events(checked)).count("from_json") == plan_of(checked).count("from_json")

@@ -6,7 +6,7 @@ from random import Random
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from tests.builders import NOON, column, frame, records, tuples
@@ -99,6 +99,21 @@ def test_a_folder_topic_numbers_messages_and_keeps_keys_together(spark, tmp_path
     assert len({(row["kafka_key"], row["kafka_partition"]) for row in messages}) == 7
 
 
+def test_a_folder_topic_refuses_more_tasks_than_it_can_number(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("txnlake.sources.topics._OFFSET_STRIDE", 2)
+    messages = frame(spark, [(b"k", b"v", NOON)] * 30, OUTGOING).coalesce(1).repartition(3)
+    with pytest.raises(PySparkException, match="Offsets would collide"):
+        FolderTopic(str(tmp_path)).publish(messages)
+
+
+def test_kafka_starts_at_given_positions_and_sends_headers(spark):
+    options = KafkaTopic("a:9092", "payments").reader_options({0: 5, 2: 7})
+    assert options["startingOffsets"] == '{"payments": {"0": 5, "1": -2, "2": 7}}'
+    messages = frame(spark, [(b"k", b"v", NOON)], OUTGOING)
+    [sent] = records(to_kafka_records(messages.selectExpr("*", "map('a', 'b') AS kafka_headers")))
+    assert sent["headers"] == [{"key": "a", "value": b"b"}]
+
+
 def test_kafka_addresses_and_options():
     topic = open_topic("kafka://a:9092,b:9092/payments", {"maxOffsetsPerTrigger": "5"})
     assert topic == KafkaTopic("a:9092,b:9092", "payments", {"maxOffsetsPerTrigger": "5"})

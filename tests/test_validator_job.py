@@ -6,10 +6,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import NOON, at, column, frame, message_frame, numbered, payload, tuples
+from tests.odd_tables import write_tables
 from txnlake import schemas
-from txnlake.jobs.publishing import Redrive
+from txnlake.jobs.publishing import Redrive, backfill_letters
+from txnlake.operators.ingest import decode_envelope
 from txnlake.operators.letters import open_letters, wrap_letters
 from txnlake.operators.validation import rejected, validate
+from txnlake.plans.messaging import dead_letter_redrive
 from txnlake.sources.changelog import AppendLog
 from txnlake.sources.topics import FolderTopic, Start
 from txnlake.streaming.runner import UNTIL_CAUGHT_UP
@@ -70,6 +73,42 @@ def test_taking_over_follows_the_latest_commit_and_then_reads_nothing(spark, top
     assert tuples(second.totals()) == [(0, 0)]
 
 
+def test_a_partition_that_is_caught_up_keeps_its_position(spark, topic, tmp_path):
+    topic.archive(message_frame(spark, numbered(VALUES, kafka_partition=1)))
+    positions = [(DEFAULT_GROUP, 0, 4, NOON), (DEFAULT_GROUP, 1, 2, NOON)]
+    commits = frame(spark, positions, schemas.OFFSET_COMMIT)
+    first, second = (new_validator(spark, tmp_path / name) for name in ("first", "second"))
+
+    first.start(topic, UNTIL_CAUGHT_UP, resume_from=commits).awaitTermination()
+    assert tuples(first.progress()) == [(0, 0, 0, 4), (1, 1, 1, 4)]
+    second.start(topic, UNTIL_CAUGHT_UP, resume_from=first.commits.read()).awaitTermination()
+    assert (tuples(second.totals()), lettered_offsets(second)) == ([(0, 0)], [])
+
+
+def test_missing_letters_are_sent_once(spark, topic, tmp_path):
+    dead_letters, messages = FolderTopic(str(tmp_path / "letters")), topic.read(spark)
+    dead_letters.publish(wrap_letters(rejected(validate(messages.where("kafka_offset = 1")))))
+    bronze = decode_envelope(messages.union(messages))
+    assert [backfill_letters(bronze, dead_letters) for _ in range(2)] == [1, 0]
+    assert column(open_letters(dead_letters.read(spark)), "source_offset") == [1, 2]
+
+
+@pytest.mark.parametrize("times", [1, 2])
+def test_the_redrive_plan_shows_what_the_retry_topic_holds(spark, tmp_path, monkeypatch, times):
+    publish = FolderTopic.publish
+
+    def repeated(topic: FolderTopic, messages) -> None:
+        for _ in range(times):
+            publish(topic, messages)
+
+    monkeypatch.setattr(FolderTopic, "publish", repeated)
+    same = {"error": "e", "payload": {"a": 1}, "source_partition": 0}
+    letters = numbered(json.dumps(same | {"source_offset": offset}) for offset in (5, 6, 6))
+    result = dead_letter_redrive(spark, write_tables(tmp_path, dead_letters=letters))
+    once = [(0, 5, "2", '{"a": 1}', "e", 1), (0, 6, "2", '{"a": 1}', "e", 2)]
+    assert tuples(result) == sorted(once * times)
+
+
 def test_a_redrive_sends_each_event_once_over_all_runs(spark, topic, tmp_path):
     dead_letters, retries = (FolderTopic(str(tmp_path / name)) for name in ("letters", "retries"))
     redrive = Redrive(spark, retries, str(tmp_path / "redrive"))

@@ -1,12 +1,14 @@
-"""Jobs that send messages: the outbox to the topic, and dead letters to a retry topic."""
+"""Jobs that send messages: the outbox, missing dead letters, and second tries of their events."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlake import schemas
 from txnlake.operators.ingest import encode_messages
-from txnlake.operators.letters import SOURCE, first_letters, holds_event, open_letters
-from txnlake.scaling.frames import run_together
+from txnlake.operators.letters import SOURCE, first_letters, holds_event, open_letters, wrap_letters
+from txnlake.operators.stored import bronze_messages
+from txnlake.operators.validation import rejected, validate, without_accepted_values
+from txnlake.scaling.frames import run_together, spread
 from txnlake.scaling.keys import without_keys_in
 from txnlake.schemas import BOOLEAN, INT, LONG, STRING
 from txnlake.sources.layer import Layer
@@ -22,6 +24,38 @@ def publish_outbox(outbox: DataFrame, topic: Topic, label: str | None = None) ->
     topic.publish(encode_messages(outbox), label)
 
 
+def backfill_letters(
+    bronze: DataFrame, dead_letters: Topic, sent_elsewhere: DataFrame | None = None
+) -> int:
+    """Validate stored messages, and send a letter for each reject that has no readable one yet.
+
+    This makes up for times when the validator was off. The letters that count are those in
+    ``dead_letters``, so a second run sends nothing, and those ``sent_elsewhere``, such as an export
+    of letters that the topic no longer holds. Returns how many were sent.
+    """
+    letters = dead_letters.read(bronze.sparkSession).select("kafka_value")
+    if sent_elsewhere is not None:
+        letters = letters.union(sent_elsewhere.select("kafka_value"))
+    lettered = open_letters(letters).where("readable").select(*SOURCE).toDF(*schemas.POSITION)
+
+    attempts = bronze.select(
+        *schemas.POSITION,
+        "bronze_ingest_ts",
+        F.col("kafka_key").cast("binary"),
+        F.col("raw_value").cast("binary").alias("kafka_value"),
+    )
+    rejects = rejected(bronze_messages(without_accepted_values(validate(spread(attempts)))))
+    missing = stage(wrap_letters(without_keys_in(rejects, lettered, schemas.POSITION)))
+    dead_letters.publish(missing)
+    return missing.count()
+
+
+def with_origin(retries: DataFrame) -> DataFrame:
+    """Add what :class:`Redrive` says in a message's headers: its source, error and letter count."""
+    headers = F.col("kafka_headers")
+    return retries.withColumns({one.name: headers[one.name].cast(one.dataType) for one in _SENT})
+
+
 class Redrive:
     """Gives the events in dead letters another try on ``retry_topic``.
 
@@ -38,11 +72,13 @@ class Redrive:
     def run(self, letters: DataFrame) -> DataFrame:
         """Publish one message per source message that was not sent before, and return those."""
         opened = open_letters(letters)
+        origin = [F.col(name).cast("string") for name in _SENT.names]
         events = first_letters(opened, "kafka_key", "error", "payload", "payload_type")
         messages = stage(
             without_keys_in(events.where(holds_event()), self.sent.read(), SOURCE)
             .withColumn("kafka_value", F.col("payload").cast("binary"))
             .withColumn("kafka_ingest_ts", F.current_timestamp())
+            .withColumn("kafka_headers", F.map_from_arrays(F.lit(_SENT.names), F.array(*origin)))
             .drop("payload", "payload_type")
         )
 

@@ -1,18 +1,17 @@
 """Where consumer groups stand in a topic."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnlake import schemas
 from txnlake.scaling.keys import broadcast_if_small, join_hot
+from txnlake.sources.workspace import stage
 
 # Offsets are summed up in blocks of 2 ** _BLOCK_BITS.
 _BLOCK_BITS = 16
 
-# A block's summary meets about this many consumer groups at a time.
-_GROUPS_PER_LOT = 1000
-
 _READER = ("group_name", "kafka_partition")
+_BLOCK = ("kafka_partition", "block")
 
 
 def committed_offsets(commits: DataFrame) -> DataFrame:
@@ -26,70 +25,73 @@ def group_positions(commits: DataFrame, group: str) -> DataFrame:
     return committed_offsets(commits.where(F.col("group_name") == group)).drop("group_name")
 
 
-def unread(messages: DataFrame, positions: DataFrame) -> DataFrame:
-    """The messages at or above their partition's position; all, where there is none."""
-    placed = messages.join(broadcast_if_small(positions), "kafka_partition", "left")
-    is_unread = F.isnull("committed_offset") | (F.col("kafka_offset") >= F.col("committed_offset"))
-    return placed.where(is_unread).select(*messages.columns)
-
-
 def consumer_lag(
     messages: DataFrame, commits: DataFrame, block_bits: int = _BLOCK_BITS
 ) -> DataFrame:
     """For every group and partition, the messages still unread and the age of the oldest.
 
-    Lost offsets make subtraction wrong, so messages are counted. To avoid repeating the topic
-    for each group, it is summed up once in blocks of offsets. Only the one block in which a
-    group stands is counted message by message.
+    Lost offsets make subtraction wrong, so messages are counted. The topic is summed up once in
+    blocks of offsets, from each partition's end backwards. A group looks up what follows its own
+    block, and only that one block is counted message by message.
     """
 
-    def block_of(offset: str):
-        return F.shiftright(offset, block_bits)
-
-    topic = messages.select(*schemas.ARRIVAL_ORDER, block_of("kafka_offset").alias("block"))
-    positions = committed_offsets(commits)
-    blocks = topic.groupBy("kafka_partition", "block").agg(
-        F.count("*").alias("messages"),
-        F.min("kafka_ingest_ts").alias("oldest_ts"),
-        F.min("kafka_offset").alias("low"),
-        F.max("kafka_offset").alias("high"),
-    )
-    is_ahead = F.coalesce(F.col("block") > block_of("committed_offset"), F.lit(True))
-    whole_blocks = join_hot(_for_each_group(blocks, commits), positions, _READER, "left").select(
-        *_READER,
-        "committed_offset",
-        "low",
-        "high",
-        F.when(is_ahead, F.col("messages")).otherwise(0).alias("messages"),
-        F.when(is_ahead, F.col("oldest_ts")).alias("oldest_ts"),
+    def block_of(offset: str) -> Column:
+        return F.shiftright(offset, block_bits).alias("block")
+
+    topic = messages.select(*schemas.ARRIVAL_ORDER, block_of("kafka_offset"))
+    positions = committed_offsets(commits).select("*", block_of("committed_offset"))
+    blocks = stage(
+        topic.groupBy(*_BLOCK).agg(
+            F.count("*").alias("messages"),
+            F.min("kafka_ingest_ts").alias("oldest_ts"),
+            F.min("kafka_offset").alias("low"),
+            F.max("kafka_offset").alias("high"),
+        )
     )
-
-    standing = broadcast_if_small(positions.withColumn("block", block_of("committed_offset")))
-    rest_of_block = (
-        join_hot(topic, standing, ["kafka_partition", "block"])
+    in_own_block = (
+        join_hot(topic, broadcast_if_small(positions), _BLOCK)
         .where(F.col("kafka_offset") >= F.col("committed_offset"))
-        .select(*_READER, F.lit(1).alias("messages"), F.col("kafka_ingest_ts").alias("oldest_ts"))
+        .groupBy(*_READER)
+        .agg(F.count("*").alias("near"), F.min("kafka_ingest_ts").alias("near_ts"))
     )
 
-    committed = F.max("committed_offset")
+    has_commit = F.isnotnull("committed_offset")
+    unread = F.when(has_commit, F.zeroifnull("near") + F.zeroifnull("later"))
+    oldest = F.when(has_commit, F.least("near_ts", "later_ts"))
     return (
-        whole_blocks.unionByName(rest_of_block, allowMissingColumns=True)
-        .groupBy(*_READER)
-        .agg(
-            committed.alias("committed_offset"),
-            (F.max("high") + 1).alias("end_offset"),
-            F.sum("messages").alias("unread_messages"),
-            F.min("oldest_ts").alias("oldest_unread_ts"),
-            F.coalesce(committed < F.min("low"), F.lit(False)).alias("expired"),
+        _readers(blocks, commits)
+        .join(positions.join(_after_block(blocks, positions), list(_BLOCK)), list(_READER), "left")
+        .join(in_own_block, list(_READER), "left")
+        .select(
+            *_READER,
+            "committed_offset",
+            (F.col("high") + 1).alias("end_offset"),
+            unread.otherwise(F.col("messages")).alias("unread_messages"),
+            oldest.otherwise(F.col("oldest_ts")).alias("oldest_unread_ts"),
+            (has_commit & (F.col("committed_offset") < F.col("low"))).alias("expired"),
         )
     )
 
 
-def _for_each_group(blocks: DataFrame, commits: DataFrame) -> DataFrame:
-    """Every block's summary once per consumer group, as each group reads the whole topic."""
+def _after_block(blocks: DataFrame, positions: DataFrame) -> DataFrame:
+    """The ``later`` messages behind each block, also behind an empty one where a group stands."""
+    backwards = Window.partitionBy("kafka_partition").orderBy(F.desc("block"))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    return blocks.join(positions.select(*_BLOCK).distinct(), list(_BLOCK), "full").select(
+        *_BLOCK,
+        F.sum("messages").over(later).alias("later"),
+        F.min("oldest_ts").over(later).alias("later_ts"),
+    )
+
+
+def _readers(blocks: DataFrame, commits: DataFrame) -> DataFrame:
+    """The rows of the result: each group with the summary of each partition."""
+    partitions = blocks.groupBy("kafka_partition").agg(
+        F.sum("messages").alias("messages"),
+        F.min("oldest_ts").alias("oldest_ts"),
+        F.min("low").alias("low"),
+        F.max("high").alias("high"),
+    )
+    listed = partitions.agg(F.collect_list(F.struct("*"))).scalar().alias("partitions")
     groups = commits.select("group_name").distinct()
-    count = groups.count()
-    lots = count // _GROUPS_PER_LOT + 1
-    in_lots = groups.withColumn("lot", F.pmod(F.hash("group_name"), F.lit(lots)))
-    per_lot = blocks.withColumn("lot", F.explode(F.sequence(F.lit(0), F.lit(lots - 1))))
-    return join_hot(per_lot, broadcast_if_small(in_lots, count), ["lot"]).drop("lot")
+    return groups.select("group_name", listed).select("group_name", F.inline("partitions"))

@@ -13,9 +13,14 @@ def silver_messages(silver: DataFrame) -> DataFrame:
     return first_per_key(silver, schemas.POSITION, ["silver_processed_ts"])
 
 
+def bronze_messages(bronze: DataFrame) -> DataFrame:
+    """Each message of Bronze once, as its first attempt wrote it."""
+    return first_per_key(bronze, schemas.POSITION, ["bronze_ingest_ts"])
+
+
 def quarantined_messages(quarantine: DataFrame) -> DataFrame:
     """Each message of Quarantine once, as its first attempt wrote it."""
-    return first_per_key(quarantine, schemas.POSITION, ["bronze_ingest_ts"])
+    return bronze_messages(quarantine)
 
 
 def gold_partials(gold: DataFrame) -> DataFrame:

@@ -63,6 +63,11 @@ def rejected(verdicts: DataFrame) -> DataFrame:
     return verdicts.where(F.isnotnull("error"))
 
 
+def without_accepted_values(verdicts: DataFrame) -> DataFrame:
+    """Only letters need a payload, so the others can go before a shuffle or a cache."""
+    return verdicts.withColumn("kafka_value", F.when(F.isnotnull("error"), F.col("kafka_value")))
+
+
 def progress_by_partition(verdicts: DataFrame) -> DataFrame:
     """How many messages of each partition passed and failed, and the offset to go on from."""
     return verdicts.groupBy("kafka_partition").agg(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from txnlake import schemas
 from txnlake.functions.payloads import utf8_text
-from txnlake.jobs.publishing import Redrive, publish_outbox
+from txnlake.jobs.publishing import Redrive, backfill_letters, publish_outbox, with_origin
 from txnlake.operators.ingest import decode_envelope, parse_payload
 from txnlake.operators.letters import SOURCE, open_letters, wrap_letters
 from txnlake.operators.offsets import group_positions
@@ -13,7 +13,6 @@ from txnlake.operators.refine import SilverRules
 from txnlake.operators.reports import silver_per_minute
 from txnlake.operators.validation import accepted, rejected, validate
 from txnlake.plans.replay import catch_up, new_lake, topic_messages
-from txnlake.scaling.keys import with_keys_in
 from txnlake.sources.dataset import Dataset
 from txnlake.sources.topics import FolderTopic, Start
 from txnlake.sources.workspace import new_folder
@@ -64,9 +63,14 @@ def dead_letter_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a letter for each rejected message, and return the letters as read back."""
     dead_letters = _new_topic(spark, "transactions.dlq")
     dead_letters.publish(wrap_letters(rejected(validate(topic_messages(spark, data_dir)))))
-    return open_letters(dead_letters.read(spark)).select(
-        *SOURCE, utf8_text("kafka_key").alias("kafka_key"), "error", "raw", "payload"
-    )
+    return _letters_in(spark, dead_letters)
+
+
+def dead_letter_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send the letters that stored Bronze shows to be missing, and return them as read back."""
+    data, dead_letters = Dataset(spark, data_dir), _new_topic(spark, "transactions.dlq")
+    backfill_letters(data.envelopes(), dead_letters, sent_elsewhere=data.dead_letters())
+    return _letters_in(spark, dead_letters)
 
 
 def validator_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +96,7 @@ def validator_resume(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("committed_offset").alias("resumed_from"),
             F.zeroifnull("valid_count").alias("valid_count"),
             F.zeroifnull("invalid_count").alias("invalid_count"),
-            F.coalesce("next_offset", "committed_offset").alias("next_offset"),
+            "next_offset",
         )
     )
 
@@ -101,8 +105,8 @@ def dead_letter_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the events in dead letters to a retry topic, and list those that it then holds."""
     letters = Dataset(spark, data_dir).dead_letters()
     retries = _new_topic(spark, "transactions.retry")
-    sent = Redrive(spark, retries, new_folder(spark, "redrive")).run(letters)
-    return with_keys_in(sent, retries.read(spark), ["kafka_key", "kafka_value"]).select(
+    Redrive(spark, retries, new_folder(spark, "redrive")).run(letters)
+    return with_origin(retries.read(spark, headers=True)).select(
         *SOURCE,
         utf8_text("kafka_key").alias("message_key"),
         utf8_text("kafka_value").alias("message_value"),
@@ -111,6 +115,12 @@ def dead_letter_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _letters_in(spark: SparkSession, topic: FolderTopic) -> DataFrame:
+    return open_letters(topic.read(spark)).select(
+        *SOURCE, utf8_text("kafka_key").alias("kafka_key"), "error", "raw", "payload"
+    )
+
+
 def _new_topic(spark: SparkSession, name: str) -> FolderTopic:
     return FolderTopic(new_folder(spark, name), name).create(spark)
 

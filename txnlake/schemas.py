@@ -8,6 +8,7 @@ from pyspark.sql.types import (
     DoubleType,
     IntegerType,
     LongType,
+    MapType,
     StringType,
     StructField,
     StructType,
@@ -41,6 +42,9 @@ MESSAGE = schema(
 
 BATCHED_MESSAGE = schema(MESSAGE, batch_id=LONG)
 
+# What a message may carry besides its key and value.
+HEADERS = schema(kafka_headers=MapType(STRING, STRING))
+
 # The fields of a payment's JSON payload, in the order in which they are sent.
 EVENT = schema(
     transaction_id=LONG,
@@ -89,6 +93,8 @@ SILVER = schema(
     batch_id=LONG,
 )
 
+RECOVERED = schema(kafka_partition=INT, kafka_offset=LONG)
+
 GOLD = schema(
     window_start=TIMESTAMP,
     window_end=TIMESTAMP,

@@ -36,6 +36,11 @@ class Dataset:
         """Every offset commit of the topic's consumer groups."""
         return self._read("group_offsets", schemas.OFFSET_COMMIT)
 
+    def envelopes(self) -> DataFrame:
+        """The Bronze layer, which exports hold without the fields parsed from ``raw_value``."""
+        exported = schemas.schema(schemas.ENVELOPE, event_date=schemas.DATE, batch_id=schemas.LONG)
+        return self._read("stored_bronze", exported)
+
     def quarantine(self) -> DataFrame:
         """The Quarantine layer. Exports name the payload's ``timestamp`` ``timestamp_text``."""
         exported = schemas.schema(schemas.QUARANTINE, timestamp_text=schemas.STRING)

@@ -1,5 +1,6 @@
 """Topics of keyed messages: on a Kafka cluster, or archived as Parquet in a folder."""
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import timedelta
@@ -16,8 +17,14 @@ from txnlake.sources import files
 
 _KAFKA_SCHEME = "kafka://"
 
-# A folder topic interleaves the offsets of up to this many writing tasks.
-_OFFSET_STRIDE = 2**20
+# A folder topic interleaves the offsets of this many writing tasks, and refuses more.
+_OFFSET_STRIDE = 2**24
+
+# Stands for the beginning of a partition in the connector's starting offsets.
+_EARLIEST_OFFSET = -2
+
+# The first offset to read, by partition. Other partitions are read from their beginning.
+Positions = Mapping[int, int]
 
 
 class Start(str, Enum):
@@ -40,12 +47,21 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
     connector: str = "kafka"
 
-    def reader_options(self, start: Start) -> dict[str, str]:
-        """Lost offsets do not stop the job, and a busy partition is read by several tasks."""
+    def reader_options(self, start: Start | Positions) -> dict[str, str]:
+        """Lost offsets do not stop the job, and a busy partition is read by several tasks.
+
+        The connector wants a position for every partition. If the topic has partitions beyond the
+        last of ``start``, it stops with an error; then set ``startingOffsets`` in ``options``.
+        """
+        if isinstance(start, Mapping):
+            offsets = {n: start.get(n, _EARLIEST_OFFSET) for n in range(max(start) + 1)}
+            starting = json.dumps({self.name: offsets})
+        else:
+            starting = Start(start).value
         return {
             "kafka.bootstrap.servers": self.bootstrap_servers,
             "subscribe": self.name,
-            "startingOffsets": Start(start).value,
+            "startingOffsets": starting,
             "failOnDataLoss": "false",
             "maxRecordsPerPartition": "500000",
             **self.options,
@@ -67,16 +83,20 @@ class KafkaTopic:
         reader = spark.read.format(self.connector).options(**self.reader_options(Start.EARLIEST))
         return from_kafka_records(reader.load())
 
-    def stream(self, spark: SparkSession, start: Start = Start.EARLIEST) -> DataFrame:
+    def create(self, spark: SparkSession) -> "KafkaTopic":
+        """Nothing to do: topics are made on the cluster."""
+        return self
+
+    def stream(self, spark: SparkSession, start: Start | Positions = Start.EARLIEST) -> DataFrame:
         """The messages as a stream. ``start`` applies only to a fresh checkpoint."""
         reader = spark.readStream.format(self.connector).options(**self.reader_options(start))
-        return from_kafka_records(reader.load())
+        return _from_positions(from_kafka_records(reader.load()), start)
 
     def skip_backlog(self, spark: SparkSession, checkpoint: str) -> None:
         """Nothing to do: the connector records the end of the topic when the stream starts."""
 
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
-        """Send ``kafka_key``, ``kafka_value`` and ``kafka_ingest_ts``, at least once."""
+        """Send ``kafka_key``, ``kafka_value`` and any ``kafka_headers``, at least once."""
         records = to_kafka_records(messages)
         records.write.format(self.connector).options(**self.writer_options()).mode("append").save()
 
@@ -94,9 +114,10 @@ class FolderTopic:
     partitions: int = 3
     batch_interval: timedelta = timedelta(seconds=10)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The messages that the topic holds now."""
-        reader = spark.read.schema(schemas.BATCHED_MESSAGE)
+    def read(self, spark: SparkSession, headers: bool = False) -> DataFrame:
+        """The messages that the topic holds now, on request with their ``kafka_headers``."""
+        extra = [schemas.HEADERS] if headers else []
+        reader = spark.read.schema(schemas.schema(schemas.BATCHED_MESSAGE, *extra))
         return reader.option("recursiveFileLookup", True).parquet(self.path)
 
     def create(self, spark: SparkSession) -> "FolderTopic":
@@ -104,14 +125,15 @@ class FolderTopic:
         files.make_folder(spark, self.path)
         return self
 
-    def stream(self, spark: SparkSession, start: Start = Start.EARLIEST) -> DataFrame:
+    def stream(self, spark: SparkSession, start: Start | Positions = Start.EARLIEST) -> DataFrame:
         """The messages as a stream. To start at the end, call :meth:`skip_backlog` first."""
         reader = spark.readStream.schema(schemas.BATCHED_MESSAGE).options(**self.options)
         if not files.is_file(spark, self.path):
-            return reader.option("recursiveFileLookup", True).parquet(self.path)
+            reader = reader.option("recursiveFileLookup", True)
+            return _from_positions(reader.parquet(self.path), start)
         # The file source takes folders and patterns, but no plain file.
         parent, _, name = files.absolute(spark, self.path).rpartition("/")
-        messages = reader.parquet(f"{parent}/{{{name}}}")
+        messages = _from_positions(reader.parquet(f"{parent}/{{{name}}}"), start)
         return deal_out(messages) if in_few_pieces(self.read(spark)) else messages
 
     def skip_backlog(self, spark: SparkSession, checkpoint: str) -> None:
@@ -121,21 +143,22 @@ class FolderTopic:
         writer.start().awaitTermination()
 
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
-        """Add ``kafka_key``, ``kafka_value`` and ``kafka_ingest_ts`` as new messages.
+        """Add ``kafka_key``, ``kafka_value``, ``kafka_ingest_ts`` and any ``kafka_headers``.
 
         Equal keys go to one partition. Offsets rise from call to call but are not consecutive,
         which lets every task number its own rows without a shuffle. Publishing again under the
         same ``label`` has no effect. One publisher may write at a time.
         """
         row_in_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+        task = F.when(F.spark_partition_id() < _OFFSET_STRIDE, F.spark_partition_id()).otherwise(
+            F.raise_error(f"Offsets would collide: publish from at most {_OFFSET_STRIDE} tasks.")
+        )
         first_offset = self._end_offset(messages.sparkSession)
         placed = messages.withColumns(
             {
                 "kafka_topic": F.lit(self.name),
                 "kafka_partition": F.pmod(F.hash("kafka_key"), F.lit(self.partitions)),
-                "kafka_offset": (
-                    first_offset + row_in_task * _OFFSET_STRIDE + F.spark_partition_id()
-                ),
+                "kafka_offset": first_offset + row_in_task * _OFFSET_STRIDE + task,
                 "batch_id": period_number("kafka_ingest_ts", self.batch_interval),
             }
         )
@@ -143,14 +166,33 @@ class FolderTopic:
 
     def archive(self, messages: DataFrame, label: str | None = None) -> None:
         """Add messages that already have their positions and batch ids."""
-        folder = f"{self.path}/{label or uuid4().hex}"
-        if not files.is_finished(messages.sparkSession, folder):
-            messages.select(*schemas.BATCHED_MESSAGE.names).write.mode("overwrite").parquet(folder)
+        spark, label = messages.sparkSession, label or uuid4().hex
+        if files.is_finished(spark, f"{self.path}/{label}"):
+            return
+        if note := files.read_note(spark, self._offsets_note()):
+            files.write_note(spark, self._offsets_note(), note | {"since": [*note["since"], label]})
+        headers = [name for name in schemas.HEADERS.names if name in messages.columns]
+        rows = messages.select(*schemas.BATCHED_MESSAGE.names, *headers)
+        rows.write.mode("overwrite").parquet(f"{self.path}/{label}")
+
+    def is_rationed(self) -> bool:
+        """Whether a stream gets the files that are waiting in several deliveries."""
+        return any(name.lower().endswith("pertrigger") for name in self.options)
 
     def _end_offset(self, spark: SparkSession) -> int:
-        if not files.children(spark, self.path):
-            return 0
-        return self.read(spark).agg(F.coalesce(F.max("kafka_offset") + 1, F.lit(0))).first()[0]
+        """A note has the last known end, so only what was added since then is read."""
+        if note := files.read_note(spark, self._offsets_note()):
+            end, unread = note["end"], [f"{self.path}/{label}" for label in note["since"]]
+        else:
+            end, unread = 0, [self.path]
+        if paths := [path for path in unread if files.children(spark, path)]:
+            reader = spark.read.schema("kafka_offset long").option("recursiveFileLookup", True)
+            end = max(end, reader.parquet(*paths).agg(F.max("kafka_offset") + 1).first()[0] or 0)
+        files.write_note(spark, self._offsets_note(), {"end": end, "since": []})
+        return end
+
+    def _offsets_note(self) -> str:
+        return f"{self.path}/_offsets.json"
 
 
 Topic = KafkaTopic | FolderTopic
@@ -174,4 +216,19 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """The columns that the connector sends; the broker adds time and position."""
-    return messages.select("kafka_key", "kafka_value").toDF("key", "value")
+    columns = [F.col("kafka_key").alias("key"), F.col("kafka_value").alias("value")]
+    if "kafka_headers" in messages.columns:
+        headers = F.map_entries(F.col("kafka_headers").cast("map<string, binary>"))
+        columns.append(headers.alias("headers"))
+    return messages.select(*columns)
+
+
+def _from_positions(messages: DataFrame, start: Start | Positions) -> DataFrame:
+    """Parquet can skip row groups by the first condition; the second is the exact one."""
+    if not isinstance(start, Mapping):
+        return messages
+    partitions, offsets = (", ".join(map(str, part)) for part in (start, start.values()))
+    firsts = f"map_from_arrays(array({partitions}), array({offsets}))"
+    return messages.where(
+        f"kafka_offset >= {min(start.values())} OR kafka_partition NOT IN ({partitions})"
+    ).where(f"kafka_offset >= coalesce(try_element_at({firsts}, kafka_partition), kafka_offset)")

@@ -1,16 +1,24 @@
 """The validator: check every message of a topic and send the rejects to a dead-letter topic."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txnlake import schemas
 from txnlake.operators.letters import wrap_letters
-from txnlake.operators.offsets import group_positions, unread
-from txnlake.operators.validation import accepted, progress_by_partition, rejected, validate
+from txnlake.operators.offsets import group_positions
+from txnlake.operators.validation import (
+    accepted,
+    progress_by_partition,
+    rejected,
+    validate,
+    without_accepted_values,
+)
 from txnlake.scaling.frames import cached, run_together, spread
 from txnlake.schemas import DOUBLE, INT, LONG, STRING
-from txnlake.sources.changelog import AppendLog
+from txnlake.sources.changelog import COMPACT_EVERY, AppendLog
 from txnlake.sources.topics import Start, Topic
 from txnlake.streaming.runner import DEFAULT_TRIGGER, Checkpoint, Trigger, for_each_delivery
 
@@ -25,6 +33,8 @@ _ACCEPTED = schemas.schema(
     as_sent=STRING,
 )
 _COMMIT = schemas.schema(schemas.OFFSET_COMMIT, valid_count=LONG, invalid_count=LONG)
+_COUNTS = ("valid_count", "invalid_count")
+_BEFORE_FIRST_DELIVERY = -1
 
 
 class Validator:
@@ -40,9 +50,10 @@ class Validator:
         self.spark = spark
         self.dead_letters = dead_letters
         self.group = group
-        self.home = f"{folder}/{group}"
-        self.accepted = AppendLog(spark, f"{self.home}/accepted", _ACCEPTED, schemas.POSITION)
-        self.commits = AppendLog(spark, f"{self.home}/commits", _COMMIT, ["kafka_partition"])
+        self.home = home = f"{folder}/{group}"
+        log = partial(AppendLog, spark, compact_every=COMPACT_EVERY)
+        self.accepted = log(f"{home}/accepted", _ACCEPTED, schemas.POSITION)
+        self.commits = log(f"{home}/commits", _COMMIT, ["kafka_partition"])
 
     def start(
         self,
@@ -53,19 +64,20 @@ class Validator:
     ) -> StreamingQuery:
         """Validate ``source`` from where the group's checkpoint left off, else from ``start``.
 
-        ``resume_from`` takes over from another consumer: given its offset commits, messages
-        below the group's positions are skipped and all others are read, whatever ``start`` says.
+        With ``resume_from`` a fresh checkpoint takes over from another consumer, whatever ``start``
+        says. Given its offset commits, the source begins at the group's positions, and at the
+        beginning of a partition that has none. The positions become the group's first commits.
         """
-        if resume_from is not None:
-            start = Start.EARLIEST
         checkpoint = Checkpoint(self.spark, f"{self.home}/checkpoint")
-        run_id = checkpoint.begin(source, start)["id"]
+        if resume_from is not None and checkpoint.read_note() is None:
+            checkpoint.write_note(positions=self._inherit(resume_from))
+        note = checkpoint.begin(source, start)
+        if "positions" in note:
+            start = dict(note["positions"]) or Start.EARLIEST
         messages = source.stream(self.spark, start)
-        if resume_from is not None:
-            messages = unread(messages, group_positions(resume_from, self.group))
 
         def handle(delivered: DataFrame, number: int) -> None:
-            self._process(delivered, number, label=f"{run_id}-{number}")
+            self._process(delivered, number, label=f"{note['id']}-{number}")
 
         return for_each_delivery(messages, handle, "validator", checkpoint.location, trigger)
 
@@ -74,25 +86,31 @@ class Validator:
         return self.commits.read().agg(*_summed_counts())
 
     def progress(self) -> DataFrame:
-        """The same counts for each partition that was read, and the offset to go on from."""
+        """The same counts for each partition with a position, and the offset to go on from."""
         by_partition = self.commits.read().groupBy("kafka_partition")
         return by_partition.agg(*_summed_counts(), F.max("next_offset").alias("next_offset"))
 
+    def _inherit(self, commits: DataFrame) -> list[tuple[int, int]]:
+        """Commit the group's position in each partition, so that an idle one keeps it too."""
+        positions = group_positions(commits, self.group).toDF("kafka_partition", "next_offset")
+        nothing = dict.fromkeys(_COUNTS, F.lit(0).cast("long"))
+        self._commit(_BEFORE_FIRST_DELIVERY, positions.withColumns(nothing))
+        return self.commits.written_by(_BEFORE_FIRST_DELIVERY).select(*positions.columns).collect()
+
+    def _commit(self, number: int, progress: DataFrame) -> None:
+        stamp = {"group_name": F.lit(self.group), "commit_ts": F.current_timestamp()}
+        self.commits.append(number, progress.withColumns(stamp))
+
     def _process(self, messages: DataFrame, number: int, label: str) -> None:
         """Offsets are committed last, so no message is passed over before its letter is out."""
-        value_of_rejects = F.when(F.isnotnull("error"), F.col("kafka_value"))
-        verdicts = validate(spread(messages)).withColumn("kafka_value", value_of_rejects)
-        with cached(verdicts):
+        with cached(without_accepted_values(validate(spread(messages)))) as verdicts:
             run_together(
                 self.spark,
                 lambda: self.dead_letters.publish(wrap_letters(rejected(verdicts)), label),
                 lambda: self.accepted.append(number, accepted(verdicts)),
             )
-            commits = progress_by_partition(verdicts).withColumns(
-                {"group_name": F.lit(self.group), "commit_ts": F.current_timestamp()}
-            )
-            self.commits.append(number, commits)
+            self._commit(number, progress_by_partition(verdicts))
 
 
 def _summed_counts() -> list[Column]:
-    return [F.zeroifnull(F.sum(name)).alias(name) for name in ("valid_count", "invalid_count")]
+    return [F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS]
