@@ -5,12 +5,14 @@ from threading import Timer
 
 import pytest
 
-from tests.comparison import assert_matches_definition
+from tests.comparison import assert_matches_definition, run_sql
 from txnlake.cli.commands import COMMANDS
-from txnlake.cli.main import main
+from txnlake.cli.main import build_parser, main, session_settings
 from txnlake.cli.waiting import wait_for
 from txnlake.jobs.inventory import row_totals
+from txnlake.plans.definitions import sql_definition
 from txnlake.sources.lake import Lake
+from txnlake.streaming.gold_tables import FinalWindows
 
 
 @pytest.fixture
@@ -51,6 +53,15 @@ def test_from_the_outbox_to_the_reports_and_upkeep(spark, run, topic, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/compacted").count() == ingested["silver"]
     assert "Recovered 0" in run("recover-quarantine", *on_lake, "--output", tmp_path / "saved")
 
+    missing = run("backfill-letters", *on_lake, "--sink", tmp_path / "letters")
+    assert missing == f"Sent {ingested['quarantine']} letters.\n"
+    run("widen-silver", *on_lake, "--field", "sent_as=timestamp:string")
+    assert Lake(spark, lake.root).silver.read().where("sent_as IS NULL").isEmpty()
+    spark.range(7, 8).toDF("customer_id").write.parquet(f"{tmp_path}/customers")
+    run("erase", *on_lake, "--customers", tmp_path / "customers")
+    for rows in (lake.bronze.read(), FinalWindows(lake).read()):
+        assert not rows.isEmpty() and rows.where("customer_id = 7").isEmpty()
+
     with pytest.raises(SystemExit, match="ask for a reset"):
         run("rebuild", *job)
 
@@ -65,6 +76,26 @@ def test_validating_and_redriving(run, topic, tmp_path):
     assert sent == f"Sent {invalid} messages.\n"
 
 
+def test_the_validator_takes_over_from_committed_offsets(spark, run, odd_data, tmp_path):
+    topics = ("--source", f"{odd_data}/topic_messages.parquet", "--sink", tmp_path / "letters")
+    commits = ("--resume-from", f"{odd_data}/group_offsets.parquet")
+    totals = run("validate", *topics, *commits, "--folder", tmp_path, "--once")
+    expected = run_sql(odd_data, sql_definition("validator_resume")).to_pydict()
+    counts = [sum(expected[name]) for name in ("valid_count", "invalid_count")]
+    assert list(map(int, totals.splitlines()[3].strip("|").split("|"))) == counts != [0, 0]
+
+
+def test_delta_tables_bring_their_session_settings():
+    def settings(*arguments: str) -> dict:
+        return session_settings(build_parser().parse_args([*arguments, "--lake", "lake"]))
+
+    assert settings("report") == {}
+    assert settings("--conf", "spark.sql.extensions=own", "report", "--table-format", "delta") == {
+        "spark.sql.extensions": "own",
+        "spark.sql.catalog.spark_catalog": "org.apache.spark.sql.delta.catalog.DeltaCatalog",
+    }
+
+
 def test_live_tables_and_monitors(run, topic, tmp_path):
     for command in ("summarize", "monitor"):
         run(command, "--source", topic, "--folder", tmp_path / "live", "--once")

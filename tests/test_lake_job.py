@@ -1,5 +1,6 @@
 """The lake job stores each row once, however its input is cut and wherever it fails."""
 
+import logging
 import time
 from datetime import timedelta
 from random import Random
@@ -21,6 +22,7 @@ from txnlake.operators.refine import to_silver
 from txnlake.operators.reports import REPORTS
 from txnlake.plans.replay import CLOCK, catch_up
 from txnlake.sources.lake import Lake
+from txnlake.sources.layer import Layer
 from txnlake.sources.topics import FolderTopic, Start
 from txnlake.streaming.gold_tables import CumulativeSnapshot, FinalWindows
 from txnlake.streaming.lake_job import rebuild_lake, start_lake_job
@@ -124,6 +126,54 @@ def test_a_failure_between_writes_leaves_no_trace(topic, send, lake, assert_comp
     assert_complete(lake)
 
 
+def test_catching_up_on_split_batches_rewrites_a_date_once(
+    topic, send, lake, assert_complete, monkeypatch
+):
+    send(MESSAGES[0::4])
+    catch_up(topic, LakeWriter(lake))
+    for quarter in (1, 2, 3):
+        send(MESSAGES[quarter::4])
+    rewritten, rewrite = [], Layer.overwrite_partitions
+
+    def noted(layer: Layer, *rows, **options) -> None:
+        rewritten.append(layer.path)
+        rewrite(layer, *rows, **options)
+
+    monkeypatch.setattr(Layer, "overwrite_partitions", noted)
+    catch_up(FolderTopic(topic.path, options={"maxFilesPerTrigger": "1"}), LakeWriter(lake))
+    assert len(rewritten) == len(set(rewritten)) == 4
+    assert_complete(lake)
+
+
+def test_batches_that_a_stopped_catch_up_owes_are_derived_on_the_next_start(spark, topic, lake):
+    writer = LakeWriter(lake, layers=["bronze", "silver"])
+    writer.write(decode_envelope(message_frame(spark, numbered([payload(1)]))), defer=True)
+    assert not lake.silver.exists()
+    start_lake_job(topic, writer, f"{lake.root}/checkpoint", UNTIL_CAUGHT_UP).awaitTermination()
+    assert column(lake.silver.read(), "transaction_id") == [1]
+
+
+def test_raw_text_is_never_cached_and_large_files_move_into_bronze(
+    spark, topic, send, lake, assert_complete, monkeypatch, tmp_path, caplog
+):
+    kind, cached_columns = type(spark.range(1)), set()
+    persist = kind.persist
+
+    def noted(rows):
+        cached_columns.update(rows.columns)
+        return persist(rows)
+
+    monkeypatch.setattr(kind, "persist", noted)
+    monkeypatch.setattr("txnlake.streaming.delivery._FILE_ROWS", 1)
+    send(MESSAGES)
+    with caplog.at_level(logging.INFO, "txnlake"):
+        catch_up(topic, LakeWriter(lake))
+    assert cached_columns and "raw_value" not in cached_columns
+    assert not list(tmp_path.glob("lake/bronze/*_landing/*"))
+    assert f"Silver has {lake.silver.read().count()} of them." in caplog.text
+    assert_complete(lake)
+
+
 def test_a_lake_that_lost_its_marks_stores_nothing_twice(spark, lake, assert_complete, tmp_path):
     envelopes = decode_envelope(message_frame(spark, MESSAGES), CLOCK)
     writer = LakeWriter(lake, layers=["bronze", "silver"])

@@ -1,5 +1,6 @@
 """What the upkeep jobs leave in storage, and that running them again changes nothing."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +8,7 @@ from tests.builders import (
     NOON,
     at,
     column,
+    frame,
     message_frame,
     numbered,
     payload,
@@ -17,6 +19,8 @@ from tests.builders import (
 from tests.comparison import assert_same_frames
 from txnlake import schemas
 from txnlake.jobs import maintenance, recovery
+from txnlake.jobs.erasure import erase_customers
+from txnlake.operators.added_fields import AddedField
 from txnlake.operators.ingest import decode_envelope
 from txnlake.operators.metrics import to_gold
 from txnlake.operators.quality import check_bronze, valid_events
@@ -56,6 +60,57 @@ def test_late_events_are_backfilled_once(lake_with_late_events):
     assert_holds_all_four(lake)
 
 
+def test_recovered_payments_stay_when_more_of_their_batch_arrives(spark, lake_with_late_events):
+    lake = lake_with_late_events
+    recovery.backfill_late_events(maintenance.bronze_events(lake), lake)
+    # Transaction 4 comes again, this time not late.
+    rest = numbered([payload(5, at(600)), payload(4, at(610))], 10)
+    LakeWriter(lake).write(decode_envelope(message_frame(spark, rest), NOON))
+    for silver, gold in ((lake.silver, lake.gold), (lake.silver_table, lake.gold_table)):
+        assert column(silver.read(), "transaction_id") == [1, 2, 3, 4, 5]
+        assert tuples(gold.read(), "window_start", "transaction_count") == [(NOON, 2), (at(600), 3)]
+
+
+def test_an_erased_customer_is_in_no_file_of_the_lake(spark, lake, tmp_path):
+    theirs = [payload(1, customer_id=7, merchant="Theirs"), payload(2, customer_id=7, amount=0)]
+    messages = numbered(theirs) + numbered(["Theirs", payload(3)], 2, kafka_key=b"7")
+    messages += numbered([payload(4), "junk"], 4, kafka_key=b"07")
+    messages += numbered([payload(5, at(days=1), customer_id=7)], 6, batch_id=1)
+    LakeWriter(lake).write(decode_envelope(message_frame(spark, messages), NOON))
+
+    customers = frame(spark, [(7,), (7,), (None,), (99,)], "customer_id long")
+    report = erase_customers(lake, customers).where("layer IN ('bronze', 'gold_table')")
+    assert [row[2:] for row in tuples(report)] == [(6, 2, 1), (1, 0, 1), (2, 1, 1), (1, 0, 1)]
+    stored = sorted(tmp_path.glob("lake/**/*.parquet"))
+    rows = [row for path in stored for row in pq.ParquetFile(path).read().to_pylist()]
+    assert not any(row.get("customer_id") == 7 or "Theirs" in str(row) for row in rows)
+    assert column(lake.quarantine.read(), "kafka_offset") == [5]
+
+    assert set(column(erase_customers(lake, customers), "customers_erased")) == {0}
+    assert sorted(tmp_path.glob("lake/**/*.parquet")) == stored
+
+
+def test_added_fields_reach_stored_and_later_rows_of_both_copies(spark, lake):
+    def deliver(target: Lake, values: list[str], first: int) -> None:
+        messages = message_frame(spark, numbered(values, first, batch_id=first))
+        LakeWriter(target).write(decode_envelope(messages, NOON))
+
+    repeating = payload(2)[:-1] + ', "device": 1, "device": {"kind": "a", "k\\u0069nd": "b"}}'
+    deliver(lake, [payload(1, device={"kind": "till"}, tags=["x", "x"]), repeating], 0)
+    before = tuples(lake.silver.read())
+    fields = list(map(AddedField.parse, ["kind=device.kind:string", "tags=tags:array<string>"]))
+    maintenance.widen_silver(lake, fields)
+    assert tuples(lake.silver.read(), *schemas.SILVER.names) == before
+
+    reopened = Lake(spark, lake.root)
+    deliver(reopened, [payload(3, device={"kind": 5}, tags=[]), payload(4, tags=["x", 1])], 2)
+    expected = [(1, "till", ["x", "x"]), (2, "b", None), (3, None, []), (4, None, None)]
+    for copy in (reopened.silver, reopened.silver_table):
+        assert tuples(copy.read(), "transaction_id", "kind", "tags") == expected
+    with pytest.raises(ValueError, match="Amount"):
+        maintenance.widen_silver(lake, [AddedField("Amount", "tip", "double")])
+
+
 def test_bronze_can_be_replayed_under_other_rules(lake_with_late_events):
     lake = lake_with_late_events
     maintenance.replay_bronze(lake, SilverRules(lateness=None))

@@ -23,10 +23,11 @@ from txnlake.cli.options import (
 )
 from txnlake.cli.waiting import wait_for
 from txnlake.jobs import maintenance, recovery
-from txnlake.jobs.publishing import Redrive, publish_outbox
+from txnlake.jobs.erasure import erase_customers, erase_from
+from txnlake.jobs.publishing import Redrive, backfill_letters, publish_outbox
 from txnlake.jobs.reporting import run_reports
+from txnlake.operators.added_fields import AddedField
 from txnlake.operators.metrics import batch_report
-from txnlake.operators.quality import check_bronze, valid_events
 from txnlake.operators.refine import SilverRules
 from txnlake.operators.reports import REPORTS
 from txnlake.operators.stored import gold_partials
@@ -35,8 +36,13 @@ from txnlake.plans.catalog import all_plans
 from txnlake.sources.layer import Layer
 from txnlake.streaming.closed_windows import ClosedWindows
 from txnlake.streaming.correction_job import CorrectionTracker
-from txnlake.streaming.gold_tables import GOLD_TABLES, kept_gold_tables, refresh_gold_tables
-from txnlake.streaming.lake_job import rebuild_lake, start_lake_job
+from txnlake.streaming.gold_tables import (
+    GOLD_TABLES,
+    FinalWindows,
+    kept_gold_tables,
+    refresh_gold_tables,
+)
+from txnlake.streaming.lake_job import catch_up_lake, rebuild_lake, start_lake_job
 from txnlake.streaming.lake_writer import LakeWriter
 from txnlake.streaming.live_tables import LiveSummary
 from txnlake.streaming.monitors import AudienceMonitor, RejectMonitor
@@ -56,6 +62,7 @@ _PRINTED_ROWS = 100
 _payments_topic = topic_options("source", "the payments topic")
 _checkpoint = path_option("--checkpoint", "where the job keeps its progress")
 _state = path_option("--folder", "where the job keeps its progress and its tables")
+_output = option("--output", metavar="PATH", help="a new folder for it; default: print its head")
 
 
 @dataclass(frozen=True)
@@ -96,15 +103,13 @@ def publish(spark: SparkSession, arguments: Namespace) -> None:
 def ingest(spark: SparkSession, arguments: Namespace) -> None:
     """Stream a topic into Bronze, Quarantine, Silver, Gold and the snapshot."""
     lake = lake_of(spark, arguments)
-    job = start_lake_job(
-        source_of(arguments),
-        LakeWriter(lake, SilverRules(arguments.lateness)),
-        arguments.checkpoint,
-        trigger_of(arguments),
-        arguments.start,
-        follow_ups=kept_gold_tables(lake, arguments.keep),
-    )
-    wait_for(job)
+    writer = LakeWriter(lake, SilverRules(arguments.lateness))
+    job = source_of(arguments), writer, arguments.checkpoint
+    how = {"start": arguments.start, "follow_ups": kept_gold_tables(lake, arguments.keep)}
+    if arguments.once:
+        catch_up_lake(*job, **how, wait=wait_for)
+    else:
+        wait_for(start_lake_job(*job, trigger_of(arguments), **how))
 
 
 @_command(
@@ -115,11 +120,14 @@ def ingest(spark: SparkSession, arguments: Namespace) -> None:
     option("--group", default=DEFAULT_GROUP, help="consumer group (default: %(default)s)"),
     trigger_options,
     start_option,
+    option("--resume-from", metavar="PATH", help="Parquet table of offset commits to take over"),
 )
 def validate(spark: SparkSession, arguments: Namespace) -> None:
     """Check every message of a topic and send the rejects to a dead-letter topic."""
     validator = Validator(spark, sink_of(arguments), arguments.folder, arguments.group)
-    wait_for(validator.start(source_of(arguments), trigger_of(arguments), arguments.start))
+    reader = spark.read.schema(schemas.OFFSET_COMMIT)
+    commits = reader.parquet(arguments.resume_from) if arguments.resume_from else None
+    wait_for(validator.start(source_of(arguments), trigger_of(arguments), arguments.start, commits))
     _print(validator.totals())
 
 
@@ -135,12 +143,13 @@ def report(spark: SparkSession, arguments: Namespace) -> None:
             print(f"{name}: skipped, as the lake has no {definition.layer} yet\n")
 
 
-@_command("batches", lake_options)
+@_command("batches", lake_options, _output)
 def batches(spark: SparkSession, arguments: Namespace) -> None:
-    """Print what the newest batches added to each layer."""
+    """List what each batch added to each layer, the newest first."""
     lake = lake_of(spark, arguments)
     later_layers = (layer.read() for layer in (lake.quarantine, lake.silver, lake.gold))
-    _print(batch_report(lake.require("bronze"), *later_layers).orderBy("batch_id", ascending=False))
+    added = batch_report(lake.require("bronze"), *later_layers)
+    _hand_out(added.orderBy("batch_id", ascending=False), arguments)
 
 
 @_command("summarize", _payments_topic, _state, trigger_options)
@@ -237,7 +246,7 @@ def recover_late(spark: SparkSession, arguments: Namespace) -> None:
     if arguments.lateness is None:
         raise SystemExit("Without a lateness bound no payment is late.")
     lake = lake_of(spark, arguments)
-    valid = valid_events(check_bronze(lake.require("bronze")))
+    valid = maintenance.bronze_events(lake)
     recovered = recovery.backfill_late_events(valid, lake, lateness=arguments.lateness)
     refresh_gold_tables(lake)
     print(f"Recovered {recovered.count()} payments.")
@@ -252,15 +261,55 @@ def recover_quarantine(spark: SparkSession, arguments: Namespace) -> None:
     print(f"Recovered {recovered.read().count()} payments.")
 
 
+@_command("backfill-letters", lake_options, topic_options("sink", "the dead-letter topic"))
+def send_missing_letters(spark: SparkSession, arguments: Namespace) -> None:
+    """Validate Bronze, and send a dead letter for each reject that has none yet."""
+    bronze, dead_letters = lake_of(spark, arguments).require("bronze"), sink_of(arguments)
+    print(f"Sent {backfill_letters(bronze, dead_letters.create(spark))} letters.")
+
+
+@_command(
+    "widen-silver",
+    lake_options,
+    option(
+        "--field",
+        action="append",
+        required=True,
+        type=AddedField.parse,
+        metavar="NAME=PATH:TYPE",
+        help="such as device_kind=device.kind:string; may be repeated",
+    ),
+)
+def widen_silver(spark: SparkSession, arguments: Namespace) -> None:
+    """Add payload fields to Silver, for the stored rows and for all later ones."""
+    lake = lake_of(spark, arguments)
+    maintenance.widen_silver(lake, arguments.field, lake.require("bronze"))
+
+
+@_command("erase", lake_options, path_option("--customers", "Parquet table with a customer_id"))
+def erase(spark: SparkSession, arguments: Namespace) -> None:
+    """Erase customers from all layers of the lake, raw payloads included. It cannot be undone."""
+    lake = lake_of(spark, arguments)
+    lake.require("bronze")
+    customers = spark.read.parquet(arguments.customers).select("customer_id").distinct()
+    report = erase_customers(lake, customers)
+    refresh_gold_tables(lake)
+    erase_from(FinalWindows(lake).table, customers)
+    _print(report.groupBy("layer").sum("rows_before", "rows_after"))
+
+
 @_command(
     "run",
     option("plan", choices=all_plans(), metavar="PLAN", help="one of: %(choices)s"),
     path_option("--data", "a folder of exported tables"),
-    option("--output", metavar="PATH", help="a new folder for the result; default: print its head"),
+    _output,
 )
 def run_plan(spark: SparkSession, arguments: Namespace) -> None:
     """Run a ready-made plan over a folder of exported tables."""
-    result = all_plans()[arguments.plan](spark, arguments.data)
+    _hand_out(all_plans()[arguments.plan](spark, arguments.data), arguments)
+
+
+def _hand_out(result: DataFrame, arguments: Namespace) -> None:
     if arguments.output:
         Layer.create(arguments.output, result)
     else:

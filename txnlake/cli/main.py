@@ -1,12 +1,12 @@
 """Parsing the command line and running the command that it names."""
 
 import logging
-from argparse import ArgumentParser
+from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 
 from txnlake.cli.commands import COMMANDS
 from txnlake.cli.options import settings_option
-from txnlake.session import build_session
+from txnlake.session import TABLE_FORMAT_SETTINGS, build_session
 
 
 def build_parser() -> ArgumentParser:
@@ -23,12 +23,19 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
+def session_settings(arguments: Namespace) -> dict[str, str]:
+    """What the command's table format needs, overridden by what ``--conf`` says."""
+    needed = TABLE_FORMAT_SETTINGS.get(getattr(arguments, "table_format", None), {})
+    return needed | dict(arguments.conf)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A path that is missing or in use ends it with a message, not a trace."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("txnlake").setLevel(logging.INFO)
-    spark = build_session(f"txnlake {arguments.command}", arguments.master, dict(arguments.conf))
+    settings = session_settings(arguments)
+    spark = build_session(f"txnlake {arguments.command}", arguments.master, settings)
     try:
         COMMANDS[arguments.command].run(spark, arguments)
     except (FileNotFoundError, FileExistsError) as problem:

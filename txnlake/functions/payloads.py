@@ -65,6 +65,11 @@ def as_text(value: Column) -> Column:
     return F.when(_sql_type(value) == "STRING", value.cast("string"))
 
 
+def as_boolean(value: Column) -> Column:
+    """JSON's ``true`` or ``false``."""
+    return F.when(_sql_type(value) == "BOOLEAN", value.try_cast("boolean"))
+
+
 def as_integer(value: Column) -> Column:
     """A JSON integer that fits 64 bits; neither ``7.0`` nor ``"7"`` is one."""
     return F.when(_sql_type(value) == "BIGINT", value.try_cast("long"))

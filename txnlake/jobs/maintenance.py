@@ -4,7 +4,7 @@ Each can be run again without harm. Parquet folders have no transaction log, so
 while one of these changes a layer that it writes to.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from txnlake import schemas
 from txnlake.functions.instants import MINUTE, now, shift
+from txnlake.operators.added_fields import AddedField, with_added_fields
 from txnlake.operators.merges import never_seen, newer_versions, newest_versions
 from txnlake.operators.metrics import ROLLUP_GRAINS, batch_totals, roll_up, to_gold
 from txnlake.operators.quality import check_bronze, valid_events
 from txnlake.operators.reconcile import gold_repairs
+from txnlake.operators.recovery import with_recovered
 from txnlake.operators.refine import SilverRules, to_silver
-from txnlake.operators.stored import silver_messages
+from txnlake.operators.stored import bronze_messages, silver_messages
 from txnlake.sources.lake import Lake
 from txnlake.sources.layer import Layer
 from txnlake.sources.workspace import stage
@@ -73,6 +75,40 @@ def repair_gold(silver: DataFrame, gold: Layer, clock: datetime | None = None) -
     return repairs.drop("window_date")
 
 
+def bronze_events(lake: Lake) -> DataFrame:
+    """The valid events in the lake's Bronze layer, with its added fields."""
+    return with_added_fields(valid_events(check_bronze(lake.require("bronze"))), lake.added_fields)
+
+
+def derive_silver(
+    lake: Lake, valid: DataFrame, rules: SilverRules, batch_bound: int | None = None
+) -> DataFrame:
+    """The rows that the lake's Silver must hold for whole batches of ``valid`` events."""
+    silver = to_silver(valid, rules, batch_bound, [field.name for field in lake.added_fields])
+    if lake.recovered.exists():
+        return with_recovered(silver, valid, lake.recovered.read())
+    return silver
+
+
+def widen_silver(lake: Lake, fields: Sequence[AddedField], bronze: DataFrame | None = None) -> None:
+    """Add payload ``fields`` to Silver: to the stored rows now, and to all that come later.
+
+    A stored row gets them from the first attempt of its message in ``bronze``, by default the
+    lake's own, and nulls if there is none. Payloads are parsed before the join, so it shuffles
+    only the new values. If a run is cut short, run it again.
+    """
+    lake.carry(fields)
+    names = [field.name for field in fields]
+    parsed = with_added_fields(lake.bronze.read() if bronze is None else bronze, fields)
+    attempts = parsed.select(*schemas.POSITION, "bronze_ingest_ts", *names)
+    values = bronze_messages(attempts).drop("bronze_ingest_ts")
+    for copy in lake.copies("silver"):
+        if copy.exists():
+            copy.declare_columns()
+            stored = copy.read().drop(*names)
+            copy.overwrite_partitions(stored.join(values, list(schemas.POSITION), "left"))
+
+
 def replay_bronze(
     lake: Lake,
     rules: SilverRules = SilverRules(),
@@ -93,7 +129,7 @@ def replay_bronze(
             table.overwrite(folder.read())
         return folder.read()
 
-    silver = rewrite("silver", to_silver(valid_events(check_bronze(lake.require("bronze"))), rules))
+    silver = rewrite("silver", derive_silver(lake, bronze_events(lake), rules))
     rewrite("gold", to_gold(silver, window))
     is_newest = F.col("batch_id") == silver.agg(F.max("batch_id")).scalar()
     lake.snapshot.overwrite(batch_totals(silver.where(is_newest)))

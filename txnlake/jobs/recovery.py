@@ -28,11 +28,13 @@ def backfill_late_events(
     """Append the valid events that were dropped only for being late to Silver and Gold.
 
     ``known`` has the event and transaction ids that need no recovery, by default the lake's own
-    Silver, which makes a second run add nothing. If a run fails between the two layers, repair
-    Gold from Silver. Returns the recovered events.
+    Silver, which makes a second run add nothing. The lake notes the messages first, and keeps them
+    if more of their batch arrives. If a run fails between the two layers, repair Gold from Silver.
+    Returns the recovered events.
     """
     recovered = stage(late_only(valid, lake.silver.read() if known is None else known, lateness))
     silver = recovered.withColumn("silver_processed_ts", now(clock))
+    lake.recovered.append(recovered)
     for copy in lake.copies("silver"):
         copy.append(silver)
     for copy in lake.copies("gold"):

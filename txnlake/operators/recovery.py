@@ -12,6 +12,7 @@ from txnlake.operators.ingest import NumberReaders, parse_payload, with_event_ti
 from txnlake.operators.merges import unknown_to
 from txnlake.operators.quality import with_failure_reason
 from txnlake.operators.refine import LATENESS, drop_repeats, is_late, with_micros_behind
+from txnlake.scaling.keys import with_keys_in
 
 _TOLERANT_READERS = NumberReaders(as_unambiguous_integer, as_unambiguous_number)
 
@@ -29,6 +30,16 @@ def late_only(valid: DataFrame, silver: DataFrame, lateness: timedelta = LATENES
     )
 
 
+def with_recovered(silver: DataFrame, valid: DataFrame, recovered: DataFrame) -> DataFrame:
+    """``silver``, which was made of ``valid``, and those of its messages that were ``recovered``.
+
+    One gives way if its event or transaction is in ``silver`` after all.
+    """
+    again = unknown_to(with_keys_in(valid, recovered, schemas.POSITION), silver)
+    stamped = again.withColumn("silver_processed_ts", F.col("bronze_ingest_ts"))
+    return silver.union(stamped.select(*silver.columns))
+
+
 def read_again(quarantined: DataFrame) -> DataFrame:
     """Check quarantined messages anew, now accepting numbers that have the wrong JSON type.
 

@@ -12,7 +12,7 @@ from txnlake.sources.dataset import Dataset
 from txnlake.sources.lake import ALL_LAYERS, Lake
 from txnlake.sources.topics import Start, Topic
 from txnlake.sources.workspace import new_folder, stage
-from txnlake.streaming.lake_job import FollowUp, start_lake_job
+from txnlake.streaming.lake_job import FollowUp, catch_up_lake
 from txnlake.streaming.lake_writer import LakeWriter
 from txnlake.streaming.runner import UNTIL_CAUGHT_UP
 from txnlake.streaming.unique_events import EventChanges, UniqueEvents
@@ -36,9 +36,7 @@ def catch_up(
     follow_ups: Sequence[FollowUp] = (),
 ) -> None:
     """Run the lake job, on a checkpoint within the lake, until it has read all of ``source``."""
-    checkpoint = f"{writer.lake.root}/checkpoint"
-    job = start_lake_job(source, writer, checkpoint, UNTIL_CAUGHT_UP, start, CLOCK, follow_ups)
-    job.awaitTermination()
+    catch_up_lake(source, writer, f"{writer.lake.root}/checkpoint", start, CLOCK, follow_ups)
 
 
 def streamed_lake(

@@ -1,6 +1,7 @@
 """Merging new data into stored layers, and mending what failed runs left behind."""
 
-from datetime import timedelta
+from collections.abc import Sequence
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +9,11 @@ from pyspark.sql import functions as F
 from txnlake import schemas
 from txnlake.functions.instants import HOUR
 from txnlake.jobs import maintenance, recovery
+from txnlake.jobs.erasure import erase_customers
+from txnlake.operators.added_fields import AddedField
+from txnlake.operators.ingest import parse_payload
 from txnlake.operators.refine import SilverRules, to_silver
-from txnlake.operators.stored import gold_partials
+from txnlake.operators.stored import gold_partials, silver_messages
 from txnlake.plans.replay import (
     CLOCK,
     catch_up,
@@ -18,12 +22,24 @@ from txnlake.plans.replay import (
     topic_events,
     topic_silver,
 )
-from txnlake.scaling.frames import run_together, stack
+from txnlake.scaling.frames import run_together, spread, stack
 from txnlake.scaling.keys import with_keys_in
 from txnlake.sources.dataset import Dataset
 from txnlake.sources.workspace import new_folder, stage
 from txnlake.streaming.gold_tables import FinalWindows
 from txnlake.streaming.lake_writer import LakeWriter
+from txnlake.streaming.marks import Marks
+
+# Customers who have not paid since this instant are dormant.
+DORMANT_BEFORE = datetime(2025, 3, 4, tzinfo=timezone.utc)
+
+# Fields that tills send and the fixed schema drops.
+TILL_FIELDS = (
+    AddedField("device_kind", "device.kind", "string"),
+    AddedField("device_build", "device.build", "bigint"),
+    AddedField("tags", "tags", "array<string>"),
+    AddedField("contactless", "contactless", "boolean"),
+)
 
 
 def silver_merge_new(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,3 +134,36 @@ def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     data, folder = Dataset(spark, data_dir), new_folder(spark, "quarantine")
     recovered = recovery.recover_quarantine(data.quarantine(), data.silver(), folder)
     return recovered.read().drop("event_date")
+
+
+def customer_erasure(
+    spark: SparkSession, data_dir: str, dormant_before: datetime = DORMANT_BEFORE
+) -> DataFrame:
+    """Lay the stored layers out as a lake, erase its dormant customers, and report each date."""
+    data, lake = Dataset(spark, data_dir), new_lake(spark)
+    run_together(
+        spark,
+        lambda: lake.bronze.append(parse_payload(spread(data.envelopes()))),
+        lambda: lake.quarantine.append(data.quarantine()),
+        lambda: lake.silver.append(data.silver()),
+        lambda: lake.gold.append(data.gold()),
+    )
+    customers = data.silver().groupBy("customer_id").agg(F.max("event_ts").alias("last_paid"))
+    return erase_customers(lake, customers.where(F.col("last_paid") < dormant_before))
+
+
+def silver_schema_evolution(
+    spark: SparkSession, data_dir: str, fields: Sequence[AddedField] = TILL_FIELDS
+) -> DataFrame:
+    """Fill further payload fields into stored Silver from Bronze, then stream the topic into it."""
+    data, lake = Dataset(spark, data_dir), new_lake(spark)
+    lake.silver.append(silver_messages(data.silver()))
+    maintenance.widen_silver(lake, fields, spread(data.envelopes()))
+    # The exported batch ids are those of another checkpoint, so none of the topic's is known yet.
+    Marks().save(lake)
+    catch_up(data.topic(), LakeWriter(lake, layers=["silver"]))
+    origin = F.when(F.col("silver_processed_ts") == CLOCK, "topic").otherwise("stored")
+    payment = ("transaction_id", "customer_id", "amount", "event_date")
+    return lake.silver.read().select(
+        origin.alias("origin"), *schemas.POSITION, *payment, *[field.name for field in fields]
+    )

@@ -1,6 +1,8 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
@@ -96,6 +98,30 @@ def make_transient_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a folder of our own in ``parent`` that goes away at the end of the block."""
+    path = f"{parent}/scratch-{uuid4().hex}"
+    system, target = _locate(spark, path)
+    system.mkdirs(target)
+    try:
+        yield path
+    finally:
+        system.delete(target, True)
+
+
+def move_children(spark: SparkSession, source: str, target: str) -> None:
+    """Move what is in the folder ``source`` into the folder ``target`` on the same file system."""
+    system, origin = _locate(spark, source)
+    _, destination = _locate(spark, target)
+    names = children(spark, source)
+    if names:
+        system.mkdirs(destination)
+    for name in names:
+        if not system.rename(origin.suffix(f"/{name}"), destination.suffix(f"/{name}")):
+            raise OSError(f"Could not move {source}/{name} to {target}.")
+
+
 def _locate(spark: SparkSession, path: str):
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

@@ -1,16 +1,21 @@
 """The folder layout of a lake."""
 
 import hashlib
+from collections.abc import Sequence
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from txnlake import schemas
+from txnlake.operators.added_fields import AddedField, added_schema
 from txnlake.sources import files
 from txnlake.sources.layer import Layer
 
-# The layers, in the order in which a delivery fills them.
+# The layers, each before those that are derived from it.
 ALL_LAYERS = ("bronze", "quarantine", "silver", "silver_table", "gold", "gold_table", "snapshot")
 
+_FIELDS_NOTE = "_added_fields.json"
+
 
 class Lake:
     """The layers under ``root``.
@@ -19,6 +24,9 @@ class Lake:
     tables in ``table_format`` (``delta`` needs its connector). The tables are named
     ``<table_prefix>silver_transactions`` and ``<table_prefix>gold_metrics``. The prefix may name
     a database, as in ``"payments."``; by default it is unique to the lake's path.
+
+    Silver has a further column for each of ``added_fields``. ``recovered`` lists the late messages
+    that were let into Silver afterwards, so that they stay when their batch is derived again.
     """
 
     def __init__(
@@ -44,6 +52,15 @@ class Lake:
         self.gold = Layer(spark, f"{root}/gold/metrics", schemas.GOLD, "window_date")
         self.gold_table = table("gold_metrics", schemas.GOLD, "window_date")
         self.snapshot = Layer(spark, f"{root}/gold/snapshot", schemas.SNAPSHOT)
+        self.recovered = Layer(spark, f"{root}/silver/recovered", schemas.RECOVERED)
+        note = files.read_note(spark, f"{root}/{_FIELDS_NOTE}") or {"fields": []}
+        self._widen([AddedField(**field) for field in note["fields"]])
+
+    def carry(self, fields: Sequence[AddedField]) -> None:
+        """From now on, keep ``fields`` in Silver too. Rows that are stored read as null in them."""
+        self._widen([*self.added_fields, *(one for one in fields if one not in self.added_fields)])
+        note = {"fields": [asdict(field) for field in self.added_fields]}
+        files.write_note(self.spark, f"{self.root}/{_FIELDS_NOTE}", note)
 
     def layers(self) -> dict[str, Layer]:
         """Every layer by name."""
@@ -64,3 +81,9 @@ class Lake:
     def exists(self) -> bool:
         """Whether the lake's folder is there."""
         return files.exists(self.spark, self.root)
+
+    def _widen(self, fields: list[AddedField]) -> None:
+        columns = schemas.schema(schemas.SILVER, added_schema(fields))
+        self.added_fields = fields
+        self.silver = replace(self.silver, schema=columns)
+        self.silver_table = replace(self.silver_table, schema=columns)

@@ -116,6 +116,13 @@ class Layer:
             kept.unionByName(add.select(*self.schema.names)), may_be_empty=losing - gaining
         )
 
+    def declare_columns(self) -> None:
+        """Tell the catalog of those columns of the schema that its table does not have yet."""
+        if self.table_name and self.spark.catalog.tableExists(self.table_name):
+            known = self.spark.table(self.table_name).columns
+            if new := StructType([column for column in self.schema if column.name not in known]):
+                self.spark.sql(f"ALTER TABLE {self.table_name} ADD COLUMNS ({new.toDDL()})")
+
     def _partition(self) -> Column:
         return F.col(self.partition_by).cast("string")
 

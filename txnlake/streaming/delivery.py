@@ -17,6 +17,7 @@ class Delivery:
     ``dates`` are the event dates of all of them and ``valid_dates`` those of the valid ones.
     ``bulk_dates`` have enough messages in each task to be written without a shuffle.
     ``revisited`` is set if the lake may have held some of their batches, or later ones, before.
+    ``silver_rows`` counts what they gave Silver, once that is stored.
     """
 
     messages: int
@@ -28,6 +29,7 @@ class Delivery:
     valid_dates: list[str]
     bulk_dates: list[str]
     revisited: bool = False
+    silver_rows: int | None = None
 
     @classmethod
     def of(cls, checked: DataFrame) -> "Delivery":

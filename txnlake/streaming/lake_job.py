@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from txnlake.jobs.maintenance import replay_bronze
 from txnlake.operators.ingest import decode_envelope
 from txnlake.operators.quality import check_messages
 from txnlake.sources.layer import no_rows
-from txnlake.sources.topics import Start, Topic
+from txnlake.sources.topics import FolderTopic, Start, Topic
 from txnlake.streaming.delivery import Delivery
 from txnlake.streaming.gold_tables import refresh_gold_tables
 from txnlake.streaming.lake_writer import LakeWriter
@@ -48,31 +49,27 @@ def start_lake_job(
     are stamped with. ``follow_ups`` hear of each delivery that had valid rows, after it is stored
     and before it is checkpointed.
     """
-    spark = writer.lake.spark
-    progress = Checkpoint(spark, checkpoint)
-    # A new checkpoint numbers deliveries from 0 again, but the lake's batch ids must go on rising.
-    last_batch = Marks.of(writer.lake).last_batch
-    note = progress.begin(source, start, first_batch=0 if last_batch is None else last_batch + 1)
-    if note.get("rebuilding"):
-        raise RuntimeError(f"A rebuild of {writer.lake.root} did not finish. Run it again first.")
+    writer.settle(partial(_report, follow_ups))
+    return _start(source, writer, checkpoint, trigger, start, clock, follow_ups, defer=False)
 
-    def whole_topic() -> DataFrame:
-        return check_messages(source.read(spark), clock)
 
-    def handle(envelopes: DataFrame, number: int) -> None:
-        label = f"{note['id']}-{number}"
-        if "batch_id" in envelopes.columns:
-            delivery = writer.write(envelopes, label, whole_topic)
-        else:
-            delivery = writer.write(_as_batch(envelopes, note["first_batch"] + number), label)
-        _log(delivery, number)
-        if delivery.last_valid_batch is not None:
-            for follow_up in follow_ups:
-                follow_up(delivery)
+def catch_up_lake(
+    source: Topic,
+    writer: LakeWriter,
+    checkpoint: str,
+    start: Start = Start.LATEST,
+    clock: datetime | None = None,
+    follow_ups: Sequence[FollowUp] = (),
+    wait: Callable[[StreamingQuery], object] = StreamingQuery.awaitTermination,
+) -> None:
+    """Run the lake job until it has stored all that ``source`` holds now.
 
-    # Stamped on the stream, the processing time is checkpointed and is the same on a second try.
-    envelopes = decode_envelope(source.stream(spark, start), clock)
-    return for_each_delivery(envelopes, handle, "lake", progress.location, trigger)
+    A folder that is read in rations may spread a batch over many deliveries. Those then only fill
+    Bronze and Quarantine, and the later layers are derived once, at the end.
+    """
+    defer = isinstance(source, FolderTopic) and source.is_rationed() and "bronze" in writer.layers
+    wait(_start(source, writer, checkpoint, UNTIL_CAUGHT_UP, start, clock, follow_ups, defer))
+    writer.settle(partial(_report, follow_ups))
 
 
 def rebuild_lake(
@@ -102,7 +99,7 @@ def rebuild_lake(
     def handle(envelopes: DataFrame, number: int) -> None:
         store = writer.land if deliveries else writer.write_anew
         deliveries.append(store(_as_batch(envelopes, 0)))
-        _log(deliveries[-1], number)
+        _report((), deliveries[-1])
 
     envelopes = decode_envelope(source.stream(spark, Start.EARLIEST), clock)
     query = for_each_delivery(envelopes, handle, "lake", progress.location, UNTIL_CAUGHT_UP)
@@ -116,19 +113,57 @@ def rebuild_lake(
     progress.write_note(first_batch=1)
 
 
+def _start(
+    source: Topic,
+    writer: LakeWriter,
+    checkpoint: str,
+    trigger: Trigger,
+    start: Start,
+    clock: datetime | None,
+    follow_ups: Sequence[FollowUp],
+    defer: bool,
+) -> StreamingQuery:
+    spark = writer.lake.spark
+    progress = Checkpoint(spark, checkpoint)
+    # A new checkpoint numbers deliveries from 0 again, but the lake's batch ids must go on rising.
+    last_batch = Marks.of(writer.lake).last_batch
+    note = progress.begin(source, start, first_batch=0 if last_batch is None else last_batch + 1)
+    if note.get("rebuilding"):
+        raise RuntimeError(f"A rebuild of {writer.lake.root} did not finish. Run it again first.")
+
+    def whole_topic() -> DataFrame:
+        return check_messages(source.read(spark), clock)
+
+    def handle(envelopes: DataFrame, number: int) -> None:
+        label = f"{note['id']}-{number}"
+        if "batch_id" in envelopes.columns:
+            delivery = writer.write(envelopes, label, whole_topic, defer)
+        else:
+            delivery = writer.write(_as_batch(envelopes, note["first_batch"] + number), label)
+        _report(() if defer else follow_ups, delivery)
+
+    # Stamped on the stream, the processing time is checkpointed and is the same on a second try.
+    envelopes = decode_envelope(source.stream(spark, start), clock)
+    return for_each_delivery(envelopes, handle, "lake", progress.location, trigger)
+
+
 def _as_batch(envelopes: DataFrame, batch_id: int) -> DataFrame:
     return envelopes.withColumn("batch_id", F.lit(batch_id).cast("long"))
 
 
-def _log(delivery: Delivery, number: int) -> None:
+def _report(follow_ups: Sequence[FollowUp], delivery: Delivery) -> None:
+    """Log what was stored, and tell ``follow_ups`` if any of it was valid."""
     if not delivery.messages:
-        log.info("Delivery %d is empty.", number)
+        log.info("A delivery was empty.")
         return
     log.info(
-        "Delivery %d: batches %d to %d hold %d messages, %d of them invalid.",
-        number,
+        "Batches %d to %d hold %d messages, %d of them invalid.%s",
         delivery.first_batch,
         delivery.last_batch,
         delivery.messages,
         delivery.invalid,
+        "" if delivery.silver_rows is None else f" Silver has {delivery.silver_rows} of them.",
     )
+    if delivery.last_valid_batch is not None:
+        for follow_up in follow_ups:
+            follow_up(delivery)

@@ -11,8 +11,8 @@ writer therefore moves the lake's marks on. They tell three cases apart:
   layer is brought in line with the result.
 """
 
-from collections.abc import Callable, Collection
-from contextlib import AbstractContextManager, nullcontext
+from collections.abc import Callable, Collection, Iterator
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass, field, replace
 from datetime import timedelta
 from functools import partial
@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 from txnlake import schemas
 from txnlake.functions.instants import MINUTE
+from txnlake.jobs.maintenance import derive_silver
+from txnlake.operators.added_fields import with_added_fields
 from txnlake.operators.ingest import to_bronze
 from txnlake.operators.metrics import batch_totals, to_gold
 from txnlake.operators.quality import (
@@ -31,10 +33,11 @@ from txnlake.operators.quality import (
     valid_events,
     with_failure_reason,
 )
-from txnlake.operators.refine import EVENT_COLUMNS, SilverRules, to_silver
+from txnlake.operators.refine import EVENT_COLUMNS, SilverRules
 from txnlake.scaling.frames import cached, run_together, spread
 from txnlake.scaling.keys import broadcast_if_small, join_hot, without_keys_in
 from txnlake.sources.lake import ALL_LAYERS, Lake
+from txnlake.sources.landing import Landing, landed
 from txnlake.sources.layer import Layer, no_rows
 from txnlake.streaming.delivery import Delivery
 from txnlake.streaming.marks import Marks
@@ -42,6 +45,9 @@ from txnlake.streaming.marks import Marks
 # Stores rows in a layer, in one way or another.
 Store = Callable[[Layer, DataFrame], None]
 
+_RAW_LAYERS = ("bronze", "quarantine")
+_DERIVED_LAYERS = tuple(name for name in ALL_LAYERS if name not in _RAW_LAYERS)
+
 
 @dataclass(frozen=True)
 class LakeWriter:
@@ -62,55 +68,77 @@ class LakeWriter:
         envelopes: DataFrame,
         label: str | None = None,
         history: Callable[[], DataFrame] | None = None,
+        defer: bool = False,
     ) -> Delivery:
         """Store decoded messages, which may have been stored before in whole or in part.
 
         A ``label`` that is the same for each attempt makes a second one cheaper. The earlier
         messages of a batch come from Bronze. A writer that keeps no Bronze takes them from
-        ``history``, which gives checked messages, or else expects whole batches.
+        ``history``, which gives checked messages, or else expects whole batches. With ``defer``,
+        the layers after Quarantine are left to :meth:`settle`.
         """
-        with cached(self._check(envelopes)) as checked:
+        writer = replace(self, layers=self._kept(*_RAW_LAYERS)) if defer else self
+        with writer._parsed(envelopes) as (checked, landing):
             delivery = Delivery.of(checked)
             if not delivery.messages:
                 return delivery
             before = Marks.of(self.lake)
-            if label is not None and label == before.label:
-                return self._finish(checked, delivery, before)
-            marks = before.after(delivery, label)
+            is_retry = label is not None and label == before.label
+            marks = before if is_retry else before.after(delivery, label)
+            marks = marks.owing(delivery) if defer else marks
             marks.save(self.lake)
+            if is_retry:
+                return writer._finish(checked, delivery, marks)
             if not before.are_behind(delivery):
-                return self._revisit(checked, delivery, marks, history)
-            self._fill_new(checked, delivery, marks, Layer.append)
-            return delivery
+                return writer._revisit(checked, delivery, marks, history)
+            return writer._fill_new(checked, landing, delivery, marks)
+
+    def settle(self, follow_up: Callable[[Delivery], None]) -> None:
+        """Derive the later layers for all deferred batches at once, and tell ``follow_up``."""
+        marks = Marks.of(self.lake)
+        if marks.owed:
+            owed = self.lake.bronze.read().where(F.col("batch_id").between(*marks.owed))
+            follow_up(self._derive_again(check_bronze(owed), marks))
+            replace(marks, owed=()).save(self.lake)
 
     def write_anew(self, envelopes: DataFrame) -> Delivery:
         """Write every layer anew from decoded messages, in place of what it held."""
-        with cached(self._check(envelopes)) as checked:
+        with self._parsed(envelopes) as (checked, landing):
             delivery = Delivery.of(checked)
             marks = Marks().after(delivery)
             marks.save(self.lake)
-            stored = self._fill_new(checked, delivery, marks, Layer.overwrite)
-        for name, layer in self.lake.layers().items():
-            if name not in stored and layer.exists():
-                layer.overwrite(no_rows(layer.spark, layer.schema))
-        return delivery
+            for layer in (*self.lake.layers().values(), self.lake.recovered):
+                if layer.exists():
+                    layer.overwrite(no_rows(layer.spark, layer.schema))
+            return self._fill_new(checked, landing, delivery, marks)
 
     def land(self, envelopes: DataFrame) -> Delivery:
         """Append decoded messages to Bronze and Quarantine only, without looking for copies."""
-        with cached(self._check(envelopes)) as checked:
+        writer = replace(self, layers=self._kept(*_RAW_LAYERS))
+        with writer._parsed(envelopes) as (checked, landing):
             delivery = Delivery.of(checked)
-            Marks.of(self.lake).after(delivery).save(self.lake)
-            self._land(checked, delivery, partial(Layer.append, in_place=delivery.bulk_dates))
-        return delivery
-
-    def _check(self, envelopes: DataFrame) -> DataFrame:
-        checked = with_failure_reason(to_bronze(spread(envelopes)))
-        return checked if self._kept("bronze", "quarantine") else _without_text(checked)
+            marks = Marks.of(self.lake).after(delivery)
+            marks.save(self.lake)
+            return writer._fill_new(checked, landing, delivery, marks)
+
+    @contextmanager
+    def _parsed(self, envelopes: DataFrame) -> Iterator[tuple[DataFrame, Landing | None]]:
+        """Parse each message once. Raw text goes to files, and never into a cache."""
+        bronze = to_bronze(spread(envelopes))
+        if self._kept(*_RAW_LAYERS):
+            with landed(bronze, self.lake.bronze) as landing:
+                yield check_bronze(landing.read()), landing
+        else:
+            with cached(self._without_text(with_failure_reason(bronze))) as checked:
+                yield checked, None
 
     def _fill_new(
-        self, checked: DataFrame, delivery: Delivery, marks: Marks, write: Callable[..., None]
-    ) -> list[str]:
-        """Store new batches, and note each layer that is done in the marks. Returns those."""
+        self, checked: DataFrame, landing: Landing | None, delivery: Delivery, marks: Marks
+    ) -> Delivery:
+        """Store new batches, and note each layer that is done in the marks.
+
+        Bronze comes last, since it takes over the files that the other layers are made from.
+        """
         stored, noting = [], Lock()
 
         def note(name: str) -> None:
@@ -119,13 +147,17 @@ class LakeWriter:
                 stored.append(name)
                 replace(marks, stored=stored).save(self.lake)
 
-        store = partial(write, in_place=delivery.bulk_dates)
-        replace(self, on_written=note)._fill(checked, delivery, marks, store)
-        return stored
+        others = replace(self, layers=set(self.layers) - {"bronze"}, on_written=note)
+        append = partial(Layer.append, in_place=delivery.bulk_dates)
+        delivery = others._fill(checked, delivery, marks, append)
+        if self._kept("bronze"):
+            landing.hand_over(checked, delivery.bulk_dates)
+            note("bronze")
+        return delivery
 
     def _finish(self, checked: DataFrame, delivery: Delivery, marks: Marks) -> Delivery:
         rest = replace(self, layers=set(self.layers) - set(marks.stored))
-        rest._fill(checked, delivery, marks, partial(_align, checked, delivery))
+        delivery = rest._fill(checked, delivery, marks, partial(_align, checked, delivery))
         return replace(delivery, revisited=True)
 
     def _revisit(
@@ -136,33 +168,48 @@ class LakeWriter:
         history: Callable[[], DataFrame] | None,
     ) -> Delivery:
         self._land(checked, delivery, partial(_align, checked, delivery))
+        if not self._kept(*_DERIVED_LAYERS):
+            return replace(delivery, revisited=True)
         if self._kept("bronze"):
             everything = check_bronze(self.lake.bronze.read())
         else:
             everything = history() if history else checked
-        with cached(_without_text(_same_batches(everything, checked, delivery))) as whole_batches:
-            whole = Delivery.of(whole_batches)
-            self._derive(whole_batches, whole, marks, partial(_align, checked, whole))
-        return replace(whole, revisited=True)
+        whole_batches = self._without_text(_same_batches(everything, checked, delivery))
+        with cached(whole_batches):
+            return self._derive_again(whole_batches, marks)
+
+    def _derive_again(self, whole_batches: DataFrame, marks: Marks) -> Delivery:
+        whole = Delivery.of(whole_batches)
+        rows = self._derive(whole_batches, whole, marks, partial(_align, whole_batches, whole))
+        return replace(whole, revisited=True, silver_rows=rows)
 
-    def _fill(self, checked: DataFrame, delivery: Delivery, marks: Marks, store: Store) -> None:
-        run_together(
+    def _fill(self, checked: DataFrame, delivery: Delivery, marks: Marks, store: Store) -> Delivery:
+        _, silver_rows = run_together(
             self.lake.spark,
             lambda: self._land(checked, delivery, store),
             lambda: self._derive(checked, delivery, marks, store),
         )
+        return replace(delivery, silver_rows=silver_rows)
 
     def _land(self, checked: DataFrame, delivery: Delivery, store: Store) -> None:
         """Bronze and Quarantine, which take each message on its own."""
         rejects = {"quarantine": invalid_messages(checked)} if delivery.invalid else {}
         self._store(store, bronze=checked, **rejects)
 
-    def _derive(self, checked: DataFrame, delivery: Delivery, marks: Marks, store: Store) -> None:
-        """Silver, and after it Gold and the snapshot. These need whole batches."""
-        derived = self._kept("silver", "silver_table", "gold", "gold_table", "snapshot")
-        if not derived or delivery.last_valid_batch is None:
-            return
-        silver = to_silver(valid_events(checked), self.rules, delivery.batch_bound)
+    def _derive(
+        self, checked: DataFrame, delivery: Delivery, marks: Marks, store: Store
+    ) -> int | None:
+        """Silver, and after it Gold and the snapshot. These need whole batches.
+
+        Returns the number of Silver rows, where counting them takes no further pass.
+        """
+        derived = self._kept(*_DERIVED_LAYERS)
+        if not derived:
+            return None
+        if delivery.last_valid_batch is None:
+            return 0
+        valid = valid_events(self._without_text(checked))
+        silver = derive_silver(self.lake, valid, self.rules, delivery.batch_bound)
 
         def write_gold() -> None:
             if copies := self._kept("gold", "gold_table"):
@@ -174,9 +221,19 @@ class LakeWriter:
                 newest = silver.where(F.col("batch_id") == delivery.last_valid_batch)
                 self._store(Layer.overwrite, snapshot=batch_totals(newest))
 
+        def count() -> int | None:
+            return silver.count() if silver.is_cached else None
+
         with _shared(silver, derived):
             self._store(store, silver=silver, silver_table=silver)
-            run_together(self.lake.spark, write_gold, write_snapshot)
+            return run_together(self.lake.spark, count, write_gold, write_snapshot)[0]
+
+    def _without_text(self, checked: DataFrame) -> DataFrame:
+        """What the later layers need. The lake's added fields are read before the text goes."""
+        if "raw_value" in checked.columns:
+            checked = with_added_fields(checked, self.lake.added_fields)
+        added = [one.name for one in self.lake.added_fields]
+        return checked.select(*EVENT_COLUMNS, *added, "timestamp", "failure_reason")
 
     def _kept(self, *layers: str) -> list[str]:
         return [name for name in layers if name in self.layers]
@@ -190,10 +247,6 @@ class LakeWriter:
         run_together(self.lake.spark, *writes)
 
 
-def _without_text(checked: DataFrame) -> DataFrame:
-    return checked.select(*EVENT_COLUMNS, "timestamp", "failure_reason")
-
-
 def _shared(rows: DataFrame, readers: Collection[str]) -> AbstractContextManager[DataFrame]:
     """Cache ``rows`` if more than one layer is made from them."""
     return cached(rows) if len(readers) > 1 else nullcontext(rows)

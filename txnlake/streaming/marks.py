@@ -1,7 +1,7 @@
 """The note that a lake keeps on how far writing to it has got."""
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import functions as F
 
@@ -16,13 +16,15 @@ class Marks:
     """The highest batch that the lake has begun to store, and the highest with a valid row.
 
     If the latest delivery brought only new batches, ``label`` names it and ``stored`` lists the
-    layers that it is known to have finished.
+    layers that it is known to have finished. ``owed`` is the range of batches, if any, that lie in
+    Bronze and have yet to reach the later layers.
     """
 
     last_batch: int | None = None
     last_valid_batch: int | None = None
     label: str | None = None
     stored: Sequence[str] = ()
+    owed: Sequence[int] = ()
 
     @classmethod
     def of(cls, lake: Lake) -> "Marks":
@@ -44,8 +46,14 @@ class Marks:
             highest([self.last_batch, delivery.last_batch]),
             highest([self.last_valid_batch, delivery.last_valid_batch]),
             label if label and self.are_behind(delivery) else None,
+            owed=self.owed,
         )
 
+    def owing(self, delivery: Delivery) -> "Marks":
+        """The marks if the later layers are to get the batches of ``delivery`` afterwards."""
+        batches = [*self.owed, delivery.first_batch, delivery.last_batch]
+        return replace(self, owed=(min(batches), max(batches)))
+
     def save(self, lake: Lake) -> None:
         """Make these the marks of ``lake``."""
         files.write_note(lake.spark, _note_path(lake), asdict(self))
