@@ -169,7 +169,8 @@ class _Matcher:
         is_whole = (passages.starts == 0) | (passages.starts + STRIDE < words)
         used = is_whole & (words >= rules.min_item_words) & (lengths > 0)
         self._numbers, self._starts = passages.owners[used], passages.starts[used]
-        self._lengths = lengths[used]
+        self._lengths, self._terms = lengths[used], passages.terms(np.flatnonzero(used))
+        self._shares = space.idf[self._terms] / space.idf[self._terms].sum(axis=1, keepdims=True)
         # Scaled so that a passage's product with a query is the share of the query that it holds.
         self._queries = np.ascontiguousarray((vectors[used] / self._lengths[:, None] ** 2).T)
 
@@ -192,21 +193,35 @@ class _Matcher:
     def _candidates(self, terms: np.ndarray, counts: np.ndarray) -> Iterator[tuple]:
         """The cosine, the text, the item and the word at which the item would begin.
 
+        Most hits are near only in the latent space. They go here, many at a time, unless the
+        passage also holds that share of the query's very terms.
+        """
+        passages = Passages(terms, counts)
+        for passage, query, cosines in self._hits(self._space.embed(passages)):
+            wanted = np.ascontiguousarray(self._terms[query].T)
+            held = np.zeros(wanted.shape, bool)
+            for column in np.ascontiguousarray(passages.terms(passage).T):
+                held |= wanted == column
+            is_real = (held.T * self._shares[query]).sum(axis=1) >= self._rules.min_cosine
+            starts = passages.starts[passage] - self._starts[query]
+            found = cosines, passages.owners[passage], self._numbers[query], starts
+            yield from zip(*(values[is_real].tolist() for values in found))
+
+    def _hits(self, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Block by block, the passages and queries whose cosine is high enough, and that cosine.
+
         A passage with a shorter latent vector than the query's is taken to be as long. Otherwise a
         single word that it shares with the benchmark would point it straight at an item.
         """
-        passages, floor = Passages(terms, counts), self._rules.min_cosine
-        vectors, width = self._space.embed(passages), max(1, len(self._lengths))
+        floor, width = self._rules.min_cosine, max(1, len(self._lengths))
+        lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
         step = max(64, _SCORED_AT_ONCE // width)
         for first in range(0, len(vectors), step):
             shares = (vectors[first : first + step] @ self._queries).reshape(-1)
             hits = np.flatnonzero(shares >= floor)
             passage, query = first + hits // width, hits % width
-            excess = np.linalg.norm(vectors[passage], axis=1) / self._lengths[query]
-            cosines = shares[hits] / np.maximum(excess, 1)
-            starts = passages.starts[passage] - self._starts[query]
-            found = cosines, passages.owners[passage], self._numbers[query], starts
-            yield from zip(*(values[cosines >= floor].tolist() for values in found))
+            cosines = shares[hits] / np.maximum(lengths[passage] / self._lengths[query], 1)
+            yield tuple(values[cosines >= floor] for values in (passage, query, cosines))
 
     def _verdict(self, number: int, region: np.ndarray) -> tuple[str | None, float]:
         rules, idf, item = self._rules, self._space.idf, self._items.terms[number]

@@ -48,6 +48,12 @@ class Passages:
         self.starts = places(heights) * STRIDE
         self.tails = offsets(heights)[1:] - 1
 
+    def terms(self, numbers: np.ndarray) -> np.ndarray:
+        """The terms of the passages with these numbers, one row each."""
+        following = self._strides.take(numbers + 1, axis=0, mode="wrap")
+        continues = self.starts.take(numbers + 1, mode="wrap") > 0
+        return np.hstack([self._strides[numbers], following * continues[:, None]])
+
     def frequencies(self, n_terms: int) -> np.ndarray:
         """In how many strides each term occurs. The place of no term holds the number of all."""
         counts = np.bincount(self._strides.reshape(-1), minlength=n_terms)
