@@ -112,14 +112,23 @@ def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
 
 def move_children(spark: SparkSession, source: str, target: str) -> None:
     """Move what is in the folder ``source`` into the folder ``target`` on the same file system."""
+    if names := children(spark, source):
+        make_folder(spark, target)
+        _rename(spark, source, target, {name: name for name in names})
+
+
+def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Rename the files in ``folder`` that end in ``old``, as Spark's writers choose their own."""
+    names = [name for name in children(spark, folder) if name.endswith(old)]
+    _rename(spark, folder, folder, {name: name.removesuffix(old) + new for name in names})
+
+
+def _rename(spark: SparkSession, source: str, target: str, names: dict[str, str]) -> None:
     system, origin = _locate(spark, source)
     _, destination = _locate(spark, target)
-    names = children(spark, source)
-    if names:
-        system.mkdirs(destination)
-    for name in names:
-        if not system.rename(origin.suffix(f"/{name}"), destination.suffix(f"/{name}")):
-            raise OSError(f"Could not move {source}/{name} to {target}.")
+    for old, new in names.items():
+        if not system.rename(origin.suffix(f"/{old}"), destination.suffix(f"/{new}")):
+            raise OSError(f"Could not move {source}/{old} to {target}/{new}.")
 
 
 def _locate(spark: SparkSession, path: str):

@@ -125,6 +125,9 @@ class LakeWriter:
     def _parsed(self, envelopes: DataFrame) -> Iterator[tuple[DataFrame, Landing | None]]:
         """Parse each message once. Raw text goes to files, and never into a cache."""
         bronze = to_bronze(spread(envelopes))
+        if self._kept(*_RAW_LAYERS) == ["quarantine"] and not self.lake.added_fields:
+            of_rejects = F.when(F.isnotnull("failure_reason"), F.col("raw_value"))
+            bronze = with_failure_reason(bronze).withColumn("raw_value", of_rejects)
         if self._kept(*_RAW_LAYERS):
             with landed(bronze, self.lake.bronze) as landing:
                 yield check_bronze(landing.read()), landing
