@@ -26,7 +26,9 @@ NO_TERM = 0
 
 _OVERSAMPLING = 16
 _SUMMED_AT_ONCE = 8192
-_TASKS_PER_CORE = 2
+
+# Each task returns a whole matrix, so it is given several files where there are enough.
+_TASKS_PER_CORE, _FILES_PER_TASK = 2, 16
 
 
 def term_type(n_terms: int) -> np.dtype:
@@ -138,7 +140,8 @@ def _summed(
         values = np.array_split(total.reshape(-1), parts)
         yield pa.record_batch({"part": np.arange(parts), "values": pa.array(values)})
 
-    tasks = corpus.sparkSession.sparkContext.defaultParallelism * _TASKS_PER_CORE
+    cores = corpus.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores * _TASKS_PER_CORE, len(corpus.inputFiles()) // _FILES_PER_TASK)
     terms = corpus.select("terms").coalesce(tasks)
     sums = (
         map_slices(terms, add_up, "part long, values array<double>", by="terms")
