@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import re
+import zlib
 
 from pyspark.sql import functions as F
 
@@ -43,18 +44,19 @@ def test_pages_come_back_and_equal_payloads_revisit_the_first(spark, tmp_path, w
 def test_the_files_follow_the_format(spark, tmp_path):
     pages = spark.createDataFrame([(n, "https://example.org/a?b#c", "é") for n in (1, 2)], PAGES)
     write_archives(pages.coalesce(1), str(tmp_path / "out"), NOON)
-    rest = b"".join(gzip.decompress(path.read_bytes()) for path in tmp_path.glob("out/part-*"))
-    found = []
-    while rest:
-        head, _, rest = rest.partition(b"\r\n\r\n")
+    (archive,) = tmp_path.glob("out/*.warc.gz")
+    members, found = archive.read_bytes(), []
+    while members:
+        member = zlib.decompressobj(wbits=31)
+        head, _, rest = member.decompress(members).partition(b"\r\n\r\n")
         version, *lines = head.decode().split("\r\n")
         fields = dict(line.split(": ", 1) for line in lines)
         length = int(fields["Content-Length"])
         assert (version, fields["WARC-Date"]) == ("WARC/1.1", NOON)
-        assert rest[length : length + 4] == b"\r\n\r\n"
+        assert member.eof and rest[length:] == b"\r\n\r\n"
         assert re.fullmatch(r"<urn:uuid:\w{8}(-\w{4}){3}-\w{12}>", fields["WARC-Record-ID"])
         found.append((fields["WARC-Type"], rest[:length]))
-        rest = rest[length + 4 :]
+        members = member.unused_data
 
     blocks = dict(found)
     assert len(found) == 6 and blocks["response"] == blocks["revisit"] + "é".encode()

@@ -1,8 +1,9 @@
 """Writing and reading WARC 1.1 archives, and assembling their records into captures.
 
 Fetching a page leaves a request, a response and a metadata record, which name each other in
-``WARC-Concurrent-To`` and may lie in different files. Records are written by Spark's own text
-writer, so any file system serves and a retried task leaves no half archive.
+``WARC-Concurrent-To`` and may lie in different files. Each record is a gzip member of its own, as
+archive tools expect. Spark's text writer stores them, so any file system serves and a retried task
+leaves no half archive.
 """
 
 import gzip
@@ -17,15 +18,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from txnlake.llm.batches import Batches
+from txnlake.llm.batches import Batches, map_slices
 from txnlake.llm.rows import look_up
 from txnlake.scaling.keys import first_per_key, join_salted
+from txnlake.sources import files
 from txnlake.sources.workspace import stage
 
 # A field of our own, which carries the id of the page that a record was made from.
 PAGE_ID = "X-Page-ID"
 
 _CRLF = "\r\n"
+_GZIP_LEVEL = 3
 _BATCH_BYTES = 2**22
 _LENGTH = re.compile(rb"\ncontent-length:[ \t]*(\d{1,10})\s", re.IGNORECASE)
 _IS_HTTP = re.compile(rb"\ncontent-type:[ \t]*application/http", re.IGNORECASE)
@@ -43,7 +46,7 @@ _PARSED = pa.schema(
 
 
 def write_archives(
-    pages: DataFrame, folder: str, captured_at: str, captures_per_file: int = 2000
+    pages: DataFrame, folder: str, captured_at: str, captures_per_file: int = 20_000
 ) -> None:
     """Write each of ``pages`` (``page_id``, ``url``, ``html``) as a capture into a new ``folder``.
 
@@ -67,16 +70,12 @@ def write_archives(
         .agg(smallest.alias("original"), F.count("*").alias("count"))
         .where("count > 1")
     )
-    records = look_up(captures, originals, ["sha1"], ["capture"], "left", sizes=originals).select(
-        _capture_records(captured_at)
-    )
-    options = {
-        "lineSep": 2 * _CRLF,
-        "maxRecordsPerFile": captures_per_file,
-        "compression": "gzip",
-        "zlib.compress.level": "BEST_SPEED",
-    }
-    records.write.options(**options).text(folder)
+    captures = look_up(captures, originals, ["sha1"], ["capture"], "left", sizes=originals)
+    records = captures.select(*_capture_records(captured_at))
+    members = map_slices(records, _compressed, "members binary", by="response")
+    writer = members.select(F.col("members").cast("string")).write
+    writer.options(lineSep="\0", maxRecordsPerFile=captures_per_file).text(folder, "none")
+    files.change_suffix(pages.sparkSession, folder, ".txt", ".warc.gz")
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -84,6 +83,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     ``head`` has all named fields as text (see :func:`field`) and ``payload`` is the block without
     its ``http_head``. ``payload_bytes`` and ``payload_digest`` are computed from what was read.
+    ``offset`` counts the uncompressed bytes before the record in its ``archive``.
+
     Where a file is damaged, its earlier records are returned and one more row gives the ``error``.
     """
 
@@ -173,8 +174,23 @@ def _memberships(records: DataFrame) -> DataFrame:
     )
 
 
-def _capture_records(captured_at: str) -> Column:
-    """The request, the response or revisit, and the metadata of one page, as one text."""
+def _compressed(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Each row's records as gzip members, without their last byte.
+
+    The text writer ends each row with a separator, and so puts that byte back. It is the top byte
+    of the member's size: zero below 16 MB, and else made so by a further, empty member.
+    """
+
+    def members(*records: bytes) -> bytes:
+        whole = b"".join(gzip.compress(record, _GZIP_LEVEL, mtime=0) for record in records)
+        return whole + members(b"") if whole[-1] else whole[:-1]
+
+    for batch in batches:
+        yield pa.record_batch({"members": list(map(members, *batch.to_pydict().values()))})
+
+
+def _capture_records(captured_at: str) -> list[Column]:
+    """The ``request``, the ``response`` or revisit, and the ``metadata`` of one page, as bytes."""
 
     def lines(*parts: Column | str) -> Column:
         columns = [F.lit(part) if isinstance(part, str) else part for part in parts]
@@ -195,7 +211,7 @@ def _capture_records(captured_at: str) -> Column:
             "WARC-Target-URI": F.col("uri"),
         }
         length = {"Content-Length": F.octet_length(block)}
-        return F.concat(lines("WARC/1.1", *named(common | fields | length), ""), block)
+        return lines("WARC/1.1", *named(common | fields | length), "", block, "").cast("binary")
 
     is_revisit = F.coalesce(F.col("original") != F.col("capture"), F.lit(False))
     host, target = (F.regexp_extract("uri", "://([^/?#]*)/?([^#]*)", group) for group in (1, 2))
@@ -214,12 +230,13 @@ def _capture_records(captured_at: str) -> Column:
     companion = {"WARC-Concurrent-To": record_id("capture", 0)}
     request_fields = companion | {"Content-Type": "application/http; msgtype=request"}
     notes = lines(*named({"page-id": F.col("page_id"), "payload-bytes": F.length("payload")}))
-    return F.concat_ws(
-        2 * _CRLF,
-        record("request", 1, request_fields, request),
-        record(F.when(is_revisit, "revisit").otherwise("response"), 0, response_fields, response),
-        record("metadata", 2, companion | {"Content-Type": "application/warc-fields"}, notes),
-    )
+    notes_fields = companion | {"Content-Type": "application/warc-fields"}
+    response_type = F.when(is_revisit, "revisit").otherwise("response")
+    return [
+        record("request", 1, request_fields, request).alias("request"),
+        record(response_type, 0, response_fields, response).alias("response"),
+        record("metadata", 2, notes_fields, notes).alias("metadata"),
+    ]
 
 
 def _base32(sha1: Column) -> Column:
