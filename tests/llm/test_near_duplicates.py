@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import collected, documents, edited, odd_rows, prose
 from txnlake.llm.near_duplicates import Similarity, mark_near_duplicates
+from txnlake.llm.set_links import confirmed_links
 from txnlake.llm.superminhash import signatures
 
 
@@ -49,6 +50,21 @@ def test_classes_match_all_pairs_even_if_groups_are_cut_into_blocks(spark, witho
         assert row.kept == (row.doc_id == row.component_id)
 
 
+def test_copies_that_resemble_only_their_original_are_all_joined_by_the_pivots(spark, monkeypatch):
+    verified = []
+
+    def counted(members, *rest):
+        verified.append(members.count())
+        return confirmed_links(members, *rest)
+
+    monkeypatch.setattr("txnlake.llm.near_duplicates.confirmed_links", counted)
+    rows = [(n, edited(prose(8, 150), n, 3)) for n in range(2000)] + [(2000, prose(8, 150))]
+    result = mark_near_duplicates(documents(spark, rows))
+    assert {row.component_id for row in collected(result, rows)} == {0}
+    against_pivots, against_whole_buckets = verified
+    assert against_pivots < Similarity.bands * len(rows) and against_whole_buckets == 0
+
+
 def test_one_element_gives_each_slot_a_different_rank():
     (minima,) = signatures([np.array([7], np.uint64)], 300)
     assert sorted(minima >> 32) == list(range(300))

@@ -1,9 +1,9 @@
 """Near-duplicate documents by SuperMinHash, banding, exact verification and union-find.
 
 Documents with equal shingle sets become one node first, so exact copies cost nothing further. Nodes
-that share a band meet in a bucket. Each is verified against its buckets' pivots, which joins most
-of a group of near copies in linear time. Where a bucket still spans several classes, all nodes
-outside its largest class are verified against the whole bucket. No bucket is capped.
+that share a band meet in a bucket. Each is verified against the most central node of its buckets,
+which joins the copies of one original in linear time. Where a bucket still spans several classes,
+all nodes outside its largest class are verified against the whole bucket. No bucket is capped.
 """
 
 from collections.abc import Iterator
@@ -92,19 +92,15 @@ def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
 def _labels(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The class ``label`` of each ``node`` that shares a bucket with another."""
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
-    buckets = stage(
-        entries.groupBy("bucket")
-        .agg(F.min("node").alias("group"), F.count("*").alias("count"))
-        .where("count > 1")
-    )
-    entries = stage(look_up(entries, buckets.drop("count"), ["bucket"], ["node"], sizes=buckets))
-    candidates = stage(
-        nodes.select("node", "key", "n_shingles").join(entries.select("node").distinct(), "node")
-    )
+    buckets = stage(entries.groupBy("bucket").count().where("count > 1"))
+    entries = stage(look_up(entries, buckets, ["bucket"], ["node"], sizes=buckets))
+    # An original shares more bands with its copies than they do with each other.
+    centrality = entries.groupBy("node").agg(F.sum("count").alias("centrality"))
+    candidates = stage(nodes.select("node", "key", "n_shingles").join(centrality, "node"))
     sets = stage(_full_sets(texts, candidates, similarity))
 
-    def relabelled(labels: DataFrame, groups: DataFrame, is_probe: str) -> DataFrame:
-        members = groups.select("group", "node").distinct().join(labels, "node")
+    def relabelled(labels: DataFrame, weight: str, is_probe: str) -> DataFrame:
+        members = _grouped(entries.drop("count"), buckets, labels, weight).join(labels, "node")
         links = confirmed_links(
             members.withColumn("is_probe", F.expr(is_probe)),
             sets,
@@ -116,28 +112,28 @@ def _labels(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataF
             "node", "n_shingles", F.coalesce("merged", "label").alias("label")
         )
 
-    apart = candidates.select("node", "n_shingles", F.col("node").alias("label"))
-    by_pivots = stage(relabelled(apart, entries, "label = group"))
-    unsettled = _unsettled(entries.drop("group"), by_pivots, buckets)
-    return relabelled(by_pivots, unsettled, "label != group").drop("n_shingles")
+    apart = candidates.drop("key").withColumn("label", F.col("node"))
+    centred = stage(relabelled(apart, weight="centrality", is_probe="label = group"))
+    sized = look_up(centred, stage(centred.groupBy("label").count()), ["label"], ["node"])
+    return relabelled(sized, weight="count", is_probe="label != group").drop("n_shingles")
 
 
-def _unsettled(entries: DataFrame, labels: DataFrame, buckets: DataFrame) -> DataFrame:
-    """The nodes of buckets with several classes, in the ``group`` of the bucket's largest class.
+def _grouped(entries: DataFrame, buckets: DataFrame, labels: DataFrame, weight: str) -> DataFrame:
+    """The nodes of buckets with several classes, in the ``group`` of the one with most ``weight``.
 
     Near copies share most of their bands. Grouping by class compares them once, not once per band.
     """
-    sized = look_up(labels, stage(labels.groupBy("label").count()), ["label"], ["node"])
     mixed = stage(
-        entries.join(sized, "node")
+        entries.join(labels, "node")
         .groupBy("bucket")
         .agg(
-            F.max(F.struct("count", "label"))["label"].alias("group"),
+            F.max(F.struct(weight, "label"))["label"].alias("group"),
             (F.min("label") < F.max("label")).alias("is_mixed"),
         )
         .where("is_mixed")
     )
-    return look_up(entries, mixed, ["bucket"], ["node"], sizes=buckets)
+    grouped = look_up(entries, mixed, ["bucket"], ["node"], sizes=buckets)
+    return grouped.select("group", "node").distinct()
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
