@@ -24,7 +24,8 @@ SOUND = [
 SPLINTERS = [bytes([byte]) for byte in b'{}[]",:\\ \t\n\x00-.0e1tn\xff\xc3\xe2\xf0\x80']
 SPLINTERS += [b"\\u", b"\xed\xa0\x80", b"\xef\xbb\xbf", b"null", b'"x":']
 
-TIMESTAMP = r"\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:[0-5]\d)?)?"
+TIME = r"[T ]\d\d:?\d\d(:?\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?[0-5]\d)?)?"
+TIMESTAMP = r"\d{4}-\d\d-\d\d|\d{4}-?\d\d-?\d\d" + TIME
 
 
 def damaged_values(count: int) -> list[bytes]:

@@ -15,9 +15,11 @@ _DATE = r"\d{4}-\d\d-\d\d"
 _TIME = r"[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)"
 
-# Its rarer forms lack separators or seconds. The groups are year to minute, seconds, and zone.
+# Its rarer forms lack seconds, or all separators of the date or of the time. The groups are year to
+# minute, seconds, and zone.
 _RARER_FORM = (
-    r"\A(?=\d{4}-\d\d-|\d{8})(\d{4})-?(\d\d)-?(\d\d)[T ](\d\d):?(\d\d)(?::?(\d\d(?:[.,]\d+)?))?"
+    r"\A(?=\d{4}-\d\d-|\d{8})(\d{4})-?(\d\d)-?(\d\d)[T ]"
+    r"(?!\d{3,}:|\d\d:\d{3})(\d\d):?(\d\d)(?::?(\d\d(?:[.,]\d+)?))?"
     r"(Z|[+-]\d\d(?::?\d\d)?|)\z"
 )
 

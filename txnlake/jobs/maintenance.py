@@ -119,7 +119,7 @@ def replay_bronze(
 
     This applies changed rules to messages that have long left the topic. Each layer is made from
     the stored one before it, so nothing is cached. A table copy is written if it exists or is
-    named in ``new_tables``.
+    named in ``new_tables``. Only ``rules`` count: late payments must be recovered again afterwards.
     """
 
     def rewrite(name: str, rows: DataFrame) -> DataFrame:
@@ -129,7 +129,9 @@ def replay_bronze(
             table.overwrite(folder.read())
         return folder.read()
 
-    silver = rewrite("silver", derive_silver(lake, bronze_events(lake), rules))
+    valid = bronze_events(lake)
+    lake.recovered.clear()
+    silver = rewrite("silver", derive_silver(lake, valid, rules))
     rewrite("gold", to_gold(silver, window))
     is_newest = F.col("batch_id") == silver.agg(F.max("batch_id")).scalar()
     lake.snapshot.overwrite(batch_totals(silver.where(is_newest)))

@@ -85,6 +85,11 @@ class Layer:
         writer.mode("overwrite").save(self.path)
         self._update_catalog()
 
+    def clear(self) -> None:
+        """Leave the layer without rows, if it exists."""
+        if self.exists():
+            self.overwrite(no_rows(self.spark, self.schema))
+
     def overwrite_partitions(self, rows: DataFrame, may_be_empty: Collection[str] = ()) -> None:
         """Replace the partitions in which ``rows`` lie. ``rows`` may be read from this layer.
 

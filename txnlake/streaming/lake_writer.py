@@ -38,7 +38,7 @@ from txnlake.scaling.frames import cached, run_together, spread
 from txnlake.scaling.keys import broadcast_if_small, join_hot, without_keys_in
 from txnlake.sources.lake import ALL_LAYERS, Lake
 from txnlake.sources.landing import Landing, landed
-from txnlake.sources.layer import Layer, no_rows
+from txnlake.sources.layer import Layer
 from txnlake.streaming.delivery import Delivery
 from txnlake.streaming.marks import Marks
 
@@ -108,8 +108,7 @@ class LakeWriter:
             marks = Marks().after(delivery)
             marks.save(self.lake)
             for layer in (*self.lake.layers().values(), self.lake.recovered):
-                if layer.exists():
-                    layer.overwrite(no_rows(layer.spark, layer.schema))
+                layer.clear()
             return self._fill_new(checked, landing, delivery, marks)
 
     def land(self, envelopes: DataFrame) -> Delivery:
