@@ -62,6 +62,7 @@ def test_seeds_and_redaction_match_plain_regular_expressions(spark):
     pieces += ["10.0.0.", "x.y", "4111 1111 1111 1111", "+1 (202) 555-0100", "000000"]
     rows = jumbles(pieces, 1500) + odd_rows(2000)
     rows += [(3000, "1 " * 30_000), (3001, "é a@b.cd " * 20_000), (3002, "a@b" + ".c" * 30_000)]
+    rows += [(3003, "1 " * 500_000 + "1a")]
     found = find_personal_data(documents(spark, rows).withColumn("personal_data", F.lit(1)))
     for row in collected(found.withColumn("masked", redacted(F.col("personal_data"))), rows):
         spans = [(span.kind, span.start, span.end) for span in row.personal_data]

@@ -55,7 +55,7 @@ SEEDS = (
 _CANDIDATE = Detector(
     "identifier",
     r"(?<![\w@])(?<![\w@][./-])(?:"
-    r"\(?[0-9]++\)?(?:[ ./-][0-9]++)++(?![\w@])"
+    r"\(?[0-9]++\)?(?:[ ./-][0-9]++(?![\w@]))++"
     r"|(?:[A-Za-z]++[./-]?)*+[0-9@_][\w@]*+(?:[./-][\w@]++)*+)",
     lambda value: F.length(value) >= 6,
 )
