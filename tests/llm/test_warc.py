@@ -9,7 +9,9 @@ import zlib
 from pyspark.sql import functions as F
 
 from txnlake.llm import queries
-from txnlake.llm.warc import assemble_captures, read_records, write_archives
+from txnlake.llm.warc.captures import assemble_captures
+from txnlake.llm.warc.reading import read_records
+from txnlake.llm.warc.writing import write_archives
 
 PAGES = "page_id long, url string, html string"
 NOON = "2025-04-01T12:00:00Z"

@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnlake.llm import byte_bpe, credentials, personal_data, warc
+from txnlake.llm import byte_bpe, credentials, personal_data
 from txnlake.llm.decontamination import find_leaks
 from txnlake.llm.near_duplicates import Similarity, mark_near_duplicates
 from txnlake.llm.quality_model import QualityModel
@@ -14,6 +14,10 @@ from txnlake.llm.quality_rules import apply_quality_rules
 from txnlake.llm.queries.digests import span_digest
 from txnlake.llm.sharding import assign_shards, equal_value_links
 from txnlake.llm.tables import read_table
+from txnlake.llm.warc.captures import assemble_captures
+from txnlake.llm.warc.fields import PAGE_ID, field
+from txnlake.llm.warc.reading import read_records
+from txnlake.llm.warc.writing import write_archives
 from txnlake.sources.workspace import new_folder, stage
 
 SHARDS = 16
@@ -58,13 +62,13 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, and give each one's payload and record type as read back."""
     folder, now = new_folder(spark, "archives"), datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    warc.write_archives(read_table(spark, data_dir, "pages"), folder, now)
+    write_archives(read_table(spark, data_dir, "pages"), folder, now)
     records = (
-        warc.read_records(spark, folder)
-        .withColumn("page_id", warc.field(F.col("head"), warc.PAGE_ID).cast("long"))
+        read_records(spark, folder)
+        .withColumn("page_id", field(F.col("head"), PAGE_ID).cast("long"))
         .drop("uri", "head", "http_head", "payload")
     )
-    return warc.assemble_captures(records).select(
+    return assemble_captures(records).select(
         "response.page_id",
         F.coalesce("original.payload_bytes", "response.payload_bytes").alias("payload_bytes"),
         F.coalesce("original.payload_digest", "response.payload_digest").alias("payload_digest"),
