@@ -7,17 +7,23 @@ from pyspark.sql import functions as F
 
 from tests.builders import NOON, at, frame, message_frame, numbered, payload, tuples
 from tests.comparison import assert_same_frames
+from tests.measuring import rows_per_step
 from txnlake import schemas
 from txnlake.operators.ingest import decode_envelope
 from txnlake.operators.merges import final_windows
+from txnlake.operators.quality import check_messages, valid_events
+from txnlake.operators.summaries import CustomerTotals
 from txnlake.scaling.keys import pruned_to
-from txnlake.sources.changelog import AppendLog
+from txnlake.sources.changelog import AppendLog, ChangeLog
 from txnlake.sources.lake import Lake
 from txnlake.sources.topics import FolderTopic
+from txnlake.sources.workspace import stage
 from txnlake.streaming.correction_job import CorrectionTracker
-from txnlake.streaming.gold_tables import FinalWindows
+from txnlake.streaming.gold_tables import CumulativeSnapshot, FinalWindows
 from txnlake.streaming.lake_writer import LakeWriter
+from txnlake.streaming.live_tables import LiveSummary
 from txnlake.streaming.runner import UNTIL_CAUGHT_UP
+from txnlake.streaming.unique_events import EventChanges
 
 
 def rows_by_file(folder: Path, pattern: str = "**/*.parquet") -> dict[Path, int]:
@@ -42,6 +48,36 @@ def test_final_windows_log_their_changes_and_rewrite_a_date_ever_more_rarely(spa
     assert_same_frames(table, final_windows(gold.limit(0), gold).select(*table.columns))
 
 
+def test_ten_equal_deliveries_read_and_write_as_much_each(spark, tmp_path, monkeypatch, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    read, scanned = ChangeLog.read, []
+
+    def measured(log: ChangeLog, before=None, matching=None):
+        rows = read(log, before, matching)
+        if matching is not None:
+            # With the keys in hand, the only files that are scanned are the log's.
+            probe = read(log, before, spark.createDataFrame(matching.toArrow()))
+            probe.collect()
+            scanned.append(sum(n for step, n in rows_per_step(probe) if "parquet" in step))
+        return rows
+
+    monkeypatch.setattr(ChangeLog, "read", measured)
+    lake = Lake(spark, str(tmp_path))
+    writer, cumulative = LakeWriter(lake, layers=["gold"]), CumulativeSnapshot(lake)
+    totals = LiveSummary(spark, f"{tmp_path}/totals", CustomerTotals())
+    for batch in range(10):
+        # Ten new customers, and one of the batch before.
+        values = [payload(n, customer_id=10 * batch + n) for n in range(-1, 10)]
+        messages = message_frame(spark, numbered(values, 20 * batch, batch_id=batch)).coalesce(1)
+        cumulative(writer.write(decode_envelope(messages, NOON)))
+        totals(EventChanges(batch, stage(valid_events(check_messages(messages))), None, None))
+
+    written = [rows_by_file(tmp_path, f"**/delivery={n}/*.parquet") for n in range(1, 10)]
+    assert [sum(sizes.values()) for sizes in written] == [11 + 10 + 1] * 9
+    assert len(scanned) == 2 * 9 and 1 <= min(scanned) <= max(scanned) <= 11
+    assert tuples(cumulative.snapshot.read(), "unique_customers") == [(101,)]
+
+
 def test_only_changed_matches_are_logged(spark, tmp_path):
     topic = FolderTopic(f"{tmp_path}/topic", options={"maxFilesPerTrigger": "1"})
     for number in range(5):

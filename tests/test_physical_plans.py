@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_frames
+from tests.measuring import rows_per_step
 from txnlake.models.features import Habits
 from txnlake.operators.offsets import consumer_lag
 from txnlake.operators.quality import valid_events
@@ -75,13 +76,7 @@ def test_no_step_of_consumer_lag_has_a_row_per_group_and_block(spark, configure)
     )
     lag = consumer_lag(messages, commits, block_bits=2)
     assert len(lag.collect()) == 50 * 2
-
-    def row_counts(step) -> list[int]:
-        metric, inputs = step.metrics().get("numOutputRows"), step.children()
-        below = [rows for n in range(inputs.size()) for rows in row_counts(inputs.apply(n))]
-        return [*below, metric.get().value() if metric.isDefined() else 0]
-
-    assert max(row_counts(lag._jdf.queryExecution().executedPlan())) == 4000
+    assert max(rows for _, rows in rows_per_step(lag)) == 4000
 
 
 def test_a_busy_customer_is_sliced_without_adaptive_execution(spark, configure, tmp_path):
