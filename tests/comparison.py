@@ -43,10 +43,14 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
-    return [
-        (field.name, "instant" if pa.types.is_timestamp(field.type) else str(field.type))
-        for field in table.schema
-    ]
+    return [(field.name, _type_name(field.type)) for field in table.schema]
+
+
+def _type_name(kind: pa.DataType) -> str:
+    """The engines differ in the zone that they note for instants, and in how they name elements."""
+    if pa.types.is_list(kind):
+        return f"list of {_type_name(kind.value_type)}"
+    return "instant" if pa.types.is_timestamp(kind) else str(kind)
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:

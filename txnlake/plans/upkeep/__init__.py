@@ -23,7 +23,7 @@ from txnlake.plans.replay import (
     topic_silver,
 )
 from txnlake.scaling.frames import run_together, spread, stack
-from txnlake.scaling.keys import with_keys_in
+from txnlake.scaling.keys import join_hot, with_keys_in
 from txnlake.sources.dataset import Dataset
 from txnlake.sources.workspace import new_folder, stage
 from txnlake.streaming.gold_tables import FinalWindows
@@ -159,11 +159,14 @@ def silver_schema_evolution(
     data, lake = Dataset(spark, data_dir), new_lake(spark)
     lake.silver.append(silver_messages(data.silver()))
     maintenance.widen_silver(lake, fields, spread(data.envelopes()))
+
+    def by_file() -> DataFrame:
+        return lake.silver.read().withColumn("file", F.input_file_name())
+
+    earlier = stage(by_file().select("file", F.lit("stored").alias("origin")).distinct())
     # The exported batch ids are those of another checkpoint, so none of the topic's is known yet.
     Marks().save(lake)
     catch_up(data.topic(), LakeWriter(lake, layers=["silver"]))
-    origin = F.when(F.col("silver_processed_ts") == CLOCK, "topic").otherwise("stored")
+    rows = join_hot(by_file(), earlier, ["file"], "left").fillna({"origin": "topic"})
     payment = ("transaction_id", "customer_id", "amount", "event_date")
-    return lake.silver.read().select(
-        origin.alias("origin"), *schemas.POSITION, *payment, *[field.name for field in fields]
-    )
+    return rows.select("origin", *schemas.POSITION, *payment, *[field.name for field in fields])
