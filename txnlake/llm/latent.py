@@ -96,8 +96,13 @@ class LatentSpace:
     vectors: np.ndarray
 
     def embed(self, passages: Passages) -> np.ndarray:
-        """The latent vector of each passage."""
-        return passages.times(self.idf[:, None] * self.vectors)
+        """The latent vector of each passage.
+
+        The strongest directions say little more than which language a passage is in, and would
+        make all of its passages look alike. They are scaled down to the mean singular value.
+        """
+        damping = self.values.mean() / np.maximum(self.values, self.values.mean())
+        return passages.times(self.idf[:, None] * self.vectors * damping.astype(np.float32))
 
 
 def fit_latent_space(
