@@ -2,7 +2,8 @@
 
 Menus, footers and notices recur across the documents of one host. Lines are normalised, hashed and
 counted per host, and a document that was mostly such lines is rejected. Only hashes are shuffled
-for the count. Everything is DataFrame functions.
+for the count, and each text is then cleaned by its host's short list. Everything is DataFrame
+functions.
 """
 
 from dataclasses import dataclass
@@ -10,12 +11,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnlake.llm.rows import attach, let, look_up, text_or_empty
+from txnlake.llm.rows import let, look_up, text_or_empty
 from txnlake.sources.workspace import stage
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = "[#*$%&|<>]"
 _WINDOW = ("first", "second", "third")
+_CLEANING = ("removed_lines", "removed_words", "clean_text")
 
 
 @dataclass(frozen=True)
@@ -49,69 +51,93 @@ def apply_quality_rules(
     with a null ``host`` share one. A null text has no words and its ``clean_text`` is null.
     """
     host_hash = F.xxhash64(F.col(host))
-    key = F.struct("doc_id", host_hash.alias("host"), F.xxhash64("text").alias("text_hash"))
-    texts = documents.select(key.alias("key"), text_or_empty().alias("text"))
-    removals = stage(_removals(texts, rules))
-    removed = removals.groupBy("key").agg(
-        F.sort_array(F.collect_list("number")).alias("removed_lines"),
-        F.sum("words").alias("removed_words"),
-    )
+    texts = documents.select(host_hash.alias("host"), text_or_empty().alias("text"))
+    lines = stage(_boilerplate(texts, rules))
+    per_host = lines.groupBy("host", "count").agg(F.collect_list("line").alias("unwanted"))
+    # The rest of each row travels in a struct, where no name of ours can meet one of its own.
+    packed = documents.select(host_hash.alias("host"), F.struct("*").alias("row"))
+    joined = look_up(packed, per_host, ["host"], ["row.doc_id"], "left", per_host, lines.count())
+    cleaning = F.inline(F.array(_cleaning(text_or_empty("row.text"), F.col("unwanted"))))
+    cleaned = joined.select(F.col("row").dropFields(*_CLEANING).alias("row"), cleaning)
 
     words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
-    removed_words = F.coalesce("removed_words", F.lit(0))
     verdict = {
-        "removed_lines": F.coalesce("removed_lines", F.array()),
-        "removed_words": removed_words,
-        "clean_text": _without_lines(F.col("removed_lines")),
+        "clean_text": F.coalesce("clean_text", "text"),
         "base_failed": (words < rules.min_words) | repetitive,
-        "depleted": 100 * removed_words > rules.max_removed_percent * words,
+        "depleted": 100 * F.col("removed_words") > rules.max_removed_percent * words,
     }
     return (
-        attach(_with_measures(documents), key, removed, removals.count())
+        _with_measures(cleaned.select("row.*", *_CLEANING))
         .withColumns(verdict)
         .withColumn("kept", ~F.col("base_failed") & ~F.col("depleted"))
     )
 
 
-def _removals(texts: DataFrame, rules: QualityRules) -> DataFrame:
-    """The ``number`` and the ``words`` of each boilerplate line of each document."""
-    spaced = F.array_join(F.col("tokens"), " ")
-    normalised = F.regexp_replace(F.lower(spaced), "[0-9]+", "0")
-    lines = stage(
-        texts.select("key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        .select("key", "number", F.explode(F.array(_words(F.col("line")))).alias("tokens"))
-        .where(F.size("tokens") > 0)
-        .select(
-            "key",
-            "number",
-            F.xxhash64("key.host", normalised).alias("line"),
-            F.size("tokens").alias("words"),
-        )
-    )
+def _boilerplate(texts: DataFrame, rules: QualityRules) -> DataFrame:
+    """The hash of each ``line`` that its ``host`` repeats too often, and the host's row ``count``.
 
-    different_texts = F.count_distinct("key.text_hash")
-    hosts = stage(lines.groupBy("key.host").agg(different_texts.alias("host_texts")))
+    A host has at most its mean number of lines, divided by ``max_line_share``, of them.
+    """
+    different_texts = F.count_distinct("text_hash")
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
+    hosts = texts.groupBy("host").agg(different_texts.alias("all"), F.count("*").alias("count"))
     recurring = stage(
-        lines.groupBy("key.host", "line")
+        texts.select("host", "text_hash", F.explode(F.split("text", "\n")).alias("line"))
+        .where(F.col("line").rlike(_WORD))
+        .groupBy("host", _line_hash(F.col("line")).alias("line"))
         .agg(different_texts.alias("texts"))
         .where(F.col("texts") > rules.max_line_documents)
     )
-    boilerplate = stage(
-        look_up(recurring, hosts, ["host"], ["line"])
-        .where(F.col("texts") > rules.max_line_share * F.col("host_texts"))
-        .select("line")
+    return (
+        look_up(recurring, stage(hosts), ["host"], ["line"])
+        .where(F.col("texts") > rules.max_line_share * F.col("all"))
+        .select("host", "count", "line")
     )
-    return look_up(lines, boilerplate, ["line"], ["key"]).drop("line").distinct()
 
 
-def _without_lines(numbers: Column) -> Column:
-    def rest(lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
-        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+def _line_hash(line: Column) -> Column:
+    return F.xxhash64(F.regexp_replace(F.lower(F.array_join(_words(line), " ")), "[0-9]+", "0"))
+
+
+def _cleaning(text: Column, unwanted: Column) -> Column:
+    """The fields of ``_CLEANING`` for one text. ``clean_text`` is null if it loses nothing."""
+
+    def clean(lines: Column) -> Column:
+        def joined(numbers: Column) -> Column:
+            return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
+
+        def outcome(removed: Column) -> Column:
+            rest = F.when(F.size(removed) > 0, joined(F.array_except(_places(lines), removed)))
+            fields = removed, F.size(_words(joined(removed))).cast("long"), rest
+            return F.struct(*[field.alias(name) for field, name in zip(fields, _CLEANING)])
+
+        hashes = F.transform(lines, _line_hash)
+        return let(let(hashes, lambda values: _places_of(unwanted, values)), outcome)
+
+    return let(F.split(text, "\n"), clean)
+
+
+def _places(values: Column) -> Column:
+    return F.sequence(F.lit(0), F.size(values) - 1)
+
+
+def _places_of(wanted: Column, hashes: Column) -> Column:
+    """Where ``hashes`` has one of ``wanted``. Those are put in bins, to keep long texts quick."""
+
+    def binned(found: Column) -> Column:
+        count = F.floor(F.sqrt(F.size(found))) + 1
+        numbers = F.sequence(F.lit(0), count - 1)
+        return F.transform(numbers, lambda n: F.filter(found, lambda one: F.pmod(one, count) == n))
+
+    def search(bins: Column) -> Column:
+        def is_wanted(place: Column) -> Column:
+            own_bin = bins[F.pmod(hashes[place], F.size(bins)).cast("int")]
+            return F.array_contains(own_bin, hashes[place])
+
+        return F.filter(_places(hashes), is_wanted)
 
-    lines = F.split(text_or_empty(), "\n")
-    return F.when(F.size(numbers) > 0, let(lines, rest)).otherwise(F.col("text"))
+    return let(let(F.array_intersect(F.coalesce(wanted, F.array()), hashes), binned), search)
 
 
 def _words(text: Column) -> Column:

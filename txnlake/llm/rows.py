@@ -50,8 +50,12 @@ def look_up(
     spread_by: Sequence[Column | str],
     how: str = "inner",
     sizes: DataFrame | None = None,
+    entries: int | None = None,
 ) -> DataFrame:
-    """Join a narrow ``staged`` table on keys that may be hot: broadcast if small, else salted."""
-    if staged.count() <= BROADCAST_ROWS:
+    """Join a narrow ``staged`` table on keys that may be hot: broadcast if small, else salted.
+
+    Its size is its number of rows, or of ``entries`` if it holds arrays.
+    """
+    if (staged.count() if entries is None else entries) <= BROADCAST_ROWS:
         return rows.join(F.broadcast(staged), list(keys), how)
     return join_salted(rows, staged, keys, spread_by, how, sizes)
