@@ -1,7 +1,7 @@
 """Near-duplicate documents by SuperMinHash, banding, exact verification and union-find.
 
 Documents with equal shingle sets become one node first, so exact copies cost nothing further. Nodes
-that share a band meet in a bucket. Each is verified against the most central node of its buckets,
+that share a band meet in a bucket. Each is verified against the most central nodes that it meets,
 which joins the copies of one original in linear time. Where a bucket still spans several classes,
 all nodes outside its largest class are verified against the whole bucket. No bucket is capped.
 """
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.llm.batches import Batches, declared, map_slices, pack
@@ -23,6 +23,10 @@ from txnlake.scaling.graphs import connected_components
 from txnlake.scaling.keys import first_per_key
 from txnlake.sources.workspace import stage
 
+# A node meets its most central neighbour, and that of each bucket with more nodes than this.
+# Smaller buckets are cheap to settle whole.
+_CROWD = 100
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -97,43 +101,46 @@ def _labels(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataF
     # An original shares more bands with its copies than they do with each other.
     centrality = entries.groupBy("node").agg(F.sum("count").alias("centrality"))
     candidates = stage(nodes.select("node", "key", "n_shingles").join(centrality, "node"))
-    sets = stage(_full_sets(texts, candidates, similarity))
-
-    def relabelled(labels: DataFrame, weight: str, is_probe: str) -> DataFrame:
-        members = _grouped(entries.drop("count"), buckets, labels, weight).join(labels, "node")
-        links = confirmed_links(
-            members.withColumn("is_probe", F.expr(is_probe)),
-            sets,
-            similarity.percent,
-            similarity.block_shingles,
-        )
+    sets = stage(_full_sets(texts, candidates, similarity)).dropDuplicates(["node"])
+
+    def relabelled(labels: DataFrame, groups: DataFrame, is_probe: str) -> DataFrame:
+        members = groups.join(labels, "node").withColumn("is_probe", F.expr(is_probe))
+        links = confirmed_links(members, sets, similarity.percent, similarity.block_shingles)
         merged = stage(connected_components(links).toDF("label", "merged"))
         return look_up(labels, merged, ["label"], ["node"], "left").select(
             "node", "n_shingles", F.coalesce("merged", "label").alias("label")
         )
 
+    def groups_of_nodes(labels: DataFrame, weight: str, chosen: Column) -> DataFrame:
+        """Near copies share most bands, and are compared once per group instead of per band."""
+        mixed = stage(_mixed_buckets(entries, labels, weight))
+        grouped = look_up(entries, mixed, ["bucket"], ["node"], sizes=buckets).groupBy("node")
+        return grouped.agg(F.explode(chosen).alias("group"))
+
     apart = candidates.drop("key").withColumn("label", F.col("node"))
-    centred = stage(relabelled(apart, weight="centrality", is_probe="label = group"))
-    sized = look_up(centred, stage(centred.groupBy("label").count()), ["label"], ["node"])
-    return relabelled(sized, weight="count", is_probe="label != group").drop("n_shingles")
+    pivot = F.col("heaviest.label")
+    further = F.when((F.col("count") > _CROWD) | (pivot == F.col("node")), pivot)
+    pivots = F.array_union(F.array(F.max("heaviest")["label"]), F.collect_set(further))
+    stars = groups_of_nodes(apart, "centrality", pivots)
+    centred = stage(relabelled(apart, stars, "label = group"))
 
+    class_sizes = stage(centred.groupBy("label").agg(F.count("*").alias("members")))
+    sized = look_up(centred, class_sizes, ["label"], ["node"])
+    unsettled = groups_of_nodes(sized, "members", F.collect_set("heaviest.label"))
+    return relabelled(centred, unsettled, "label != group").drop("n_shingles")
 
-def _grouped(entries: DataFrame, buckets: DataFrame, labels: DataFrame, weight: str) -> DataFrame:
-    """The nodes of buckets with several classes, in the ``group`` of the one with most ``weight``.
 
-    Near copies share most of their bands. Grouping by class compares them once, not once per band.
-    """
-    mixed = stage(
+def _mixed_buckets(entries: DataFrame, labels: DataFrame, weight: str) -> DataFrame:
+    """The buckets with nodes of several classes, and the ``heaviest`` of those by ``weight``."""
+    return (
         entries.join(labels, "node")
         .groupBy("bucket")
         .agg(
-            F.max(F.struct(weight, "label"))["label"].alias("group"),
+            F.max(F.struct(weight, "label")).alias("heaviest"),
             (F.min("label") < F.max("label")).alias("is_mixed"),
         )
         .where("is_mixed")
     )
-    grouped = look_up(entries, mixed, ["bucket"], ["node"], sizes=buckets)
-    return grouped.select("group", "node").distinct()
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -168,5 +175,5 @@ def _full_sets(texts: DataFrame, candidates: DataFrame, similarity: Similarity)
             yield pa.record_batch({"node": batch["node"], "shingles": packed})
 
     wanted = attach(texts, F.col("key"), candidates.select("key", "node"), candidates.count())
-    wanted = wanted.where("node IS NOT NULL").select("node", "text").dropDuplicates(["node"])
+    wanted = wanted.where("node IS NOT NULL").select("node", "text")
     return map_slices(wanted, shingle, "node long, shingles binary")
