@@ -29,14 +29,13 @@ class Landing:
         rows = self.spark.read.schema(self.bronze.schema).parquet(self.folder)
         return rows.withColumn("filed_under", F.col("event_date").cast("string"))
 
-    def hand_over(self, rows: DataFrame, bulk_dates: Collection[str]) -> None:
-        """Add the ``rows`` that were read from here, with their dates, to Bronze.
-
-        The files of ``bulk_dates`` are large enough to be moved as they are, after which this
-        landing cannot be read any more. The other rows are gathered into new files.
-        """
+    def copy_rest(self, rows: DataFrame, bulk_dates: Collection[str]) -> None:
+        """Gather those ``rows`` from here into new files of Bronze whose own will not be moved."""
         moves = F.coalesce(F.col("filed_under").isin(list(bulk_dates)), F.lit(False))
         self.bronze.append(rows.where(~moves))
+
+    def move(self, bulk_dates: Collection[str]) -> None:
+        """Move the files of ``bulk_dates`` into Bronze. This landing cannot be read afterwards."""
         for date in bulk_dates:
             source, target = (f"{top}/event_date={date}" for top in (self.folder, self.bronze.path))
             files.move_children(self.spark, source, target)

@@ -139,7 +139,7 @@ class LakeWriter:
     ) -> Delivery:
         """Store new batches, and note each layer that is done in the marks.
 
-        Bronze comes last, since it takes over the files that the other layers are made from.
+        Bronze is finished last, since it takes over the files that the other layers are made from.
         """
         stored, noting = [], Lock()
 
@@ -151,11 +151,14 @@ class LakeWriter:
 
         others = replace(self, layers=set(self.layers) - {"bronze"}, on_written=note)
         append = partial(Layer.append, in_place=delivery.bulk_dates)
-        delivery = others._fill(checked, delivery, marks, append)
-        if self._kept("bronze"):
-            landing.hand_over(checked, delivery.bulk_dates)
-            note("bronze")
-        return delivery
+        fill = partial(others._fill, checked, delivery, marks, append)
+        if not self._kept("bronze"):
+            return fill()
+        copy_rest = partial(landing.copy_rest, checked, delivery.bulk_dates)
+        filled, _ = run_together(self.lake.spark, fill, copy_rest)
+        landing.move(delivery.bulk_dates)
+        note("bronze")
+        return filled
 
     def _finish(self, checked: DataFrame, delivery: Delivery, marks: Marks) -> Delivery:
         rest = replace(self, layers=set(self.layers) - set(marks.stored))
