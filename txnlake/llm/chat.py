@@ -101,33 +101,13 @@ def format_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     Turns without a number come last, and ties go by role, then text. Repeated rows are turns of
     their own. A null role or text is empty. Other columns are ignored.
     """
-    role, text = text_or_empty("role"), text_or_empty()
-    place = F.struct(
-        F.isnull("turn").alias("unnumbered"),
-        F.col("turn"),
-        role.alias("role"),
-        F.left(text, F.lit(32)).alias("lead"),
-        F.xxhash64(text).alias("text_hash"),
-    )
-    rows = turns.select(F.struct("conv_id").alias("chat"), place.alias("place"), text.alias("text"))
-
-    def state_after(speaker: Column) -> Column:
-        known = [F.when(speaker == one.name, one.enters) for one in template.roles]
-        return F.when(speaker.isNull(), START).otherwise(F.coalesce(*known, F.lit(_LOST)))
-
-    speaker, state = F.col("place.role"), state_after(F.col("previous.place.role"))
-    allowed = F.coalesce(
-        *[F.when(speaker == one.name, state.isin(*one.after)) for one in template.roles]
-    )
-    problem = F.when(allowed.isNull(), "unknown role").when(
-        ~allowed, F.format_string("%s in state %s", speaker, state)
-    )
-    return with_previous(rows, ["chat"], ["place"]).select(
+    role = F.col("place.role")
+    return with_previous(_placed(turns), ["chat"], ["place"]).select(
         "chat.conv_id",
         "place",
-        state_after(speaker).alias("state"),
-        problem.alias("problem"),
-        _segments(template, speaker, F.col("text")).alias("segments"),
+        _state_after(template, role).alias("state"),
+        _problem(template, F.col("previous.place.role"), role).alias("problem"),
+        _segments(template, role, F.col("text")).alias("segments"),
     )
 
 
@@ -138,27 +118,57 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
     null ``conv_id`` form one conversation. Each must fit into one row; :func:`format_turns` gives
     the same segments without that need.
     """
-    turn = F.struct("place", "state", "problem", "segments")
-    last_state = F.element_at("turns.state", -1)
+    roles = F.col("roles")
+    faults = F.transform(roles, lambda role, n: _problem(template, F.get(roles, n - 1), role))
+    last_state = _state_after(template, F.element_at(roles, -1))
     unfinished = F.when(
         ~last_state.isin(*template.accepting), F.concat(F.lit("ends in state "), last_state)
     )
-    problem = F.coalesce(F.get(F.array_compact("turns.problem"), 0), unfinished)
-    segments = F.flatten("turns.segments")
+    segments = F.transform("turns", lambda one: _segments(template, one.place.role, one.text))
     return (
-        format_turns(turns, template)
-        .groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+        _placed(turns)
+        .groupBy("chat.conv_id")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "text"))).alias("turns"))
+        .withColumns({"roles": F.col("turns.place.role"), "segments": F.flatten(segments)})
+        .withColumn("problem", F.coalesce(F.get(F.array_compact(faults), 0), unfinished))
         .select(
             "conv_id",
-            F.array_join(segments["text"], "").alias("text"),
-            segments.alias("segments"),
-            problem.isNull().alias("valid"),
-            problem.alias("problem"),
+            F.array_join("segments.text", "").alias("text"),
+            "segments",
+            F.isnull("problem").alias("valid"),
+            "problem",
         )
     )
 
 
+def _placed(turns: DataFrame) -> DataFrame:
+    role, text = text_or_empty("role"), text_or_empty()
+    place = F.struct(
+        F.isnull("turn").alias("unnumbered"),
+        F.col("turn"),
+        role.alias("role"),
+        F.left(text, F.lit(32)).alias("lead"),
+        F.xxhash64(text).alias("text_hash"),
+    )
+    return turns.select(F.struct("conv_id").alias("chat"), place.alias("place"), text.alias("text"))
+
+
+def _state_after(template: ChatTemplate, role: Column) -> Column:
+    """The machine's state after a turn of ``role``, or before the first turn for null."""
+    known = [F.when(role == one.name, one.enters) for one in template.roles]
+    return F.when(role.isNull(), START).otherwise(F.coalesce(*known, F.lit(_LOST)))
+
+
+def _problem(template: ChatTemplate, previous_role: Column, role: Column) -> Column:
+    """Why the machine has no transition for ``role``, or null if it has."""
+    state = _state_after(template, previous_role)
+    by_role = [F.when(role == one.name, state.isin(*one.after)) for one in template.roles]
+    allowed = F.coalesce(*by_role)
+    return F.when(allowed.isNull(), "unknown role").when(
+        ~allowed, F.format_string("%s in state %s", role, state)
+    )
+
+
 def _segments(template: ChatTemplate, role: Column, text: Column) -> Column:
     def segment(content: Column, loss: Column) -> Column:
         return F.struct(content.alias("text"), loss.alias("loss"))
