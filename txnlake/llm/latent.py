@@ -99,9 +99,11 @@ class LatentSpace:
         """The latent vector of each passage.
 
         The strongest directions say little more than which language a passage is in, and would
-        make all of its passages look alike. They are scaled down to the mean singular value.
+        make all of its passages look alike. They are scaled down to a typical singular value: the
+        mean with each weighed by itself, since most are zero for a small corpus.
         """
-        damping = self.values.mean() / np.maximum(self.values, self.values.mean())
+        typical = np.average(self.values, weights=self.values)
+        damping = typical / np.maximum(self.values, typical)
         return passages.times(self.idf[:, None] * self.vectors * damping.astype(np.float32))
 
 
