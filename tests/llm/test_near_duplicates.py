@@ -4,10 +4,12 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import collected, documents, edited, odd_rows, prose
 from txnlake.llm.near_duplicates import Similarity, mark_near_duplicates
+from txnlake.llm.set_bounds import sifted
 from txnlake.llm.set_links import confirmed_links
 from txnlake.llm.superminhash import signatures
 
@@ -65,6 +67,61 @@ def test_copies_that_resemble_only_their_original_are_all_joined_by_the_pivots(s
     assert against_pivots < Similarity.bands * len(rows) and against_whole_buckets == 0
 
 
+def templated(number: int, own_words: int) -> str:
+    return " ".join([prose(9, 84), *(f"w{number}x{place}" for place in range(own_words))])
+
+
+@pytest.fixture
+def probe_counts(monkeypatch) -> list[int]:
+    """The number of probes before and after each sifting."""
+    counts = []
+
+    def counted(members, *rest):
+        left = sifted(members, *rest)
+        counts.extend(rows.where("is_probe").count() for rows in (members, left))
+        return left
+
+    monkeypatch.setattr("txnlake.llm.set_links.sifted", counted)
+    return counts
+
+
+def test_texts_that_share_only_a_template_are_not_compared_with_each_other(spark, probe_counts):
+    rows = [(n, templated(n, 8 + n % 25)) for n in range(600)]
+    result = mark_near_duplicates(documents(spark, rows), Similarity(block_shingles=500))
+    expected = classes_by_all_pairs(rows, 5)
+    for row in collected(result, rows):
+        assert (row.n_shingles, row.component_id) == expected[row.doc_id, row.text]
+    unlinked = sum(component_id != 0 for _, component_id in expected.values())
+    assert probe_counts == [unlinked, 0]
+
+
+def test_sifting_leaves_a_probe_at_one_end_of_every_link(spark, without_broadcasts):
+    draw, members, sets = random.Random(0), [], {}
+    for node in range(400):
+        group = node % 4
+        common = draw.sample(range(80), 80 - draw.randrange(1 + 3 * group))
+        # Now and then two nodes have the same elements beside the common ones.
+        owner = node - 4 * (draw.random() < 0.1 * group)
+        sets[node] = {*common, *(1000 * (owner + 5) + n for n in range(draw.randrange(7, 26)))}
+        label = group if draw.random() < 0.25 * group else node
+        members.append((group, node, label, len(sets[node]), label != group))
+    packed = [(node, np.array(sorted(own), np.uint64).tobytes()) for node, own in sets.items()]
+    columns = "group long, node long, label long, n_shingles long, is_probe boolean"
+    given = spark.createDataFrame(members, columns)
+    left = sifted(given, spark.createDataFrame(packed, "node long, shingles binary"), 80)
+    is_probe = {row.node: row.is_probe for row in left.collect()}
+
+    similarities = {
+        (one, other): 100 * len(sets[one] & sets[other]) / len(sets[one] | sets[other])
+        for (group, one, label, *_), (same, other, another, *_) in combinations(members, 2)
+        if group == same and label != another
+    }
+    links = [pair for pair, percent in similarities.items() if percent >= 80]
+    assert 80 in similarities.values()
+    assert all(is_probe[one] | is_probe[other] for one, other in links)
+    assert sum(is_probe.values()) < given.where("is_probe").count() / 2
+
+
 def test_one_element_gives_each_slot_a_different_rank():
     (minima,) = signatures([np.array([7], np.uint64)], 300)
     assert sorted(minima >> 32) == list(range(300))

@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 
 from txnlake.llm.batches import Batches, map_slices, offsets
 from txnlake.llm.rows import look_up
+from txnlake.llm.set_bounds import sifted
 from txnlake.sources.workspace import stage
 
 # What a set weighs besides its elements, so that a block of tiny sets is bounded too.
 _SET_OVERHEAD = 50
 
+# Each block of probes has its whole group sent to it. Beyond this many, sifting first is cheaper.
+_UNSIFTED_BLOCKS = 4
+
 
 def confirmed_links(
     members: DataFrame, sets: DataFrame, percent: int, block_elements: int
@@ -25,23 +29,19 @@ def confirmed_links(
     ``members`` has a ``group``, a ``node``, its ``label``, its ``n_shingles`` and ``is_probe``;
     ``sets`` has each node's packed ``shingles``. A probe is compared with all others in its group,
     and the rest only with probes. Groups are cut into blocks of about ``block_elements``, a task
-    holds two blocks at a time, and it returns fewer edges than they have sets.
+    holds two blocks at a time, and it returns fewer edges than they have sets. Groups with many
+    probes are first rid of the members that counting proves to have no link.
     """
-
-    def blocks(among: Column) -> Column:
-        weight = F.when(among, F.col("n_shingles") + _SET_OVERHEAD).otherwise(0)
-        return F.ceil(F.sum(weight) / block_elements)
+    members = stage(members)
+    groups = _block_counts(members, block_elements)
+    is_crowd = F.col("probing") > _UNSIFTED_BLOCKS
+    if not groups.where(is_crowd).isEmpty():
+        sized = look_up(members, groups, ["group"], ["node"], sizes=groups)
+        crowds, rest = (sized.where(side).select(members.columns) for side in (is_crowd, ~is_crowd))
+        members = stage(rest.unionByName(sifted(stage(crowds), sets, percent)))
+        groups = _block_counts(members, block_elements)
 
     is_probe, probing, passive = F.col("is_probe"), F.col("probing"), F.col("passive")
-    members = stage(members)
-    groups = stage(
-        members.groupBy("group").agg(
-            blocks(is_probe).alias("probing"),
-            blocks(~is_probe).alias("passive"),
-            F.count_if(is_probe).alias("probes"),
-            F.count("*").alias("count"),
-        )
-    )
     draw = F.xxhash64("node")
     block = F.when(is_probe, F.pmod(draw, probing)).otherwise(probing + F.pmod(draw, passive))
     facing = F.sequence(F.lit(0), F.when(is_probe, probing + passive).otherwise(probing) - 1)
@@ -66,6 +66,23 @@ def confirmed_links(
     return stage(map_slices(tiles, link, "left long, right long", by="shingles").distinct())
 
 
+def _block_counts(members: DataFrame, block_elements: int) -> DataFrame:
+    """For each group with ``probes``, how many ``probing`` and ``passive`` blocks it needs."""
+
+    def blocks(among: Column) -> Column:
+        weight = F.when(among, F.col("n_shingles") + _SET_OVERHEAD).otherwise(0)
+        return F.ceil(F.sum(weight) / block_elements)
+
+    is_probe = F.col("is_probe")
+    groups = members.groupBy("group").agg(
+        blocks(is_probe).alias("probing"),
+        blocks(~is_probe).alias("passive"),
+        F.count_if(is_probe).alias("probes"),
+        F.count("*").alias("count"),
+    )
+    return stage(groups.where("probes > 0"))
+
+
 def _spanning_edges(tile: list[dict], percent: int) -> Iterator[tuple[int, int]]:
     """Compare the tile's first block with its second, or with itself if it has only one."""
     sets = [np.frombuffer(row["shingles"], np.uint64) for row in tile]
