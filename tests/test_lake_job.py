@@ -1,5 +1,6 @@
 """The lake job stores each row once, however its input is cut and wherever it fails."""
 
+import json
 import logging
 import time
 from datetime import timedelta
@@ -145,6 +146,27 @@ def test_catching_up_on_split_batches_rewrites_a_date_once(
     assert_complete(lake)
 
 
+@pytest.mark.parametrize("dates_noted", [True, False])
+def test_the_rest_of_a_batch_opens_only_its_own_dates_of_bronze(spark, lake, tmp_path, dates_noted):
+    writer, note = LakeWriter(lake, layers=["bronze", "silver"]), tmp_path / "lake" / "_marks.json"
+
+    def deliver(offset: int, batch_id: int, *values: str) -> None:
+        messages = numbered(values, offset, batch_id=batch_id)
+        writer.write(decode_envelope(message_frame(spark, messages)))
+
+    deliver(0, 0, payload(1, at(days=-9)))
+    deliver(1, 1, payload(2, at(days=1)))
+    if dates_noted:
+        # Damaged on purpose, so that opening the date of batch 0 would fail.
+        oldest = min(tmp_path.glob("lake/bronze/transactions/event_date=*"))
+        (oldest / "damaged.parquet").write_text("not Parquet")
+    else:
+        note.write_text(json.dumps({"last_batch": 1, "last_valid_batch": 1}))
+    # This payment is late only beside the other one of its batch, which lies in another date.
+    deliver(2, 1, payload(3))
+    assert column(lake.silver.read(), "transaction_id") == [1, 2]
+
+
 def test_batches_that_a_stopped_catch_up_owes_are_derived_on_the_next_start(spark, topic, lake):
     writer = LakeWriter(lake, layers=["bronze", "silver"])
     writer.write(decode_envelope(message_frame(spark, numbered([payload(1)]))), defer=True)

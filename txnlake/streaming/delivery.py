@@ -14,10 +14,10 @@ _FILE_ROWS = 5_000
 class Delivery:
     """What some checked messages amount to.
 
-    ``dates`` are the event dates of all of them and ``valid_dates`` those of the valid ones.
-    ``bulk_dates`` have enough messages in each task to be written without a shuffle.
-    ``revisited`` is set if the lake may have held some of their batches, or later ones, before.
-    ``silver_rows`` counts what they gave Silver, once that is stored.
+    ``batches_by_date`` has the first and the last batch of each event date, and ``valid_dates``
+    are the dates of the valid messages. ``bulk_dates`` have enough messages in each task to be
+    written without a shuffle. ``revisited`` is set if the lake may have held some of their batches,
+    or later ones, before. ``silver_rows`` counts what they gave Silver, once that is stored.
     """
 
     messages: int
@@ -25,7 +25,7 @@ class Delivery:
     first_batch: int | None
     last_batch: int | None
     last_valid_batch: int | None
-    dates: list[str]
+    batches_by_date: dict[str, tuple[int, int]]
     valid_dates: list[str]
     bulk_dates: list[str]
     revisited: bool = False
@@ -56,11 +56,16 @@ class Delivery:
             first_batch=min((day.first_batch for day in days), default=None),
             last_batch=highest(day.last_batch for day in days),
             last_valid_batch=highest(day.last_valid for day in days),
-            dates=[day.event_date for day in days],
+            batches_by_date={day.event_date: (day.first_batch, day.last_batch) for day in days},
             valid_dates=[day.event_date for day in days if day.invalid < day.messages],
             bulk_dates=[day.event_date for day in days if day.messages >= tasks * _FILE_ROWS],
         )
 
+    @property
+    def dates(self) -> list[str]:
+        """The event dates of all these messages."""
+        return list(self.batches_by_date)
+
     @property
     def batch_bound(self) -> int:
         """The most batches that these messages can belong to."""

@@ -97,7 +97,7 @@ class LakeWriter:
         """Derive the later layers for all deferred batches at once, and tell ``follow_up``."""
         marks = Marks.of(self.lake)
         if marks.owed:
-            owed = self.lake.bronze.read().where(F.col("batch_id").between(*marks.owed))
+            owed = marks.bronze_between(self.lake, *marks.owed)
             follow_up(self._derive_again(check_bronze(owed), marks))
             replace(marks, owed=()).save(self.lake)
 
@@ -176,10 +176,11 @@ class LakeWriter:
         if not self._kept(*_DERIVED_LAYERS):
             return replace(delivery, revisited=True)
         if self._kept("bronze"):
-            everything = check_bronze(self.lake.bronze.read())
+            batches = delivery.first_batch, delivery.last_batch
+            known = check_bronze(marks.bronze_between(self.lake, *batches))
         else:
-            everything = history() if history else checked
-        whole_batches = self._without_text(_same_batches(everything, checked, delivery))
+            known = history() if history else checked
+        whole_batches = self._without_text(_same_batches(known, checked, delivery))
         with cached(whole_batches):
             return self._derive_again(whole_batches, marks)
 

@@ -1,8 +1,9 @@
 """The note that a lake keeps on how far writing to it has got."""
 
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.sources import files
@@ -17,7 +18,8 @@ class Marks:
 
     If the latest delivery brought only new batches, ``label`` names it and ``stored`` lists the
     layers that it is known to have finished. ``owed`` is the range of batches, if any, that lie in
-    Bronze and have yet to reach the later layers.
+    Bronze and have yet to reach the later layers. ``batches_by_date`` has the range of batches in
+    each date of Bronze.
     """
 
     last_batch: int | None = None
@@ -25,16 +27,21 @@ class Marks:
     label: str | None = None
     stored: Sequence[str] = ()
     owed: Sequence[int] = ()
+    batches_by_date: Mapping[str, Sequence[int]] = field(default_factory=dict)
 
     @classmethod
     def of(cls, lake: Lake) -> "Marks":
-        """The marks of ``lake``. If their note is missing they are taken from the layers."""
-        note = files.read_note(lake.spark, _note_path(lake))
-        if note is not None:
-            return cls(**note)
-        last_valid = _last_stored_batch(lake.silver, lake.silver_table, lake.gold, lake.gold_table)
-        last = _last_stored_batch(lake.bronze, lake.quarantine)
-        return cls(highest([last, last_valid]), last_valid)
+        """The marks of ``lake``. Whatever its note lacks is taken from the layers."""
+        note = files.read_note(lake.spark, _note_path(lake)) or _highest_batches(lake)
+        if "batches_by_date" not in note:
+            note["batches_by_date"] = _batches_by_date(lake.bronze)
+        return cls(**note)
+
+    def bronze_between(self, lake: Lake, first: int, last: int) -> DataFrame:
+        """Bronze's rows of the batches ``first`` to ``last``. Other dates are not even listed."""
+        ranges = self.batches_by_date.items()
+        dates = [date for date, (low, high) in ranges if low <= last and first <= high]
+        return lake.bronze.read_partitions(dates).where(F.col("batch_id").between(first, last))
 
     def are_behind(self, delivery: Delivery) -> bool:
         """Whether all batches of ``delivery`` are new."""
@@ -42,11 +49,16 @@ class Marks:
 
     def after(self, delivery: Delivery, label: str | None = None) -> "Marks":
         """The marks once the lake has begun to store ``delivery``."""
+        ranges = dict(self.batches_by_date)
+        for date, added in delivery.batches_by_date.items():
+            batches = [*ranges.get(date, ()), *added]
+            ranges[date] = (min(batches), max(batches))
         return Marks(
             highest([self.last_batch, delivery.last_batch]),
             highest([self.last_valid_batch, delivery.last_valid_batch]),
             label if label and self.are_behind(delivery) else None,
             owed=self.owed,
+            batches_by_date=ranges,
         )
 
     def owing(self, delivery: Delivery) -> "Marks":
@@ -63,6 +75,19 @@ def _note_path(lake: Lake) -> str:
     return f"{lake.root}/_marks.json"
 
 
+def _highest_batches(lake: Lake) -> dict:
+    last_valid = _last_stored_batch(lake.silver, lake.silver_table, lake.gold, lake.gold_table)
+    last = _last_stored_batch(lake.bronze, lake.quarantine)
+    return {"last_batch": highest([last, last_valid]), "last_valid_batch": last_valid}
+
+
+def _batches_by_date(bronze: Layer) -> dict[str, Sequence[int]]:
+    if not bronze.exists():
+        return {}
+    dates = bronze.read().groupBy(F.col("event_date").cast("string"))
+    return {date: span for date, *span in dates.agg(F.min("batch_id"), F.max("batch_id")).collect()}
+
+
 def _last_stored_batch(*layers: Layer) -> int | None:
     stored = [layer.read() for layer in layers if layer.exists()]
     return highest(rows.agg(F.max("batch_id")).first()[0] for rows in stored)
