@@ -4,12 +4,13 @@ import random
 from importlib.resources import files
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_table, run_sql
 from tests.llm.corpora import collected, documents, odd_rows, prose
 from txnlake.llm import queries
-from txnlake.llm.quality_rules import apply_quality_rules
+from txnlake.llm.quality_rules import QualityRules, apply_quality_rules
 
 MEASURES_SQL = (files(queries) / "text_measures.sql").read_text()
 
@@ -54,5 +55,32 @@ def test_lines_that_a_host_repeats_go_and_take_depleted_documents_along(spark, w
     assert (found[800].clean_text, found[800].n_words, found[800].kept) == (None, 0, False)
 
 
+@pytest.mark.parametrize("salted", [False, True])
+def test_a_footer_goes_however_small_its_share_of_a_large_host(spark, request, salted):
+    if salted:
+        request.getfixturevalue("without_broadcasts")
+    footer, passage = "All rights reserved.", prose(9000, 70)
+    rows = [(n, f"{prose(n, 60)}\n{footer}") for n in range(20)]
+    rows += [(n, f"{passage}\n{prose(n, 20)}") for n in range(20, 40)]
+    rows += [(n, f"{prose(n, 60)}\nYes.") for n in range(40, 60)]
+    rows += [(n, f"Main menu\n{prose(n, 60)}") for n in range(60, 4000)]
+    rows += [rows[0], (*rows[0], "elsewhere")]
+    result = collected(apply_quality_rules(documents(spark, rows)), rows)
+    found = {row.doc_id: row for row in result if row.source == "host"}
+
+    assert all(found[n].clean_text == prose(n, 60) for n in [*range(20), *range(60, 4000)])
+    assert (found[0].removed_lines, found[0].removed_words, found[0].kept) == ([1], 3, True)
+    assert all(found[n].depleted and not found[n].kept for n in range(20, 40))
+    assert all(found[n].clean_text == found[n].text for n in range(40, 60))
+    assert [row.removed_lines for row in result if row.source == "elsewhere"] == [[]]
+
+
+def test_a_short_line_goes_beyond_a_fixed_number_of_texts_too(spark):
+    endings = ["Privacy policy"] * 6 + ["Yes."] * 5 + [""] * 989
+    rows = [(n, f"{prose(n, 60)}\n{ending}") for n, ending in enumerate(endings)]
+    result = apply_quality_rules(documents(spark, rows), QualityRules(max_short_line_documents=5))
+    assert sorted(row.doc_id for row in result.where("removed_words > 0").collect()) == [*range(6)]
+
+
 def test_an_empty_table_has_no_verdicts(spark):
     assert apply_quality_rules(documents(spark, [])).collect() == []

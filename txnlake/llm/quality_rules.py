@@ -2,8 +2,8 @@
 
 Menus, footers and notices recur across the documents of one host. Lines are normalised, hashed and
 counted per host, and a document that was mostly such lines is rejected. Only hashes are shuffled
-for the count, and each text is then cleaned by its host's short list. Everything is DataFrame
-functions.
+to count the lines and to find them again, and each text is then given the numbers of those that it
+loses. Everything is DataFrame functions.
 """
 
 from dataclasses import dataclass
@@ -11,13 +11,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnlake.llm.rows import let, look_up, text_or_empty
+from txnlake.llm.rows import attach, document_key, let, look_up, text_or_empty
 from txnlake.sources.workspace import stage
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = "[#*$%&|<>]"
 _WINDOW = ("first", "second", "third")
-_CLEANING = ("removed_lines", "removed_words", "clean_text")
 
 
 @dataclass(frozen=True)
@@ -26,8 +25,11 @@ class QualityRules:
 
     A text fails outright with fewer than ``min_words`` words, or with more than
     ``max_repeat_percent`` of them in repeated three-word windows. A line is boilerplate if it is in
-    more than ``max_line_documents`` different texts of a host, and in more than ``max_line_share``
-    of them. A document is depleted if over ``max_removed_percent`` of its words go with such lines.
+    more than ``max_line_documents`` different texts of a host, whatever the host's size. A document
+    is depleted if over ``max_removed_percent`` of its words go with such lines.
+
+    Lines of up to ``short_line_words`` words also recur by chance. They must besides be in more
+    than ``max_line_share`` of the host's texts, or in more than ``max_short_line_documents``.
     """
 
     min_words: int = 50
@@ -35,6 +37,8 @@ class QualityRules:
     max_line_documents: int = 3
     max_line_share: float = 0.01
     max_removed_percent: int = 50
+    short_line_words: int = 2
+    max_short_line_documents: int = 1000
 
 
 def apply_quality_rules(
@@ -51,93 +55,85 @@ def apply_quality_rules(
     with a null ``host`` share one. A null text has no words and its ``clean_text`` is null.
     """
     host_hash = F.xxhash64(F.col(host))
-    texts = documents.select(host_hash.alias("host"), text_or_empty().alias("text"))
-    lines = stage(_boilerplate(texts, rules))
-    per_host = lines.groupBy("host", "count").agg(F.collect_list("line").alias("unwanted"))
-    # The rest of each row travels in a struct, where no name of ours can meet one of its own.
-    packed = documents.select(host_hash.alias("host"), F.struct("*").alias("row"))
-    joined = look_up(packed, per_host, ["host"], ["row.doc_id"], "left", per_host, lines.count())
-    cleaning = F.inline(F.array(_cleaning(text_or_empty("row.text"), F.col("unwanted"))))
-    cleaned = joined.select(F.col("row").dropFields(*_CLEANING).alias("row"), cleaning)
+    key = document_key().withField("host", host_hash)
+    texts = documents.select(
+        key.alias("key"), host_hash.alias("host"), text_or_empty().alias("text")
+    )
+    unwanted = stage(_boilerplate(texts, rules))
+    found = look_up(_lines(texts), unwanted, ["host", "line"], ["key", "number"], sizes=unwanted)
+    found = stage(found.select("key", "number", "words"))
+    # Measured first, so that the texts are not shuffled for a caller who wants only the verdicts.
+    marked = attach(_with_measures(documents), key, _removals(found), found.count())
 
     words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
+    cleaning = {
+        "removed_lines": F.coalesce("removed_lines", F.array()),
+        "removed_words": F.coalesce("removed_words", F.lit(0)),
+        "clean_text": _text_without(F.col("removed_lines")),
+    }
     verdict = {
-        "clean_text": F.coalesce("clean_text", "text"),
         "base_failed": (words < rules.min_words) | repetitive,
         "depleted": 100 * F.col("removed_words") > rules.max_removed_percent * words,
     }
     return (
-        _with_measures(cleaned.select("row.*", *_CLEANING))
+        marked.withColumns(cleaning)
         .withColumns(verdict)
         .withColumn("kept", ~F.col("base_failed") & ~F.col("depleted"))
     )
 
 
-def _boilerplate(texts: DataFrame, rules: QualityRules) -> DataFrame:
-    """The hash of each ``line`` that its ``host`` repeats too often, and the host's row ``count``.
+def _lines(texts: DataFrame) -> DataFrame:
+    """A row per line that is not blank: its ``number``, its hash as ``line``, and its ``words``."""
+    others = [name for name in texts.columns if name != "text"]
+    normalised = F.regexp_replace(F.lower(F.array_join("words", " ")), "[0-9]+", "0")
+    return (
+        texts.select(*others, F.posexplode(F.split("text", "\n")).alias("number", "line"))
+        .where(F.col("line").rlike(_WORD))
+        .withColumn("words", _words(F.col("line")))
+        .withColumns({"line": F.xxhash64(normalised), "words": F.size("words")})
+    )
 
-    A host has at most its mean number of lines, divided by ``max_line_share``, of them.
-    """
+
+def _boilerplate(texts: DataFrame, rules: QualityRules) -> DataFrame:
+    """The hash of each ``line`` that its ``host`` repeats too often, and its ``count`` there."""
     different_texts = F.count_distinct("text_hash")
-    texts = texts.withColumn("text_hash", F.xxhash64("text"))
-    hosts = texts.groupBy("host").agg(different_texts.alias("all"), F.count("*").alias("count"))
+    texts = texts.select("host", "text", F.xxhash64("text").alias("text_hash"))
+    hosts = texts.groupBy("host").agg(different_texts.alias("all"))
     recurring = stage(
-        texts.select("host", "text_hash", F.explode(F.split("text", "\n")).alias("line"))
-        .where(F.col("line").rlike(_WORD))
-        .groupBy("host", _line_hash(F.col("line")).alias("line"))
-        .agg(different_texts.alias("texts"))
+        _lines(texts)
+        .groupBy("host", "line", "words")
+        .agg(different_texts.alias("texts"), F.count("*").alias("count"))
         .where(F.col("texts") > rules.max_line_documents)
     )
+    by_chance = F.least(rules.max_line_share * F.col("all"), F.lit(rules.max_short_line_documents))
     return (
         look_up(recurring, stage(hosts), ["host"], ["line"])
-        .where(F.col("texts") > rules.max_line_share * F.col("all"))
-        .select("host", "count", "line")
+        .where((F.col("words") > rules.short_line_words) | (F.col("texts") > by_chance))
+        .select("host", "line", "count")
     )
 
 
-def _line_hash(line: Column) -> Column:
-    return F.xxhash64(F.regexp_replace(F.lower(F.array_join(_words(line), " ")), "[0-9]+", "0"))
-
-
-def _cleaning(text: Column, unwanted: Column) -> Column:
-    """The fields of ``_CLEANING`` for one text. ``clean_text`` is null if it loses nothing."""
-
-    def clean(lines: Column) -> Column:
-        def joined(numbers: Column) -> Column:
-            return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
-
-        def outcome(removed: Column) -> Column:
-            rest = F.when(F.size(removed) > 0, joined(F.array_except(_places(lines), removed)))
-            fields = removed, F.size(_words(joined(removed))).cast("long"), rest
-            return F.struct(*[field.alias(name) for field, name in zip(fields, _CLEANING)])
-
-        hashes = F.transform(lines, _line_hash)
-        return let(let(hashes, lambda values: _places_of(unwanted, values)), outcome)
-
-    return let(F.split(text, "\n"), clean)
-
-
-def _places(values: Column) -> Column:
-    return F.sequence(F.lit(0), F.size(values) - 1)
-
-
-def _places_of(wanted: Column, hashes: Column) -> Column:
-    """Where ``hashes`` has one of ``wanted``. Those are put in bins, to keep long texts quick."""
+def _removals(found: DataFrame) -> DataFrame:
+    """The ``removed_lines`` and ``removed_words`` of each ``key``. Repeated rows count once."""
+    lines = F.sort_array(F.collect_set(F.struct("number", "words")))
+    words = F.aggregate("lines.words", F.lit(0).cast("long"), lambda total, more: total + more)
+    return (
+        found.groupBy("key")
+        .agg(lines.alias("lines"))
+        .select("key", F.col("lines.number").alias("removed_lines"), words.alias("removed_words"))
+    )
 
-    def binned(found: Column) -> Column:
-        count = F.floor(F.sqrt(F.size(found))) + 1
-        numbers = F.sequence(F.lit(0), count - 1)
-        return F.transform(numbers, lambda n: F.filter(found, lambda one: F.pmod(one, count) == n))
 
-    def search(bins: Column) -> Column:
-        def is_wanted(place: Column) -> Column:
-            own_bin = bins[F.pmod(hashes[place], F.size(bins)).cast("int")]
-            return F.array_contains(own_bin, hashes[place])
+def _text_without(numbers: Column) -> Column:
+    """The column ``text`` without the lines of these ``numbers``, or as it is if they are null."""
 
-        return F.filter(_places(hashes), is_wanted)
+    def rest(lines: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
+        return F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
 
-    return let(let(F.array_intersect(F.coalesce(wanted, F.array()), hashes), binned), search)
+    cleaned = let(F.split(text_or_empty(), "\n"), rest)
+    return F.when(numbers.isNotNull(), cleaned).otherwise(F.col("text"))
 
 
 def _words(text: Column) -> Column:
