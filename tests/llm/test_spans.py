@@ -128,6 +128,29 @@ def test_weak_parts_are_reported_only_beside_their_complement(spark):
     assert rows[f"{ACCESS_ID}\n\n{OPAQUE}"].secrets[0].credential is None
 
 
+def test_named_parts_are_linked_at_any_distance_within_their_scope(spark):
+    # Made-up settings.
+    gap = "\nretries=3" * 300 + "\n"
+    cases = {
+        f"user=alice{gap}pwd=x!7": [("account", "pwd=x"), ("passphrase", "pwd=x")],
+        f"secret_key={OPAQUE}{gap}{ACCESS_ID}": [("passphrase", "secre"), ("access", "secre")],
+        f"pwd=x!7{gap}debug=1{gap}user=alice{gap}pwd=y!8": [
+            ("passphrase", "pwd=x"),
+            ("account", "pwd=y"),
+            ("passphrase", "pwd=y"),
+        ],
+        f"db://example.org?pwd=x!7{gap}pwd=y!8": [("url", "pwd=y"), ("passphrase", "pwd=y")],
+        f"user=alice{gap}[other]\npwd=x!7": [],
+        f"user=alice{gap}host=db.example.org": [],
+        f"user=alice{gap}{OPAQUE}": [],
+    }
+    found = {
+        row.text: [(span.kind, row.text[span.credential :][:5]) for span in row.secrets]
+        for row in find_secrets(documents(spark, enumerate(cases))).collect()
+    }
+    assert found == cases
+
+
 @pytest.mark.parametrize("find", [find_personal_data, find_secrets])
 def test_an_empty_table_has_no_spans(spark, find):
     assert find(documents(spark, [])).collect() == []

@@ -2,8 +2,8 @@
 
 A credential has up to three parts: who (an access identifier), the proof (a secret) and where (an
 endpoint). Strong matches are reported on their own. A user name, a host or a random-looking string
-is harmless alone, and is reported only if an interval join finds its complement nearby in the same
-scope. Everything is DataFrame functions.
+is harmless alone, and is reported only with a complement in the same scope. An interval join finds
+those nearby, and window functions the nearest beyond. Everything is DataFrame functions.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -55,14 +55,22 @@ _COMPLEMENTS = {
     "opaque": _IDENTIFIERS + ("host",),
 }
 
+# Only its nearness ties a random-looking string to a credential. The others pair at any distance.
+_DISTANT_PAIRS = [
+    (kind, other) for kind, others in _COMPLEMENTS.items() if kind != "opaque" for other in others
+]
+
 
 def find_secrets(documents: DataFrame, reach: int = 200) -> DataFrame:
     """Add ``secrets``: all strong spans of each text, and the weak ones that have a complement.
 
     Two parts are linked if they lie in one scope, do not overlap, and have at most ``reach``
-    characters between them. A linked span's ``credential`` is the start of its secret, the first
-    if there are several; it is null for a strong span that stands alone. A weak match inside a
-    strong one is not reported again. A null or empty text has no spans.
+    characters between them. A part without such a link is linked to its nearest complement
+    anywhere in the scope, unless either is merely a random-looking string.
+
+    A linked span's ``credential`` is the start of its secret, the first if several are in reach;
+    it is null for a strong span that stands alone. A weak match inside a strong one is not
+    reported again. A null or empty text has no spans.
     """
     if reach < 1:
         raise ValueError("reach must be at least one character.")
@@ -73,8 +81,11 @@ def find_secrets(documents: DataFrame, reach: int = 200) -> DataFrame:
         .groupBy("key", "kind", "start")
         .agg(F.min("at").alias("credential"))
     )
-    reported = parts.join(linked, ["key", "kind", "start"], "left").where(
-        (F.col("rank") < len(STRONG)) | F.col("credential").isNotNull()
+    reported = (
+        _with_distant_link(parts)
+        .join(linked, ["key", "kind", "start"], "left")
+        .withColumn("credential", F.coalesce("credential", "distant"))
+        .where((F.col("rank") < len(STRONG)) | F.col("credential").isNotNull())
     )
     return with_spans(documents, "secrets", reported, "credential")
 
@@ -121,3 +132,36 @@ def _links(parts: DataFrame, reach: int) -> DataFrame:
         .where(F.concat_ws(" ", "secret.kind", "partner.kind").isin(pairings))
         .where(between.between(0, reach))
     )
+
+
+def _with_distant_link(parts: DataFrame) -> DataFrame:
+    """Add ``distant``: where the secret starts in the pair of a part and its nearest complement.
+
+    A scope's starts and ends are read in order, once in each direction. A part meets at its start
+    the last of each kind that has ended, and at its end the next to begin, so none that overlaps.
+    """
+    kind, start, end, opens = (F.col(name) for name in ("kind", "start", "end", "opens"))
+    position = F.when(opens, start).otherwise(end)
+    pairs = _DISTANT_PAIRS + [pair[::-1] for pair in _DISTANT_PAIRS]
+    completed_by = {one: [other for own, other in pairs if own == one] for one, _ in pairs}
+
+    def nearest(facing: Column, *order: Column) -> Column:
+        scope = Window.partitionBy("key", "scope").orderBy(*order)
+        passed = scope.rowsBetween(Window.unboundedPreceding, -1)
+        edge, links = F.struct(position.alias("position"), start), []
+        for one, others in completed_by.items():
+            met = F.last(F.when(facing & (kind == one), edge), ignorenulls=True).over(passed)
+            gap = F.abs(position - met["position"])
+            link = F.struct(gap.alias("gap"), met["start"].alias("at"))
+            links.append(F.when(kind.isin(others) & met.isNotNull(), link))
+        return F.least(*links)
+
+    before, after = nearest(~opens, position, opens), nearest(opens, position.desc(), opens.desc())
+    secret_start = F.when(kind.isin(*_COMPLEMENTS), start).otherwise(F.col("link.at"))
+    return (
+        parts.withColumn("opens", F.explode(F.array(F.lit(True), F.lit(False))))
+        .withColumn("link", F.when(opens, before).otherwise(after))
+        .groupBy(*parts.columns)
+        .agg(F.min("link").alias("link"))
+        .select(*parts.columns, F.when(F.col("link").isNotNull(), secret_start).alias("distant"))
+    )
