@@ -53,6 +53,26 @@ def test_a_reworded_question_counts_only_together_with_its_answer(spark):
     assert kinds == {50: ["paraphrase"], 51: [], 52: [], 53: ["copy"]}
 
 
+@pytest.mark.parametrize("others", [[], [(9, ITEMS[0])]])
+def test_short_items_match_word_for_word_unless_chance_explains_them(spark, caplog, others):
+    # Made-up items.
+    items = [(1, "quartz lynx fjord waltz"), (2, "zephyr quokka"), (3, "Zephyr quokka?")]
+    benchmark = spark.createDataFrame([*items, (4, "of the"), *others], "item_id long, text string")
+    rows = [planted(50, "Quartz, lynx\nfjord waltz!"), (51, "zephyr quokka"), planted(52, "of the")]
+    rows += [planted(53, "quartz lynx fjord and waltz"), planted(54, "quokka zephyr")]
+    rows += [(n, f"quokka {prose(n, 400)} zephyr") for n in range(60, 64)]
+    rows += [(n, prose(n, 400)) for n in range(100, 200)] + odd_rows(2000)
+    given = documents(spark, rows).coalesce(1).sortWithinPartitions("doc_id")
+
+    found = {
+        row.doc_id: [(leak.item_id, leak.kind) for leak in row.leaks]
+        for row in collected(find_leaks(given, benchmark), rows)
+        if row.contaminated
+    }
+    assert found == {50: [(1, "copy")], 51: [(2, "copy"), (3, "copy")]}
+    assert "1 short benchmark items" in caplog.text and "[4]" in caplog.text
+
+
 def test_exported_documents_are_flagged_just_where_a_plain_search_finds_an_item(spark, medium_data):
     def letters(name: str) -> list:
         bare = F.lower(F.regexp_replace("text", r"[^\p{L}]", ""))

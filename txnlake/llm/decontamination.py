@@ -2,9 +2,11 @@
 
 Every passage of every document is placed in a latent space (:mod:`txnlake.llm.latent`) and compared
 by cosine with the benchmark's passages. Around each hit, the longest common subsequence with the
-item and the presence of its answer decide. Texts are tokenised once and never shuffled.
+item and the presence of its answer decide. Items too short for that are searched for word for word.
+Texts are tokenised once and never shuffled.
 """
 
+import logging
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -32,6 +34,8 @@ from txnlake.scaling.sequences import running_sums
 from txnlake.sources.layer import no_rows
 from txnlake.sources.workspace import stage
 
+log = logging.getLogger(__name__)
+
 _PUNCTUATION_AS_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _SCORED_AT_ONCE = 2**18
 _LEAK_FIELDS = "kind string, subsequence double, cosine double"
@@ -45,7 +49,10 @@ class LeakRules:
     is a ``copy`` if the common subsequence reaches ``copy_share``; an ``excerpt`` if
     ``excerpt_words`` in a row are equal; and a ``paraphrase`` if ``answer_share`` of the answer is
     there and the mean of the subsequence and the unordered overlap reaches ``paraphrase_share``.
-    Items of fewer than ``min_item_words`` cannot be told from chance and match nothing.
+
+    An item of fewer than ``min_item_words`` is a ``copy`` only word for word. Its words must be so
+    rare that chance would line them up at most ``max_chance_copies`` times in the corpus, or in
+    ``chance_words`` words of a larger one. A warning counts the items that are too common for that.
 
     The benchmark is searched for in blocks of ``block_chars``, which bounds all that is broadcast.
     """
@@ -58,6 +65,8 @@ class LeakRules:
     answer_share: float = 0.6
     min_item_words: int = 5
     block_chars: int = 1_000_000
+    max_chance_copies: float = 0.01
+    chance_words: int = 1_000_000
 
 
 def find_leaks(
@@ -143,11 +152,19 @@ def _search(texts: DataFrame, items: _Items, rules: LeakRules, outputs: str) ->
 
     corpus = stage(map_slices(texts, tokenise, f"{declared(texts, 'key')}, terms binary"))
     space = fit_latent_space(corpus, items.passages, items.n_terms, rules.rank)
+    short = _ShortItems(items, space, rules)
+    if short.too_common:
+        log.warning(
+            "%d short benchmark items cannot be told from chance and match nothing, such as %s.",
+            len(short.too_common),
+            items.ids.take(short.too_common[:10]).to_pylist(),
+        )
 
     def match(batches: Batches) -> Iterator[pa.RecordBatch]:
         matcher = _Matcher(items, space, rules)
         for batch in batches:
-            leaks = matcher.leaks(*unpack(batch["terms"], term_type(items.n_terms)))
+            terms, counts = unpack(batch["terms"], term_type(items.n_terms))
+            leaks = matcher.leaks(terms, counts) | short.leaks(terms, counts)
             if leaks:
                 rows, numbers = map(pa.array, zip(*leaks))
                 columns = [batch["key"].take(rows), items.ids.take(numbers)]
@@ -157,6 +174,44 @@ def _search(texts: DataFrame, items: _Items, rules: LeakRules, outputs: str) ->
     return map_slices(corpus, match, outputs, by="terms")
 
 
+class _ShortItems:
+    """Finds exact copies of the items that have too few words for the latent search."""
+
+    def __init__(self, items: _Items, space: LatentSpace, rules: LeakRules) -> None:
+        self.too_common: list[int] = []
+        self._numbers: dict[tuple, list[int]] = {}
+        # For each length of item, which terms occur at each of its places.
+        self._fitting: dict[int, np.ndarray] = {}
+        words = min(space.strides * STRIDE, rules.chance_words)
+        for number, terms in enumerate(items.terms):
+            if len(terms) >= rules.min_item_words:
+                continue
+            # The IDF is by stride, and a term could stand at any place in one.
+            chance = np.exp(-space.idf[terms].sum(dtype=float)) / STRIDE ** len(terms)
+            if words * chance > rules.max_chance_copies:
+                self.too_common.append(number)
+                continue
+            self._numbers.setdefault(tuple(terms.tolist()), []).append(number)
+            if len(terms) not in self._fitting:
+                self._fitting[len(terms)] = np.zeros((len(terms), items.n_terms), bool)
+            self._fitting[len(terms)][np.arange(len(terms)), terms] = True
+
+    def leaks(self, terms: np.ndarray, counts: np.ndarray) -> dict[tuple[int, int], tuple]:
+        """The kind, subsequence and cosine of each copy, by the numbers of its text and item."""
+        leaks, bounds = {}, offsets(counts)
+        for length, fitting in self._fitting.items():
+            starts = np.arange(len(terms) - length + 1)
+            for place, fits in enumerate(fitting):
+                starts = starts[fits[terms[starts + place]]]
+            rows = np.searchsorted(bounds, starts, side="right") - 1
+            in_one_text = starts + length <= bounds[rows + 1]
+            runs = terms[starts[in_one_text, None] + np.arange(length)]
+            for row, run in zip(rows[in_one_text].tolist(), runs.tolist()):
+                for number in self._numbers.get(tuple(run), ()):
+                    leaks[row, number] = ("copy", 1.0, 1.0)
+        return leaks
+
+
 class _Matcher:
     """Finds and checks the candidates among the passages that one task reads."""
 

@@ -89,11 +89,15 @@ class Passages:
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """Each term's ``idf``, and the leading singular ``values`` and right ``vectors`` of A · IDF."""
+    """Each term's ``idf``, and the leading singular ``values`` and right ``vectors`` of A · IDF.
+
+    ``strides`` is the number of strides in which the terms were counted.
+    """
 
     idf: np.ndarray
     values: np.ndarray
     vectors: np.ndarray
+    strides: int
 
     def embed(self, passages: Passages) -> np.ndarray:
         """The latent vector of each passage.
@@ -131,7 +135,8 @@ def fit_latent_space(
     squares, rotation = np.linalg.eigh(basis.T @ image)
     leading = np.argsort(-squares)[:rank]
     vectors = (basis @ rotation[:, leading]).astype(np.float32, order="C")
-    return LatentSpace(idf, np.sqrt(np.maximum(squares[leading], 0)), vectors)
+    values = np.sqrt(np.maximum(squares[leading], 0))
+    return LatentSpace(idf, values, vectors, int(frequencies[NO_TERM]))
 
 
 def _summed(
