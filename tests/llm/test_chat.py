@@ -72,6 +72,16 @@ def test_ties_repeats_and_unnumbered_turns_have_a_fixed_order(spark):
     assert row.text == "".join(f"<turn>user\n{text}</turn>\n" for text in "aabz")
 
 
+def test_tied_turns_go_by_their_whole_text(spark):
+    # Made-up answers that differ only at their ends.
+    texts = [f"{'the same opening ' * 20}{ending}" for ending in "abcdefgh"]
+    turns = spark.createDataFrame([(1, 0, "assistant", text) for text in texts[::-1]], TURNS)
+    segments = format_conversations(turns).first().segments
+    assert [segment.text for segment in segments if segment.loss] == texts
+    one_by_one = format_turns(turns).orderBy("place").collect()
+    assert [segment for row in one_by_one for segment in row.segments] == segments
+
+
 def test_a_conversation_that_spans_several_tasks_is_checked_across_their_borders(spark):
     role = F.when((F.col("id") % 2 == 0) | (F.col("id") == 300_001), "user").otherwise("assistant")
     turns = spark.range(400_000).select(F.lit(1), "id", role, F.lit("hi"))

@@ -107,7 +107,7 @@ def format_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
         "place",
         _state_after(template, role).alias("state"),
         _problem(template, F.col("previous.place.role"), role).alias("problem"),
-        _segments(template, role, F.col("text")).alias("segments"),
+        _segments(template, role, F.col("place.text")).alias("segments"),
     )
 
 
@@ -124,12 +124,12 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
     unfinished = F.when(
         ~last_state.isin(*template.accepting), F.concat(F.lit("ends in state "), last_state)
     )
-    segments = F.transform("turns", lambda one: _segments(template, one.place.role, one.text))
+    segments = F.transform("turns", lambda one: _segments(template, one.role, one.text))
     return (
         _placed(turns)
         .groupBy("chat.conv_id")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "text"))).alias("turns"))
-        .withColumns({"roles": F.col("turns.place.role"), "segments": F.flatten(segments)})
+        .agg(F.sort_array(F.collect_list("place")).alias("turns"))
+        .withColumns({"roles": F.col("turns.role"), "segments": F.flatten(segments)})
         .withColumn("problem", F.coalesce(F.get(F.array_compact(faults), 0), unfinished))
         .select(
             "conv_id",
@@ -147,10 +147,9 @@ def _placed(turns: DataFrame) -> DataFrame:
         F.isnull("turn").alias("unnumbered"),
         F.col("turn"),
         role.alias("role"),
-        F.left(text, F.lit(32)).alias("lead"),
-        F.xxhash64(text).alias("text_hash"),
+        text.alias("text"),
     )
-    return turns.select(F.struct("conv_id").alias("chat"), place.alias("place"), text.alias("text"))
+    return turns.select(F.struct("conv_id").alias("chat"), place.alias("place"))
 
 
 def _state_after(template: ChatTemplate, role: Column) -> Column:
