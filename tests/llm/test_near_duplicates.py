@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import collected, documents, edited, odd_rows, prose
-from txnlake.llm.near_duplicates import Similarity, mark_near_duplicates
+from tests.measuring import shuffled
+from txnlake.llm.near_duplicates import Similarity, drop_near_duplicates, mark_near_duplicates
 from txnlake.llm.set_bounds import sifted
 from txnlake.llm.set_links import confirmed_links
 from txnlake.llm.superminhash import signatures
+from txnlake.sources.workspace import stage
 
 
 def shingles(text: str | None, width: int) -> set:
@@ -67,6 +69,15 @@ def test_copies_that_resemble_only_their_original_are_all_joined_by_the_pivots(s
     assert against_pivots < Similarity.bands * len(rows) and against_whole_buckets == 0
 
 
+def test_dropping_a_few_copies_shuffles_no_other_text(spark):
+    originals = [(n, prose(n, 300)) for n in range(200)] + [(None, prose(200, 300)), (201, None)]
+    copies = [(300, edited(originals[0][1], 0, 1)), originals[1], *originals[-2:]]
+    left, found = drop_near_duplicates(stage(documents(spark, originals + copies))), []
+    _, moved = shuffled(spark, lambda: found.extend(left.collect()))
+    assert sorted(repr((row.doc_id, row.text)) for row in found) == sorted(map(repr, originals))
+    assert moved < sum(len(text or "") for _, text in originals) / 10
+
+
 def templated(number: int, own_words: int) -> str:
     return " ".join([prose(9, 84), *(f"w{number}x{place}" for place in range(own_words))])
 

@@ -1,6 +1,9 @@
 """What Spark counted while it ran a plan."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def rows_per_step(ran: DataFrame) -> list[tuple[str, int]]:
@@ -12,3 +15,21 @@ def rows_per_step(ran: DataFrame) -> list[tuple[str, int]]:
         return own + [entry for n in range(inputs.size()) for entry in below(inputs.apply(n))]
 
     return below(ran._jdf.queryExecution().executedPlan())
+
+
+def shuffled(spark: SparkSession, action: Callable[[], object]) -> tuple[int, int]:
+    """The rows and the bytes that all jobs of ``action`` write to shuffles."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, counters = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    # Spark soon forgets the stages that it skipped.
+    numbers = filter(tracker.getStageInfo, {number for job in jobs for number in job.stageIds})
+    stages = list(map(counters.lastStageAttempt, numbers))
+    rows = sum(stage.shuffleWriteRecords() for stage in stages)
+    return rows, sum(stage.shuffleWriteBytes() for stage in stages)

@@ -9,25 +9,48 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
+from txnlake.session import fill_in
+
 Batches = Iterable[pa.RecordBatch]
 
 # Working arrays are tens of times the size of their texts, so tasks take this much at a time.
 _SLICE_BYTES = 2**21
 _CACHED_ROWS = 128
 
+# For work that keeps a table row or a Python object for every word.
+SMALL_SLICE_BYTES = 2**18
+
+# Spark would send up to 64 MB at once. A batch lies several times outside the executor's heap and
+# again in its Python worker, where no spilling or garbage collection makes room.
+_TRANSFER = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_SLICE_BYTES)}
+
 
 def map_slices(
-    rows: DataFrame, transform: Callable[[Batches], Batches], outputs: str, by: str = "text"
+    rows: DataFrame,
+    transform: Callable[[Batches], Batches],
+    outputs: str,
+    by: str = "text",
+    size: int = _SLICE_BYTES,
 ) -> DataFrame:
-    """``mapInArrow`` over batches that hold about 2 MB of the column ``by``, or one longer row."""
+    """``mapInArrow`` over batches that hold ``size`` bytes of the column ``by``, plus one row.
+
+    Unless the session has chosen a size for Arrow batches, it is set to 2 MB. The setting stays,
+    because Spark reads it only when the result is computed.
+    """
 
     def slices(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            filled = np.cumsum(byte_lengths(batch[by])) // _SLICE_BYTES
+            filled = offsets(byte_lengths(batch[by]))[:-1] // size
             cuts = [0, *np.flatnonzero(np.diff(filled)) + 1, len(batch)]
             yield from (batch.slice(start, end - start) for start, end in zip(cuts, cuts[1:]))
 
-    return rows.mapInArrow(lambda batches: transform(slices(batches)), outputs)
+    def run(batches: Batches) -> Iterator[pa.RecordBatch]:
+        yield from transform(slices(batches))
+        # The worker outlives its task, and would hold on to its peak through all later stages.
+        pa.default_memory_pool().release_unused()
+
+    fill_in(rows.sparkSession, _TRANSFER)
+    return rows.mapInArrow(run, outputs)
 
 
 def declared(rows: DataFrame, name: str) -> str:

@@ -21,7 +21,15 @@ from pyspark.sql import functions as F
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
-from txnlake.llm.batches import Batches, declared, map_slices, offsets, pack, unpack
+from txnlake.llm.batches import (
+    SMALL_SLICE_BYTES,
+    Batches,
+    declared,
+    map_slices,
+    offsets,
+    pack,
+    unpack,
+)
 from txnlake.llm.rows import text_or_empty
 
 # Cuts a text into the pre-tokens that are encoded one by one.
@@ -141,7 +149,8 @@ def _with_columns(
 
     packed = rows.select(F.struct("*").dropFields(*outputs).alias("row"), source.alias("source"))
     schema = ", ".join([declared(packed, "row"), *map(" ".join, outputs.items())])
-    return map_slices(packed, convert, schema, by="source").select("row.*", *outputs)
+    converted = map_slices(packed, convert, schema, by="source", size=SMALL_SLICE_BYTES)
+    return converted.select("row.*", *outputs)
 
 
 class _Codec:

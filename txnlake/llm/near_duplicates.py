@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnlake.llm.batches import Batches, declared, map_slices, pack
+from txnlake.llm.batches import SMALL_SLICE_BYTES, Batches, declared, map_slices, pack
 from txnlake.llm.rows import attach, document_key, look_up, text_or_empty
 from txnlake.llm.set_links import confirmed_links
 from txnlake.llm.superminhash import band_keys, shingle_sets, signatures
@@ -59,15 +59,23 @@ def mark_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each class, with the columns of ``documents``: that with the smallest id."""
-    leaders = _classes(documents, similarity).where("key = leader").select("key")
+    """One row of each class, with the columns of ``documents``: that with the smallest id.
+
+    The texts meet only the keys that lose a row, and only those of repeated rows are ranked.
+    """
+    classes = _classes(documents, similarity).withColumn("leads", F.expr("key = leader"))
+    losing = stage(classes.where("NOT leads OR copies > 1").select("key", "leads"))
     keyed = documents.select(document_key().alias("key"), F.struct("*").alias("row"))
-    once = first_per_key(keyed, ["key"], [F.xxhash64(F.col("row").cast("string"))])
-    return once.join(leaders, "key").select("row.*")
+    marked = attach(keyed, F.col("key"), losing, losing.count())
+    kept = marked.where("leads IS NULL")
+    if not losing.where("leads").isEmpty():
+        any_order = [F.xxhash64(F.col("row").cast("string"))]
+        kept = kept.unionByName(first_per_key(marked.where("leads"), ["key"], any_order))
+    return kept.select("row.*")
 
 
 def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each document ``key``, its ``n_shingles`` and the key of its class's ``leader``."""
+    """For each document ``key``, its ``copies``, ``n_shingles`` and its ``leader``'s key."""
     texts = documents.select(document_key().alias("key"), text_or_empty().alias("text"))
     smallest_id = [F.col("key.doc_id").asc_nulls_last(), "key.text_hash"]
     sketches = stage(_sketches(texts, similarity))
@@ -88,8 +96,8 @@ def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
     )
     return (
         look_up(sketches, by_digest, ["digest"], ["key"], "left")
-        .select("key", "n_shingles", F.coalesce("leader", "key").alias("leader"))
-        .distinct()
+        .groupBy("key", "n_shingles", F.coalesce("leader", "key").alias("leader"))
+        .agg(F.count("*").alias("copies"))
     )
 
 
@@ -162,7 +170,7 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
             )
 
     outputs = f"{declared(texts, 'key')}, n_shingles long, digest binary, buckets array<long>"
-    return map_slices(texts, sketch, outputs)
+    return map_slices(texts, sketch, outputs, size=SMALL_SLICE_BYTES)
 
 
 def _full_sets(texts: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:

@@ -42,7 +42,7 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     builder = builder.config(map={**_LAUNCH_DEFAULTS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    _fill_in(spark, _SQL_DEFAULTS | local_defaults(spark))
+    fill_in(spark, _SQL_DEFAULTS | local_defaults(spark))
     return spark
 
 
@@ -58,7 +58,7 @@ def local_defaults(spark: SparkSession) -> dict[str, str]:
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply those of ``settings`` that the session leaves open, for the length of a short block."""
     with _borrowing_settings:
-        applied = _fill_in(spark, settings)
+        applied = fill_in(spark, settings)
         try:
             yield
         finally:
@@ -66,7 +66,8 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
 
 
-def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+def fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of ``settings`` that the session leaves open, and return their keys."""
     open_keys = [key for key in settings if spark.conf.get(key, None) is None]
     for key in open_keys:
         spark.conf.set(key, settings[key])
