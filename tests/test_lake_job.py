@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import NOON, at, column, message_frame, numbered, payload, tuples
 from tests.comparison import assert_same_frames, assert_same_table
+from tests.measuring import shuffled
 from tests.odd_tables import odd_messages
 from txnlake.jobs.inventory import row_totals
 from txnlake.jobs.reporting import run_reports
@@ -23,6 +24,7 @@ from txnlake.operators.refine import to_silver
 from txnlake.operators.reports import REPORTS
 from txnlake.plans.replay import CLOCK, catch_up
 from txnlake.sources.lake import Lake
+from txnlake.sources.landing import Landing
 from txnlake.sources.layer import Layer
 from txnlake.sources.topics import FolderTopic, Start
 from txnlake.streaming.gold_tables import CumulativeSnapshot, FinalWindows
@@ -127,6 +129,66 @@ def test_a_failure_between_writes_leaves_no_trace(topic, send, lake, assert_comp
     assert_complete(lake)
 
 
+def failing_after(lake: Lake, last_written: str) -> LakeWriter:
+    def fail(layer: str) -> None:
+        if layer == last_written:
+            raise OSError("Storage is gone.")
+
+    return LakeWriter(lake, on_written=fail)
+
+
+@pytest.mark.parametrize("file_rows", [1, 5_000])
+def test_a_retry_shuffles_no_message_again(spark, lake, monkeypatch, file_rows):
+    monkeypatch.setattr("txnlake.streaming.delivery._FILE_ROWS", file_rows)
+    monkeypatch.setattr("txnlake.streaming.lake_writer.spread", lambda messages: messages)
+    values = [*map(payload, range(1, 2001)), payload(2001, at(days=-2)), "junk"]
+    envelopes = decode_envelope(message_frame(spark, numbered(values)), CLOCK)
+    with pytest.raises(OSError, match="Storage is gone"):
+        failing_after(lake, "silver_table").write(envelopes, "first")
+    rows, _ = shuffled(spark, lambda: LakeWriter(lake).write(envelopes, "first"))
+    assert 0 < rows < len(values) / 10
+    assert row_totals(lake) == {"bronze": 2002, "quarantine": 1, "silver": 2000, "gold": 1}
+    assert lake.silver_table.read().count() == 2000
+    assert column(lake.gold_table.read(), "transaction_count") == [2000]
+
+
+@pytest.mark.parametrize("torn", ["bronze", "silver_table", "gold"])
+def test_a_retry_completes_a_write_that_broke_off(spark, lake, assert_complete, monkeypatch, torn):
+    envelopes, append = decode_envelope(message_frame(spark, MESSAGES), CLOCK), Layer.append
+
+    def break_off(layer: Layer, rows, **options) -> None:
+        if layer.path == lake.layers()[torn].path:
+            append(layer, rows.limit(5), **options)
+            raise OSError("Storage is gone.")
+        append(layer, rows, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="Storage is gone"):
+        patch.setattr(Layer, "append", break_off)
+        LakeWriter(lake).write(envelopes, "first")
+    LakeWriter(lake).write(envelopes, "first")
+    assert_complete(lake)
+
+
+def test_a_retry_moves_no_date_into_bronze_twice(spark, lake, monkeypatch):
+    monkeypatch.setattr("txnlake.streaming.delivery._FILE_ROWS", 1)
+    later = numbered([payload(n, at(days=1)) for n in range(200)], 200, kafka_ingest_ts=at(days=1))
+    messages = numbered([payload(n) for n in range(200)]) + later
+    envelopes, move = decode_envelope(message_frame(spark, messages), CLOCK), Landing.move
+
+    def break_off(landing: Landing, dates: list[str]) -> None:
+        first, _ = dates
+        move(landing, [first])
+        raise OSError("Storage is gone.")
+
+    writer = LakeWriter(lake, layers=["bronze"])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="Storage is gone"):
+        patch.setattr(Landing, "move", break_off)
+        writer.write(envelopes, "first")
+    assert lake.bronze.read().count() == 200
+    writer.write(envelopes, "first")
+    assert column(lake.bronze.read(), "kafka_offset") == list(range(400))
+
+
 def test_catching_up_on_split_batches_rewrites_a_date_once(
     topic, send, lake, assert_complete, monkeypatch
 ):

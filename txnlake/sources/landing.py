@@ -29,10 +29,13 @@ class Landing:
         rows = self.spark.read.schema(self.bronze.schema).parquet(self.folder)
         return rows.withColumn("filed_under", F.col("event_date").cast("string"))
 
+    def rest(self, rows: DataFrame, bulk_dates: Collection[str]) -> DataFrame:
+        """Those ``rows`` from here that lie outside the files of ``bulk_dates``."""
+        return rows.where(~F.coalesce(F.col("filed_under").isin(list(bulk_dates)), F.lit(False)))
+
     def copy_rest(self, rows: DataFrame, bulk_dates: Collection[str]) -> None:
         """Gather those ``rows`` from here into new files of Bronze whose own will not be moved."""
-        moves = F.coalesce(F.col("filed_under").isin(list(bulk_dates)), F.lit(False))
-        self.bronze.append(rows.where(~moves))
+        self.bronze.append(self.rest(rows, bulk_dates))
 
     def move(self, bulk_dates: Collection[str]) -> None:
         """Move the files of ``bulk_dates`` into Bronze. This landing cannot be read afterwards."""

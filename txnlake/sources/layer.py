@@ -77,13 +77,13 @@ class Layer:
     def append(self, rows: DataFrame, in_place: Collection[str] = ()) -> None:
         """Add ``rows``. Those of the partitions named ``in_place`` are not shuffled first."""
         self._writer(rows, in_place).mode("append").save(self.path)
-        self._update_catalog()
+        self.update_catalog()
 
     def overwrite(self, rows: DataFrame, in_place: Collection[str] = ()) -> None:
         """Make ``rows`` the layer's whole content."""
         writer = self._writer(rows, in_place).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").save(self.path)
-        self._update_catalog()
+        self.update_catalog()
 
     def clear(self) -> None:
         """Leave the layer without rows, if it exists."""
@@ -102,7 +102,7 @@ class Layer:
         writer.mode("overwrite").save(self.path)
         for value in emptied:
             self._write_empty_partition(value)
-        self._update_catalog()
+        self.update_catalog()
 
     def merge(self, remove: DataFrame, add: DataFrame, keys: Sequence[str]) -> None:
         """Take out the rows that match ``remove`` in ``keys`` and partition, and put in ``add``.
@@ -128,6 +128,16 @@ class Layer:
             if new := StructType([column for column in self.schema if column.name not in known]):
                 self.spark.sql(f"ALTER TABLE {self.table_name} ADD COLUMNS ({new.toDDL()})")
 
+    def update_catalog(self) -> None:
+        """Tell the catalog of the table, if the layer has one, and of all its partitions."""
+        if not self.table_name:
+            return
+        table = (self.spark, self.table_name, self.path, self.format)
+        if self.format in _FILE_FORMATS:
+            catalog.register_files(*table, self.schema, self.partition_by)
+        else:
+            catalog.register_logged(*table)
+
     def _partition(self) -> Column:
         return F.col(self.partition_by).cast("string")
 
@@ -159,12 +169,3 @@ class Layer:
         else:
             writer = self._writer(empty).option("replaceWhere", f"{self.partition_by} = '{value}'")
             writer.mode("overwrite").save(self.path)
-
-    def _update_catalog(self) -> None:
-        if not self.table_name:
-            return
-        table = (self.spark, self.table_name, self.path, self.format)
-        if self.format in _FILE_FORMATS:
-            catalog.register_files(*table, self.schema, self.partition_by)
-        else:
-            catalog.register_logged(*table)

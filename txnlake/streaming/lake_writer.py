@@ -6,7 +6,8 @@ writer therefore moves the lake's marks on. They tell three cases apart:
 * The delivery's batches are new, and its rows are simply appended. This is the usual case, and
   it reads nothing from the lake.
 * It is the last delivery again, after a failure. The layers that it finished are passed over, and
-  the others get the rows that they lack.
+  the others get the rows that they lack. Checksums tell whether a write took place, so rows are
+  matched one by one only where it broke off halfway.
 * It brings the rest of some batches. Those are derived again from all their messages, and each
   layer is brought in line with the result.
 """
@@ -18,7 +19,7 @@ from datetime import timedelta
 from functools import partial
 from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlake import schemas
@@ -88,7 +89,7 @@ class LakeWriter:
             marks = marks.owing(delivery) if defer else marks
             marks.save(self.lake)
             if is_retry:
-                return writer._finish(checked, delivery, marks)
+                return writer._finish(checked, landing, delivery, marks)
             if not before.are_behind(delivery):
                 return writer._revisit(checked, delivery, marks, history)
             return writer._fill_new(checked, landing, delivery, marks)
@@ -160,10 +161,19 @@ class LakeWriter:
         note("bronze")
         return filled
 
-    def _finish(self, checked: DataFrame, delivery: Delivery, marks: Marks) -> Delivery:
-        rest = replace(self, layers=set(self.layers) - set(marks.stored))
-        delivery = rest._fill(checked, delivery, marks, partial(_align, checked, delivery))
-        return replace(delivery, revisited=True)
+    def _finish(
+        self, checked: DataFrame, landing: Landing | None, delivery: Delivery, marks: Marks
+    ) -> Delivery:
+        """Store what a failed attempt left undone. Silver is read back if it finished a copy."""
+        copy = next((name for name in ("silver", "silver_table") if name in marks.stored), None)
+        silver = _written(self.lake.layers()[copy], delivery) if copy else None
+        others = replace(self, layers=set(self.layers) - {"bronze", *marks.stored})
+        complete = partial(_complete, checked, delivery)
+        filled = others._fill(checked, delivery, marks, complete, silver)
+        if self._kept("bronze") and "bronze" not in marks.stored:
+            _complete_bronze(checked, delivery, landing)
+            self.on_written("bronze")
+        return replace(filled, revisited=True)
 
     def _revisit(
         self,
@@ -189,11 +199,18 @@ class LakeWriter:
         rows = self._derive(whole_batches, whole, marks, partial(_align, whole_batches, whole))
         return replace(whole, revisited=True, silver_rows=rows)
 
-    def _fill(self, checked: DataFrame, delivery: Delivery, marks: Marks, store: Store) -> Delivery:
+    def _fill(
+        self,
+        checked: DataFrame,
+        delivery: Delivery,
+        marks: Marks,
+        store: Store,
+        silver: DataFrame | None = None,
+    ) -> Delivery:
         _, silver_rows = run_together(
             self.lake.spark,
             lambda: self._land(checked, delivery, store),
-            lambda: self._derive(checked, delivery, marks, store),
+            lambda: self._derive(checked, delivery, marks, store, silver),
         )
         return replace(delivery, silver_rows=silver_rows)
 
@@ -203,19 +220,27 @@ class LakeWriter:
         self._store(store, bronze=checked, **rejects)
 
     def _derive(
-        self, checked: DataFrame, delivery: Delivery, marks: Marks, store: Store
+        self,
+        checked: DataFrame,
+        delivery: Delivery,
+        marks: Marks,
+        store: Store,
+        silver: DataFrame | None = None,
     ) -> int | None:
         """Silver, and after it Gold and the snapshot. These need whole batches.
 
-        Returns the number of Silver rows, where counting them takes no further pass.
+        ``silver`` has their Silver rows, if those are stored already. Returns the number of Silver
+        rows, where they need not be derived again to count them.
         """
         derived = self._kept(*_DERIVED_LAYERS)
         if not derived:
             return None
         if delivery.last_valid_batch is None:
             return 0
-        valid = valid_events(self._without_text(checked))
-        silver = derive_silver(self.lake, valid, self.rules, delivery.batch_bound)
+        is_stored = silver is not None
+        if not is_stored:
+            valid = valid_events(self._without_text(checked))
+            silver = derive_silver(self.lake, valid, self.rules, delivery.batch_bound)
 
         def write_gold() -> None:
             if copies := self._kept("gold", "gold_table"):
@@ -228,9 +253,9 @@ class LakeWriter:
                 self._store(Layer.overwrite, snapshot=batch_totals(newest))
 
         def count() -> int | None:
-            return silver.count() if silver.is_cached else None
+            return silver.count() if is_stored or silver.is_cached else None
 
-        with _shared(silver, derived):
+        with nullcontext() if is_stored else _shared(silver, derived):
             self._store(store, silver=silver, silver_table=silver)
             return run_together(self.lake.spark, count, write_gold, write_snapshot)[0]
 
@@ -267,22 +292,68 @@ def _same_batches(rows: DataFrame, checked: DataFrame, delivery: Delivery) -> Da
     return join_hot(near, batches, ["batch_id"], "left_semi")
 
 
+def _written(layer: Layer, delivery: Delivery) -> DataFrame:
+    """What ``layer`` holds of the latest delivery, whose batches must all have been new."""
+    rows = _nearby(layer, delivery)
+    return rows.where(F.col("batch_id").between(delivery.first_batch, delivery.last_batch))
+
+
+def _nearby(layer: Layer, delivery: Delivery) -> DataFrame:
+    return layer.read_partitions(delivery.dates) if layer.partition_by else layer.read()
+
+
+def _complete(checked: DataFrame, delivery: Delivery, layer: Layer, wanted: DataFrame) -> None:
+    """Store ``wanted`` in a layer to which a failed attempt wrote none, all or some of it."""
+    written = _written(layer, delivery)
+    if written.isEmpty():
+        layer.append(wanted, in_place=delivery.bulk_dates)
+    elif _are_alike(layer, written, wanted):
+        # The failure may have come after the files and before the catalog.
+        layer.update_catalog()
+    else:
+        _align(checked, delivery, layer, wanted)
+
+
+def _complete_bronze(checked: DataFrame, delivery: Delivery, landing: Landing) -> None:
+    """Let Bronze take over the landed files, unless a failed attempt has begun to move its own."""
+    bronze, bulk_dates = landing.bronze, delivery.bulk_dates
+    written = _written(bronze, delivery)
+    if written.isEmpty():
+        landing.copy_rest(checked, bulk_dates)
+    elif not _are_alike(bronze, written, landing.rest(checked, bulk_dates)):
+        _complete(checked, delivery, bronze, checked)
+        return
+    landing.move(bulk_dates)
+
+
+def _are_alike(layer: Layer, stored: DataFrame, wanted: DataFrame) -> bool:
+    """Compare by count and checksum, for which each task sends a single row."""
+    compared = _compared(layer)
+    checksum = F.sum(F.xxhash64(*compared.values()).cast("decimal(38, 0)"))
+    first, second = (rows.agg(F.count("*"), checksum).first() for rows in (stored, wanted))
+    return first == second
+
+
+def _compared(layer: Layer) -> dict[str, Column]:
+    """The values in which a stored row must agree with a wanted one to count as the same."""
+    if layer.schema != schemas.GOLD:
+        return {name: F.col(name) for name in schemas.POSITION}
+    exact = {name: F.col(name) for name in (*schemas.GOLD_CELL, "transaction_count")}
+    # A sum can differ in its last bits from one attempt to the next.
+    return exact | {"revenue": F.round("total_revenue", 6)}
+
+
 def _align(checked: DataFrame, delivery: Delivery, layer: Layer, wanted: DataFrame) -> None:
     """Store ``wanted`` in a layer that may hold some rows of the same batches already."""
     if not layer.exists():
         layer.append(wanted, in_place=delivery.bulk_dates)
         return
-    nearby = layer.read_partitions(delivery.dates) if layer.partition_by else layer.read()
-    stored = _same_batches(nearby, checked, delivery)
-    keys = compared = schemas.POSITION
+    stored = _same_batches(_nearby(layer, delivery), checked, delivery)
+    keys = schemas.GOLD_CELL if layer.schema == schemas.GOLD else schemas.POSITION
     if layer.schema in (schemas.BRONZE, schemas.QUARANTINE):
         layer.append(without_keys_in(wanted, stored, keys))
         return
-    if layer.schema == schemas.GOLD:
-        # A sum can differ in its last bits from one attempt to the next.
-        revenue = F.round("total_revenue", 6)
-        stored, wanted = (rows.withColumn("revenue", revenue) for rows in (stored, wanted))
-        keys = schemas.GOLD_CELL
-        compared = (*keys, "transaction_count", "revenue")
+    stored, wanted = (rows.withColumns(_compared(layer)) for rows in (stored, wanted))
+    compared = list(_compared(layer))
     outdated = without_keys_in(stored, wanted, compared)
     layer.merge(remove=outdated, add=without_keys_in(wanted, stored, compared), keys=keys)
