@@ -19,6 +19,17 @@ def rows_per_step(ran: DataFrame) -> list[tuple[str, int]]:
 
 def shuffled(spark: SparkSession, action: Callable[[], object]) -> tuple[int, int]:
     """The rows and the bytes that all jobs of ``action`` write to shuffles."""
+    stages = _stages(spark, action)
+    rows = sum(stage.shuffleWriteRecords() for stage in stages)
+    return rows, sum(stage.shuffleWriteBytes() for stage in stages)
+
+
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The rows that all jobs of ``action`` read from files. A cached batch counts as one."""
+    return sum(stage.inputRecords() for stage in _stages(spark, action))
+
+
+def _stages(spark: SparkSession, action: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -30,6 +41,4 @@ def shuffled(spark: SparkSession, action: Callable[[], object]) -> tuple[int, in
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     # Spark soon forgets the stages that it skipped.
     numbers = filter(tracker.getStageInfo, {number for job in jobs for number in job.stageIds})
-    stages = list(map(counters.lastStageAttempt, numbers))
-    rows = sum(stage.shuffleWriteRecords() for stage in stages)
-    return rows, sum(stage.shuffleWriteBytes() for stage in stages)
+    return list(map(counters.lastStageAttempt, numbers))

@@ -4,11 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.scaling.frames import stack
+from txnlake.session import default_settings
 from txnlake.sources.lake import Lake
 from txnlake.sources.layer import Layer
 
 MAIN_LAYERS = ("bronze", "quarantine", "silver", "gold")
 
+# Only Spark's second Parquet reader can answer a count from the files' footers.
+_COUNT_FROM_FOOTERS = {
+    "spark.sql.sources.useV1SourceList": "avro,csv,json,kafka,orc,text",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
 
 def rows_by_date(lake: Lake) -> DataFrame:
     """The rows of each main layer per date, and the revenue in those that have one."""
@@ -21,10 +28,13 @@ def rows_by_date(lake: Lake) -> DataFrame:
 
 
 def row_totals(lake: Lake) -> dict[str, int]:
-    """The number of rows in each main layer."""
+    """The number of rows in each main layer, as the footers of its files state it."""
     layers = lake.layers()
-    rows = stack("layer", {name: layers[name].read().select() for name in MAIN_LAYERS})
-    return dict.fromkeys(MAIN_LAYERS, 0) | dict(rows.groupBy("layer").count().collect())
+    with default_settings(lake.spark, _COUNT_FROM_FOOTERS):
+        counts = {name: layers[name].read().groupBy().count() for name in MAIN_LAYERS}
+        totals = dict(stack("layer", counts).select("layer", "count").collect())
+    # The footers of a layer without rows add up to null.
+    return {name: totals[name] or 0 for name in MAIN_LAYERS}
 
 
 def compare_copies(lake: Lake) -> DataFrame:

@@ -81,10 +81,15 @@ def bronze_events(lake: Lake) -> DataFrame:
 
 
 def derive_silver(
-    lake: Lake, valid: DataFrame, rules: SilverRules, batch_bound: int | None = None
+    lake: Lake,
+    valid: DataFrame,
+    rules: SilverRules,
+    batch_bound: int | None = None,
+    newest: DataFrame | None = None,
 ) -> DataFrame:
     """The rows that the lake's Silver must hold for whole batches of ``valid`` events."""
-    silver = to_silver(valid, rules, batch_bound, [field.name for field in lake.added_fields])
+    added = [field.name for field in lake.added_fields]
+    silver = to_silver(valid, rules, batch_bound, added, newest)
     if lake.recovered.exists():
         return with_recovered(silver, valid, lake.recovered.read())
     return silver

@@ -47,16 +47,19 @@ def batch_high_water(valid: DataFrame) -> DataFrame:
     return valid.groupBy("batch_id").agg(F.max("event_ts").alias("newest_event_ts"))
 
 
-def with_micros_behind(valid: DataFrame, batch_bound: float | None = None) -> DataFrame:
+def with_micros_behind(
+    valid: DataFrame, batch_bound: float | None = None, newest: DataFrame | None = None
+) -> DataFrame:
     """Add how far each event lies behind its batch's newest.
 
     A window over ``batch_id`` would put a whole batch into one task, so the maxima are joined
     back instead. ``batch_bound`` limits the number of batches; without it they are counted first.
-    With ``UNCOUNTED`` no job runs, and adaptive execution chooses how to join.
+    With ``UNCOUNTED`` no job runs, and adaptive execution chooses how to join. ``newest`` spares
+    ``valid`` a second scan: it has event times by ``batch_id``, each batch's newest among them.
     """
-    high_water = broadcast_if_small(batch_high_water(valid), batch_bound)
+    high_water = batch_high_water(valid if newest is None else newest)
     return (
-        join_hot(valid, high_water, ["batch_id"])
+        join_hot(valid, broadcast_if_small(high_water, batch_bound), ["batch_id"])
         .withColumn("micros_behind", micros_between("event_ts", "newest_event_ts"))
         .drop("newest_event_ts")
     )
@@ -68,7 +71,10 @@ def is_late(lateness: timedelta) -> Column:
 
 
 def drop_late(
-    valid: DataFrame, lateness: timedelta | None = LATENESS, batch_bound: float | None = None
+    valid: DataFrame,
+    lateness: timedelta | None = LATENESS,
+    batch_bound: float | None = None,
+    newest: DataFrame | None = None,
 ) -> DataFrame:
     """Drop events that lie more than ``lateness`` behind the newest of their own batch.
 
@@ -77,7 +83,8 @@ def drop_late(
     """
     if lateness is None:
         return valid
-    return with_micros_behind(valid, batch_bound).where(~is_late(lateness)).drop("micros_behind")
+    timed = with_micros_behind(valid, batch_bound, newest)
+    return timed.where(~is_late(lateness)).drop("micros_behind")
 
 
 def drop_repeats(
@@ -96,12 +103,13 @@ def to_silver(
     rules: SilverRules = SilverRules(),
     batch_bound: float | None = None,
     added: Sequence[str] = (),
+    newest: DataFrame | None = None,
 ) -> DataFrame:
     """The Silver rows of valid events, with the time of the attempt that read them.
 
-    ``added`` names further columns to keep.
+    ``added`` names further columns to keep. For ``newest`` see :func:`with_micros_behind`.
     """
-    timely = drop_late(valid, rules.lateness, batch_bound)
+    timely = drop_late(valid, rules.lateness, batch_bound, newest)
     survivors = drop_repeats(timely, order=rules.arrival_order)
     return survivors.withColumn("silver_processed_ts", F.col("bronze_ingest_ts")).select(
         *schemas.SILVER.names, *added

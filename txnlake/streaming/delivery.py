@@ -32,17 +32,20 @@ class Delivery:
     silver_rows: int | None = None
 
     @classmethod
-    def of(cls, checked: DataFrame) -> "Delivery":
-        """Sum up checked messages in a single pass, which returns one row per calendar date."""
+    def of(cls, checked: DataFrame, tally: DataFrame | None = None) -> "Delivery":
+        """Sum up checked messages in a single pass, which returns one row per calendar date.
+
+        Given their ``tally`` from :func:`batch_tally`, the messages themselves are not read.
+        """
+        counted = _one_by_one(checked) if tally is None else tally
         days = (
-            checked.withColumn("task", F.spark_partition_id())
-            .groupBy("event_date")
+            counted.groupBy("event_date")
             .agg(
-                F.count("*").alias("messages"),
-                F.count("failure_reason").alias("invalid"),
+                F.sum("messages").alias("messages"),
+                F.sum(F.when(F.col("is_valid"), 0).otherwise(F.col("messages"))).alias("invalid"),
                 F.min("batch_id").alias("first_batch"),
                 F.max("batch_id").alias("last_batch"),
-                F.max(F.when(F.isnull("failure_reason"), F.col("batch_id"))).alias("last_valid"),
+                F.max(F.when(F.col("is_valid"), F.col("batch_id"))).alias("last_valid"),
                 F.max("task").alias("last_task"),
             )
             .withColumn("event_date", F.col("event_date").cast("string"))
@@ -72,6 +75,28 @@ class Delivery:
         return min(self.last_batch - self.first_batch + 1, self.messages) if self.messages else 0
 
 
+def batch_tally(checked: DataFrame) -> DataFrame:
+    """The number and newest event time of the valid and the invalid messages, by batch and date."""
+    groups = _one_by_one(checked).groupBy("batch_id", "event_date", "is_valid")
+    return groups.agg(
+        F.sum("messages").alias("messages"),
+        F.max("event_ts").alias("event_ts"),
+        F.max("task").alias("task"),
+    )
+
+
 def highest(batches: Iterable[int | None]) -> int | None:
     """The highest of those batch ids that are known."""
     return max((batch for batch in batches if batch is not None), default=None)
+
+
+def _one_by_one(checked: DataFrame) -> DataFrame:
+    """A tally with a row for each message."""
+    return checked.select(
+        "batch_id",
+        "event_date",
+        F.isnull("failure_reason").alias("is_valid"),
+        F.lit(1).alias("messages"),
+        "event_ts",
+        F.spark_partition_id().alias("task"),
+    )

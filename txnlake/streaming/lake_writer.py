@@ -13,7 +13,7 @@ writer therefore moves the lake's marks on. They tell three cases apart:
 """
 
 from collections.abc import Callable, Collection, Iterator
-from contextlib import AbstractContextManager, contextmanager, nullcontext
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, field, replace
 from datetime import timedelta
 from functools import partial
@@ -38,9 +38,9 @@ from txnlake.operators.refine import EVENT_COLUMNS, SilverRules
 from txnlake.scaling.frames import cached, run_together, spread
 from txnlake.scaling.keys import broadcast_if_small, join_hot, without_keys_in
 from txnlake.sources.lake import ALL_LAYERS, Lake
-from txnlake.sources.landing import Landing, landed
+from txnlake.sources.landing import Landing, filed_as, landed
 from txnlake.sources.layer import Layer
-from txnlake.streaming.delivery import Delivery
+from txnlake.streaming.delivery import Delivery, batch_tally
 from txnlake.streaming.marks import Marks
 
 # Stores rows in a layer, in one way or another.
@@ -79,8 +79,7 @@ class LakeWriter:
         the layers after Quarantine are left to :meth:`settle`.
         """
         writer = replace(self, layers=self._kept(*_RAW_LAYERS)) if defer else self
-        with writer._parsed(envelopes) as (checked, landing):
-            delivery = Delivery.of(checked)
+        with writer._parsed(envelopes) as (checked, landing, delivery):
             if not delivery.messages:
                 return delivery
             before = Marks.of(self.lake)
@@ -104,8 +103,7 @@ class LakeWriter:
 
     def write_anew(self, envelopes: DataFrame) -> Delivery:
         """Write every layer anew from decoded messages, in place of what it held."""
-        with self._parsed(envelopes) as (checked, landing):
-            delivery = Delivery.of(checked)
+        with self._parsed(envelopes) as (checked, landing, delivery):
             marks = Marks().after(delivery)
             marks.save(self.lake)
             for layer in (*self.lake.layers().values(), self.lake.recovered):
@@ -115,25 +113,28 @@ class LakeWriter:
     def land(self, envelopes: DataFrame) -> Delivery:
         """Append decoded messages to Bronze and Quarantine only, without looking for copies."""
         writer = replace(self, layers=self._kept(*_RAW_LAYERS))
-        with writer._parsed(envelopes) as (checked, landing):
-            delivery = Delivery.of(checked)
+        with writer._parsed(envelopes) as (checked, landing, delivery):
             marks = Marks.of(self.lake).after(delivery)
             marks.save(self.lake)
             return writer._fill_new(checked, landing, delivery, marks)
 
     @contextmanager
-    def _parsed(self, envelopes: DataFrame) -> Iterator[tuple[DataFrame, Landing | None]]:
-        """Parse each message once. Raw text goes to files, and never into a cache."""
-        bronze = to_bronze(spread(envelopes))
+    def _parsed(self, envelopes: DataFrame) -> Iterator[tuple[DataFrame, Landing | None, Delivery]]:
+        """Parse each message once, and sum them up. Raw text goes to files, never into a cache."""
+        bronze = with_failure_reason(to_bronze(spread(envelopes)))
         if self._kept(*_RAW_LAYERS) == ["quarantine"] and not self.lake.added_fields:
             of_rejects = F.when(F.isnotnull("failure_reason"), F.col("raw_value"))
-            bronze = with_failure_reason(bronze).withColumn("raw_value", of_rejects)
+            bronze = bronze.withColumn("raw_value", of_rejects)
         if self._kept(*_RAW_LAYERS):
             with landed(bronze, self.lake.bronze) as landing:
-                yield check_bronze(landing.read()), landing
+                checked = check_bronze(landing.read())
+                if self._kept(*_DERIVED_LAYERS) and self.rules.lateness is not None:
+                    # One scan serves both the delivery's figures and the lateness rule.
+                    landing = landing.with_tally(batch_tally(checked))
+                yield checked, landing, Delivery.of(checked, landing.tally)
         else:
-            with cached(self._without_text(with_failure_reason(bronze))) as checked:
-                yield checked, None
+            with cached(self._without_text(bronze)) as checked:
+                yield checked, None, Delivery.of(checked)
 
     def _fill_new(
         self, checked: DataFrame, landing: Landing | None, delivery: Delivery, marks: Marks
@@ -152,7 +153,8 @@ class LakeWriter:
 
         others = replace(self, layers=set(self.layers) - {"bronze"}, on_written=note)
         append = partial(Layer.append, in_place=delivery.bulk_dates)
-        fill = partial(others._fill, checked, delivery, marks, append)
+        tally = landing.tally if landing else None
+        fill = partial(others._fill, checked, delivery, marks, append, tally=tally)
         if not self._kept("bronze"):
             return fill()
         copy_rest = partial(landing.copy_rest, checked, delivery.bulk_dates)
@@ -206,17 +208,19 @@ class LakeWriter:
         marks: Marks,
         store: Store,
         silver: DataFrame | None = None,
+        tally: DataFrame | None = None,
     ) -> Delivery:
         _, silver_rows = run_together(
             self.lake.spark,
             lambda: self._land(checked, delivery, store),
-            lambda: self._derive(checked, delivery, marks, store, silver),
+            lambda: self._derive(checked, delivery, marks, store, silver, tally),
         )
         return replace(delivery, silver_rows=silver_rows)
 
     def _land(self, checked: DataFrame, delivery: Delivery, store: Store) -> None:
         """Bronze and Quarantine, which take each message on its own."""
-        rejects = {"quarantine": invalid_messages(checked)} if delivery.invalid else {}
+        rejected = filed_as(checked, "rejected")
+        rejects = {"quarantine": invalid_messages(rejected)} if delivery.invalid else {}
         self._store(store, bronze=checked, **rejects)
 
     def _derive(
@@ -226,11 +230,13 @@ class LakeWriter:
         marks: Marks,
         store: Store,
         silver: DataFrame | None = None,
+        tally: DataFrame | None = None,
     ) -> int | None:
         """Silver, and after it Gold and the snapshot. These need whole batches.
 
-        ``silver`` has their Silver rows, if those are stored already. Returns the number of Silver
-        rows, where they need not be derived again to count them.
+        ``silver`` has their Silver rows, if those are stored already, and ``tally`` their newest
+        event times. Returns the number of Silver rows, where they need not be derived again to
+        count them.
         """
         derived = self._kept(*_DERIVED_LAYERS)
         if not derived:
@@ -239,12 +245,14 @@ class LakeWriter:
             return 0
         is_stored = silver is not None
         if not is_stored:
-            valid = valid_events(self._without_text(checked))
-            silver = derive_silver(self.lake, valid, self.rules, delivery.batch_bound)
+            valid = valid_events(self._without_text(filed_as(checked, "valid")))
+            newest = None if tally is None else tally.where("is_valid")
+            silver = derive_silver(self.lake, valid, self.rules, delivery.batch_bound, newest)
 
         def write_gold() -> None:
             if copies := self._kept("gold", "gold_table"):
-                with _shared(to_gold(silver, self.window), copies) as gold:
+                gold = to_gold(silver, self.window)
+                with _shared(gold, copies):
                     self._store(store, gold=gold, gold_table=gold)
 
         def write_snapshot() -> None:
@@ -252,12 +260,10 @@ class LakeWriter:
                 newest = silver.where(F.col("batch_id") == delivery.last_valid_batch)
                 self._store(Layer.overwrite, snapshot=batch_totals(newest))
 
-        def count() -> int | None:
-            return silver.count() if is_stored or silver.is_cached else None
-
-        with nullcontext() if is_stored else _shared(silver, derived):
+        with nullcontext(silver.count()) if is_stored else _shared(silver, derived) as silver_rows:
             self._store(store, silver=silver, silver_table=silver)
-            return run_together(self.lake.spark, count, write_gold, write_snapshot)[0]
+            run_together(self.lake.spark, write_gold, write_snapshot)
+            return silver_rows
 
     def _without_text(self, checked: DataFrame) -> DataFrame:
         """What the later layers need. The lake's added fields are read before the text goes."""
@@ -278,9 +284,17 @@ class LakeWriter:
         run_together(self.lake.spark, *writes)
 
 
-def _shared(rows: DataFrame, readers: Collection[str]) -> AbstractContextManager[DataFrame]:
-    """Cache ``rows`` if more than one layer is made from them."""
-    return cached(rows) if len(readers) > 1 else nullcontext(rows)
+@contextmanager
+def _shared(rows: DataFrame, readers: Collection[str]) -> Iterator[int | None]:
+    """Cache ``rows`` if more than one layer is made from them, and then give their number.
+
+    Counting fills the cache. Otherwise every scan of every reader would start a job to fill it.
+    """
+    if len(readers) < 2:
+        yield None
+        return
+    with cached(rows):
+        yield rows.count()
 
 
 def _same_batches(rows: DataFrame, checked: DataFrame, delivery: Delivery) -> DataFrame:
