@@ -1,9 +1,12 @@
 """How often the lake's jobs read the same rows. All messages are made up for the tests."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import DataFrame
 
 from tests.builders import ABSENT, at, column, message_frame, numbered, payload
+from tests.comparison import assert_same_frames
 from tests.measuring import rows_read
 from txnlake import schemas
 from txnlake.jobs.inventory import row_totals
@@ -12,6 +15,7 @@ from txnlake.plans.replay import CLOCK
 from txnlake.sources.lake import Lake
 from txnlake.sources.workspace import stage
 from txnlake.streaming.lake_writer import LakeWriter
+from txnlake.streaming.marks import Marks
 
 VALUES = [
     *map(payload, range(2000)),
@@ -39,6 +43,15 @@ def lake(spark, tmp_path, monkeypatch) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
 
 
+def fail_after(lake: Lake, envelopes: DataFrame, last_written: str, **options) -> None:
+    def fail(layer: str) -> None:
+        if layer == last_written:
+            raise OSError("Storage is gone.")
+
+    with pytest.raises(OSError, match="Storage is gone"):
+        LakeWriter(lake, on_written=fail, **options).write(envelopes, "first")
+
+
 def test_a_delivery_is_read_to_parse_it_to_sum_it_up_and_to_store_it(spark, lake, envelopes):
     assert rows_read(spark, lambda: LakeWriter(lake).write(envelopes)) < 3.2 * len(VALUES)
     assert row_totals(lake) == TOTALS
@@ -53,3 +66,25 @@ def test_totals_come_from_footers_also_for_empty_and_missing_layers(spark, lake,
     lake.silver.append(lake.silver.read())
     assert rows_read(spark, lambda: row_totals(lake)) < len(VALUES) / 10
     assert row_totals(lake) == {"bronze": len(VALUES), "quarantine": 0, "silver": 0, "gold": 0}
+
+
+def test_a_retry_does_not_read_the_source_once_bronze_has_it(spark, lake, envelopes, tmp_path):
+    unbroken, retried = Lake(spark, str(tmp_path / "unbroken")), []
+    expected = LakeWriter(unbroken).write(envelopes)
+    fail_after(lake, envelopes, "silver_table")
+    gone = envelopes.where("raise_error('The source was read again.') IS NULL")
+    rows = rows_read(spark, lambda: retried.append(LakeWriter(lake).write(gone, "first")))
+    # Silver's table is probed and compared with its folder, which also gives Gold and the snapshot.
+    assert rows < 5.2 * TOTALS["silver"]
+    assert retried == [replace(expected, revisited=True)]
+    for name, layer in lake.layers().items():
+        assert_same_frames(layer.read(), unbroken.layers()[name].read())
+
+
+@pytest.mark.parametrize("figures_noted", [True, False])
+def test_a_retry_derives_the_layers_that_were_not_begun(lake, envelopes, figures_noted):
+    fail_after(lake, envelopes, "quarantine", layers=["bronze", "quarantine"])
+    if not figures_noted:
+        replace(Marks.of(lake), figures=None).save(lake)
+    assert LakeWriter(lake, layers=list(TOTALS)).write(envelopes, "first").silver_rows == 2001
+    assert row_totals(lake) == TOTALS

medallion_crash_retry: resume from Bronze instead of parsing again

Symptom: A delivery that failed after Silver was parsed, landed and tallied a second time; 101,886 messages took 1,451,158 rows read.
Evidence: Bronze was finished last, so the failure threw the parsed files away. The second parse was the second-costliest stage (10 s of task time), and the retry then checksummed Bronze and counted Silver in scans of their own.
Fix: Finish Bronze first and note the delivery's figures in the lake's marks, so a retry goes straight to the missing layers. Gold's transaction counts give the Silver count.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1269 -> 840 s, shuffle 1.93 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 12.42 -> 8.55 GB, longest task 28 -> 25 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 4506 -> 2975 s, shuffle 11.62 -> 11.65 GB, spill 0.00 -> 0.00 GB, read 73.48 -> 50.56 GB, longest task 41 -> 37 s, peak JVM execution memory of a task 839 -> 872 MB; with hot keys, at 1 GB of input CPU 1149 -> 701 s, shuffle 1.65 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 11.11 -> 7.47 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -110,14 +110,15 @@ def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         system.delete(target, True)
 
 
-def move_children(spark: SparkSession, source: str, target: str, prefix: str = "") -> None:
+def move_children(spark: SparkSession, source: str, target: str, prefix: str = "") -> list[str]:
     """Move what is in the folder ``source`` into the folder ``target`` on the same file system.
 
-    Each name gains the ``prefix``.
+    Each name gains the ``prefix``. Returns the new paths.
     """
     if names := children(spark, source):
         make_folder(spark, target)
         _rename(spark, source, target, {name: prefix + name for name in names})
+    return [f"{target}/{prefix}{name}" for name in names]
 
 
 def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:

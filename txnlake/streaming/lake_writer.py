@@ -4,10 +4,10 @@ Each layer is a write of its own, and a failure can fall between any two. Before
 writer therefore moves the lake's marks on. They tell three cases apart:
 
 * The delivery's batches are new, and its rows are simply appended. This is the usual case, and
-  it reads nothing from the lake.
+  it reads nothing that the lake held before.
 * It is the last delivery again, after a failure. The layers that it finished are passed over, and
   the others get the rows that they lack. Checksums tell whether a write took place, so rows are
-  matched one by one only where it broke off halfway.
+  matched one by one only where it broke off halfway. If it finished Bronze, nothing is parsed.
 * It brings the rest of some batches. Those are derived again from all their messages, and each
   layer is brought in line with the result.
 """
@@ -79,11 +79,15 @@ class LakeWriter:
         the layers after Quarantine are left to :meth:`settle`.
         """
         writer = replace(self, layers=self._kept(*_RAW_LAYERS)) if defer else self
-        with writer._parsed(envelopes) as (checked, landing, delivery):
+        before = Marks.of(self.lake)
+        is_retry = label is not None and label == before.label
+        if is_retry and (noted := before.delivery_in_bronze()):
+            parsed = nullcontext((check_bronze(_written(self.lake.bronze, noted)), None, noted))
+        else:
+            parsed = writer._parsed(envelopes)
+        with parsed as (checked, landing, delivery):
             if not delivery.messages:
                 return delivery
-            before = Marks.of(self.lake)
-            is_retry = label is not None and label == before.label
             marks = before if is_retry else before.after(delivery, label)
             marks = marks.owing(delivery) if defer else marks
             marks.save(self.lake)
@@ -141,7 +145,7 @@ class LakeWriter:
     ) -> Delivery:
         """Store new batches, and note each layer that is done in the marks.
 
-        Bronze is finished last, since it takes over the files that the other layers are made from.
+        Bronze is finished first, so that no later failure makes a retry parse the messages again.
         """
         stored, noting = [], Lock()
 
@@ -153,15 +157,14 @@ class LakeWriter:
 
         others = replace(self, layers=set(self.layers) - {"bronze"}, on_written=note)
         append = partial(Layer.append, in_place=delivery.bulk_dates)
+        if self._kept("bronze"):
+            landing.copy_rest(checked, delivery.bulk_dates)
+            moved = landing.move(delivery.bulk_dates)
+            note("bronze")
+            if delivery.bulk_dates and others.layers:
+                checked = check_bronze(landing.read_with(moved))
         tally = landing.tally if landing else None
-        fill = partial(others._fill, checked, delivery, marks, append, tally=tally)
-        if not self._kept("bronze"):
-            return fill()
-        copy_rest = partial(landing.copy_rest, checked, delivery.bulk_dates)
-        filled, _ = run_together(self.lake.spark, fill, copy_rest)
-        landing.move(delivery.bulk_dates)
-        note("bronze")
-        return filled
+        return others._fill(checked, delivery, marks, append, tally=tally)
 
     def _finish(
         self, checked: DataFrame, landing: Landing | None, delivery: Delivery, marks: Marks
@@ -249,21 +252,24 @@ class LakeWriter:
             newest = None if tally is None else tally.where("is_valid")
             silver = derive_silver(self.lake, valid, self.rules, delivery.batch_bound, newest)
 
-        def write_gold() -> None:
-            if copies := self._kept("gold", "gold_table"):
-                gold = to_gold(silver, self.window)
-                with _shared(gold, copies):
-                    self._store(store, gold=gold, gold_table=gold)
+        def write_gold() -> int | None:
+            if not (copies := self._kept("gold", "gold_table")):
+                return None
+            gold = to_gold(silver, self.window)
+            with _shared(gold, copies, F.sum("transaction_count")) as payments:
+                self._store(store, gold=gold, gold_table=gold)
+            return payments
 
         def write_snapshot() -> None:
             if self._kept("snapshot") and delivery.last_valid_batch == marks.last_valid_batch:
                 newest = silver.where(F.col("batch_id") == delivery.last_valid_batch)
                 self._store(Layer.overwrite, snapshot=batch_totals(newest))
 
-        with nullcontext(silver.count()) if is_stored else _shared(silver, derived) as silver_rows:
+        with nullcontext() if is_stored else _shared(silver, derived, F.count("*")) as silver_rows:
             self._store(store, silver=silver, silver_table=silver)
-            run_together(self.lake.spark, write_gold, write_snapshot)
-            return silver_rows
+            payments, _ = run_together(self.lake.spark, write_gold, write_snapshot)
+        # Gold has counted every Silver row, so stored ones need no scan of their own.
+        return (payments or silver.count()) if is_stored else silver_rows
 
     def _without_text(self, checked: DataFrame) -> DataFrame:
         """What the later layers need. The lake's added fields are read before the text goes."""
@@ -285,16 +291,16 @@ class LakeWriter:
 
 
 @contextmanager
-def _shared(rows: DataFrame, readers: Collection[str]) -> Iterator[int | None]:
-    """Cache ``rows`` if more than one layer is made from them, and then give their number.
+def _shared(rows: DataFrame, readers: Collection[str], total: Column) -> Iterator[int | None]:
+    """Cache ``rows`` if more than one layer is made from them, and then give their ``total``.
 
-    Counting fills the cache. Otherwise every scan of every reader would start a job to fill it.
+    Adding up fills the cache. Otherwise every scan of every reader would start a job to fill it.
     """
     if len(readers) < 2:
         yield None
         return
     with cached(rows):
-        yield rows.count()
+        yield rows.agg(total).first()[0]
 
 
 def _same_batches(rows: DataFrame, checked: DataFrame, delivery: Delivery) -> DataFrame:

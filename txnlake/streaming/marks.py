@@ -16,10 +16,10 @@ from txnlake.streaming.delivery import Delivery, highest
 class Marks:
     """The highest batch that the lake has begun to store, and the highest with a valid row.
 
-    If the latest delivery brought only new batches, ``label`` names it and ``stored`` lists the
-    layers that it is known to have finished. ``owed`` is the range of batches, if any, that lie in
-    Bronze and have yet to reach the later layers. ``batches_by_date`` has the range of batches in
-    each date of Bronze.
+    If the latest delivery brought only new batches, ``label`` names it, ``figures`` sum it up and
+    ``stored`` lists the layers that it is known to have finished. ``owed`` is the range of batches,
+    if any, that lie in Bronze and have yet to reach the later layers. ``batches_by_date`` has the
+    range of batches in each date of Bronze.
     """
 
     last_batch: int | None = None
@@ -28,6 +28,7 @@ class Marks:
     stored: Sequence[str] = ()
     owed: Sequence[int] = ()
     batches_by_date: Mapping[str, Sequence[int]] = field(default_factory=dict)
+    figures: Mapping[str, object] | None = None
 
     @classmethod
     def of(cls, lake: Lake) -> "Marks":
@@ -43,6 +44,14 @@ class Marks:
         dates = [date for date, (low, high) in ranges if low <= last and first <= high]
         return lake.bronze.read_partitions(dates).where(F.col("batch_id").between(first, last))
 
+    def delivery_in_bronze(self) -> Delivery | None:
+        """The latest delivery, if Bronze is known to hold all of it."""
+        if not self.figures or "bronze" not in self.stored:
+            return None
+        noted = Delivery(**self.figures)
+        ranges = {date: tuple(span) for date, span in noted.batches_by_date.items()}
+        return replace(noted, batches_by_date=ranges)
+
     def are_behind(self, delivery: Delivery) -> bool:
         """Whether all batches of ``delivery`` are new."""
         return self.last_batch is None or self.last_batch < delivery.first_batch
@@ -53,12 +62,14 @@ class Marks:
         for date, added in delivery.batches_by_date.items():
             batches = [*ranges.get(date, ()), *added]
             ranges[date] = (min(batches), max(batches))
+        label = label if label and self.are_behind(delivery) else None
         return Marks(
             highest([self.last_batch, delivery.last_batch]),
             highest([self.last_valid_batch, delivery.last_valid_batch]),
-            label if label and self.are_behind(delivery) else None,
+            label,
             owed=self.owed,
             batches_by_date=ranges,
+            figures=asdict(delivery) if label else None,
         )
 
     def owing(self, delivery: Delivery) -> "Marks":
