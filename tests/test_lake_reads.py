@@ -5,13 +5,26 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.builders import ABSENT, at, column, message_frame, numbered, payload
+from tests.builders import (
+    ABSENT,
+    at,
+    column,
+    frame,
+    message_frame,
+    numbered,
+    payload,
+    silver_row,
+    tuples,
+)
 from tests.comparison import assert_same_frames
 from tests.measuring import rows_read
+from tests.odd_tables import write_tables
 from txnlake import schemas
 from txnlake.jobs.inventory import row_totals
+from txnlake.operators.added_fields import _may_spell, with_added_fields
 from txnlake.operators.ingest import decode_envelope
 from txnlake.plans.replay import CLOCK
+from txnlake.plans.upkeep import TILL_FIELDS, silver_schema_evolution
 from txnlake.sources.lake import Lake
 from txnlake.sources.workspace import stage
 from txnlake.streaming.lake_writer import LakeWriter
@@ -88,3 +101,27 @@ def test_a_retry_derives_the_layers_that_were_not_begun(lake, envelopes, figures
         replace(Marks.of(lake), figures=None).save(lake)
     assert LakeWriter(lake, layers=list(TOTALS)).write(envelopes, "first").silver_rows == 2001
     assert row_totals(lake) == TOTALS
+
+
+def test_stored_silver_is_read_to_load_it_and_to_widen_it(spark, tmp_path):
+    stored, widened = [silver_row(number) for number in (*range(1000), 7)], []
+    folder = write_tables(tmp_path, stored_silver=stored, topic_messages=numbered([payload(1)]))
+    rows = rows_read(spark, lambda: widened.append(silver_schema_evolution(spark, folder)))
+    assert rows < 2.1 * len(stored)
+    assert tuples(widened[0].groupBy("origin").count()) == [("stored", 1000), ("topic", 1)]
+
+
+def test_only_escapes_that_may_spell_a_field_make_a_payload_be_parsed(spark):
+    cases = [
+        (r'{"merchant": "Caf\u00e9 \"Uno\""}', False, None),
+        (r'{"device": {"kind": "caf\u00e9"}}', True, "café"),
+        (r'{"device": {"\u006Bind": "till"}}', True, "till"),
+        (r'{"d\u0065vice": {"ki\u006ed": "till"}}', True, "till"),
+        ('{"device": {"kind": "till", "kind": "app"}}', True, "app"),
+        ("", False, None),
+        (None, None, None),
+    ]
+    rows = frame(spark, enumerate(text for text, _, _ in cases), "id int, raw_value string")
+    rows = rows.withColumn("parsed", _may_spell(rows.raw_value, "kind"))
+    found = tuples(with_added_fields(rows, TILL_FIELDS), "id", "raw_value", "parsed", "device_kind")
+    assert [row[1:] for row in found] == cases

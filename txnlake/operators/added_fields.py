@@ -1,5 +1,6 @@
 """Payload fields beyond the fixed schema, which a lake can be told to carry into Silver."""
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -71,10 +72,20 @@ def _extracted(field: AddedField) -> Column:
         is_object = F.from_json(text, StructType().add(name, StructType()))[name].isNotNull()
         text = F.when(is_object, _member(text, name, schemas.STRING))
     value = F.array(_member(text, leaf, VariantType()))
-    may_be_there = payload.contains(leaf) | payload.contains("\\")
+    may_be_there = _may_spell(payload, leaf)
     return F.when(may_be_there, F.transform(value, _reader(DataType.fromDDL(field.type)))[0])
 
 
+def _may_spell(payload: Column, name: str) -> Column:
+    """Whether ``payload`` may hold ``name``, as it is or with some of its characters escaped."""
+    escaped = payload.contains("\\")
+    if re.fullmatch(r"\w+", name, re.ASCII):
+        # JSON escapes such characters only by their codes, so other escapes call for no parse.
+        codes = "|".join(sorted({f"{ord(character):04x}" for character in name}))
+        escaped &= payload.rlike(rf"\\u(?i:{codes})")
+    return payload.contains(name) | escaped
+
+
 def _member(text: Column, name: str, kind: DataType) -> Column:
     shape = StructType().add(name, kind).add(_FAULT, schemas.STRING)
     parsed = F.array(F.from_json(text, shape, {"columnNameOfCorruptRecord": _FAULT}))

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime, timedelta, timezone
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -161,9 +162,13 @@ def silver_schema_evolution(
     maintenance.widen_silver(lake, fields, spread(data.envelopes()))
 
     def by_file() -> DataFrame:
-        return lake.silver.read().withColumn("file", F.input_file_name())
+        name = F.substring_index(F.input_file_name(), "/", -1)
+        return lake.silver.read().withColumn("file", name)
 
-    earlier = stage(by_file().select("file", F.lit("stored").alias("origin")).distinct())
+    # Each write gives its files names of its own, and the listing has them without reading a row.
+    names = sorted({path.rpartition("/")[2] for path in by_file().inputFiles()})
+    listed = spark.createDataFrame(pa.table({"file": pa.array(names, pa.string())}))
+    earlier = stage(listed.withColumn("origin", F.lit("stored")))
     # The exported batch ids are those of another checkpoint, so none of the topic's is known yet.
     Marks().save(lake)
     catch_up(data.topic(), LakeWriter(lake, layers=["silver"]))
